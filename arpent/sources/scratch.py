@@ -1,0 +1,41 @@
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
+
+import posixpath
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's part of `spark.checkpoint.dir`. Only a local session may do without that setting."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="arpent-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return posixpath.join(shared_folder(spark), uuid.uuid4().hex)
+
+
+def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """Where a job writes its output `name`: in `out_dir`, or in a new shared folder if none is given."""
+    return posixpath.join(out_dir or new_folder(spark), name)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute a result once and cut its lineage. Best for narrow results that are read whole."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Compute a result once and keep it as Parquet. Best for large results of which readers need a few columns."""
+    folder = new_folder(df.sparkSession)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
