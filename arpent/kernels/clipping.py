@@ -51,5 +51,6 @@ def _cut(shapes: Shapes, outward: np.ndarray, through: np.ndarray) -> Shapes:
     size = np.add.reduceat(crosses.astype(np.int64) + inside, shapes.ring_start)
     left = size > 0
     end = np.cumsum(size[left])
-    closed = np.insert(kept, end, kept[end - size[left]])
-    return Shapes(closed, size[left] + 1, shapes.ring_shape[left], shapes.is_shell[left], shapes.is_multi)
+    closed, ring_shape = np.insert(kept, end, kept[end - size[left]]), shapes.ring_shape[left]
+    is_shell = shapes.is_shell[left] | (np.diff(ring_shape, prepend=-1) > 0)
+    return Shapes(closed, size[left] + 1, ring_shape, is_shell, shapes.is_multi)
