@@ -19,3 +19,8 @@ def ascending(*columns: ColumnOrName) -> list[Column]:
 def largest_first(measure: ColumnOrName, *ties: ColumnOrName) -> list[Column]:
     """Sort keys for a ranking: the measure descending, then the tie-breakers ascending, nulls always last."""
     return [F.desc_nulls_last(measure), *ascending(*ties)]
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value for `withColumn` that the optimizer will not copy into later filters and joins."""
+    return F.explode(F.array(value))

@@ -25,6 +25,9 @@ class Edges(NamedTuple):
     def take(self, which: np.ndarray) -> Edges:
         return Edges(self.tail[which], self.head[which], self.shape[which])
 
+    def reversed_where(self, flag: np.ndarray) -> Edges:
+        return Edges(np.where(flag, self.head, self.tail), np.where(flag, self.tail, self.head), self.shape)
+
     def boxes(self) -> list[np.ndarray]:
         """xmin, ymin, xmax and ymax of each edge."""
         axes = (self.tail.real, self.head.real), (self.tail.imag, self.head.imag)
@@ -57,7 +60,8 @@ def starting_within(windows: Edges, items: Edges) -> tuple[np.ndarray, np.ndarra
     Each shape is cut into horizontal bands a few edges high and each band is sorted from left to right, so a window
     only looks at the items near it.
     """
-    both = Edges(*map(np.concatenate, zip(windows, items)))
+    both = windows if windows is items else Edges(*map(np.concatenate, zip(windows, items)))
+    first_item = len(both.shape) - len(items.shape)
     xmin, ymin, xmax, ymax = both.boxes()
     west, east = _steps(xmin, xmax, both.shape, 0)
     mean_height = np.bincount(both.shape, ymax - ymin) / np.maximum(np.bincount(both.shape), 1)
@@ -66,8 +70,8 @@ def starting_within(windows: Edges, items: Edges) -> tuple[np.ndarray, np.ndarra
     box, band = owners(high - low + 1), ranges(low, high - low + 1)
     lane = (both.shape[box] * KEY_STEPS + band) * KEY_STEPS
     key = lane + west[box]
-    n_windows = np.searchsorted(box, len(windows.shape))
-    order = n_windows + np.argsort(key[n_windows:])
+    n_windows, items_from = np.searchsorted(box, (len(windows.shape), first_item))
+    order = items_from + np.argsort(key[items_from:])
     first = np.searchsorted(key[order], key[:n_windows])
     n_near = np.searchsorted(key[order], (lane + east[box])[:n_windows], "right") - first
 
@@ -79,7 +83,7 @@ def starting_within(windows: Edges, items: Edges) -> tuple[np.ndarray, np.ndarra
         level = np.flatnonzero((ymin[i] <= ymax[j]) & (ymin[j] <= ymax[i]))
         entry, i, j = entry[level], i[level], j[level]
         meet = (xmin[i] <= xmin[j]) & (xmin[j] <= xmax[i]) & (band[entry] == np.maximum(low[i], low[j]))
-        found.append((i[meet], j[meet] - len(windows.shape)))
+        found.append((i[meet], j[meet] - first_item))
     return tuple(np.concatenate(found, axis=1))
 
 

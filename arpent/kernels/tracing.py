@@ -5,7 +5,7 @@ Work happens on a grid of whole numbers, where snap rounding (Hobby 1999) remove
 
 import numpy as np
 
-from arpent.kernels.arrays import distinct, offsets, ranges
+from arpent.kernels.arrays import components, distinct, offsets, ranges
 from arpent.kernels.predicates import Edges, close_pairs, enclosing_rings, sides, starting_within, turn, windings
 from arpent.kernels.shapes import Shapes
 from arpent.kernels.validity import VALID, shape_faults
@@ -69,21 +69,24 @@ def _trace(shapes: Shapes, merging: bool) -> Shapes:
     edges, weight = _net(Edges(tail, head, shapes.ring_shape[ring]), np.ones(len(ring)))
     pieces, source = _split_where_they_meet(edges, shapes.n_shapes, merging)
     edges, weight = _net(pieces, weight[source])
+    edges, weight = edges.reversed_where(weight < 0), np.abs(weight)
 
-    both_ways = Edges(np.append(edges.tail, edges.head), np.append(edges.head, edges.tail), np.tile(edges.shape, 2))
-    face, first = distinct(_cycles(_successors(both_ways))[0])
-    probe, edge, sign = windings(both_ways.take(first), edges)
-    winding = np.bincount(probe, sign * weight[edge], len(first))
-    filled = (winding > 0 if merging else winding % 2 == 1)[face]
-    return _assemble(both_ways.take(filled & ~np.roll(filled, len(weight))), shapes.n_shapes)
+    # Between two junctions the faces on either side stay the same, so one probe serves a whole chain of edges.
+    start, end, leaving = _nodes(edges)
+    goes_on = np.flatnonzero(np.bincount(np.append(start, end))[end] == 2)
+    chain, first = distinct(components(goes_on, leaving[end[goes_on]], len(start)))
+    probe, edge, sign = windings(edges.take(first), edges)
+    winding = np.bincount(probe, sign * weight[edge], len(first))[chain]
+    left, right = (turns > 0 if merging else turns % 2 == 1 for turns in (winding, winding - weight))
+    return _assemble(edges.reversed_where(right).take(left != right), shapes.n_shapes)
 
 
 def _net(edges: Edges, weight: np.ndarray) -> tuple[Edges, np.ndarray]:
     """Add up the weights of equal edges. Opposite ones cancel, as a spike or a shared border does."""
-    forward = edges.tail < edges.head
-    edges = Edges(np.where(forward, edges.tail, edges.head), np.where(forward, edges.head, edges.tail), edges.shape)
+    leftward = edges.head < edges.tail
+    edges = edges.reversed_where(leftward)
     number, first = distinct(*edges)
-    net = np.bincount(number, np.where(forward, weight, -weight))
+    net = np.bincount(number, np.where(leftward, -weight, weight))
     return edges.take(first[net != 0]), net[net != 0]
 
 
@@ -93,28 +96,47 @@ def _split_where_they_meet(edges: Edges, n_shapes: int, merging: bool) -> tuple[
     An edge is led through the centre of every grid cell on its way that holds a corner or a crossing. A single
     shape without crossings needs no such bending, and is only cut at corners that lie exactly on an edge.
     """
-    one, other = (edges.take(side) for side in close_pairs(edges))
+    i, j = close_pairs(edges)
+    one, other = edges.take(i), edges.take(j)
+    may_meet = np.flatnonzero(~(_leads_on_to(one, other) | _leads_on_to(other, one)))
+    one, other = one.take(may_meet), other.take(may_meet)
     side = sides(one, other)
     cross = (side[0] * side[1] < 0) & (side[2] * side[3] < 0)
     bends = np.full(n_shapes, merging)
     bends[one.shape[cross]] = True
 
-    nodes = np.concatenate((edges.tail, edges.head, _crossing_cells(one.take(cross), other.take(cross))))
-    node_shape = np.concatenate((edges.shape, edges.shape, one.shape[cross]))
-    cells = Edges(nodes, nodes, node_shape).take(distinct(nodes, node_shape)[1])
-    edge, cell = starting_within(edges, cells)
-    (tail, head, shape), centre = edges.take(edge), cells.tail[cell]
+    involved = np.flatnonzero(np.bincount(np.append(i[may_meet], j[may_meet])))
+    suspects = edges.take(involved)
+    nodes = np.concatenate((suspects.tail, suspects.head, _crossing_cells(one.take(cross), other.take(cross))))
+    node_shape = np.concatenate((suspects.shape, suspects.shape, one.shape[cross]))
+    suspect, node = starting_within(suspects, Edges(nodes, nodes, node_shape))
+    inner = (nodes[node] != suspects.tail[suspect]) & (nodes[node] != suspects.head[suspect])
+    edge, centre = involved[suspect[inner]], nodes[node[inner]]
+    passes = _passes_through(edges.take(edge), centre, bends[edges.shape[edge]])
+    return _cut_at(edges, edge[passes], centre[passes])
 
-    # All edges run from left to right, and of its four corners a cell owns only the lower left one.
-    rises = head.imag > tail.imag
-    corner = np.where(rises, -0.5 + 0.5j, -0.5 - 0.5j) * bends[shape]
-    near, far = turn(tail, head, centre + corner), turn(tail, head, centre - corner)
-    passes = np.flatnonzero((near * far < 0) | ((near == 0) & ~(rises & bends[shape])))
-    progress = centre.real + np.where(rises, centre.imag, -centre.imag)
-    stops = passes[np.lexsort((progress[passes], edge[passes]))]
-    onward = edge[stops[:-1]] == edge[stops[1:]]
-    start, end = stops[:-1][onward], stops[1:][onward]
-    return Edges(centre[start], centre[end], shape[start]), edge[start]
+
+def _leads_on_to(one: Edges, other: Edges) -> np.ndarray:
+    """Whether an edge ends where the other starts and both move to the right, so that they share that point only."""
+    return (one.head == other.tail) & (one.tail.real < one.head.real) & (other.tail.real < other.head.real)
+
+
+def _passes_through(edges: Edges, centre: np.ndarray, whole_cell: np.ndarray) -> np.ndarray:
+    """Whether a rightward edge meets a grid cell, or just its centre. Of its corners a cell owns the lower left."""
+    rises = edges.head.imag > edges.tail.imag
+    corner = np.where(rises, -0.5 + 0.5j, -0.5 - 0.5j) * whole_cell
+    near, far = (turn(edges.tail, edges.head, centre + offset) for offset in (corner, -corner))
+    return (near * far < 0) | ((near == 0) & ~(rises & whole_cell))
+
+
+def _cut_at(edges: Edges, edge: np.ndarray, stop: np.ndarray) -> tuple[Edges, np.ndarray]:
+    """The pieces of edges that are led through some stops, and the edge each piece came from."""
+    way = stop - edges.tail[edge]
+    order = np.lexsort((np.abs(way.real) + np.abs(way.imag), edge))
+    order = order[distinct(edge[order], stop[order])[1]]
+    edge, stop = edge[order], stop[order]
+    source = np.insert(np.arange(len(edges.tail)), edge, edge)
+    return Edges(np.insert(edges.tail, edge + 1, stop), np.insert(edges.head, edge, stop), edges.shape[source]), source
 
 
 def _crossing_cells(one: Edges, other: Edges) -> np.ndarray:
@@ -127,19 +149,25 @@ def _crossing_cells(one: Edges, other: Edges) -> np.ndarray:
     return x + 1j * y
 
 
-def _successors(edges: Edges, keep_right: bool = False) -> np.ndarray:
-    """The edge that follows each edge when always taking the sharpest turn to the left, or to the right."""
-    node, _ = distinct(np.append(edges.tail, edges.head), np.tile(edges.shape, 2))
+def _nodes(edges: Edges) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The node that each edge starts at and ends at, and for each node an edge that leaves it."""
+    node, leaving = distinct(np.append(edges.tail, edges.head), np.tile(edges.shape, 2))
+    return *np.split(node, 2), leaving
+
+
+def _successors(edges: Edges, into: np.ndarray, out_of: np.ndarray, keep_right: bool) -> np.ndarray:
+    """For the edges into junctions, the edge out that makes the sharpest turn to the left, or to the right."""
+    arriving, leaving = edges.take(into), edges.take(out_of)
+    node, _ = distinct(np.append(leaving.tail, arriving.head), np.append(leaving.shape, arriving.shape))
     start, end = np.split(node, 2)
-    ahead, back = np.angle(edges.head - edges.tail), np.angle(edges.tail - edges.head)
-    leaving, arriving = np.lexsort((ahead, start)), np.lexsort((back, end))
+    ahead, back = np.angle(leaving.head - leaving.tail), np.angle(arriving.tail - arriving.head)
+    exits, entries = np.lexsort((ahead, start)), np.lexsort((back, end))
     degree = np.bincount(start)
     first = np.repeat(offsets(degree)[:-1], degree)
-    # Arriving and leaving edges alternate around a node, so one shift pairs them all.
-    shift = keep_right - (back[arriving[first]] <= ahead[leaving[first]]).astype(np.int64)
-    successor = np.empty_like(leaving)
-    successor[arriving] = leaving[first + (np.arange(len(first)) - first + shift) % np.repeat(degree, degree)]
-    return successor
+    # Entries and exits alternate around a node, so one shift pairs them all.
+    shift = keep_right - (back[entries[first]] < ahead[exits[first]]).astype(np.int64)
+    partner = first + (np.arange(len(first)) - first + shift) % np.repeat(degree, degree)
+    return out_of[exits[partner]][np.argsort(entries)]
 
 
 def _cycles(successor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -154,16 +182,22 @@ def _cycles(successor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _assemble(border: Edges, n_shapes: int) -> Shapes:
     """Join edges that have the surface on their left into simple rings, and give each hole to its shell."""
-    border = border.take(np.argsort(border.tail, kind="stable"))
+    start, end, leaving = _nodes(border)
+    successor, is_junction = leaving[end], np.bincount(start) > 1
+    into, out_of = np.flatnonzero(is_junction[end]), np.flatnonzero(is_junction[start])
     # Keeping left follows the outline of one face; keeping right within that outline parts it where it is pinched.
-    outline, _ = _cycles(_successors(border))
-    leftmost, steps = _cycles(_successors(border._replace(shape=outline), keep_right=True))
-    ring, first = distinct(leftmost)
+    successor[into] = _successors(border, into, out_of, keep_right=False)
+    successor[into] = _successors(border._replace(shape=_cycles(successor)[0]), into, out_of, keep_right=True)
+    smallest, steps = _cycles(successor)
+    ring, first = distinct(smallest)
+
     size = np.bincount(ring) + 1
-    start, last = offsets(size)[:-1], offsets(size)[1:] - 1
-    points = np.empty(size.sum(), np.complex128)
-    points[last[ring] - steps], points[start] = border.tail, border.tail[first]
-    is_shell = turn(points[last - 1], points[start], points[start + 1]) > 0
+    limits, points = offsets(size), np.empty(size.sum(), np.complex128)
+    points[limits[ring + 1] - 1 - steps], points[limits[:-1]] = border.tail, border.tail[first]
+    # A ring turns the way it runs at its leftmost point, which is exact even where its area is too small to tell.
+    to_leftmost = np.flatnonzero(border.head == np.minimum.reduceat(points, limits[:-1])[ring])
+    to_leftmost = to_leftmost[np.argsort(ring[to_leftmost])]
+    is_shell = turn(border.tail[to_leftmost], border.head[to_leftmost], border.head[successor[to_leftmost]]) > 0
     rings = Shapes(points, size, border.shape[first], is_shell, np.zeros(n_shapes, bool))
 
     holes, on_shell = np.flatnonzero(~is_shell), is_shell[ring] & (rings.total(~is_shell) > 0)[border.shape]
@@ -174,5 +208,5 @@ def _assemble(border: Edges, n_shapes: int) -> Shapes:
     shell[holes[hole[nearest]]] = around[nearest]
 
     order = np.lexsort((~is_shell, shell, rings.ring_shape))
-    points = points[ranges(start[order], size[order])]
+    points = points[ranges(limits[order], size[order])]
     return Shapes(points, size[order], rings.ring_shape[order], is_shell[order], rings.total(is_shell) > 1)

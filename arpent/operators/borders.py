@@ -33,7 +33,7 @@ def simplify_shared_borders(
         return scratch_table(rows.withColumn("thinned", thinned).drop(geom))
 
     def pins_at(points: DataFrame) -> DataFrame:
-        found = corners.join(points, ["x", "y"], "left_semi")
+        found = corners.join(points, "point", "left_semi")
         return found.groupBy(id_column).agg(F.collect_list(F.struct("ring_no", "point_no")).alias("pins"))
 
     def supersede(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ def simplify_shared_borders(
 
     passes = [thin(shapes.join(pins_at(_fixed_points(corners)), id_column, "left"))]
     while not (demands := passes[-1].select(F.inline("thinned.demands"))).isEmpty():
-        added = broadcast_if_small(pins_at(broadcast_if_small(demands.distinct())).withColumnRenamed("pins", "added"))
+        demanded = broadcast_if_small(demands.select(F.xxhash64("x", "y").alias("point")).distinct())
+        added = broadcast_if_small(pins_at(demanded).withColumnRenamed("pins", "added"))
         pins = reduce(supersede, passes).join(added, id_column)
         pins = pins.select(id_column, F.concat("added", F.coalesce("pins", F.array())).alias("pins"))
         passes.append(thin(shapes.join(added, id_column, "left_semi").join(pins, id_column)))
@@ -55,18 +56,20 @@ def simplify_shared_borders(
 
 
 def _corners(shapes: DataFrame, id_column: str, geom: str) -> DataFrame:
-    """Every ring point, with a hash of the two points it lies `between` and whether the ring `ascends` there."""
+    """Hashes of every ring `point` and of the two points it lies `between`, and whether the ring `ascends` there.
+
+    Should two points share a hash, both are merely kept.
+    """
     rings = shapes.withColumn(geom, outlines.decoded(geom))
     rings = rings.select(id_column, F.posexplode(F.flatten(F.col(geom).polygons)).alias("ring_no", "ring"))
     ring, number, n_corners = F.col("ring"), F.col("point_no"), F.size("ring") - 1
-    points = rings.select("*", F.posexplode(ring).alias("point_no", "point")).where(number < n_corners)
+    points = rings.select("*", F.posexplode(ring).alias("point_no", "xy")).where(number < n_corners)
     before, after = ring[F.pmod(number - 1, n_corners)], ring[number + 1]
     return points.select(
         id_column,
         "ring_no",
         "point_no",
-        F.col("point")[0].alias("x"),
-        F.col("point")[1].alias("y"),
+        F.xxhash64(F.col("xy")[0], F.col("xy")[1]).alias("point"),
         F.xxhash64(before).bitwiseXOR(F.xxhash64(after)).alias("between"),
         (before < after).alias("ascends"),
     )
@@ -75,4 +78,4 @@ def _corners(shapes: DataFrame, id_column: str, geom: str) -> DataFrame:
 def _fixed_points(corners: DataFrame) -> DataFrame:
     """Points that must stay: where borders part, and where all rings pass the same way, leaving one side open."""
     parts, one_sided = F.min("between") != F.max("between"), F.min("ascends") == F.max("ascends")
-    return corners.groupBy("x", "y").agg((parts | one_sided).alias("fixed")).where("fixed")
+    return corners.groupBy("point").agg((parts | one_sided).alias("fixed")).where("fixed")

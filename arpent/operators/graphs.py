@@ -31,7 +31,7 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
     priorities = [F.xxhash64(F.lit(seed), end).alias(f"priority_{end}") for end in "ab"]
     blocks = links.repartitionByRange("a", "b").select("a", "b", *priorities)
     stars = checkpoint(blocks.mapInArrow(_contract_blocks, "node long, root long, priority long"))
-    best_root = F.min_by("root", F.struct("priority", "root")).alias("component")
+    best_root = F.min_by("root", "priority").alias("component")
     nodes = stars.groupBy("node").agg(best_root, (F.min("root") < F.max("root")).alias("is_torn"))
     parents = nodes.drop("is_torn")
     if nodes.where("is_torn").isEmpty():

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions import outlines
-from arpent.functions.columns import ColumnOrName
+from arpent.functions.columns import ColumnOrName, computed_once
 from arpent.operators.spatial_join import box_join
-from arpent.sources.scratch import scratch_table
+from arpent.sources.scratch import checkpoint
 
 MAX_PIECE_POINTS = 96
 MIN_PIECE_WIDTH = 1.0
@@ -39,7 +39,7 @@ class _Edge(NamedTuple):
 def region_pieces(layer: DataFrame, geom: str = "geom") -> DataFrame:
     """Replace each outline by rows for the pieces of its region, stored for the joins that follow."""
     cut = layer.withColumn(geom, outlines.pieces(geom, MAX_PIECE_POINTS, MIN_PIECE_WIDTH))
-    return scratch_table(cut.select("*", F.inline(geom)).drop(geom))
+    return checkpoint(cut.select("*", F.inline(geom)).drop(geom))
 
 
 def points_in_regions(points: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -54,7 +54,8 @@ def points_in_regions(points: DataFrame, pieces: DataFrame) -> DataFrame:
         return ((edge.x0 <= x) != (edge.x1 <= x)) & (edge.rise_to(x) > y - edge.y0)
 
     boxes = points.withColumns({f"{axis}{end}": F.col(axis) for axis in "xy" for end in ("min", "max")})
-    return box_join(boxes, pieces).where(F.size(F.filter("b.xs", passes_above)) % 2 == 1)
+    pairs = box_join(boxes, pieces).withColumn("_n_above", computed_once(F.size(F.filter("b.xs", passes_above))))
+    return pairs.where(F.col("_n_above") % 2 == 1)
 
 
 def shared_area(pairs: DataFrame, keys: Sequence[ColumnOrName], weight: Column | int = 1) -> DataFrame:

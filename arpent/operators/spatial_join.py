@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from arpent.operators.joins import broadcast_if_small
 
 # Powers of two, so that a point's cell at one level always lies inside its cell at the level above.
-CELL_SIDE = 1024.0
+CELL_SIDE = 512.0
 DIVISION = 4
 
 MAX_ROWS_PER_CELL = 2_000
@@ -37,7 +37,8 @@ def box_join(a: DataFrame, b: DataFrame, max_rows: int = MAX_ROWS_PER_CELL) -> D
     for axis in "xy":
         low, high = F.greatest(f"a.{axis}min", f"b.{axis}min"), F.least(f"a.{axis}max", f"b.{axis}max")
         conditions += [low <= high, F.floor(low / F.col("a.cell_side")) == F.col(f"a.cell_{axis}")]
-    return a.alias("a").join(b.alias("b"), conditions)
+    # The planner's size estimates do not see the copies made for cells, so it must not broadcast by them.
+    return a.alias("a").join(b.alias("b").hint("merge"), conditions)
 
 
 def _cell_of(coordinate: str) -> Column:

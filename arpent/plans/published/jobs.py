@@ -1,26 +1,20 @@
 """Entry points for the published maps."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from arpent.functions.geojson import coordinate_pairs
-from arpent.operators.selection import drop_missing, filter_equal
+from arpent.operators.selection import filter_equal
 from arpent.plans.published import archive, listings
 from arpent.plans.vocabulary import HOME_COMMUNE
-from arpent.session import run_together
-from arpent.sources.features import explode_features, parse_collections
+from arpent.sources.features import explode_features, ingest_features, parse_collections
 from arpent.sources.scratch import output_path
-from arpent.sources.tables import load, quarantine, write_table
+from arpent.sources.tables import load
 
 
 def feature_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the map files into the table `features`, one row per feature, and set broken files aside."""
-    table = output_path(spark, out_dir, "features")
-    files = parse_collections(load(spark, data_dir, "feature_files", spread=True))
-    features = explode_features(files.drop("geojson")).withColumn("n_points", F.size(coordinate_pairs("coordinates")))
-    broken = drop_missing(files, "reason").drop("features")
-    stored, _ = run_together(spark, lambda: write_table(features, table), lambda: quarantine(broken, table))
-    return stored.select("file_id", "feature_no", "layer", "campaign", "nom_officiel", "k", "u", "s", "geometry_type", "n_points")
+    files = load(spark, data_dir, "feature_files", spread=True)
+    features = ingest_features(files, output_path(spark, out_dir, "features")).drop("coordinates")
+    return features.select("file_id", "feature_no", *features.drop("file_id", "feature_no").columns)
 
 
 def feature_file_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

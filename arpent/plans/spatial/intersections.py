@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.positions import midpoint
+from arpent.operators.joins import broadcast_if_small
 from arpent.operators.overlay import points_in_regions, region_pieces, shared_area
 from arpent.operators.selection import drop_missing, project_layer
 from arpent.operators.spatial_join import box_join
@@ -19,13 +20,13 @@ MIN_OVERLAP_M2 = 1.0
 
 def cover_at_parcel_centre(parcels: DataFrame, cover: DataFrame) -> DataFrame:
     """For each parcel, how many cover polygons hold the middle of its envelope, and the first of them."""
-    first = F.min(F.struct("polygon_id", "cs24", "us24")).alias("first")
-    outlines = drop_missing(cover, "geom").groupBy("geom").agg(F.count("*").alias("n"), first)
+    outlines = drop_missing(cover, "geom").groupBy("cs24", "us24", "geom")
+    outlines = outlines.agg(F.count("*").alias("n"), F.min("polygon_id").alias("polygon_id"))
     x, y = midpoint("bbox")
     centres = drop_missing(project_layer(parcels, {"x": x, "y": y}, keep=["parcel_id"]), "x", "y")
 
-    hits = points_in_regions(centres, region_pieces(outlines)).groupBy("a.parcel_id")
-    hits = hits.agg(F.sum("b.n").cast("int").alias("n_hits"), F.min("b.first").alias("first"))
+    hits = points_in_regions(centres, region_pieces(outlines)).groupBy("parcel_id")
+    hits = hits.agg(F.sum("n").cast("int").alias("n_hits"), F.min(F.struct("polygon_id", "cs24", "us24")).alias("first"))
     located = parcels.select("parcel_id", "code_cultu").join(hits, "parcel_id", "left")
     return located.select("parcel_id", "code_cultu", F.coalesce("n_hits", F.lit(0)).alias("n_hits"), "first.*")
 
@@ -44,19 +45,28 @@ def parcel_cover_overlay(parcels: DataFrame, cover: DataFrame) -> DataFrame:
 
 def parcel_overlaps(parcels: DataFrame) -> DataFrame:
     """Pairs of parcels that share ground, with its m² and its part of the smaller parcel."""
-    members = drop_missing(parcels, "geom").select("parcel_id", F.unhex(F.sha2("geom", 256)).alias("outline"), "geom")
-    pieces = region_pieces(members.groupBy("outline", "geom").agg(F.count("*").alias("n")))
-    one, other = F.col("a.outline"), F.col("b.outline")
-    candidates = box_join(pieces, pieces).where((one < other) | ((one == other) & (F.col("a.n") > 1)))
+    parcels, digest = drop_missing(parcels, "geom"), F.sha2("geom", 256)
+    outlines = parcels.groupBy("geom").agg(F.min("parcel_id").alias("first"), F.when(F.count("*") > 1, digest).alias("digest"))
+    pieces = region_pieces(outlines)
+    one, other = F.col("a.first"), F.col("b.first")
+    candidates = box_join(pieces, pieces).where((one < other) | ((one == other) & F.isnotnull("a.digest")))
     smaller = F.least("a.region_area", "b.region_area")
     overlaps = shared_area(candidates, [one.alias("one"), other.alias("other"), smaller.alias("smaller")])
 
-    pairs = overlaps.where(F.col("overlap_m2") >= MIN_OVERLAP_M2)
-    for side in ("one", "other"):
-        pairs = pairs.join(members.select(F.col("parcel_id").alias(f"{side}_id"), F.col("outline").alias(side)), side)
+    # Only now does each outline turn back into its parcels, spread out so that no task writes all pairs of a pile.
+    repeated = drop_missing(pieces, "digest").select("digest", "first").distinct()
+    copies = broadcast_if_small(parcels.select("parcel_id", digest.alias("digest")).join(repeated, "digest").drop("digest"))
+    pairs = _with_copies(overlaps.where(F.col("overlap_m2") >= MIN_OVERLAP_M2), copies, "one")
+    pairs = _with_copies(pairs.repartition(parcels.sparkSession.sparkContext.defaultParallelism, "one_id"), copies, "other")
     return pairs.where("one < other OR one_id < other_id").select(
         F.least("one_id", "other_id").alias("parcel_a"),
         F.greatest("one_id", "other_id").alias("parcel_b"),
         "overlap_m2",
         F.try_divide("overlap_m2", "smaller").alias("part_of_smaller"),
     )
+
+
+def _with_copies(pairs: DataFrame, copies: DataFrame, side: str) -> DataFrame:
+    """One row for each parcel that has the outline of the parcel `side`, as `<side>_id`."""
+    expanded = pairs.join(copies.withColumnRenamed("first", side), side, "left")
+    return expanded.withColumn(f"{side}_id", F.coalesce("parcel_id", side)).drop("parcel_id")

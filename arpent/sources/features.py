@@ -5,7 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arpent.functions.geojson import feature_coordinates, feature_property
+from arpent.functions.columns import computed_once
+from arpent.functions.geojson import coordinate_pairs, feature_coordinates, feature_property
+from arpent.sources.tables import write_table
 
 # The properties of published maps: class code, use code and hectares.
 MAP_PROPERTIES = {"k": "string", "u": "string", "s": "double"}
@@ -29,7 +31,7 @@ def parse_collections(files: DataFrame, text: str = "geojson") -> DataFrame:
         .otherwise("not one complete JSON object")
     )
     return (
-        files.withColumn("_parsed", F.from_json(wrapped, schema, _STRICT_JSON))
+        files.withColumn("_parsed", computed_once(F.from_json(wrapped, schema, _STRICT_JSON)))
         .withColumn("reason", reason)
         .withColumn("features", F.when(F.isnull("reason"), parsed.body.features))
         .drop("_parsed")
@@ -55,6 +57,24 @@ def unpack_features(features: DataFrame, properties: Mapping[str, str] = MAP_PRO
     ).drop("feature")
 
 
+def ingest_features(files: DataFrame, path: str, text: str = "geojson") -> DataFrame:
+    """Store the files' features, with `n_points`, in `part=table` and the unreadable files in `part=quarantine`.
+
+    One write does both, so each file is parsed once. Returns the stored features.
+    """
+    is_broken = F.isnotnull("reason")
+    collections = parse_collections(files, text).withColumn(text, F.when(is_broken, F.col(text)))
+    rows = collections.select("*", F.posexplode_outer("features").alias("feature_no", "feature")).drop("features")
+    rows = unpack_features(rows.where(is_broken | F.isnotnull("feature_no"))).withColumns(
+        {
+            "feature_no": F.col("feature_no") + 1,
+            "n_points": F.size(coordinate_pairs("coordinates")),
+            "part": F.when(is_broken, "quarantine").otherwise("table"),
+        }
+    )
+    return write_table(rows, path, ["part"]).where(F.col("part") == "table").drop("part", "reason", text)
+
+
 def read_collections(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The `file` name and `geojson` text of each `.geojson` file at or below a path."""
     texts = spark.read.text(path, wholetext=True, pathGlobFilter="*.geojson", recursiveFileLookup=True)

@@ -11,10 +11,15 @@ from arpent.sources.documents import JSON_ARRAY, read_items, write_document
 def write_json_array(df: DataFrame, path: str) -> DataFrame:
     """Publish the rows, in their order and with their nulls, as one JSON array; return them as read back from it."""
     write_document(df.select(json_object(*df.columns).alias("item")), path, JSON_ARRAY)
-    stored = read_items(df.sparkSession, path, JSON_ARRAY)
-    return stored.select(F.from_json("item", df.schema, {"mode": "FAILFAST"}).alias("row")).select("row.*")
+    return read_json_array(df.sparkSession, path, df.schema, line_per_object=True)
 
 
-def read_json_array(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The objects in a file, or in each file of a folder, that holds one JSON array in any layout."""
-    return spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
+def read_json_array(spark: SparkSession, path: str, schema: StructType | str, line_per_object: bool = False) -> DataFrame:
+    """The objects of the JSON array in a file, or in each file of a folder.
+
+    Arrays written here have a `line_per_object`, which lets many tasks share one file.
+    """
+    if not line_per_object:
+        return spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
+    objects = read_items(spark, path, JSON_ARRAY)
+    return objects.select(F.from_json("item", schema, {"mode": "FAILFAST"}).alias("row")).select("row.*")

@@ -1,7 +1,4 @@
-"""Monitoring the stream of corrections, and turning it into map features.
-
-Both drop repeated deliveries by remembering every `update_id` in Spark's state, since a repeat may come at any time.
-"""
+"""Monitoring the stream of corrections, and turning it into map features. Each `update_id` counts once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,43 +7,34 @@ from arpent.functions.measures import hectares, sum_or_zero
 from arpent.functions.outlines import web_ready
 from arpent.operators.geometry import geometry_json, unreadable_rows
 from arpent.plans.ingest.corrections import standing
-from arpent.plans.vocabulary import PARCEL_COLUMNS
-from arpent.streaming.deliveries import append_to_tables
+from arpent.plans.vocabulary import PARCEL_COLUMNS, commune
+from arpent.streaming.deliveries import append_once
 
 MICROS_PER_HOUR = 3_600_000_000
 LATE_AFTER_HOURS = 168
 
 
 def monitor_activity(corrections: DataFrame, folder: str, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
-    """Changes per UTC day and commune. Late corrections are not counted, but stored in the table `late`.
-
-    Each micro-batch stores its counts per parcel, the coarsest form from which different parcels can be counted.
-    """
+    """Changes per UTC day and commune. Late corrections are not counted, but stored whole in the table `late`."""
     is_late = F.unix_micros("received_at") - F.unix_micros("changed_at") > late_after_hours * MICROS_PER_HOUR
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("changed_at") / 86_400).cast("int"))
-
-    def counts(batch: DataFrame) -> DataFrame:
-        parcels = batch.where(~is_late).groupBy(day.alias("change_day"), F.col("nom_officiel").alias("commune"), "parcel_id")
-        return parcels.agg(
-            F.count("*").alias("n_updates"),
-            F.count_if("is_delete").alias("n_deletes"),
-            F.sum(F.when(~F.col("is_delete"), F.col("area"))).alias("area"),
-        )
-
-    outputs = {"counts": counts, "late": lambda batch: batch.where(is_late)}
-    stored = append_to_tables(corrections.dropDuplicates(["update_id"]), folder, outputs)["counts"]
-    return stored.groupBy("change_day", "commune").agg(
-        F.sum("n_updates").alias("n_updates"),
-        F.sum("n_deletes").alias("n_deletes"),
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("changed_at") / 86_400).cast("int")).alias("change_day")
+    outputs = {
+        "counted": lambda new: new.where(~is_late).select("update_id", day, commune(), "parcel_id", "is_delete", "area"),
+        "late": lambda new: new.where(is_late),
+    }
+    counted = append_once(corrections, "update_id", folder, outputs)["counted"]
+    return counted.groupBy("change_day", "commune").agg(
+        F.count("*").alias("n_updates"),
+        F.count_if("is_delete").alias("n_deletes"),
         F.count_distinct("parcel_id").alias("n_parcels"),
-        hectares(sum_or_zero("area")).alias("declared_ha"),
+        hectares(sum_or_zero(F.when(~F.col("is_delete"), F.col("area")))).alias("declared_ha"),
     )
 
 
 def feed_features(corrections: DataFrame, folder: str) -> DataFrame:
     """Append to the table `feed`, once for each correction, the feature to draw or the parcel to remove; return it."""
-    outputs = {"feed": _map_actions, "quarantine": lambda batch: unreadable_rows(standing(batch))}
-    return append_to_tables(corrections.dropDuplicates(["update_id"]), folder, outputs)["feed"]
+    outputs = {"feed": _map_actions, "quarantine": lambda new: unreadable_rows(standing(new))}
+    return append_once(corrections, "update_id", folder, outputs)["feed"]
 
 
 def _map_actions(corrections: DataFrame) -> DataFrame:

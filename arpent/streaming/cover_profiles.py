@@ -13,6 +13,7 @@ from arpent.operators.selection import drop_missing
 from arpent.plans.cover.statistics import cover_profile
 from arpent.plans.vocabulary import commune
 from arpent.sources.batch_tables import KeyedTable
+from arpent.sources.scratch import checkpoint
 from arpent.sources.tables import from_records
 from arpent.streaming.deliveries import catch_up
 
@@ -23,7 +24,9 @@ def maintain_cover_profiles(cover: DataFrame, folder: str) -> DataFrame:
     totals = area_by(drop_missing(cover, "nom_officiel"), [commune(), "cs24"])
     table = KeyedTable(spark, f"{folder}/profiles", _profiles(from_records(spark, [], totals.schema)).schema, "commune")
 
-    def handle(changed: DataFrame, number: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
+        # Spark saves its state only by computing the whole batch, even one whose output is there already.
+        changed = checkpoint(batch)
         stored = table.read().join(changed, "commune", "left_semi").select("commune", F.inline("codes"))
         # Counts only grow, so of two totals for a code the larger is the newer.
         table.upsert(number, _profiles(last_per_key(changed.unionByName(stored), ["commune", "cs24"], ["n"])))

@@ -1,8 +1,9 @@
 """Reading Parquet deliveries as a stream, and running a stream until it has caught up."""
 
 import math
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ from arpent.sources.tables import load, table_path, write_table
 N_BATCHES = 3
 FILE_BYTES = 128 << 20
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, folder: str, n_batches: int = N_BATCHES) -> DataFrame:
     """An input table as a stream with its declared schema, whose present files make about `n_batches` micro-batches.
@@ -34,24 +37,42 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, folder: str, n_b
 
 def catch_up(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     """Pass every micro-batch not yet handled to `handle`, with its number, and return when none is left."""
+    writer = stream.writeStream.foreachBatch(handle).outputMode(mode).trigger(availableNow=True)
+    with _state_per_core(stream.sparkSession):
+        query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+    query.awaitTermination()
 
-    def compute_once(batch: DataFrame, number: int) -> None:
-        # Spark saves a batch's state only by computing all of it, which `handle` skips if its output is there already.
-        handle(checkpoint(batch), number)
-
-    writer = stream.writeStream.foreachBatch(compute_once).outputMode(mode).trigger(availableNow=True)
-    writer.option("checkpointLocation", f"{folder}/checkpoint").start().awaitTermination()
 
-
-def append_to_tables(
-    stream: DataFrame, folder: str, outputs: Mapping[str, Callable[[DataFrame], DataFrame]]
+def append_once(
+    stream: DataFrame, key: str, folder: str, outputs: Mapping[str, Callable[[DataFrame], DataFrame]]
 ) -> dict[str, DataFrame]:
-    """Catch up, appending to each named table what its function makes of every micro-batch; return the tables."""
+    """Catch up, appending to each named table what its function makes of the rows with a new key; return the tables.
+
+    Between them the tables must keep every key, for they are the memory of what has been seen. A repeat may come at
+    any time, so Spark's own deduplication would hold state without end, and would send all copies to one task.
+    """
     spark = stream.sparkSession
     tables = {name: BatchTable(spark, f"{folder}/{name}", derive(stream).schema) for name, derive in outputs.items()}
 
     def handle(batch: DataFrame, number: int) -> None:
-        run_together(spark, *(partial(tables[name].append, number, derive(batch)) for name, derive in outputs.items()))
+        seen = reduce(DataFrame.union, (table.read(range(number)).select(key) for table in tables.values()))
+        # Narrowing the history to this batch's keys first lets it be scanned rather than shuffled.
+        repeats = seen.join(batch.select(key), key, "left_semi")
+        new = checkpoint(batch.dropDuplicates([key]).join(repeats, key, "left_anti"))
+        run_together(spark, *(partial(tables[name].append, number, derive(new)) for name, derive in outputs.items()))
 
     catch_up(stream, folder, handle)
     return {name: table.read().drop("batch") for name, table in tables.items()}
+
+
+@contextmanager
+def _state_per_core(spark: SparkSession) -> Iterator[None]:
+    """Adaptive execution cannot resize a stream's state, so unless a number is set it gets one partition per core."""
+    is_unset = spark.conf.get(_PARTITIONS, None) is None
+    if is_unset:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_PARTITIONS)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from arpent.catalog import jobs
 from arpent.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import Tables, write_tables
@@ -44,9 +45,13 @@ def awkward(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def tables(request, spark, tmp_path_factory):
+    """Each set of tables in turn. Jobs named by the selected tests run side by side first, which is much quicker."""
     if request.param == "awkward":
-        return request.getfixturevalue("awkward")
-    return Tables(spark, Path(os.environ["TEST_DATA_DIR"], request.param), tmp_path_factory.mktemp("out"))
+        chosen = request.getfixturevalue("awkward")
+    else:
+        chosen = Tables(spark, Path(os.environ["TEST_DATA_DIR"], request.param), tmp_path_factory.mktemp("out"))
+    chosen.run_ahead(name for name in jobs() if any(name in test.name for test in request.session.items))
+    return chosen
 
 
 @pytest.fixture

@@ -1,10 +1,14 @@
 """Writing small input tables, running jobs on them and comparing rows."""
 
+import io
 import json
 import math
 import re
 import unicodedata
 from collections import defaultdict
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import redirect_stdout
 from functools import cache
 from inspect import signature
 from pathlib import Path
@@ -13,10 +17,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from arpent.catalog import jobs
 from arpent.sources.schemas import TABLES
+from arpent.sources.tables import from_records
 from tests.support.geometry import from_wkb
 
 
@@ -41,6 +48,12 @@ class Tables:
         options = {"out_dir": str(self.out / name)} if "out_dir" in signature(job).parameters else {}
         return job(self.spark, self.folder, **options).toArrow()
 
+    def run_ahead(self, names: Iterable[str]) -> None:
+        """Run jobs side by side. One that fails is run again by its test, which then shows the error."""
+        with ThreadPoolExecutor(6) as pool:
+            for name in names:
+                pool.submit(self.result, name)
+
     def run(self, name: str) -> list[dict]:
         return self.result(name).to_pylist()
 
@@ -76,6 +89,17 @@ def write_rows(file: Path, table: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[table])), file)
 
 
+def frame(spark, rows: list[tuple], schema: str) -> DataFrame:
+    fields = StructType.fromDDL(schema)
+    return from_records(spark, [dict(zip(fields.names, row)) for row in rows], fields)
+
+
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def stored_rows(path: Path) -> list[dict]:
     return pq.read_table(path).to_pylist()
 

@@ -176,7 +176,7 @@ def assert_paged(result, tables, size):
             map_checks.assert_same_points(slow.from_geojson(feature["geometry"]), in_degrees)
 
 
-def test_tiles_hold_all_the_land_at_every_zoom(tables):
+def test_vector_tile_export_holds_all_the_land_at_every_zoom(tables):
     def corner(zoom, x, y):
         return x / 2**zoom * 360 - 180, math.degrees(math.atan(math.sinh(math.pi * (1 - 2 * y / 2**zoom))))
 

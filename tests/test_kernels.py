@@ -127,7 +127,8 @@ def test_clipping_keeps_what_lies_in_the_box(tangles):
 def test_subdividing_keeps_the_area(blobs):
     regions = tracing.regions(batch_of(blobs))
     pieces, source = clipping.subdivide(regions, max_points=16, min_width=0.001)
-    assert pieces.total(pieces.ring_size).max() <= 16
+    xmin, ymin, xmax, ymax = pieces.bounds()
+    assert ((pieces.total(pieces.ring_size) <= 16) | (np.maximum(xmax - xmin, ymax - ymin) <= 0.001)).all()
     assert np.bincount(source, pieces.total(pieces.ring_areas())) == pytest.approx(regions.areas())
 
 

@@ -162,7 +162,8 @@ def test_viewport_parcels(tables):
 
 
 def test_viewport_takes_any_window(spark, awkward):
-    window = (*slow.to_degrees(655_300, 6_992_600), *slow.to_degrees(656_000, 6_992_900))
+    # Millimetres off the centimetre grid: on a corner of an outline, the last digit of each formula would decide.
+    window = (*slow.to_degrees(655_300.004, 6_992_600.004), *slow.to_degrees(656_000.004, 6_992_900.004))
     expected = parcels_in(awkward, window)
     assert 0 < len(expected) < 50
     assert_same_rows(viewport_parcels(spark, awkward.folder, window).collect(), expected)

@@ -123,7 +123,7 @@ def test_fill_missing_zone(tables):
     assert_same_rows(tables.run("fill_missing_zone"), [(n, *nearest(n)) for n, name in names.items() if name is None])
 
 
-def test_shared_borders_open_no_gap_and_make_no_overlap(tables):
+def test_simplify_shared_borders_opens_no_gap_and_makes_no_overlap(tables):
     pairs = tables.paired("simplify_shared_borders", tables.readable("land_cover"))
     results = [row | {"shape": slow.from_wkb(row["geom"]), "source": source} for source, row in pairs]
     for row in results:
