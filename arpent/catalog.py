@@ -32,7 +32,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def sql_of(job: Callable[..., DataFrame]) -> str | None:
+    """The DuckDB query beside a job's code that returns the same rows from the input tables, if there is one."""
+    file = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None
+
+
 def equivalent_sql() -> dict[str, str]:
-    """By job name, a DuckDB query over the input tables that returns the same rows, where SQL can state them."""
-    files = [file for topic in TOPICS for file in resources.files(topic).iterdir() if file.name.endswith(".sql")]
-    return dict(sorted((file.name.removesuffix(".sql"), file.read_text(encoding="utf-8")) for file in files))
+    """The SQL of every job that has any, by name."""
+    return {name: sql for name, job in jobs().items() if (sql := sql_of(job))}

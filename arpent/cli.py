@@ -36,7 +36,8 @@ def _parser() -> argparse.ArgumentParser:
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
     """Offer the optional parameters that are flags, numbers or texts, or sequences of those."""
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        option, kind = "--" + parameter.name.replace("_", "-"), (*typing.get_args(parameter.annotation), parameter.annotation)[0]
+        option = "--" + parameter.name.replace("_", "-")
+        kind = next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
         if kind is bool:
             command.add_argument(option, action="store_true")
         elif kind in (int, float, str):

@@ -1,6 +1,6 @@
 """Writing GeoJSON text and reading parsed GeoJSON, with Spark's JSON and variant functions."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,11 +31,11 @@ def geometry_text(shape: ColumnOrName) -> Column:
     return F.when(kind == "Polygon", single).when(kind == "MultiPolygon", multiple)
 
 
-def feature_json(properties: Mapping[str, ColumnOrName], geometry: ColumnOrName) -> Column:
+def feature_json(properties: Sequence[ColumnOrName], geometry: ColumnOrName) -> Column:
     """A GeoJSON Feature around a geometry text, which may be null."""
     return F.concat(
         F.lit('{"type":"Feature","properties":'),
-        json_object(*(as_column(value).alias(name) for name, value in properties.items())),
+        json_object(*properties),
         F.lit(',"geometry":'),
         F.coalesce(geometry, F.lit("null")),
         F.lit("}"),

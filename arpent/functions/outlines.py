@@ -37,7 +37,7 @@ def unreadable_reason(geom: ColumnOrName) -> Column:
 def validated(geom: ColumnOrName) -> Column:
     """A `status` (missing, unreadable, empty, invalid or valid) for every value, and the `reason` of a fault."""
 
-    def judge(column):
+    def validate(column):
         shapes, fault = wkb.decode(column)
         flaw = validity.shape_faults(shapes)
         conditions = [fault == wkb.MISSING, fault != wkb.READABLE, shapes.total(1) == 0, flaw != validity.VALID]
@@ -45,7 +45,7 @@ def validated(geom: ColumnOrName) -> Column:
         reason = pc.coalesce(_reasons(fault, wkb.REASONS), _reasons(flaw, validity.REASONS))
         return _struct({"status": status, "reason": reason})
 
-    return _udf(judge, "status string, reason string", geom)
+    return _udf(validate, "status string, reason string", geom)
 
 
 def decoded(geom: ColumnOrName) -> Column:
@@ -166,7 +166,7 @@ def merged(unions: ColumnOrName) -> Column:
     return _udf(merge, "binary", unions)
 
 
-def pieces(geom: ColumnOrName, max_points: int, min_width: float) -> Column:
+def pieces(geom: ColumnOrName, max_points: int, widths: tuple[float, float]) -> Column:
     """A shape's region cut into simple pieces for spatial joins. Never null.
 
     Each piece has its bounds, the `region_area` of the whole shape, and its rings in `xs` and `ys`, running with
@@ -175,7 +175,7 @@ def pieces(geom: ColumnOrName, max_points: int, min_width: float) -> Column:
 
     def cut_up(column):
         regions = tracing.regions(wkb.decode(column)[0])
-        parts, source = clipping.subdivide(regions, max_points, min_width)
+        parts, source = clipping.subdivide(regions, max_points, widths)
         points = np.insert(parts.points, np.cumsum(parts.ring_size), complex(np.nan, np.nan))
         fields = dict(zip(BOX, parts.bounds()), region_area=regions.areas()[source])
         for name, axis in (("xs", points.real), ("ys", points.imag)):

@@ -17,11 +17,14 @@ def clip(shapes: Shapes, box: Sequence[np.ndarray]) -> Shapes:
     return shapes
 
 
-def subdivide(shapes: Shapes, max_points: int, min_width: float) -> tuple[Shapes, np.ndarray]:
-    """Halve shapes until the pieces are simple or small. Returns them in order, with the shape each came from."""
+def subdivide(shapes: Shapes, max_points: int, widths: tuple[float, float]) -> tuple[Shapes, np.ndarray]:
+    """Halve shapes until each piece has few points and is within the larger width, or is within the smaller.
+
+    Returns the pieces in order, with the shape each came from.
+    """
     xmin, ymin, xmax, ymax = shapes.bounds()
     n_points = shapes.total(shapes.ring_size)
-    large = (n_points > max_points) & (np.maximum(xmax - xmin, ymax - ymin) > min_width)
+    large = np.maximum(xmax - xmin, ymax - ymin) > np.where(n_points > max_points, *widths)
     small = np.flatnonzero(~large & (n_points > 0))
     if not large.any():
         return shapes.take(small), small
@@ -29,7 +32,7 @@ def subdivide(shapes: Shapes, max_points: int, min_width: float) -> tuple[Shapes
     twice = np.repeat(np.flatnonzero(large), 2)
     outward = np.where(xmax - xmin > ymax - ymin, 1, 1j)[twice] * np.tile((1, -1), large.sum())
     middle = ((xmin + xmax) / 2 + 1j * (ymin + ymax) / 2)[twice]
-    parts, half = subdivide(_cut(shapes.take(twice), outward, middle), max_points, min_width)
+    parts, half = subdivide(_cut(shapes.take(twice), outward, middle), max_points, widths)
     source = np.append(small, twice[half])
     order = np.argsort(source, kind="stable")
     return shapes.take(small).followed_by(parts).take(order), source[order]

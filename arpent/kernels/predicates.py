@@ -108,7 +108,8 @@ def windings(probes: Edges, edges: Edges) -> tuple[np.ndarray, np.ndarray, np.nd
 
     heading = probe.head - probe.tail
     dips = (heading.imag < 0) | ((heading.imag == 0) & (heading.real < 0))
-    tail_above, head_above = (np.where(end.imag == probe.tail.imag, dips, end.imag > probe.tail.imag) for end in edge[:2])
+    level = probe.tail.imag
+    tail_above, head_above = (np.where(y == level, dips, y > level) for y in (edge.tail.imag, edge.head.imag))
     falls = tail_above.astype(np.int64) - head_above
     side = turn(edge.tail, edge.head, probe.tail)
     side = np.where(side == 0, turn(edge.tail, edge.head, probe.head), side)

@@ -3,6 +3,8 @@
 Work happens on a grid of whole numbers, where snap rounding (Hobby 1999) removes crossings without making new ones.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 
 from arpent.kernels.arrays import components, distinct, offsets, ranges
@@ -12,13 +14,16 @@ from arpent.kernels.validity import VALID, shape_faults
 
 # Grid steps per metre for results that should not move: centimetre coordinates come back bit for bit.
 FINE_SCALE = 1e7
+# Up to here doubles hold whole and half numbers exactly. On the fine grid it is beyond any place on Earth.
+GRID_REACH = 2.0**50
 
 
-def repair(shapes: Shapes, rows: np.ndarray, scale: float = FINE_SCALE) -> Shapes:
+def repair(shapes: Shapes, rows: np.ndarray, scale: float = FINE_SCALE, gently: bool = False) -> Shapes:
     """Replace the shapes at `rows` by valid ones that cover what lies inside an odd number of their rings."""
     if not len(rows):
         return shapes
-    return shapes.put(rows, _from_grid(_trace(_to_grid(shapes.take(rows), scale), merging=False), scale))
+    traced = _trace(_to_grid(shapes.take(rows), scale), lambda winding: winding % 2 == 1, gently)
+    return shapes.put(rows, _from_grid(traced, scale))
 
 
 def regions(shapes: Shapes) -> Shapes:
@@ -34,13 +39,13 @@ def snap(shapes: Shapes, scale: float) -> Shapes:
     # Two rings that just touch on the grid may cross once their coordinates are doubles again.
     several = np.flatnonzero(~broken & (shapes.total(1) > 1))
     broken[several] = shape_faults(snapped.take(several)) != VALID
-    return repair(snapped, np.flatnonzero(broken), scale)
+    return repair(snapped, np.flatnonzero(broken), scale, gently=True)
 
 
 def merge(shapes: Shapes, group: np.ndarray, n_groups: int) -> Shapes:
     """The union of the `regions` of each group."""
-    heaps = shapes.gathered(group, n_groups)
-    return _from_grid(_trace(_to_grid(heaps, FINE_SCALE), merging=True), FINE_SCALE)
+    heaps = _to_grid(shapes.gathered(group, n_groups), FINE_SCALE)
+    return _from_grid(_trace(heaps, lambda winding: winding > 0, gently=False), FINE_SCALE)
 
 
 def merge_at_seams(unions: Shapes, group: np.ndarray, n_groups: int) -> Shapes:
@@ -55,7 +60,7 @@ def merge_at_seams(unions: Shapes, group: np.ndarray, n_groups: int) -> Shapes:
 
 
 def _to_grid(shapes: Shapes, scale: float) -> Shapes:
-    whole = np.floor(shapes.points.view(np.float64) * scale + 0.5)
+    whole = np.floor(shapes.points.view(np.float64) * scale + 0.5).clip(-GRID_REACH, GRID_REACH)
     return shapes._replace(points=whole.view(np.complex128)).without_repeats()
 
 
@@ -63,11 +68,11 @@ def _from_grid(shapes: Shapes, scale: float) -> Shapes:
     return shapes._replace(points=(shapes.points.view(np.float64) / scale).view(np.complex128))
 
 
-def _trace(shapes: Shapes, merging: bool) -> Shapes:
-    """Polygons of the faces that the rings wind around at all (merging) or an odd number of times."""
+def _trace(shapes: Shapes, is_filled: Callable[[np.ndarray], np.ndarray], gently: bool) -> Shapes:
+    """Polygons of the faces that count as filled, going by how often the rings wind around them."""
     tail, head, ring = shapes.edges()
     edges, weight = _net(Edges(tail, head, shapes.ring_shape[ring]), np.ones(len(ring)))
-    pieces, source = _split_where_they_meet(edges, shapes.n_shapes, merging)
+    pieces, source = _split_where_they_meet(edges, shapes.n_shapes, gently)
     edges, weight = _net(pieces, weight[source])
     edges, weight = edges.reversed_where(weight < 0), np.abs(weight)
 
@@ -77,7 +82,7 @@ def _trace(shapes: Shapes, merging: bool) -> Shapes:
     chain, first = distinct(components(goes_on, leaving[end[goes_on]], len(start)))
     probe, edge, sign = windings(edges.take(first), edges)
     winding = np.bincount(probe, sign * weight[edge], len(first))[chain]
-    left, right = (turns > 0 if merging else turns % 2 == 1 for turns in (winding, winding - weight))
+    left, right = is_filled(winding), is_filled(winding - weight)
     return _assemble(edges.reversed_where(right).take(left != right), shapes.n_shapes)
 
 
@@ -90,11 +95,11 @@ def _net(edges: Edges, weight: np.ndarray) -> tuple[Edges, np.ndarray]:
     return edges.take(first[net != 0]), net[net != 0]
 
 
-def _split_where_they_meet(edges: Edges, n_shapes: int, merging: bool) -> tuple[Edges, np.ndarray]:
+def _split_where_they_meet(edges: Edges, n_shapes: int, gently: bool) -> tuple[Edges, np.ndarray]:
     """Cut edges into pieces that meet only at their ends; also return the edge each piece came from.
 
-    An edge is led through the centre of every grid cell on its way that holds a corner or a crossing. A single
-    shape without crossings needs no such bending, and is only cut at corners that lie exactly on an edge.
+    An edge is led through the centre of every grid cell on its way that holds a corner or a crossing. Done
+    `gently`, a shape without crossings is not bent at all, and only cut at corners that lie exactly on an edge.
     """
     i, j = close_pairs(edges)
     one, other = edges.take(i), edges.take(j)
@@ -102,7 +107,7 @@ def _split_where_they_meet(edges: Edges, n_shapes: int, merging: bool) -> tuple[
     one, other = one.take(may_meet), other.take(may_meet)
     side = sides(one, other)
     cross = (side[0] * side[1] < 0) & (side[2] * side[3] < 0)
-    bends = np.full(n_shapes, merging)
+    bends = np.full(n_shapes, not gently)
     bends[one.shape[cross]] = True
 
     involved = np.flatnonzero(np.bincount(np.append(i[may_meet], j[may_meet])))

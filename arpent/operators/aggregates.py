@@ -64,7 +64,8 @@ def attach_dominant(totals: DataFrame, zone: Sequence[str], group: str) -> DataF
     """
     group_area = F.sum("area").over(Window.partitionBy(*zone, group))
     winner = dominant_class(group, "_group_area").over(Window.partitionBy(*zone))
-    return totals.repartition(*zone).withColumn("_group_area", group_area).select(*totals.columns, winner.alias("dominant"))
+    by_zone = totals.repartition(*zone).withColumn("_group_area", group_area)
+    return by_zone.select(*totals.columns, winner.alias("dominant"))
 
 
 def class_diversity(code: str) -> Column:
@@ -92,7 +93,9 @@ def zone_centre() -> list[Column]:
 def layer_totals(class_stats: DataFrame, zone_stats: DataFrame, count: str) -> DataFrame:
     """One row of headline figures from a layer's statistics by class, whose row count is `count`, and by zone."""
     totals = class_stats.agg(
-        sum_or_zero(count).alias("n_rows"), sum_or_zero("surface_ha").alias("surface_ha"), F.count("*").alias("n_classes")
+        sum_or_zero(count).alias("n_rows"),
+        sum_or_zero("surface_ha").alias("surface_ha"),
+        F.count("*").alias("n_classes"),
     )
     return totals.select("n_rows", "surface_ha", zone_stats.agg(F.count("*")).scalar().alias("n_zones"), "n_classes")
 

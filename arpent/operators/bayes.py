@@ -28,8 +28,9 @@ class NaiveBayes:
     @classmethod
     def fit(cls, examples: DataFrame, label: str, features: Mapping[str, Column], smoothing: float) -> "NaiveBayes":
         """Learn from labelled rows. Each value starts with `smoothing` typical rows, so rare values say little."""
-        values = F.create_map(*(part for name, value in features.items() for part in (F.lit(name), value.cast("string"))))
-        observed = examples.select(F.col(label).cast("string").alias("label"), F.explode(values).alias("feature", "value"))
+        values = [value.cast("string").alias(name) for name, value in features.items()]
+        described = examples.select(F.col(label).cast("string").alias("label"), *values)
+        observed = described.unpivot("label", list(features), "feature", "value")
         counts = checkpoint(observed.groupBy("feature", "value", "label").count())
 
         totals = dict(counts.groupBy("label").sum("count").orderBy("label").take(MAX_LABELS + 1))
@@ -48,7 +49,7 @@ class NaiveBayes:
         """Add `chances`, a map from each label, as text, to its probability. Values never seen have no say."""
         rows = df
         for name, value in self.features.items():
-            known = self.evidence.where(F.col("feature") == name).select("value", "lifts").toDF("_value", f"_lifts_{name}")
+            known = self.evidence.where(F.col("feature") == name).drop("feature").toDF("_value", f"_lifts_{name}")
             rows = join_with_nulls(rows.withColumn("_value", value.cast("string")), known, ["_value"], "left")
 
         def odds(place: int, share: float) -> Column:

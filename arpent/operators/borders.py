@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from arpent.functions import outlines
 from arpent.functions.outlines import WEB_TOLERANCE
-from arpent.operators.joins import broadcast_if_small
-from arpent.sources.scratch import scratch_table
+from arpent.operators.joins import broadcast_if_small, join_groups
+from arpent.sources.scratch import checkpoint, scratch_table
 
 
 def simplify_shared_borders(
@@ -32,17 +32,17 @@ def simplify_shared_borders(
         thinned = outlines.simplified_between(geom, "pins", tolerance)
         return scratch_table(rows.withColumn("thinned", thinned).drop(geom))
 
-    def pins_at(points: DataFrame) -> DataFrame:
-        found = corners.join(points, "point", "left_semi")
-        return found.groupBy(id_column).agg(F.collect_list(F.struct("ring_no", "point_no")).alias("pins"))
+    def pins_among(points: DataFrame) -> DataFrame:
+        return points.groupBy(id_column).agg(F.collect_list(F.struct("ring_no", "point_no")).alias("pins"))
 
     def supersede(earlier: DataFrame, later: DataFrame) -> DataFrame:
         return earlier.join(later, id_column, "left_anti").unionByName(later)
 
-    passes = [thin(shapes.join(pins_at(_fixed_points(corners)), id_column, "left"))]
+    fixed = join_groups(corners, checkpoint(_fixed_points(corners)), ["point"], "n_rings", "left_semi")
+    passes = [thin(shapes.join(pins_among(fixed), id_column, "left"))]
     while not (demands := passes[-1].select(F.inline("thinned.demands"))).isEmpty():
         demanded = broadcast_if_small(demands.select(F.xxhash64("x", "y").alias("point")).distinct())
-        added = broadcast_if_small(pins_at(demanded).withColumnRenamed("pins", "added"))
+        added = broadcast_if_small(pins_among(corners.join(demanded, "point")).withColumnRenamed("pins", "added"))
         pins = reduce(supersede, passes).join(added, id_column)
         pins = pins.select(id_column, F.concat("added", F.coalesce("pins", F.array())).alias("pins"))
         passes.append(thin(shapes.join(added, id_column, "left_semi").join(pins, id_column)))
@@ -78,4 +78,5 @@ def _corners(shapes: DataFrame, id_column: str, geom: str) -> DataFrame:
 def _fixed_points(corners: DataFrame) -> DataFrame:
     """Points that must stay: where borders part, and where all rings pass the same way, leaving one side open."""
     parts, one_sided = F.min("between") != F.max("between"), F.min("ascends") == F.max("ascends")
-    return corners.groupBy("point").agg((parts | one_sided).alias("fixed")).where("fixed")
+    points = corners.groupBy("point").agg(F.count("*").alias("n_rings"), (parts | one_sided).alias("is_fixed"))
+    return points.where("is_fixed").drop("is_fixed")

@@ -41,7 +41,8 @@ def _squared_distances(vector: str, centres: list[list[float]]) -> Column:
     def squared_distance(centre):
         return F.aggregate(F.zip_with(vector, centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
 
-    return F.transform(F.array(*(F.lit(np.array(centre)) for centre in centres)).cast("array<array<double>>"), squared_distance)
+    literal = F.array(*(F.lit(np.array(centre)) for centre in centres)).cast("array<array<double>>")
+    return F.transform(literal, squared_distance)
 
 
 def _nearest(vector: str, centres: list[list[float]]) -> Column:
@@ -59,13 +60,14 @@ def _cluster_means(rows: DataFrame, vector: str, centres: list, earlier: list) -
 
 
 def _starting_centres(rows: DataFrame, vector: str, k: int) -> list[list[float]]:
-    """The best of several clusterings of a priority sample (Duffield, Lund and Thorup 2007) of the different vectors."""
+    """The best of several clusterings of a priority sample (Duffield, Lund and Thorup 2007) of the vectors."""
     rounded = F.transform(vector, lambda value: F.rint(value * 1e12) / 1e12)
     points = rows.groupBy(rounded.alias("point")).agg(F.count("*").alias("weight"))
     chance = (F.pmod(F.xxhash64("point"), 2**52) + 1) / 2**52
-    sample = points.withColumn("priority", F.col("weight") / chance).orderBy(F.desc("priority"), "point").limit(SEED_ROWS)
+    ranked = points.withColumn("priority", F.col("weight") / chance)
+    sample = ranked.orderBy(F.desc("priority"), "point").limit(SEED_ROWS)
     starts = sample.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(N_STARTS)))).groupBy("start")
-    results = starts.applyInArrow(lambda points: _cluster_sample(points, k), "cost double, centres array<array<double>>")
+    results = starts.applyInArrow(lambda part: _cluster_sample(part, k), "cost double, centres array<array<double>>")
     return min(results.collect(), default=(0, []))[1]
 
 

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from arpent.functions import outlines
 from arpent.kernels import tracing, wkb
 from arpent.kernels.arrays import distinct
+from arpent.kernels.shapes import Shapes
 
 ROWS_PER_UNION = 2_500
 FAN_IN = 32
+PILE_HEIGHT = 6
 
 
 def dissolve(layer: DataFrame, keys: Sequence[str], nearby: Sequence[Column | str], geom: str = "geom") -> DataFrame:
@@ -37,16 +39,31 @@ def dissolve(layer: DataFrame, keys: Sequence[str], nearby: Sequence[Column | st
 
 
 def _gather(unions: DataFrame, keys: Sequence[Column | str], geom: str) -> DataFrame:
-    return unions.groupBy(*keys).agg(F.sum("n_sources").alias("n_sources"), F.sort_array(F.collect_list(geom)).alias(geom))
+    parts = F.sort_array(F.collect_list(geom))
+    return unions.groupBy(*keys).agg(F.sum("n_sources").alias("n_sources"), parts.alias(geom))
 
 
 def _partial_unions(batches: Iterable[pa.RecordBatch], keys: Sequence[str], geom: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), ROWS_PER_UNION):
-            rows = batch.slice(start, ROWS_PER_UNION)
-            shapes, fault = wkb.decode(rows[geom])
-            group, first = distinct(*(np.asarray(rows[key].dictionary_encode("encode").indices) for key in keys))
-            n_sources = np.bincount(group[fault == wkb.READABLE], minlength=len(first))
-            union = wkb.encode(tracing.merge(tracing.regions(shapes), group, len(first)))
-            unions = rows.select(keys).take(first).append_column(geom, union).append_column("n_sources", pa.array(n_sources))
-            yield unions.filter(n_sources > 0)
+    slices = (batch.slice(start, ROWS_PER_UNION) for batch in batches for start in range(0, len(batch), ROWS_PER_UNION))
+    for rows in slices:
+        shapes, fault = wkb.decode(rows[geom])
+        group, first = distinct(*(np.asarray(rows[key].dictionary_encode("encode").indices) for key in keys))
+        union = tracing.merge(*_flatten_piles(tracing.regions(shapes), group), len(first))
+        n_sources = np.bincount(group[fault == wkb.READABLE], minlength=len(first))
+        columns = {key: rows[key].take(first) for key in keys} | {geom: wkb.encode(union), "n_sources": n_sources}
+        yield pa.record_batch(columns).filter(n_sources > 0)
+
+
+def _flatten_piles(regions: Shapes, group: np.ndarray) -> tuple[Shapes, np.ndarray]:
+    """Merge shapes of about the same size and place a few at a time; all at once, each would cross every other."""
+    xmin, ymin, xmax, ymax = np.nan_to_num(regions.bounds())
+    size = np.ldexp(1.0, np.frexp(np.maximum(xmax - xmin, ymax - ymin))[1])
+    pile, _ = distinct(group, size, (xmin + xmax) // size, (ymin + ymax) // size)
+    is_piled = np.bincount(pile)[pile] > PILE_HEIGHT
+    if not is_piled.any():
+        return regions, group
+
+    piled, others = np.flatnonzero(is_piled)[np.argsort(pile[is_piled], kind="stable")], np.flatnonzero(~is_piled)
+    handful, first = distinct(pile[piled], np.arange(len(piled)) // PILE_HEIGHT)
+    flatter = regions.take(others).followed_by(tracing.merge(regions.take(piled), handful, len(first)))
+    return _flatten_piles(flatter, group[np.append(others, piled[first])])

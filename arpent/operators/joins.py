@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from arpent.sources.scratch import checkpoint
 
 MAX_BROADCAST_ROWS = 200_000
+ROWS_PER_SALT = 500_000
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -19,6 +20,21 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, how: str = "inner") -> DataFrame:
+    """Join rows to a stored table with one row for each of their groups, whose column `size` counts the group's rows.
+
+    Few groups are broadcast. Otherwise each large group is salted by its size, so that no task gets much of it.
+    """
+    if groups.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(groups), list(keys), how)
+    n_salts = F.greatest(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(1))
+    large = broadcast_if_small(groups.where(n_salts > 1).select(*keys, n_salts.alias("_n_salts")))
+    salt = F.when(F.isnull("_n_salts"), 0).otherwise(F.pmod(F.xxhash64(*rows.columns), "_n_salts"))
+    salted = rows.join(large, list(keys), "left").withColumn("_salt", salt)
+    copied = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_n_salts", "_salt")
+
+
 def join_with_nulls(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on equal keys, where a null key equals a null key."""
     twins = {key: f"_other_{key}" for key in keys}

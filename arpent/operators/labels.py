@@ -24,7 +24,9 @@ def label_classes(df: DataFrame, dictionary: DataFrame, code: str, key: str, def
     return default_labels(df.join(dictionary, F.col(code) == F.col(key), "left"), defaults)
 
 
-def enrich_features(df: DataFrame, dictionary: DataFrame, code: str, key: str, order: str, defaults: Defaults) -> DataFrame:
+def enrich_features(
+    df: DataFrame, dictionary: DataFrame, code: str, key: str, order: str, defaults: Defaults
+) -> DataFrame:
     """Like `label_classes`, but never adds rows: of several entries for a code, the last by `order` counts."""
     return label_classes(df, last_per_key(dictionary, [key], [order]), code, key, defaults)
 

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from arpent.functions import outlines
 from arpent.functions.positions import nearby_first
+from arpent.operators.aggregates import count_by
 from arpent.operators.graphs import connected_components, nearest_source
-from arpent.operators.joins import broadcast_if_small
+from arpent.operators.joins import broadcast_if_small, join_groups
+from arpent.session import run_together
 from arpent.sources.scratch import checkpoint
 
 SEGMENT = ["x0", "y0", "x1", "y1"]
@@ -28,37 +30,33 @@ def outline_digests(layer: DataFrame, geom: str = "geom") -> DataFrame:
 
 def patches(layer: DataFrame, id_column: str, keys: Sequence[str], geom: str = "geom") -> DataFrame:
     """Give each row that has a neighbour with the same keys a `component`, shared by all rows chained to it."""
-    segments = _segments(layer, [F.col(id_column).alias("id"), *keys], geom)
-    owners = _owners(segments, keys)
-    crowded = F.when(F.col("n_owners") > 2, F.struct(*keys, *SEGMENT))
-    links = checkpoint(owners.select("a", "b", crowded.alias("crowded")).distinct())
-
-    hubs = broadcast_if_small(links.where(F.isnotnull("crowded")).select("a", "crowded.*"))
-    spokes = checkpoint(segments.join(hubs, [*keys, *SEGMENT]).select("a", F.col("id").alias("b")).distinct())
-    return connected_components(links.select("a", "b").unionByName(spokes)).withColumnRenamed("node", id_column)
+    links = _links(_segments(layer, [F.col(id_column).alias("id"), *keys], geom), keys)
+    return connected_components(links).withColumnRenamed("node", id_column)
 
 
 def nearest_labels(layer: DataFrame, id_column: str, label: str, geom: str = "geom") -> DataFrame:
-    """For each row without a label, the `hops` from neighbour to neighbour to a labelled one, and the first label
-    found at that distance. Both are null if there is no way.
+    """For each row without a label, the first `label` among the nearest labelled rows and the `hops` to them.
 
-    Only the segments of unlabelled rows are grouped; those of the others are merely looked up in them.
+    Both are null if no chain of neighbours leads to one. Only the segments of unlabelled rows are grouped; those of
+    the others are merely looked up in them.
     """
     blanks = layer.where(F.isnull(label)).withColumn("node", F.col(id_column).cast("string"))
     segments = checkpoint(_segments(blanks, [F.col(id_column).alias("id")], geom))
-    owners = _owners(segments, [])
 
-    # A step is 2 long, so that the way through the hub of a crowded segment can be 1 + 1.
-    crowd = segments.join(owners.where(F.col("n_owners") > 2), SEGMENT, "left_semi")
-    links = _text_links(owners.where(F.col("n_owners") == 2), F.col("a"), F.col("b"), 2)
-    links = links.unionByName(_text_links(crowd, F.col("id"), F.concat_ws(" ", *SEGMENT), 1))
+    def find_links() -> DataFrame:
+        # A step is 2 long, so that the way through the hub of a crowded segment can be 1 + 1.
+        ends = {"a": F.coalesce("hub", F.col("a").cast("string")), "b": F.col("b").cast("string")}
+        return _links(segments, []).withColumns(ends | {"length": F.when(F.isnull("hub"), 2).otherwise(1)})
 
-    labelled = _segments(layer.where(F.isnotnull(label)), [label], geom)
-    rim = labelled.join(broadcast_if_small(segments.select(*SEGMENT).distinct()), SEGMENT, "left_semi")
-    rim = rim.groupBy(*SEGMENT).agg(F.min(label).alias("label")).join(segments, SEGMENT)
-    sources = checkpoint(rim.select(F.col("id").cast("string").alias("node"), F.lit(2).alias("distance"), "label"))
+    def find_sources() -> DataFrame:
+        wanted = broadcast_if_small(count_by(segments, SEGMENT))
+        touching = _segments(layer.where(F.isnotnull(label)), [label], geom).join(wanted, SEGMENT)
+        rim = checkpoint(touching.groupBy(*SEGMENT, "n").agg(F.min(label).alias("label")))
+        first_steps = join_groups(segments, rim, SEGMENT, "n")
+        return first_steps.select(F.col("id").cast("string").alias("node"), F.lit(2).alias("distance"), "label")
 
-    reached = nearest_source(links, sources, nearby_first(F.col("x"), F.col("y")))
+    links, sources = run_together(layer.sparkSession, find_links, find_sources)
+    reached = nearest_source(links, sources, nearby_first(F.col("x0"), F.col("y0")))
     hops = (F.col("distance") / 2).cast("int")
     return blanks.select(id_column, "node").join(reached, "node", "left").select(id_column, "label", hops.alias("hops"))
 
@@ -67,14 +65,17 @@ def _segments(layer: DataFrame, columns: Sequence[Column | str], geom: str) -> D
     return layer.withColumn(geom, outlines.segments(geom)).select(*columns, F.inline(geom))
 
 
-def _owners(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first and last owner, `a` and `b`, of each segment that has several."""
-    owners = segments.groupBy(*keys, *SEGMENT).agg(
-        F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("n_owners")
-    )
-    return owners.where("a < b")
-
+def _links(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Links from the first owner `a` of a segment to an owner `b`, near (`x0`, `y0`).
 
-def _text_links(segments: DataFrame, a: Column, b: Column, length: int) -> DataFrame:
-    links = segments.groupBy(a.cast("string").alias("a"), b.cast("string").alias("b"))
-    return links.agg(F.lit(length).alias("length"), F.min("x0").alias("x"), F.min("y0").alias("y"))
+    A link over a crowded segment names that segment as its `hub`.
+    """
+    shared = [*keys, *SEGMENT]
+    owners = segments.groupBy(*shared).agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("n"))
+    crowd = F.when(F.col("n") > 2, F.struct(*shared, "n")).alias("crowd")
+    pairs = checkpoint(owners.where("a < b").groupBy("a", "b", crowd).agg(*(F.min(c).alias(c) for c in ("x0", "y0"))))
+
+    members = join_groups(segments, pairs.where(F.isnotnull("crowd")).select("a", "crowd.*"), shared, "n")
+    hub = F.concat_ws(" ", *SEGMENT).alias("hub")
+    spokes = checkpoint(members.select("a", F.col("id").alias("b"), hub, "x0", "y0"))
+    return spokes.unionByName(pairs.where(F.isnull("crowd")).drop("crowd"), allowMissingColumns=True)

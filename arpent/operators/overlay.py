@@ -16,7 +16,8 @@ from arpent.operators.spatial_join import box_join
 from arpent.sources.scratch import checkpoint
 
 MAX_PIECE_POINTS = 96
-MIN_PIECE_WIDTH = 1.0
+# In metres. The upper limit keeps a long diagonal, or one stray point, from filling its whole box with cells.
+PIECE_WIDTHS = (1.0, 2048.0)
 
 
 class _Edge(NamedTuple):
@@ -38,7 +39,7 @@ class _Edge(NamedTuple):
 
 def region_pieces(layer: DataFrame, geom: str = "geom") -> DataFrame:
     """Replace each outline by rows for the pieces of its region, stored for the joins that follow."""
-    cut = layer.withColumn(geom, outlines.pieces(geom, MAX_PIECE_POINTS, MIN_PIECE_WIDTH))
+    cut = layer.withColumn(geom, outlines.pieces(geom, MAX_PIECE_POINTS, PIECE_WIDTHS))
     return checkpoint(cut.select("*", F.inline(geom)).drop(geom))
 
 

@@ -25,7 +25,7 @@ def collect_features(
     # Outlines are shuffled as WKB, which is far smaller than their text.
     paged = numbered.withColumn("page_no", F.ceil(F.col("pos") / page_size).cast("int")).repartition(zone, "page_no")
 
-    feature = feature_json({name: name for name in properties}, "geometry_json")
+    feature = feature_json(list(properties), "geometry_json")
     in_order = F.sort_array(F.collect_list(F.struct(id_column, feature.alias("text")))).text
     return (
         geometry_json(paged, reprojected("geom"))

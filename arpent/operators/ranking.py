@@ -16,12 +16,12 @@ def sort_rows(df: DataFrame, *keys: str) -> DataFrame:
     return df.orderBy(*ascending(*keys))
 
 
-def rank_classes(classes: DataFrame, order: Sequence[Column], within: Sequence[str] = (), name: str = "pos") -> DataFrame:
+def rank_classes(classes: DataFrame, order: Sequence[Column], within: Sequence[str] = ()) -> DataFrame:
     """Add each row's place, from 1. A group is sorted by one task, so its size must be bounded, as by a code list.
 
     For groups that grow with the data, use `number_rows`.
     """
-    return classes.withColumn(name, F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("long"))
+    return classes.withColumn("pos", F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("long"))
 
 
 def number_rows(ordered: DataFrame, within: Sequence[str] = (), name: str = "pos") -> DataFrame:
@@ -62,7 +62,9 @@ def top_n_with_other(classes: DataFrame, key: str, measure: str, n: int, other:
     return rank_classes(totals, ascending("pos"))
 
 
-def major_with_other(classes: DataFrame, key: str, measure: str, other: str, min_share: float = MAJOR_SHARE) -> DataFrame:
+def major_with_other(
+    classes: DataFrame, key: str, measure: str, other: str, min_share: float = MAJOR_SHARE
+) -> DataFrame:
     """The major classes, largest first, and a last row `other` only if some class is left out."""
     major = major_classes(classes, measure, min_share)
     rest = outside_classes(classes, major, key).select(F.lit(other).alias(key), F.lit(True).alias("is_other")).limit(1)

@@ -55,7 +55,8 @@ def _into_cells(boxes: DataFrame) -> DataFrame:
 def _crowded_cells(a: DataFrame, b: DataFrame, max_rows: int) -> DataFrame:
     """Cells with too many rows: into how many `lots` each side falls, and whether smaller cells would help."""
     width = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
-    widths = a.select(*_CELL, width.alias("a")).unionByName(b.select(*_CELL, width.alias("b")), allowMissingColumns=True)
+    of_a, of_b = a.select(*_CELL, width.alias("a")), b.select(*_CELL, width.alias("b"))
+    widths = of_a.unionByName(of_b, allowMissingColumns=True)
     cells = widths.groupBy(*_CELL).agg(
         *(F.ceil(F.count(side) / max_rows).alias(f"lots_{side}") for side in "ab"),
         (F.col("cell_side") / DIVISION >= F.greatest(F.avg("a"), F.avg("b"), F.lit(1.0))).alias("divisible"),
@@ -69,8 +70,8 @@ def _divided(boxes: DataFrame, crowded: DataFrame) -> DataFrame:
     rows = boxes.join(crowded, _CELL, "left").withColumn("cell_side", F.col("cell_side") / parts)
     for axis in "xy":
         first = F.col(f"cell_{axis}") * parts
-        touched = F.sequence(F.greatest(_cell_of(f"{axis}min"), first), F.least(_cell_of(f"{axis}max"), first + parts - 1))
-        rows = rows.withColumn(f"cell_{axis}", F.explode(touched))
+        low, high = F.greatest(_cell_of(f"{axis}min"), first), F.least(_cell_of(f"{axis}max"), first + parts - 1)
+        rows = rows.withColumn(f"cell_{axis}", F.explode(F.sequence(low, high)))
     return rows.select(*boxes.columns)
 
 

@@ -15,7 +15,7 @@ from arpent.sources.scratch import checkpoint
 
 
 def parcel_map_slots(parcels: DataFrame, dictionary: DataFrame, n_main: int = N_MAIN_CHAPTERS) -> DataFrame:
-    """Each parcel's colour: its family's place by area, one more slot for all smaller families, 0 for unlisted codes."""
+    """Each parcel's colour: its family's place by area, one more slot for the small ones, 0 for unlisted codes."""
     mapped = with_last_entry(drop_missing(parcels, "geom"), dictionary, no_chapter=None)
     by_area = largest_first("area", "nom_chapitre")
     ranked = category_slots(mapped, F.col("nom_chapitre"), chapter_totals(parcels, dictionary), "nom_chapitre", by_area)

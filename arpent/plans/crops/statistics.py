@@ -25,8 +25,8 @@ N_CHARTED_CROPS = 12
 
 def label_parcels(parcels: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Every parcel with the labels of each dictionary entry of its code, and its hectares."""
-    labelled = with_every_entry(parcels, dictionary)
-    return labelled.select("parcel_id", "sheet_row", "code_cultu", "nom_officiel", *DICTIONARY_COLUMNS[1:], surface_ha())
+    columns = ["parcel_id", "sheet_row", "code_cultu", "nom_officiel", *DICTIONARY_COLUMNS[1:]]
+    return with_every_entry(parcels, dictionary).select(*columns, surface_ha())
 
 
 def totals_by_label(parcels: DataFrame, dictionary: DataFrame, labels: Sequence[str]) -> DataFrame:

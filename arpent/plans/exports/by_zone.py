@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from arpent.functions.measures import sum_or_zero
 from arpent.operators.estimates import combination
 from arpent.operators.geometry import flag_unreadable
-from arpent.operators.joins import broadcast_if_small, join_with_nulls
+from arpent.operators.joins import broadcast_if_small, join_groups, join_with_nulls
 from arpent.operators.selection import drop_missing
 from arpent.operators.zone_names import claim_slugs
 from arpent.plans.exports.whole_layer import map_features, with_feature_json
@@ -20,6 +20,7 @@ from arpent.sources import folders
 from arpent.sources.documents import retire_documents
 from arpent.sources.indexes import read_index, write_index
 from arpent.sources.map_files import SUFFIX, write_geojson_by_zone
+from arpent.sources.scratch import checkpoint
 from arpent.sources.tables import quarantine
 
 WRITTEN = "written"
@@ -37,10 +38,10 @@ def plan_zones(layer: DataFrame, columns: LayerColumns) -> DataFrame:
     zones = readable.groupBy("nom_officiel").agg(
         F.count("*").alias("n_features"),
         sum_or_zero(columns.properties()["s"]).alias("surface_ha"),
-        F.hex(F.bit_xor(combination([columns.id, *columns.codes.values(), "area", "geom"]))).alias("digest"),
+        F.hex(F.bit_xor(combination(columns.mapped()))).alias("digest"),
     )
     status = F.when(F.isnull("slug"), "no_name").when(F.col("n_names") > 1, "collision").otherwise(WRITTEN)
-    return broadcast_if_small(claim_slugs(zones, "nom_officiel").withColumn("status", status).drop("n_names"))
+    return checkpoint(claim_slugs(zones, "nom_officiel").withColumn("status", status).drop("n_names"))
 
 
 def export_by_zone(layer: DataFrame, columns: LayerColumns, folder: str, strict: bool = False) -> DataFrame:
@@ -71,7 +72,7 @@ def refresh_by_zone(layer: DataFrame, columns: LayerColumns, folder: str) -> Dat
     """
     spark, zones = layer.sparkSession, plan_zones(layer, columns)
     written = zones.where(F.col("status") == WRITTEN)
-    changes = broadcast_if_small(_compare(_read_versions(spark, folder), written))
+    changes = checkpoint(_compare(_read_versions(spark, folder), written))
     action = F.col("action")
 
     unsure = {"n_features": F.col("n_before"), "digest": F.when(action == "kept", F.col("digest"))}
@@ -85,17 +86,19 @@ def refresh_by_zone(layer: DataFrame, columns: LayerColumns, folder: str) -> Dat
     gone = changes.where(action == "removed").join(written, "slug", "left_anti")
     retire_documents(gone.select(F.concat("slug", F.lit(SUFFIX)).alias("file")), folder)
     _write_versions(written, folder)
-    return changes.select(commune(), "slug", "action", "n_before", "n_after")
+    return changes.select(commune(), "slug", "action", "n_before", F.col("n_features").alias("n_after"))
 
 
 def _write_maps(layer: DataFrame, columns: LayerColumns, zones: DataFrame, folder: str) -> None:
     """Rows are sorted as WKB and prepared afterwards, so tasks get equal shares however large one commune is."""
-    rows = layer.join(zones.select("nom_officiel", "slug"), "nom_officiel").orderBy("slug", columns.id)
-    write_geojson_by_zone(with_feature_json(map_features(rows, columns, keep=["slug"]), columns), folder)
+    rows = layer.select("nom_officiel", *columns.mapped())
+    rows = join_groups(rows, zones.select("nom_officiel", "slug", "n_features"), ["nom_officiel"], "n_features")
+    features = map_features(rows.orderBy("slug", columns.id), columns, keep=["slug"])
+    write_geojson_by_zone(with_feature_json(features, columns), folder)
 
 
 def _set_aside(layer: DataFrame, zones: DataFrame, folder: str) -> None:
-    unwritten = zones.where(F.col("status") != WRITTEN).select("nom_officiel", "status")
+    unwritten = broadcast_if_small(zones.where(F.col("status") != WRITTEN).select("nom_officiel", "status"))
     rows = join_with_nulls(flag_unreadable(drop_missing(layer, "geom")), unwritten, ["nom_officiel"], "left")
     quarantine(drop_missing(rows.withColumn("reason", F.coalesce("reason", "status")).drop("status"), "reason"), folder)
 
@@ -122,6 +125,6 @@ def _compare(versions: DataFrame, written: DataFrame) -> DataFrame:
         F.coalesce("slug", before.slug).alias("slug"),
         action.alias("action"),
         F.coalesce(before.n_features, F.lit(0)).alias("n_before"),
-        F.coalesce("n_features", F.lit(0)).alias("n_after"),
+        F.coalesce("n_features", F.lit(0)).alias("n_features"),
         "digest",
     )

@@ -4,13 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arpent.functions.columns import largest_first
 from arpent.operators.pages import collect_features
+from arpent.operators.ranking import number_rows
 from arpent.plans.exports.by_zone import export_by_zone, refresh_by_zone
 from arpent.plans.exports.site import build_site
 from arpent.plans.exports.whole_layer import export_layer, export_tiles, map_features
 from arpent.plans.ingest.corrections import apply_corrections
-from arpent.plans.vocabulary import COVER_COLUMNS, PARCEL_COLUMNS
+from arpent.plans.published.listings import parcel_table
+from arpent.plans.vocabulary import COVER_COLUMNS, HOME_COMMUNE, PARCEL_COLUMNS
 from arpent.sources import folders
+from arpent.sources.map_files import read_zone
 from arpent.sources.scratch import new_folder, output_path, scratch_table
 from arpent.sources.tables import load, table_path
 
@@ -53,10 +57,20 @@ def export_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     If there is no export yet, the uncorrected parcels are exported first.
     """
-    folder, parcels = output_path(spark, out_dir, "communes"), load(spark, data_dir, "parcels")
-    if not folders.exists(spark, folder):
-        export_by_zone(parcels, PARCEL_COLUMNS, folder)
-    return refresh_by_zone(apply_corrections(parcels, load(spark, data_dir, "parcel_updates")), PARCEL_COLUMNS, folder)
+    corrected = apply_corrections(load(spark, data_dir, "parcels"), load(spark, data_dir, "parcel_updates"))
+    return refresh_by_zone(corrected, PARCEL_COLUMNS, _parcel_export(spark, data_dir, out_dir))
+
+
+def exported_zone_parcels(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, commune: str = HOME_COMMUNE
+) -> DataFrame:
+    """List one commune's parcels, largest first, from its exported file alone, as its page on the site does.
+
+    If there is no export in `communes` yet, it is made first.
+    """
+    features = read_zone(spark, _parcel_export(spark, data_dir, out_dir), commune)
+    listed = parcel_table(features, load(spark, data_dir, "crop_dictionary"), keep=[])
+    return number_rows(listed.orderBy(*largest_first("surface_ha", "code_cultu")))
 
 
 def vector_tile_export(
@@ -71,4 +85,13 @@ def zone_feature_collections(spark: SparkSession, data_dir: str, page_size: int
     """Build pages of ready-to-serve FeatureCollections with each commune's parcels in full detail."""
     parcels = load(spark, data_dir, "parcels")
     pages = collect_features(parcels, "nom_officiel", "parcel_id", PARCEL_COLUMNS.properties(), page_size)
-    return pages.withColumnsRenamed({"nom_officiel": "commune", "first_id": "first_parcel_id", "last_id": "last_parcel_id"})
+    names = {"nom_officiel": "commune", "first_id": "first_parcel_id", "last_id": "last_parcel_id"}
+    return pages.withColumnsRenamed(names)
+
+
+def _parcel_export(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
+    """The folder of the parcel maps, which are exported now if it is not there."""
+    folder = output_path(spark, out_dir, "communes")
+    if not folders.exists(spark, folder):
+        export_by_zone(load(spark, data_dir, "parcels"), PARCEL_COLUMNS, folder)
+    return folder

@@ -12,7 +12,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arpent import __version__
 from arpent.operators.ranking import sort_rows
 from arpent.plans.cover.statistics import cover_stats
 from arpent.plans.crops.statistics import crop_stats
@@ -39,13 +38,19 @@ class Output(NamedTuple):
     publish: Callable[[str], object]
 
 
-def build_site(spark: SparkSession, parcels_path: str, cover_path: str, dictionary_path: str, out_dir: str) -> DataFrame:
+def build_site(
+    spark: SparkSession, parcels_path: str, cover_path: str, dictionary_path: str, out_dir: str
+) -> DataFrame:
     """Build the outputs that are missing or out of date, and count the files and records of each as written.
 
     The dictionary may be a Parquet table or an `.xlsx` file. All schemas are checked before anything is written.
     """
     outputs = _outputs(spark, parcels_path, cover_path, dictionary_path)
-    run_together(spark, *(partial(_build, spark, output, out_dir) for output in outputs))
+    builds = (
+        partial(folders.build_if_stale, spark, posixpath.join(out_dir, name), inputs, publish)
+        for name, inputs, publish in outputs
+    )
+    run_together(spark, *builds)
     return reduce(DataFrame.unionByName, (_count(spark, output.name, out_dir) for output in outputs))
 
 
@@ -60,29 +65,19 @@ def _outputs(spark: SparkSession, parcels_path: str, cover_path: str, dictionary
     def array(name: str, inputs: Sequence[str], rows: DataFrame) -> Output:
         return Output(f"{name}.json", inputs, partial(write_json_array, rows))
 
-    crop_paths, parcel_features = [parcels_path, dictionary_path], map_features(parcels, PARCEL_COLUMNS)
+    crop_paths, features = [parcels_path, dictionary_path], map_features(parcels, PARCEL_COLUMNS)
     return [
         array("dico-culture", [dictionary_path], ordered_dictionary(dictionary)),
         array("stats-culture", crop_paths, crop_stats(parcels, dictionary)),
         array("stats-cs", [cover_path], cover_stats(cover)),
         array("stats-commune", crop_paths, sort_rows(zone_crop_profile(parcels, dictionary), "commune", "departement")),
         array("stats-commune-ocs", [cover_path], sort_rows(zone_cover_profile(cover), "commune")),
-        Output("parcelles-full.geojson", [parcels_path], partial(export_layer, parcels, parcel_features, PARCEL_COLUMNS)),
+        Output("parcelles-full.geojson", [parcels_path], partial(export_layer, parcels, features, PARCEL_COLUMNS)),
         Output("communes", [parcels_path], partial(export_by_zone, parcels, PARCEL_COLUMNS)),
         Output("communes-ocs", [cover_path], partial(export_by_zone, cover, COVER_COLUMNS)),
     ]
 
 
-def _build(spark: SparkSession, output: Output, out_dir: str) -> None:
-    path = posixpath.join(out_dir, output.name)
-    stamp, wanted = folders.beside(path, "_built"), f"{__version__} {folders.fingerprint(spark, *output.inputs)}"
-    if folders.exists(spark, path) and folders.exists(spark, stamp) and folders.read_text(spark, stamp) == wanted:
-        return
-    folders.write_text(spark, stamp, "unfinished")
-    output.publish(path)
-    folders.write_text(spark, stamp, wanted)
-
-
 def _count(spark: SparkSession, name: str, out_dir: str) -> DataFrame:
     stem, suffix = posixpath.splitext(name)
     frame = JSON_ARRAY if suffix == ".json" else FEATURE_COLLECTION

@@ -27,7 +27,7 @@ def map_features(layer: DataFrame, columns: LayerColumns, keep: Sequence[str] =
 
 def with_feature_json(features: DataFrame, columns: LayerColumns) -> DataFrame:
     """Add the `feature_json` of rows that have their map properties and `geometry_json`."""
-    return features.withColumn("feature_json", feature_json({name: name for name in columns.properties()}, "geometry_json"))
+    return features.withColumn("feature_json", feature_json(list(columns.properties()), "geometry_json"))
 
 
 def export_layer(layer: DataFrame, features: DataFrame, columns: LayerColumns, path: str) -> None:
@@ -50,5 +50,9 @@ def export_tiles(layer: DataFrame, columns: LayerColumns, folder: str, zooms: Se
     description = {"tilejson": "3.0.0", "tiles": ["{z}/{x}/{y}" + SUFFIX], "minzoom": min(zooms), "maxzoom": max(zooms)}
     with folders.publishing(spark, folder) as draft:
         folders.write_text(spark, f"{draft}/tiles.json", json.dumps(description))
-        run_together(spark, lambda: write_geojson_by_zone(by_tile, draft), lambda: quarantine(unreadable_rows(layer), folder))
+        run_together(
+            spark,
+            lambda: write_geojson_by_zone(by_tile, draft),
+            lambda: quarantine(unreadable_rows(layer), folder),
+        )
     return parts

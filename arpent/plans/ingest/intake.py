@@ -29,17 +29,21 @@ def ingest_layer(layer: DataFrame, columns: LayerColumns, path: str, bucket_digi
     )
     order = ["bucket", "nom_officiel", columns.id]
     bucketed = layer.withColumn("bucket", F.left(_commune_hash(F.col("nom_officiel")), F.lit(1 + bucket_digits)))
-    judged = flag_unreadable(bucketed.repartitionByRange(*order)).withColumn("outcome", outcome).drop("reason")
+    checked = flag_unreadable(bucketed.repartitionByRange(*order)).withColumn("outcome", outcome).drop("reason")
 
     is_accepted = F.col("outcome") == ACCEPTED
-    places = {"part": F.when(is_accepted, "table").otherwise("quarantine"), "bucket": F.when(is_accepted, F.col("bucket")).otherwise("all")}
-    return write_table(judged.withColumns(places).sortWithinPartitions("part", *order), path, list(places))
+    places = {
+        "part": F.when(is_accepted, "table").otherwise("quarantine"),
+        "bucket": F.when(is_accepted, F.col("bucket")).otherwise("all"),
+    }
+    return write_table(checked.withColumns(places).sortWithinPartitions("part", *order), path, list(places))
 
 
 def read_commune(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The accepted rows of one commune, from its folder alone."""
     in_its_folder = (F.col("part") == "table") & _commune_hash(F.lit(name)).startswith(F.col("bucket"))
-    return filter_equal(spark.read.parquet(path).where(in_its_folder), "nom_officiel", name).drop("outcome", "part", "bucket")
+    rows = spark.read.parquet(path).where(in_its_folder).drop("outcome", "part", "bucket")
+    return filter_equal(rows, "nom_officiel", name)
 
 
 def _commune_hash(name: Column) -> Column:

@@ -34,7 +34,7 @@ def layer_ingest(
 
 
 def parcel_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3) -> DataFrame:
-    """Keep the table `parcel_store` current by merging batches of corrections that add, replace and withdraw parcels."""
+    """Keep `parcel_store` current by merging batches of corrections that add, replace and withdraw parcels."""
     store = open_parcel_store(spark, output_path(spark, out_dir, "parcel_store"), load(spark, data_dir, "parcels"))
     merge_by_arrival(store, load(spark, data_dir, "parcel_updates"), n_batches)
     parcels = standing(store.read()).drop("is_delete", "changed_at", "received_at", "bbox")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from arpent.functions import outlines
 from arpent.functions.outlines import LAMBERT_93, WGS_84
 from arpent.operators.geometry import measure_area
+from arpent.operators.joins import join_groups
 from arpent.operators.neighbours import outline_digests
 from arpent.operators.selection import drop_missing
 from arpent.plans.vocabulary import commune
@@ -34,7 +35,8 @@ def duplicate_parcels(parcels: DataFrame) -> DataFrame:
     copies = by_code.groupBy("digest").agg(
         F.min("first").alias("first_parcel_id"), F.sum("n").alias("n_copies"), (F.count("*") > 1).alias("codes_differ")
     )
-    return digests.join(copies.where(F.col("n_copies") > 1), "digest").drop("digest", "code_cultu")
+    copies = checkpoint(copies.where(F.col("n_copies") > 1))
+    return join_groups(digests.drop("code_cultu"), copies, ["digest"], "n_copies").drop("digest")
 
 
 def web_export_loss(layer: DataFrame) -> DataFrame:

@@ -41,11 +41,11 @@ def locate_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def geometry_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every outline of both layers whether it is missing, unreadable, empty, invalid or valid."""
 
-    def judge(layer: DataFrame, columns: LayerColumns) -> DataFrame:
-        judged = layer.withColumn("verdict", outlines.validated("geom"))
-        return judged.select(F.col(columns.id).alias("feature_id"), "verdict.*")
+    def check(layer: DataFrame, columns: LayerColumns) -> DataFrame:
+        checked = layer.withColumn("finding", outlines.validated("geom"))
+        return checked.select(F.col(columns.id).alias("feature_id"), "finding.*")
 
-    return for_each_layer(load_layers(spark, data_dir, spread=True), judge)
+    return for_each_layer(load_layers(spark, data_dir, spread=True), check)
 
 
 def reproject_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def prepare_for_web(
 def geometry_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every parcel as a GeoJSON Feature text, with its geometry and its null properties as they are."""
     parcels = geometry.geometry_json(load(spark, data_dir, "parcels").withColumns(PARCEL_COLUMNS.properties()))
-    feature = feature_json({"k": "k", "s": "s"}, "geometry_json")
+    feature = feature_json(["k", "s"], "geometry_json")
     return parcels.select("parcel_id", "k", "s", "geometry_type", feature.alias("feature_json"))
 
 

@@ -19,7 +19,8 @@ MAX_SLUG_LENGTH = 80
 
 def store_maps(files: DataFrame, folder: str) -> None:
     """Publish the files, as they are, with their index."""
-    place = F.concat_ws("/", _subfolder("nom_officiel"), name_slug("layer"), F.format_string("%d.geojson", "file_id"))
+    layer = F.when(F.col("layer").rlike(r"\A[a-z]+\z"), F.col("layer")).otherwise(_subfolder("layer"))
+    place = F.concat_ws("/", _subfolder("nom_officiel"), layer, F.format_string("%d.geojson", "file_id"))
     texts = files.select(place.alias("file"), F.col("geojson").alias("item"))
     communes = distinct_values(files, "nom_officiel")
     with folders.publishing(files.sparkSession, folder) as draft:

@@ -1,13 +1,16 @@
 """Entry points for the published maps."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.operators.selection import filter_equal
 from arpent.plans.published import archive, listings
 from arpent.plans.vocabulary import HOME_COMMUNE
 from arpent.sources.features import explode_features, ingest_features, parse_collections
+from arpent.sources.folders import build_if_stale
 from arpent.sources.scratch import output_path
-from arpent.sources.tables import load
+from arpent.sources.tables import load, table_path
 
 
 def feature_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,7 +40,8 @@ def zone_map_features(
 ) -> DataFrame:
     """File all maps under `maps` with an index, then fetch one commune's parcel maps and colour their features."""
     folder = output_path(spark, out_dir, "maps")
-    archive.store_maps(load(spark, data_dir, "feature_files"), folder)
+    store = partial(archive.store_maps, load(spark, data_dir, "feature_files"))
+    build_if_stale(spark, folder, [table_path(data_dir, "feature_files")], store)
     features = archive.read_commune(spark, folder, commune, "parcels")
     return listings.coloured_features(features, load(spark, data_dir, "crop_dictionary"))
 

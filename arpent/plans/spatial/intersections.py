@@ -25,8 +25,9 @@ def cover_at_parcel_centre(parcels: DataFrame, cover: DataFrame) -> DataFrame:
     x, y = midpoint("bbox")
     centres = drop_missing(project_layer(parcels, {"x": x, "y": y}, keep=["parcel_id"]), "x", "y")
 
-    hits = points_in_regions(centres, region_pieces(outlines)).groupBy("parcel_id")
-    hits = hits.agg(F.sum("n").cast("int").alias("n_hits"), F.min(F.struct("polygon_id", "cs24", "us24")).alias("first"))
+    first = F.min(F.struct("polygon_id", "cs24", "us24")).alias("first")
+    pairs = points_in_regions(centres, region_pieces(outlines))
+    hits = pairs.groupBy("parcel_id").agg(F.sum("n").cast("int").alias("n_hits"), first)
     located = parcels.select("parcel_id", "code_cultu").join(hits, "parcel_id", "left")
     return located.select("parcel_id", "code_cultu", F.coalesce("n_hits", F.lit(0)).alias("n_hits"), "first.*")
 
@@ -39,14 +40,16 @@ def parcel_cover_overlay(parcels: DataFrame, cover: DataFrame) -> DataFrame:
         lambda: region_pieces(parcels.select("parcel_id", "code_cultu", "geom")),
         lambda: region_pieces(outlines),
     )
-    overlaps = shared_area(box_join(parcel_pieces, cover_pieces), ["a.parcel_id", "b.cs_top", "a.code_cultu"], F.col("b.n"))
+    candidates = box_join(parcel_pieces, cover_pieces)
+    overlaps = shared_area(candidates, ["a.parcel_id", "b.cs_top", "a.code_cultu"], weight=F.col("b.n"))
     return overlaps.where(F.col("overlap_m2") >= MIN_OVERLAP_M2)
 
 
 def parcel_overlaps(parcels: DataFrame) -> DataFrame:
     """Pairs of parcels that share ground, with its m² and its part of the smaller parcel."""
     parcels, digest = drop_missing(parcels, "geom"), F.sha2("geom", 256)
-    outlines = parcels.groupBy("geom").agg(F.min("parcel_id").alias("first"), F.when(F.count("*") > 1, digest).alias("digest"))
+    if_repeated = F.when(F.count("*") > 1, digest).alias("digest")
+    outlines = parcels.groupBy("geom").agg(F.min("parcel_id").alias("first"), if_repeated)
     pieces = region_pieces(outlines)
     one, other = F.col("a.first"), F.col("b.first")
     candidates = box_join(pieces, pieces).where((one < other) | ((one == other) & F.isnotnull("a.digest")))
@@ -55,9 +58,11 @@ def parcel_overlaps(parcels: DataFrame) -> DataFrame:
 
     # Only now does each outline turn back into its parcels, spread out so that no task writes all pairs of a pile.
     repeated = drop_missing(pieces, "digest").select("digest", "first").distinct()
-    copies = broadcast_if_small(parcels.select("parcel_id", digest.alias("digest")).join(repeated, "digest").drop("digest"))
+    members = parcels.select("parcel_id", digest.alias("digest")).join(broadcast_if_small(repeated), "digest")
+    copies = broadcast_if_small(members.drop("digest"))
     pairs = _with_copies(overlaps.where(F.col("overlap_m2") >= MIN_OVERLAP_M2), copies, "one")
-    pairs = _with_copies(pairs.repartition(parcels.sparkSession.sparkContext.defaultParallelism, "one_id"), copies, "other")
+    n_cores = parcels.sparkSession.sparkContext.defaultParallelism
+    pairs = _with_copies(pairs.repartition(n_cores, "one_id"), copies, "other")
     return pairs.where("one < other OR one_id < other_id").select(
         F.least("one_id", "other_id").alias("parcel_a"),
         F.greatest("one_id", "other_id").alias("parcel_b"),

@@ -8,6 +8,7 @@ from arpent.functions.positions import midpoint, nearby_first
 from arpent.operators.aggregates import area_by
 from arpent.operators.dissolve import dissolve
 from arpent.operators.geometry import readable_rows
+from arpent.operators.joins import join_groups
 from arpent.operators.neighbours import nearest_labels, patches
 from arpent.operators.selection import drop_missing
 from arpent.plans.vocabulary import area_or_zero, commune, cover_group, n_polygones
@@ -26,7 +27,7 @@ def cover_patches(cover: DataFrame) -> DataFrame:
     members = readable_rows(rows).drop("geom").join(patches(rows, "polygon_id", ["cs_top"]), "polygon_id", "left")
     members = checkpoint(members.withColumn("component", F.coalesce("component", "polygon_id")))
     totals = area_or_zero(area_by(members, ["component"], F.min("polygon_id").alias("patch_id")))
-    described = members.drop("area").join(totals, "component")
+    described = join_groups(members.drop("area"), checkpoint(totals), ["component"], "n")
     return described.select("polygon_id", "cs_top", "patch_id", n_polygones(), hectares("area").alias("patch_ha"))
 
 

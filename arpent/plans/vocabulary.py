@@ -32,6 +32,10 @@ class LayerColumns(NamedTuple):
     id: str
     codes: Mapping[str, str]
 
+    def mapped(self) -> list[str]:
+        """The columns that a map feature is made from."""
+        return [self.id, *self.codes.values(), "area", "geom"]
+
     def properties(self) -> dict[str, Column]:
         """The properties of a map feature: the codes and `s`, the hectares to three decimals."""
         return {**{short: F.col(name) for short, name in self.codes.items()}, "s": hectares("area", digits=3)}
@@ -84,11 +88,14 @@ def area_or_zero(totals: DataFrame) -> DataFrame:
     return totals.withColumn("area", F.coalesce("area", F.lit(0.0)))
 
 
-def for_each_layer(layers: Mapping[str, DataFrame], report: Callable[[DataFrame, LayerColumns], DataFrame]) -> DataFrame:
+def for_each_layer(
+    layers: Mapping[str, DataFrame], report: Callable[[DataFrame, LayerColumns], DataFrame]
+) -> DataFrame:
     """The same report on several layers, stacked under a `layer` column."""
     return stack_layers({name: report(layer, LAYER_COLUMNS[name]) for name, layer in layers.items()})
 
 
 def stack_layers(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Reports with the same columns, stacked under a `layer` column."""
-    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias("layer"), "*") for name, rows in reports.items()))
+    named = (rows.select(F.lit(name).alias("layer"), "*") for name, rows in reports.items())
+    return reduce(DataFrame.unionByName, named)

@@ -20,8 +20,8 @@ from arpent.sources.tables import load, load_crops, load_layers
 
 def zone_crop_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each commune's farming profile and map position, as `stats-commune.json`."""
-    profile = profiles.zone_crop_profile(*load_crops(spark, data_dir))
-    return write_json_array(sort_rows(profile, "commune", "departement"), output_path(spark, out_dir, "stats-commune.json"))
+    profile = sort_rows(profiles.zone_crop_profile(*load_crops(spark, data_dir)), "commune", "departement")
+    return write_json_array(profile, output_path(spark, out_dir, "stats-commune.json"))
 
 
 def zone_cover_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,7 +34,8 @@ def layer_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Publish the four statistics files, and give each dashboard's headline figures as read back from them."""
     out_dir = out_dir or new_folder(spark)
     publishers = crop_stats, zone_crop_profile, cover_stats, zone_cover_profile
-    crops, crop_zones, covers, cover_zones = run_together(spark, *(partial(job, spark, data_dir, out_dir) for job in publishers))
+    stored = run_together(spark, *(partial(job, spark, data_dir, out_dir) for job in publishers))
+    crops, crop_zones, covers, cover_zones = stored
     totals = {
         "parcels": aggregates.layer_totals(crops, crop_zones, "n_parcelles"),
         "land_cover": aggregates.layer_totals(covers, cover_zones, "n_polygones"),

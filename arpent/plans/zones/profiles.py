@@ -58,14 +58,15 @@ def overview_points(crop_profiles: DataFrame, cover_profiles: DataFrame) -> Data
 
 def zone_farm_share(parcels: DataFrame, cover: DataFrame) -> DataFrame:
     """Declared farmland against all mapped land, for the communes of either layer."""
-    farms, land = (
-        area_by(drop_missing(layer, "nom_officiel"), [commune()]).withColumn("area", hectares("area"))
-        for layer in (parcels, cover)
-    )
-    both = farms.toDF("commune", "n_parcelles", "farm_ha").join(land.toDF("commune", "n_polygones", "cover_ha"), "commune", "full")
-    return both.fillna({"n_parcelles": 0, "n_polygones": 0}).select(
-        "commune", "n_parcelles", "n_polygones", "farm_ha", "cover_ha", F.try_divide("farm_ha", "cover_ha").alias("farm_share")
-    )
+
+    def totals(layer: DataFrame, count: str, surface: str) -> DataFrame:
+        zones = area_by(drop_missing(layer, "nom_officiel"), [commune()])
+        return zones.select("commune", F.col("n").alias(count), hectares("area").alias(surface))
+
+    both = totals(parcels, "n_parcelles", "farm_ha").join(totals(cover, "n_polygones", "cover_ha"), "commune", "full")
+    both = both.fillna({"n_parcelles": 0, "n_polygones": 0})
+    share = F.try_divide("farm_ha", "cover_ha").alias("farm_share")
+    return both.select("commune", "n_parcelles", "n_polygones", "farm_ha", "cover_ha", share)
 
 
 def zone_extents(layer: DataFrame) -> DataFrame:
@@ -74,7 +75,8 @@ def zone_extents(layer: DataFrame) -> DataFrame:
     has_points = outline.n_points > 0
     fits = (stored.xmin <= outline.xmin) & (stored.ymin <= outline.ymin)
     fits &= (stored.xmax >= outline.xmax) & (stored.ymax >= outline.ymax)
-    counts = F.count_if(has_points).alias("n_shapes"), F.count_if(has_points & ~fits.eqNullSafe(True)).alias("n_bad_bbox")
+    misfits = has_points & ~fits.eqNullSafe(True)
+    counts = F.count_if(has_points).alias("n_shapes"), F.count_if(misfits).alias("n_bad_bbox")
     extents = extent_by(layer.withColumn("outline", measured("geom")), [commune()], "outline", *counts)
     return extents.select("commune", "n_shapes", "xmin", "ymin", "xmax", "ymax", "n_bad_bbox")
 
@@ -99,5 +101,6 @@ def approx_zone_diversity(cover: DataFrame) -> DataFrame:
 
 def sample_map_preview(cover: DataFrame, size: int = PREVIEW_SIZE, seed: int = 0) -> DataFrame:
     """A repeatable sample of polygons from every commune, weighted so that it stands for the layer."""
-    sample = sample_per_group(cover.select("polygon_id", commune(), "cs24", "area"), "commune", "polygon_id", size, seed)
+    polygons = cover.select("polygon_id", commune(), "cs24", "area")
+    sample = sample_per_group(polygons, "commune", "polygon_id", size, seed)
     return sample.withColumnRenamed("n", "n_in_commune")

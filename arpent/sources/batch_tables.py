@@ -18,6 +18,9 @@ from arpent.sources.tables import from_records, write_table
 
 FIRST_LOAD = -(2**63)
 
+# A keyed table gets a new snapshot once it has this many batches of changes, of this share of the old one's size.
+COMPACT_AFTER_BATCHES, COMPACT_AFTER_SHARE = 16, 0.25
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -49,6 +52,10 @@ class BatchTable:
             return from_records(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*wanted)
 
+    def size(self, batches: Sequence[int]) -> int:
+        """The bytes that some batches take."""
+        return sum(folders.size_of(self.spark, self._folder(batch)) for batch in batches)
+
     def _folder(self, batch: int) -> str:
         return posixpath.join(self.path, f"batch={batch}")
 
@@ -78,20 +85,32 @@ class KeyedTable:
             is_outdated = (F.col(self.key) == F.col("_key")) & (version <= F.col("_version"))
             rows = last_per_key(rows, [self.key], self.version).join(stored, is_outdated, "left_anti")
         self.changes.append(batch, rows)
+        if self._is_due_for_compaction():
+            self.compact()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
-        snapshots, changes = (
-            [batch for batch in table.batches() if before is None or batch < before]
-            for table in (self.snapshots, self.changes)
-        )
-        rows = self.snapshots.read(snapshots[-1:])
-        if later := [batch for batch in changes if batch > max(snapshots, default=FIRST_LOAD)]:
+        snapshot, later = self._parts(before)
+        rows = self.snapshots.read(snapshot)
+        if later:
             changed = self.changes.read(later)
             rows = rows.join(changed, self.key, "left_anti").unionByName(last_per_key(changed, [self.key], ["batch"]))
         return rows.select(*self.changes.schema.names)
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot, after which reading is a plain scan again."""
-        if batches := self.changes.batches():
-            self.snapshots.append(batches[-1], self.read())
+        if later := self._parts()[1]:
+            self.snapshots.append(later[-1], self.read())
+
+    def _is_due_for_compaction(self) -> bool:
+        snapshot, later = self._parts()
+        is_long = len(later) >= COMPACT_AFTER_BATCHES
+        return is_long and self.changes.size(later) >= COMPACT_AFTER_SHARE * self.snapshots.size(snapshot)
+
+    def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
+        """The last snapshot, if there is one, and the changes after it."""
+        snapshots, changes = (
+            [batch for batch in table.batches() if before is None or batch < before]
+            for table in (self.snapshots, self.changes)
+        )
+        return snapshots[-1:], [batch for batch in changes if batch > max(snapshots, default=FIRST_LOAD)]

@@ -174,7 +174,8 @@ def _plan_copies(parts: list[Row], frame: Frame) -> Iterator[_Copy]:
 
 def _copy(fs: FileSystem, copies: list[_Copy]) -> None:
     if isinstance(fs, LocalFileSystem):
-        out = open(os.open(copies[0].document, os.O_WRONLY | os.O_CREAT, 0o666), "wb")
+        # Writing through keeps a network file system from caching pages that a neighbouring task also writes to.
+        out = open(os.open(copies[0].document, os.O_WRONLY | os.O_CREAT | os.O_DSYNC, 0o666), "wb")
         out.seek(copies[0].offset)
     else:
         out = fs.open_output_stream(copies[0].document)

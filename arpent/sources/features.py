@@ -81,6 +81,8 @@ def read_collections(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return texts.select(F.col("_metadata.file_name").alias("file"), F.col("value").alias("geojson"))
 
 
-def read_features(spark: SparkSession, path: str | list[str], properties: Mapping[str, str] = MAP_PROPERTIES) -> DataFrame:
+def read_features(
+    spark: SparkSession, path: str | list[str], properties: Mapping[str, str] = MAP_PROPERTIES
+) -> DataFrame:
     """The features of the readable `.geojson` files at or below a path."""
     return explode_features(parse_collections(read_collections(spark, path)).drop("geojson"), properties)

@@ -7,7 +7,7 @@ has to make way moves to `_retired`, where it serves as a way back until someone
 import hashlib
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from urllib.parse import quote
@@ -15,6 +15,8 @@ from urllib.parse import quote
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+from arpent import __version__
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and host, so that it means the same place to Spark and to Python tasks."""
@@ -110,6 +112,15 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
                 raise OSError(f"Could not publish {target}")
 
 
+def build_if_stale(spark: SparkSession, target: str, inputs: Sequence[str], publish: Callable[[str], object]) -> None:
+    """Publish an output, unless its stamp in `_built` says that it was finished from these very input files."""
+    stamp, wanted = beside(target, "_built"), f"{__version__} {fingerprint(spark, *inputs)}"
+    if not (exists(spark, target) and exists(spark, stamp) and read_text(spark, stamp) == wanted):
+        write_text(spark, stamp, "unfinished")
+        publish(target)
+        write_text(spark, stamp, wanted)
+
+
 def _rename(spark: SparkSession, source: str, target: str) -> bool:
     fs, destination = _hadoop(spark, qualified(spark, target))
     return fs.mkdirs(destination.getParent()) and fs.rename(_hadoop(spark, source)[1], destination)

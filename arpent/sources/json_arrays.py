@@ -14,7 +14,9 @@ def write_json_array(df: DataFrame, path: str) -> DataFrame:
     return read_json_array(df.sparkSession, path, df.schema, line_per_object=True)
 
 
-def read_json_array(spark: SparkSession, path: str, schema: StructType | str, line_per_object: bool = False) -> DataFrame:
+def read_json_array(
+    spark: SparkSession, path: str, schema: StructType | str, line_per_object: bool = False
+) -> DataFrame:
     """The objects of the JSON array in a file, or in each file of a folder.
 
     Arrays written here have a `line_per_object`, which lets many tasks share one file.

@@ -18,10 +18,8 @@ def monitor_activity(corrections: DataFrame, folder: str, late_after_hours: int
     """Changes per UTC day and commune. Late corrections are not counted, but stored whole in the table `late`."""
     is_late = F.unix_micros("received_at") - F.unix_micros("changed_at") > late_after_hours * MICROS_PER_HOUR
     day = F.date_from_unix_date(F.floor(F.unix_seconds("changed_at") / 86_400).cast("int")).alias("change_day")
-    outputs = {
-        "counted": lambda new: new.where(~is_late).select("update_id", day, commune(), "parcel_id", "is_delete", "area"),
-        "late": lambda new: new.where(is_late),
-    }
+    details = ["update_id", day, commune(), "parcel_id", "is_delete", "area"]
+    outputs = {"counted": lambda new: new.where(~is_late).select(*details), "late": lambda new: new.where(is_late)}
     counted = append_once(corrections, "update_id", folder, outputs)["counted"]
     return counted.groupBy("change_day", "commune").agg(
         F.count("*").alias("n_updates"),

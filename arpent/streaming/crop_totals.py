@@ -6,7 +6,7 @@ successors added, so the layer is never totalled again. Areas are summed as deci
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, LongType, StringType, StructType
 
 from arpent.functions.measures import share_of_total
 from arpent.operators.aggregates import roll_up
@@ -16,13 +16,14 @@ from arpent.sources.batch_tables import FIRST_LOAD, BatchTable
 from arpent.streaming.deliveries import catch_up
 
 EXACT_AREA = DecimalType(38, 12)
-TOTALS = StructType([StructField("code_cultu", StringType()), StructField("n", LongType()), StructField("area", EXACT_AREA)])
+TOTALS = StructType().add("code_cultu", StringType()).add("n", LongType()).add("area", EXACT_AREA)
 
 
 def maintain_crop_totals(parcels: DataFrame, corrections: DataFrame, folder: str) -> DataFrame:
     """Store the totals per crop code as they stand after each micro-batch, and return the latest."""
     spark = parcels.sparkSession
-    store, totals = open_parcel_store(spark, f"{folder}/parcels", parcels), BatchTable(spark, f"{folder}/totals", TOTALS)
+    store = open_parcel_store(spark, f"{folder}/parcels", parcels)
+    totals = BatchTable(spark, f"{folder}/totals", TOTALS)
     totals.append(FIRST_LOAD, roll_up(_signed(store.read(before=0), +1), ["code_cultu"]))
 
     def handle(batch: DataFrame, number: int) -> None:

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arpent.session import run_together
 from arpent.sources import folders
@@ -30,9 +31,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, folder: str, n_b
         n_files = max(n_batches, math.ceil(folders.size_of(spark, path) / FILE_BYTES))
         path = f"{folder}/inbox"
         if not folders.exists(spark, path):
-            write_table(table.repartitionByRange(n_files, table.columns[0]), path)
-    n_files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(1, n_files // n_batches)).parquet(path)
+            in_file_order = table.withColumn("_place", F.col("_metadata.row_index"))
+            write_table(in_file_order.repartitionByRange(n_files, "_place").drop("_place"), path)
+    per_batch = max(1, len(spark.read.schema(table.schema).parquet(path).inputFiles()) // n_batches)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(path)
 
 
 def catch_up(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:

@@ -142,7 +142,7 @@ def _updates(draw: random.Random, parcels: list[dict]) -> list[dict]:
 def _dictionary() -> list[dict]:
     entries = [
         ("BLE", "Blé d'hiver", "1", "Grains de plaine", "LB", "A"),
-        ("ORG", "Orge d'Été sous abri léger, à récolter en vert", "10", "Famille au nom long de 33 signes.", None, None),
+        ("ORG", "Orge d'Été sous abri léger, à récolter en vert", "10", "Famille au nom long de 33 signes."),
         ("DUP", "Double", "2", "Herbages semés, regains et mélanges de courte durée", "HD", "B"),
         ("DUP", "Double", "2", "Herbages semés, regains et mélanges de courte durée", "HD", "B"),
         ("TWO", "Première", "1", "Grains de plaine", "LB", "A"),

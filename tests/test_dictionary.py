@@ -24,7 +24,8 @@ def test_cells_of_every_kind_are_read_as_text(awkward):
 
 def test_unusable_workbooks_are_set_aside_and_empty_ones_are_not(awkward):
     folder = awkward.output("dictionary_export")
-    reasons = {row["workbook_id"]: row["reason"].split(":")[0] for row in stored_rows(folder / "_quarantine/dictionaries")}
+    rejected = stored_rows(folder / "_quarantine/dictionaries")
+    reasons = {row["workbook_id"]: row["reason"].split(":")[0] for row in rejected}
     damaged = "not a readable XLSX file"
     assert reasons == {4: "no code_culture header", 6: damaged, 7: damaged, 8: "the file is missing"}
     assert sorted(file.name for file in (folder / "dictionaries").iterdir()) == ["1.json", "2.json", "3.json", "5.json"]

@@ -19,7 +19,8 @@ from tests.support.tables import assert_same_rows, grouped, last_chapters
 
 def test_approx_parcel_sizes(tables):
     crops = grouped([row for row in tables.rows("parcels") if row["area"] is not None], "code_cultu")
-    assert {row["code_cultu"]: row["n"] for row in tables.run("approx_parcel_sizes")} == {c: len(crops[c]) for c in crops}
+    counts = {row["code_cultu"]: row["n"] for row in tables.run("approx_parcel_sizes")}
+    assert counts == {code: len(rows) for code, rows in crops.items()}
     for row in tables.run("approx_parcel_sizes"):
         areas, slack = sorted(parcel["area"] for parcel in crops[row["code_cultu"]]), 0.005 * row["n"] + 1
         for percent in (10, 50, 90, 99):
@@ -47,7 +48,8 @@ def test_large_estimates_are_close_and_unmoved_by_repeats(spark):
 
 
 def test_sample_map_preview(tables):
-    zones, samples = grouped(tables.rows("land_cover"), "nom_officiel"), grouped(tables.run("sample_map_preview"), "commune")
+    zones = grouped(tables.rows("land_cover"), "nom_officiel")
+    samples = grouped(tables.run("sample_map_preview"), "commune")
     for name, rows in zones.items():
         size = min(20, len(rows))
         possible = {(row["polygon_id"], name, row["cs24"], row["area"], len(rows), len(rows) / size) for row in rows}
@@ -74,7 +76,8 @@ def test_zone_typology(tables):
     chapter_of, zones = last_chapters(tables.rows("crop_dictionary")), {}
     for row in tables.rows("parcels"):
         if row["nom_officiel"] is not None and row["area"]:
-            zones.setdefault(row["nom_officiel"], Counter())[chapter_of.get(row["code_cultu"]) or "Non classé"] += row["area"]
+            chapter = chapter_of.get(row["code_cultu"]) or "Non classé"
+            zones.setdefault(row["nom_officiel"], Counter())[chapter] += row["area"]
     result, chapters = tables.result("zone_typology").to_pydict(), sorted(set().union(*zones.values()))
     expected = [(name, areas.total() / 1e4) for name, areas in zones.items()]
     assert_same_rows(list(zip(result["commune"], result["surface_ha"])), expected)
@@ -95,7 +98,8 @@ def test_k_means_settles_on_all_rows_in_any_order(spark, monkeypatch, n_differen
 
 def accuracy_above_the_usual(rows, training_labels):
     usual, known = Counter(training_labels).most_common(1)[0][0], [row for row in rows if row["true_chapter"]]
-    return np.mean([(row["predicted_chapter"] == row["true_chapter"]) - (usual == row["true_chapter"]) for row in known])
+    n_right = sum(row["predicted_chapter"] == row["true_chapter"] for row in known)
+    return (n_right - sum(row["true_chapter"] == usual for row in known)) / len(known)
 
 
 def area_under_roc(rows):
@@ -125,10 +129,8 @@ def test_cover_change_model(tables):
 
 def test_the_crop_guess_learns_local_habits_and_knows_how_sure_it_is(spark):
     draw = random.Random(0)
-    parcels = [
-        {"parcel_id": n, "nom_officiel": f"Zone {n % 12}", "code_cultu": "ABCD"[draw.choice([n % 4] * 4 + [0, 1, 2, 3])]}
-        for n in range(5_000)
-    ]
+    codes = [draw.choice("ABCD" + 4 * "ABCD"[n % 4]) for n in range(5_000)]
+    parcels = [{"parcel_id": n, "nom_officiel": f"Zone {n % 12}", "code_cultu": code} for n, code in enumerate(codes)]
     dictionary = [{"sheet_row": n, "code_culture": code, "nom_chapitre": code} for n, code in enumerate("ABCD")]
     inputs = from_records(spark, parcels, PARCELS), from_records(spark, dictionary, CROP_DICTIONARY)
     guesses = predictions.guess_chapters(*inputs).collect()
@@ -142,7 +144,8 @@ def test_the_change_risk_learns_from_the_past_and_not_from_the_outcome(spark):
 
     draw = random.Random(0)
     cover = [{"polygon_id": n, "cs21": f"CS{n % 2}", "area": math.exp(n % 7)} for n in range(5_000)]
-    cover = [row | {"cs24": "CS9" if draw.random() < (0.02, 0.4)[row["polygon_id"] % 2] else row["cs21"]} for row in cover]
+    for row in cover:
+        row["cs24"] = "CS9" if draw.random() < {"CS0": 0.02, "CS1": 0.4}[row["cs21"]] else row["cs21"]
     honest = risks(cover)
     assert area_under_roc(honest) > 0.72
     other_outcomes = [row if row["polygon_id"] % 5 else row | {"cs24": "CS8", "us24": "US8"} for row in cover]

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from arpent.plans.exports import by_zone, jobs, site
+from arpent.plans.vocabulary import HOME_COMMUNE
 from arpent.sources.map_files import read_zone
 from arpent.sources.tables import SchemaError
 from tests.support import geometry as slow
@@ -33,7 +34,8 @@ def properties_of(row, codes=PARCEL_CODES):
 
 
 def zones_with_files(rows):
-    zones = grouped([row for row in rows if row["shape"] is not None and row["nom_officiel"] is not None], "nom_officiel")
+    zones = grouped([row for row in rows if row["shape"] is not None], "nom_officiel")
+    zones.pop(None, None)
     claims = Counter(map(file_slug, zones))
     return {name: rows for name, rows in zones.items() if claims[file_slug(name)] == 1}
 
@@ -70,7 +72,10 @@ def test_export_parcels(tables):
     map_checks.assert_map_ready([source["shape"] for source, _ in pairs], list(map(slow.from_geojson, geometries)))
 
     written = read_json(tables.output("export_parcels") / "parcelles-full.geojson")
-    expected = [{"type": "Feature", "properties": properties_of(s), "geometry": g} for (s, _), g in zip(pairs, geometries)]
+    expected = [
+        {"type": "Feature", "properties": properties_of(source), "geometry": geometry}
+        for (source, _), geometry in zip(pairs, geometries)
+    ]
     assert written["type"] == "FeatureCollection"
     assert sorted(map(json.dumps, written["features"])) == sorted(map(json.dumps, expected))
 
@@ -98,7 +103,8 @@ def test_export_by_zone(tables, job, table, folder, id_column, codes):
 
 def test_export_is_the_same_however_the_work_is_split(spark, awkward, scattered, tmp_path):
     jobs.export_cover_by_zone(spark, awkward.folder, str(tmp_path))
-    assert_folder_holds(tmp_path / "communes-ocs", zones_with_files(awkward.rows("land_cover")), "polygon_id", COVER_CODES)
+    zones = zones_with_files(awkward.rows("land_cover"))
+    assert_folder_holds(tmp_path / "communes-ocs", zones, "polygon_id", COVER_CODES)
 
 
 def test_a_zone_is_read_back_through_the_index(spark, awkward):
@@ -108,6 +114,16 @@ def test_a_zone_is_read_back_through_the_index(spark, awkward):
     assert read_zone(spark, folder, "Nowhere").isEmpty()
 
 
+def test_exported_zone_parcels(tables):
+    exported = zones_with_files(tables.rows("parcels")).get(HOME_COMMUNE, [])
+    listed = sorted(tables.run("exported_zone_parcels"), key=lambda row: row["pos"])
+    sizes = [-1 if row["surface_ha"] is None else row["surface_ha"] for row in listed]
+    assert [row["pos"] for row in listed] == list(range(1, len(exported) + 1))
+    assert sizes == sorted(sizes, reverse=True)
+    shown = Counter((row["code_cultu"], row["surface_ha"]) for row in listed)
+    assert shown == Counter(tuple(properties_of(row).values()) for row in exported)
+
+
 def test_a_new_export_replaces_the_old_and_a_refused_one_leaves_it(spark, tmp_path):
     def export(*names):
         data = write_tables(tmp_path / "data", parcels=parcels_of(*names))
@@ -164,7 +180,11 @@ def test_pages_run_on_across_partitions(spark, awkward, scattered):
 def assert_paged(result, tables, size):
     zones = grouped(sorted(tables.readable("parcels"), key=lambda row: row["parcel_id"]), "nom_officiel")
     zones.pop(None, None)
-    pages = {(name, i // size + 1): rows[i : i + size] for name, rows in zones.items() for i in range(0, len(rows), size)}
+    pages = {
+        (name, page_no): rows[start : start + size]
+        for name, rows in zones.items()
+        for page_no, start in enumerate(range(0, len(rows), size), 1)
+    }
     expected = [(*key, len(rows), rows[0]["parcel_id"], rows[-1]["parcel_id"]) for key, rows in pages.items()]
     assert_same_rows([list(page.values())[:5] for page in result], expected)
     for page in result:

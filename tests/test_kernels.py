@@ -121,14 +121,15 @@ def test_merging_gives_the_union_in_one_step_or_two(tangles):
 def test_clipping_keeps_what_lies_in_the_box(tangles):
     box = [np.full(len(tangles), side) for side in (1.0, 0.5, 2.5, 2.0)]
     for source, part in zip(tangles, shapes_of(tracing.snap(clipping.clip(batch_of(tangles), box), 1e7))):
-        assert slow.measured_area(part) == pytest.approx(slow.area_where(all, source, [[square(1, 0.5, 1.5)]]), abs=1e-5)
+        expected = slow.area_where(all, source, [[square(1, 0.5, 1.5)]])
+        assert slow.measured_area(part) == pytest.approx(expected, abs=1e-5)
 
 
 def test_subdividing_keeps_the_area(blobs):
     regions = tracing.regions(batch_of(blobs))
-    pieces, source = clipping.subdivide(regions, max_points=16, min_width=0.001)
+    pieces, source = clipping.subdivide(regions, max_points=16, widths=(0.001, 50))
     xmin, ymin, xmax, ymax = pieces.bounds()
-    assert ((pieces.total(pieces.ring_size) <= 16) | (np.maximum(xmax - xmin, ymax - ymin) <= 0.001)).all()
+    assert (np.maximum(xmax - xmin, ymax - ymin) <= np.where(pieces.total(pieces.ring_size) <= 16, 50, 0.001)).all()
     assert np.bincount(source, pieces.total(pieces.ring_areas())) == pytest.approx(regions.areas())
 
 
@@ -198,7 +199,8 @@ def test_decoding_accepts_exactly_the_readable_values(values):
 
 def test_members_may_have_their_own_byte_order():
     members = slow.to_wkb([[square(0, 0)]], order=">") + slow.to_wkb([[square(2, 2)]])
-    assert shapes_of(wkb.decode(pa.array([struct.pack("<BII", 1, 6, 2) + members]))[0]) == [[[square(0, 0)], [square(2, 2)]]]
+    shapes, _ = wkb.decode(pa.array([struct.pack("<BII", 1, 6, 2) + members]))
+    assert shapes_of(shapes) == [[[square(0, 0)], [square(2, 2)]]]
 
 
 def test_turn_is_exact_where_doubles_are_not():

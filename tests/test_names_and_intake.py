@@ -2,8 +2,6 @@
 
 from collections import Counter
 
-import pytest
-
 from arpent.plans.ingest.intake import read_commune
 from arpent.plans.vocabulary import HOME_COMMUNE
 from arpent.sources.schemas import TABLES
@@ -26,18 +24,19 @@ def test_zone_manifest(tables):
     assert_same_rows(tables.run("zone_manifest"), expected)
 
 
-@pytest.mark.parametrize(
-    ("name", "slugs"),
-    [("Nœux", ("nux", "n-ux")), ("l’Orée", ("loree", "l-oree")), ("???", ("commune", "")), ("ﬁef ½", ("fief-12", "ef"))],
-)
-def test_where_the_two_slugs_differ(awkward, name, slugs):
-    assert {(row["file_slug"], row["name_slug"]) for row in awkward.run("zone_manifest") if row["commune"] == name} == {slugs}
+def test_where_the_two_slugs_differ(awkward):
+    slugs = {row["commune"]: (row["file_slug"], row["name_slug"]) for row in awkward.run("zone_manifest")}
+    assert slugs["Nœux"] == ("nux", "n-ux")
+    assert slugs["l’Orée"] == ("loree", "l-oree")
+    assert slugs["???"] == ("commune", "")
+    assert slugs["ﬁef ½"] == ("fief-12", "ef")
 
 
 def test_slug_collisions(tables):
     expected = []
     for layer in LAYERS:
-        names = Counter(row["nom_officiel"] for row in tables.rows(layer) if None not in (row["geom"], row["nom_officiel"]))
+        names = Counter(row["nom_officiel"] for row in tables.rows(layer) if row["geom"] is not None)
+        del names[None]
         for slug, rivals in grouped(names, file_slug).items():
             expected += [(layer, name, slug, len(rivals), names[name]) for name in rivals if len(rivals) > 1]
     assert_same_rows(tables.run("slug_collisions"), expected)

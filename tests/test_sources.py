@@ -50,7 +50,7 @@ def test_a_failed_write_leaves_the_earlier_file(spark, tmp_path):
 def test_unreadable_map_files_are_set_aside_whole(awkward):
     stored = stored_rows(awkward.output("feature_ingest") / "features/part=quarantine")
     readable = {row["file_id"] for row in awkward.run("feature_file_bounds")}
-    expected = [(row["file_id"], row["geojson"]) for row in awkward.rows("feature_files") if row["file_id"] not in readable]
+    expected = [(f["file_id"], f["geojson"]) for f in awkward.rows("feature_files") if f["file_id"] not in readable]
     assert_same_rows([(row["file_id"], row["geojson"]) for row in stored if row["reason"]], expected)
 
 

@@ -6,16 +6,23 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from arpent.operators.dissolve import dissolve
+from arpent.operators.overlay import region_pieces
 from arpent.plans.spatial import jobs
 from tests.support import geometry as slow
-from tests.support.tables import assert_same_rows, cover_group, grouped
+from tests.support.tables import assert_same_rows, cover_group, frame, grouped
 
 
 def finder(rows):
     """A function from a box to the rows whose shape's box meets it."""
     rows = [row for row in rows if row["shape"]]
     xmin, ymin, xmax, ymax = np.array([slow.bounds(row["shape"]) for row in rows]).reshape(-1, 4).T
-    return lambda b: [rows[i] for i in np.flatnonzero((xmin <= b[2]) & (ymin <= b[3]) & (xmax >= b[0]) & (ymax >= b[1]))]
+
+    def near(box):
+        west, south, east, north = box
+        return [rows[i] for i in np.flatnonzero((xmin <= east) & (ymin <= north) & (xmax >= west) & (ymax >= south))]
+
+    return near
 
 
 def rows_at(near, point):
@@ -99,6 +106,19 @@ def test_dissolve_through_several_levels_of_merges(spark, awkward, scattered, co
     assert_dissolved(jobs.dissolve_cover(spark, awkward.folder).toArrow().to_pylist(), awkward)
 
 
+def test_a_pile_of_nearly_equal_outlines_is_dissolved(spark):
+    # The squares cross each other 4 million times; their union is a band with a stair on either side.
+    pile = [("CS1", slow.to_wkb([[slow.square(step / 100, step / 100, 100)]])) for step in range(2_000)]
+    (union,) = dissolve(frame(spark, pile, "group string, geom binary"), ["group"], []).collect()
+    assert (union.n_sources, union.area_m2) == (2_000, pytest.approx(100**2 + 1_999 * (100**2 - 99.99**2)))
+
+
+def test_a_stray_point_does_not_flood_the_grid(spark):
+    spike = slow.ring(650_000, 7_000_000, 0, 0, 650_100, 7_000_000)
+    pieces = region_pieces(frame(spark, [(slow.to_wkb([[spike]]),)], "geom binary"))
+    assert pieces.selectExpr("sum((xmax - xmin) * (ymax - ymin))").first()[0] < 650_000 * 7_000_000 / 1_000
+
+
 def test_cover_patches(tables):
     expected = []
     for group, rows in grouped(tables.readable("land_cover"), lambda row: cover_group(row["cs24"])).items():
