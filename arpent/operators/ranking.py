@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arpent.functions.columns import ascending, largest_first
+from arpent.functions.measures import sum_or_zero
 from arpent.operators.joins import join_with_nulls
-from arpent.operators.selection import MAJOR_SHARE, major_classes, outside_classes
+from arpent.operators.selection import MAJOR_SHARE, flag_major
 from arpent.sources.scratch import checkpoint
 
 
@@ -50,23 +51,23 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 
 
 def top_n_with_other(classes: DataFrame, key: str, measure: str, n: int, other: str) -> DataFrame:
-    """The `n` largest classes and, always, a last row `other` that sums the remaining columns of the rest."""
-    measures = [name for name in classes.columns if name != key]
-    is_top = F.col("pos") <= n
-    folded = rank_classes(classes, largest_first(measure, key)).withColumns(
-        {key: F.when(is_top, F.col(key)).otherwise(other), "pos": F.when(is_top, F.col("pos"))}
-    )
-    nothing = classes.sparkSession.range(1, numPartitions=1).select(F.lit(other).alias(key))
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures]
-    totals = folded.unionByName(nothing, allowMissingColumns=True).groupBy("pos", key).agg(*sums)
-    return rank_classes(totals, ascending("pos"))
+    """The `n` largest classes and, always, a last row `other` for the rest. All columns but the key are summed."""
+    nothing = classes.sparkSession.range(1, numPartitions=1).select(F.lit(True).alias("is_other"))
+    flagged = rank_classes(classes, largest_first(measure, key)).withColumn("is_other", F.col("pos") > n).drop("pos")
+    return _fold(flagged.unionByName(nothing, allowMissingColumns=True), key, measure, other).drop("n_classes")
 
 
 def major_with_other(
     classes: DataFrame, key: str, measure: str, other: str, min_share: float = MAJOR_SHARE
 ) -> DataFrame:
-    """The major classes, largest first, and a last row `other` only if some class is left out."""
-    major = major_classes(classes, measure, min_share)
-    rest = outside_classes(classes, major, key).select(F.lit(other).alias(key), F.lit(True).alias("is_other")).limit(1)
-    entries = major.withColumn("is_other", F.lit(False)).unionByName(rest, allowMissingColumns=True)
-    return rank_classes(entries, largest_first(measure, key)).select("pos", key, "is_other")
+    """The major classes, and a last row `other` only if a named class is left out. All other columns are summed."""
+    flagged = flag_major(classes, measure, min_share).withColumn("is_other", ~F.col("is_major")).drop("is_major")
+    return _fold(flagged, key, measure, other).where(F.col("n_classes") > 0).drop("n_classes")
+
+
+def _fold(classes: DataFrame, key: str, measure: str, other: str) -> DataFrame:
+    """Sum the classes flagged `is_other` into one row, and give it the `pos` after all the others."""
+    sums = [sum_or_zero(name).alias(name) for name in classes.drop(key, "is_other").columns]
+    totals = classes.groupBy(F.when(F.col("is_other"), other).otherwise(F.col(key)).alias(key), "is_other")
+    totals = totals.agg(*sums, F.count(key).alias("n_classes"))
+    return rank_classes(totals, [F.asc("is_other"), *largest_first(measure, key)]).select("pos", *totals.columns)

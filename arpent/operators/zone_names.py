@@ -2,13 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arpent.functions.text import file_slug, name_slug
-from arpent.operators.joins import join_groups
 from arpent.operators.ranking import number_rows, sort_rows
-from arpent.sources.scratch import checkpoint
 
 
 def zone_manifest(zones: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
@@ -19,9 +17,8 @@ def zone_manifest(zones: DataFrame, name: str, within: Sequence[str] = ()) -> Da
 
 def claim_slugs(zones: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Add to distinct zone names their file's `slug`, and `n_names`, the number of names that want that file."""
-    zones = checkpoint(zones.withColumn("slug", file_slug(name)))
-    disputed = zones.groupBy(*within, "slug").agg(F.count("*").alias("n_names")).where(F.col("n_names") > 1)
-    return join_groups(zones, checkpoint(disputed), [*within, "slug"], "n_names", "left").fillna({"n_names": 1})
+    claims = F.count("*").over(Window.partitionBy(*within, "slug"))
+    return zones.withColumn("slug", file_slug(name)).withColumn("n_names", claims)
 
 
 def slug_collisions(zones: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:

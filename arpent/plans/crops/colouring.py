@@ -1,6 +1,6 @@
 """Colouring and highlighting the parcels on the whole-layer map, which shows every parcel that has an outline."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arpent.functions.columns import largest_first
@@ -10,7 +10,7 @@ from arpent.operators.labels import category_slots
 from arpent.operators.ranking import major_with_other
 from arpent.operators.selection import drop_missing, flag_selection, major_classes
 from arpent.plans.crops.statistics import N_MAIN_CHAPTERS, chapter_totals, crop_name_totals
-from arpent.plans.vocabulary import OTHER_CROPS, with_last_entry
+from arpent.plans.vocabulary import OTHER_CROPS, with_every_entry, with_last_entry
 from arpent.sources.scratch import checkpoint
 
 
@@ -33,19 +33,20 @@ def highlight_parcels(parcels: DataFrame, dictionary: DataFrame, picked: str | N
 
 def selection_stats(parcels: DataFrame, dictionary: DataFrame) -> DataFrame:
     """For each entry of the crop picker, the parcels it lights up and the sum of their hectares as the map has them."""
-    entries = major_with_other(checkpoint(crop_name_totals(parcels, dictionary)), "nom_culture", "area", OTHER_CROPS)
-    codes = area_by(drop_missing(parcels, "geom"), ["code_cultu"], F.sum(hectares("area", digits=3)).alias("s"))
-    crops = with_last_entry(codes, dictionary).join(entries.where(~F.col("is_other")), "nom_culture", "left")
-
-    # The entries join in as rows without parcels, so that one that lights nothing up still has its zeros.
-    members = crops.select(F.col("pos").alias("major_pos"), "n", "s").unionByName(
-        entries.withColumn("major_pos", F.when(~F.col("is_other"), F.col("pos"))), allowMissingColumns=True
-    )
-    totals = members.groupBy("major_pos").agg(
-        F.max("pos").alias("pos"),
-        F.max("nom_culture").alias("choice"),
-        F.max("is_other").alias("is_other"),
-        sum_or_zero("n").alias("n"),
-        sum_or_zero("s").alias("surface"),
+    is_mapped = F.isnotnull("geom")
+    on_the_map = F.count_if(is_mapped).alias("n_mapped"), F.sum(F.when(is_mapped, hectares("area", 3))).alias("s")
+    entries = with_every_entry(area_by(parcels, ["code_cultu"], *on_the_map), dictionary)
+
+    # Every entry of a code makes its name larger, but the map shows the code under its last entry only.
+    is_last = F.col("sheet_row").eqNullSafe(F.max("sheet_row").over(Window.partitionBy("code_cultu")))
+    names = (
+        entries.withColumn("is_last", is_last)
+        .groupBy(F.col("nom_culture").alias("choice"))
+        .agg(
+            F.sum(F.when(F.isnotnull("code_cultu"), F.col("area"))).alias("area"),
+            F.sum(F.when(F.col("is_last"), F.col("n_mapped"))).alias("n"),
+            F.sum(F.when(F.col("is_last"), F.col("s"))).alias("surface"),
+        )
+        .withColumn("part", guarded_share("surface"))
     )
-    return drop_missing(totals.withColumn("part", guarded_share("surface")), "pos").drop("major_pos")
+    return major_with_other(names, "choice", "area", OTHER_CROPS).drop("area")

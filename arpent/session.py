@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The outline kernels need about thirty times the size of a batch as working memory.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # The default of 100 compiled classes is less than one pass of an iterative job or a stream uses.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
