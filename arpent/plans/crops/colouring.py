@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arpent.functions.columns import largest_first
-from arpent.functions.measures import dominant_class, guarded_share, hectares, sum_or_zero
+from arpent.functions.measures import dominant_class, guarded_share, hectares
 from arpent.operators.aggregates import area_by
 from arpent.operators.labels import category_slots
 from arpent.operators.ranking import major_with_other
