@@ -5,11 +5,9 @@ import unicodedata
 from collections.abc import Mapping
 from functools import cache
 
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from arpent.functions.columns import ColumnOrName, as_column
 
@@ -48,7 +46,8 @@ def file_slug(name: ColumnOrName) -> Column:
 
     This calls Python, so apply it to distinct names rather than to every row of a layer.
     """
-    slug = _hyphenate(F.regexp_replace(_decompose(name), r"\P{ASCII}", ""))
+    decompose = F.arrow_udf(lambda names: pc.utf8_normalize(names, "NFKD"), "string")
+    slug = _hyphenate(F.regexp_replace(decompose(name), r"\P{ASCII}", ""))
     return F.regexp_replace(slug, "^$", FALLBACK_SLUG)
 
 
@@ -57,11 +56,6 @@ def _hyphenate(text: Column) -> Column:
     return F.btrim(F.regexp_replace(lower, "[^a-z0-9]+", "-"), F.lit("-"))
 
 
-@F.arrow_udf(StringType())
-def _decompose(names: pa.Array) -> pa.Array:
-    return pc.utf8_normalize(names, "NFKD")
-
-
 @cache
 def _accent_table() -> tuple[str, str]:
     """Every accented letter that is built on an ASCII one, and that letter."""

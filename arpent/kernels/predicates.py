@@ -11,8 +11,11 @@ from arpent.kernels.arrays import distinct, offsets, owners, ranges
 
 # Relative error of a 2 x 2 determinant in doubles (Shewchuk 1997), rounded up.
 DETERMINANT_ERROR = 4e-16
-CANDIDATES_AT_ONCE = 1 << 20
+# Boxes end here, so that even absurd coordinates can be subtracted and summed.
+FAR = 1e150
+# Shape, band and position share one 64-bit sort key, the last two with this many values each.
 KEY_STEPS = 1 << 19
+CANDIDATES_AT_ONCE = 1 << 20
 
 
 class Edges(NamedTuple):
@@ -62,7 +65,7 @@ def starting_within(windows: Edges, items: Edges) -> tuple[np.ndarray, np.ndarra
     """
     both = windows if windows is items else Edges(*map(np.concatenate, zip(windows, items)))
     first_item = len(both.shape) - len(items.shape)
-    xmin, ymin, xmax, ymax = both.boxes()
+    xmin, ymin, xmax, ymax = (side.clip(-FAR, FAR) for side in both.boxes())
     west, east = _steps(xmin, xmax, both.shape, 0)
     mean_height = np.bincount(both.shape, ymax - ymin) / np.maximum(np.bincount(both.shape), 1)
     low, high = _steps(ymin, ymax, both.shape, 6 * mean_height)

@@ -13,7 +13,7 @@ from arpent.functions.columns import ColumnOrName
 from arpent.functions.measures import dominant_class, sum_or_zero
 from arpent.functions.outlines import measured
 from arpent.functions.positions import BOX
-from arpent.sources.scratch import checkpoint
+from arpent.scratch import checkpoint
 
 
 def count_classified(df: DataFrame, columns: Sequence[str]) -> DataFrame:

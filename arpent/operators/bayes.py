@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.operators.joins import broadcast_if_small, join_with_nulls
-from arpent.sources.scratch import checkpoint
+from arpent.scratch import checkpoint
 
 MAX_LABELS = 256
 

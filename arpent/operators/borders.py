@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from arpent.functions import outlines
 from arpent.functions.outlines import WEB_TOLERANCE
 from arpent.operators.joins import broadcast_if_small, join_groups
-from arpent.sources.scratch import checkpoint, scratch_table
+from arpent.scratch import checkpoint, scratch_table
 
 
 def simplify_shared_borders(

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arpent.sources.scratch import checkpoint
+from arpent.scratch import checkpoint
 
 SEED_ROWS = 4_096
 N_STARTS = 32

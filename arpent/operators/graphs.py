@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.kernels.arrays import components
-from arpent.sources.scratch import checkpoint
+from arpent.scratch import checkpoint
 
 BATCHES_PER_BLOCK = 100
 LINKS_PER_BLOCK = 200_000

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.sources.scratch import checkpoint
+from arpent.scratch import checkpoint
 
 MAX_BROADCAST_ROWS = 200_000
 ROWS_PER_SALT = 500_000

@@ -14,8 +14,8 @@ from arpent.functions.positions import nearby_first
 from arpent.operators.aggregates import count_by
 from arpent.operators.graphs import connected_components, nearest_source
 from arpent.operators.joins import broadcast_if_small, join_groups
+from arpent.scratch import checkpoint
 from arpent.session import run_together
-from arpent.sources.scratch import checkpoint
 
 SEGMENT = ["x0", "y0", "x1", "y1"]
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from arpent.functions import outlines
 from arpent.functions.columns import ColumnOrName, computed_once
 from arpent.operators.spatial_join import box_join
-from arpent.sources.scratch import checkpoint
+from arpent.scratch import checkpoint
 
 MAX_PIECE_POINTS = 96
 # In metres. The upper limit keeps a long diagonal, or one stray point, from filling its whole box with cells.

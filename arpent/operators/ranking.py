@@ -9,7 +9,7 @@ from arpent.functions.columns import ascending, largest_first
 from arpent.functions.measures import sum_or_zero
 from arpent.operators.joins import join_with_nulls
 from arpent.operators.selection import MAJOR_SHARE, flag_major
-from arpent.sources.scratch import checkpoint
+from arpent.scratch import checkpoint
 
 
 def sort_rows(df: DataFrame, *keys: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.plans.cover import change, statistics
+from arpent.scratch import output_path
 from arpent.sources.json_arrays import write_json_array
-from arpent.sources.scratch import output_path
 from arpent.sources.tables import load
 
 

@@ -14,7 +14,7 @@ from arpent.operators.labels import category_slots
 from arpent.operators.ranking import rank_classes, top_in_group
 from arpent.operators.selection import drop_missing
 from arpent.plans.vocabulary import area_or_zero, cover_group, n_polygones, surface_ha
-from arpent.sources.scratch import checkpoint
+from arpent.scratch import checkpoint
 
 N_COLOURS = 6
 N_CHARTED_CODES = 15

@@ -11,7 +11,7 @@ from arpent.operators.ranking import major_with_other
 from arpent.operators.selection import drop_missing, flag_selection, major_classes
 from arpent.plans.crops.statistics import N_MAIN_CHAPTERS, chapter_totals, crop_name_totals
 from arpent.plans.vocabulary import OTHER_CROPS, with_every_entry, with_last_entry
-from arpent.sources.scratch import checkpoint
+from arpent.scratch import checkpoint
 
 
 def parcel_map_slots(parcels: DataFrame, dictionary: DataFrame, n_main: int = N_MAIN_CHAPTERS) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from arpent.operators.aggregates import count_by
 from arpent.plans.crops import colouring, statistics
 from arpent.plans.vocabulary import HOME_COMMUNE
+from arpent.scratch import output_path
 from arpent.sources.json_arrays import write_json_array
 from arpent.sources.schemas import CROP_DICTIONARY
-from arpent.sources.scratch import output_path
 from arpent.sources.tables import from_records, load, load_crops
 
 SEARCH_TEXTS = (" D'ÉTÉ ", "d'ete", "hiver grains", "")

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from arpent.functions.geojson import json_object
 from arpent.plans.dictionary import entries
+from arpent.scratch import output_path, scratch_table
 from arpent.session import run_together
 from arpent.sources import folders
 from arpent.sources.batch_tables import BatchTable, KeyedTable
 from arpent.sources.documents import JSON_ARRAY, write_documents
 from arpent.sources.schemas import DICTIONARY_COLUMNS
-from arpent.sources.scratch import output_path, scratch_table
 from arpent.sources.tables import load, load_crops, quarantine
 from arpent.sources.workbooks import parse_workbooks
 

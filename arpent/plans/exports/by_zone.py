@@ -15,12 +15,12 @@ from arpent.operators.selection import drop_missing
 from arpent.operators.zone_names import claim_slugs
 from arpent.plans.exports.whole_layer import map_features, with_feature_json
 from arpent.plans.vocabulary import LayerColumns, commune
+from arpent.scratch import checkpoint
 from arpent.session import run_together
 from arpent.sources import folders
 from arpent.sources.documents import retire_documents
 from arpent.sources.indexes import read_index, write_index
 from arpent.sources.map_files import SUFFIX, write_geojson_by_zone
-from arpent.sources.scratch import checkpoint
 from arpent.sources.tables import quarantine
 
 WRITTEN = "written"

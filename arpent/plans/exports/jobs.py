@@ -13,9 +13,9 @@ from arpent.plans.exports.whole_layer import export_layer, export_tiles, map_fea
 from arpent.plans.ingest.corrections import apply_corrections
 from arpent.plans.published.listings import parcel_table
 from arpent.plans.vocabulary import COVER_COLUMNS, HOME_COMMUNE, PARCEL_COLUMNS
+from arpent.scratch import new_folder, output_path, scratch_table
 from arpent.sources import folders
 from arpent.sources.map_files import read_zone
-from arpent.sources.scratch import new_folder, output_path, scratch_table
 from arpent.sources.tables import load, table_path
 
 PAGE_SIZE = 1_000

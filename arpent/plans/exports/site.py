@@ -20,12 +20,12 @@ from arpent.plans.exports.by_zone import export_by_zone
 from arpent.plans.exports.whole_layer import export_layer, map_features
 from arpent.plans.vocabulary import COVER_COLUMNS, PARCEL_COLUMNS
 from arpent.plans.zones.profiles import zone_cover_profile, zone_crop_profile
+from arpent.scratch import scratch_table
 from arpent.session import run_together
 from arpent.sources import folders, schemas
 from arpent.sources.documents import FEATURE_COLLECTION, JSON_ARRAY, read_items
 from arpent.sources.json_arrays import write_json_array
 from arpent.sources.map_files import SUFFIX
-from arpent.sources.scratch import scratch_table
 from arpent.sources.tables import scan_layer
 from arpent.sources.workbooks import read_workbooks
 

@@ -12,10 +12,10 @@ from arpent.operators.geometry import geometry_json, unreadable_rows
 from arpent.operators.selection import drop_missing, project_layer
 from arpent.operators.tiles import cut_into_tiles
 from arpent.plans.vocabulary import LayerColumns
+from arpent.scratch import scratch_table
 from arpent.session import run_together
 from arpent.sources import folders
 from arpent.sources.map_files import SUFFIX, write_geojson, write_geojson_by_zone
-from arpent.sources.scratch import scratch_table
 from arpent.sources.tables import quarantine
 
 

@@ -17,7 +17,8 @@ PRECEDENCE = ("changed_at", "update_id")
 def apply_corrections(parcels: DataFrame, corrections: DataFrame) -> DataFrame:
     """The parcels as they are after all corrections."""
     winners = standing(last_per_key(corrections, ["parcel_id"], PRECEDENCE))
-    return parcels.join(corrections, "parcel_id", "left_anti").unionByName(winners.select(*parcels.columns))
+    untouched = parcels.join(corrections.select("parcel_id").distinct(), "parcel_id", "left_anti")
+    return untouched.unionByName(winners.select(*parcels.columns))
 
 
 def standing(rows: DataFrame) -> DataFrame:

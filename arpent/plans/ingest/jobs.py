@@ -8,8 +8,8 @@ from arpent.operators.aggregates import area_by, count_classified
 from arpent.plans.ingest.corrections import merge_by_arrival, open_parcel_store, standing
 from arpent.plans.ingest.intake import BUCKET_DIGITS, ingest_layer
 from arpent.plans.vocabulary import LAYER_COLUMNS, area_or_zero, stack_layers, surface_ha
+from arpent.scratch import new_folder, output_path
 from arpent.session import run_together
-from arpent.sources.scratch import new_folder, output_path
 from arpent.sources.tables import load, load_layers, scan_layer, table_path
 
 

@@ -12,7 +12,7 @@ from arpent.operators.joins import join_groups
 from arpent.operators.neighbours import outline_digests
 from arpent.operators.selection import drop_missing
 from arpent.plans.vocabulary import commune
-from arpent.sources.scratch import checkpoint
+from arpent.scratch import checkpoint
 
 # A stored area may be off by this many m² plus this share of the measured one.
 AREA_SLACK_M2, AREA_SLACK_SHARE = 1.0, 0.01

@@ -13,7 +13,7 @@ from arpent.operators import geometry
 from arpent.operators.selection import project_layer
 from arpent.plans.outlines import audits
 from arpent.plans.vocabulary import PARCEL_COLUMNS, LayerColumns, for_each_layer
-from arpent.sources.scratch import output_path
+from arpent.scratch import output_path
 from arpent.sources.tables import load, load_layers, write_table
 
 # West, south, east and north of the window that the map opens with.

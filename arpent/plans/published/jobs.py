@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from arpent.operators.selection import filter_equal
 from arpent.plans.published import archive, listings
 from arpent.plans.vocabulary import HOME_COMMUNE
+from arpent.scratch import output_path
 from arpent.sources.features import explode_features, ingest_features, parse_collections
 from arpent.sources.folders import build_if_stale
-from arpent.sources.scratch import output_path
 from arpent.sources.tables import load, table_path
 
 

@@ -12,7 +12,7 @@ from arpent.operators.joins import join_groups
 from arpent.operators.neighbours import nearest_labels, patches
 from arpent.operators.selection import drop_missing
 from arpent.plans.vocabulary import area_or_zero, commune, cover_group, n_polygones
-from arpent.sources.scratch import checkpoint
+from arpent.scratch import checkpoint
 
 
 def dissolve_cover(cover: DataFrame) -> DataFrame:

@@ -12,9 +12,9 @@ from arpent.plans.cover.jobs import cover_stats
 from arpent.plans.crops.jobs import crop_stats
 from arpent.plans.vocabulary import commune, for_each_layer, stack_layers
 from arpent.plans.zones import profiles
+from arpent.scratch import new_folder, output_path
 from arpent.session import run_together
 from arpent.sources.json_arrays import write_json_array
-from arpent.sources.scratch import new_folder, output_path
 from arpent.sources.tables import load, load_crops, load_layers
 
 

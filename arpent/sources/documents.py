@@ -10,6 +10,7 @@ import posixpath
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -158,8 +159,9 @@ def _join_pieces(spark: SparkSession, pieces: dict[str, list[Row]], folder: str,
     if shares:
         n_tasks = min(len(shares), spark.sparkContext.defaultParallelism)
         spark.range(len(shares), numPartitions=n_tasks).mapInArrow(copy_shares, "id long").collect()
-    for file, parts in pieces.items():
-        _move(fs, copies[file][0].document if file in copies else parts[0].path, f"{root}/{file}")
+    finished = [copies[file][0].document if file in copies else parts[0].path for file, parts in pieces.items()]
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(partial(_move, fs), finished, [f"{root}/{file}" for file in pieces]))
 
 
 def _plan_copies(parts: list[Row], frame: Frame) -> Iterator[_Copy]:

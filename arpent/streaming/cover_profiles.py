@@ -12,8 +12,8 @@ from arpent.operators.ranking import last_per_key
 from arpent.operators.selection import drop_missing
 from arpent.plans.cover.statistics import cover_profile
 from arpent.plans.vocabulary import commune
+from arpent.scratch import checkpoint
 from arpent.sources.batch_tables import KeyedTable
-from arpent.sources.scratch import checkpoint
 from arpent.sources.tables import from_records
 from arpent.streaming.deliveries import catch_up
 

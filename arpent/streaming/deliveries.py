@@ -8,10 +8,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arpent.scratch import checkpoint
 from arpent.session import run_together
 from arpent.sources import folders
 from arpent.sources.batch_tables import BatchTable
-from arpent.sources.scratch import checkpoint
 from arpent.sources.tables import load, table_path, write_table
 
 N_BATCHES = 3
@@ -34,7 +34,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, folder: str, n_b
             in_file_order = table.withColumn("_place", F.col("_metadata.row_index"))
             write_table(in_file_order.repartitionByRange(n_files, "_place").drop("_place"), path)
     per_batch = max(1, len(spark.read.schema(table.schema).parquet(path).inputFiles()) // n_batches)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+    # By default Spark would pass over a file that arrives with a date more than a week old.
+    reader = spark.readStream.schema(table.schema).options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
+    return reader.parquet(path)
 
 
 def catch_up(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
@@ -59,7 +61,7 @@ def append_once(
     def handle(batch: DataFrame, number: int) -> None:
         seen = reduce(DataFrame.union, (table.read(range(number)).select(key) for table in tables.values()))
         # Narrowing the history to this batch's keys first lets it be scanned rather than shuffled.
-        repeats = seen.join(batch.select(key), key, "left_semi")
+        repeats = seen.join(batch.select(key).distinct(), key, "left_semi")
         new = checkpoint(batch.dropDuplicates([key]).join(repeats, key, "left_anti"))
         run_together(spark, *(partial(tables[name].append, number, derive(new)) for name, derive in outputs.items()))
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arpent.sources.scratch import output_path
+from arpent.scratch import output_path
 from arpent.sources.tables import load_crops
 from arpent.streaming.correction_feed import feed_features, monitor_activity
 from arpent.streaming.cover_profiles import maintain_cover_profiles

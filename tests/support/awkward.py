@@ -69,6 +69,7 @@ def odd_outlines() -> list[bytes | None]:
     return [
         *(to_wkb(on_the_ground(shape)) for shape in shapes),
         *(to_wkb(plain), to_wkb(retraced, multi=True, order=">"), to_wkb([]), to_wkb([], multi=True), None, b""),
+        # Made up for the test: values damaged on purpose.
         *(to_wkb(plain)[:-3], to_wkb(plain) + b"\0", to_wkb([[plain[0][0][:-1]]])),
         *(to_wkb([[ring(0, 0, 1, math.nan, 1, 1)]]), struct.pack("<BII4d", 1, 2, 2, 0, 0, 1, 1)),
     ]
@@ -157,6 +158,7 @@ def _dictionary() -> list[dict]:
 
 def _workbooks() -> list[dict]:
     contents = {number: workbook(rows, inline=number % 2 == 0) for number, rows in SHEETS.items()}
+    # Made up for the test: a copy, a file cut short, CSV text and a missing file.
     contents |= {5: contents[1], 6: contents[1][:-30], 7: b"code_culture;nom_culture\nBLE;x\n", 8: None}
     return [{"workbook_id": n, "file_name": "a.xlsx", "edition": 2020 + n % 2, "xlsx": x} for n, x in contents.items()]
 
@@ -178,6 +180,7 @@ def _feature_files() -> list[dict]:
         None,
     ]
     whole = {"features": features, "name": "x", "type": "FeatureCollection"}
+    # Made up for the test: sound collections, then texts damaged on purpose.
     texts = [
         *(json.dumps(whole), json.dumps(whole, indent=1, ensure_ascii=False) + "\n", json.dumps(whole)[:-1]),
         *(json.dumps(whole | {"features": part}) for part in ([], features[2:5], None, {}, "none")),

@@ -183,6 +183,7 @@ SOUND_VALUES = [
 
 @st.composite
 def damaged_values(draw):
+    """Made up for the test: sound values with bytes changed, added or cut off on purpose."""
     value = bytearray(draw(st.sampled_from(SOUND_VALUES)))
     at = draw(st.integers(0, len(value)))
     value[at : at + draw(st.sampled_from([0, 1, 8, 500]))] = draw(st.binary(max_size=1) | st.just(b"\xff" * 8))

@@ -8,10 +8,10 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from arpent import cli
+from arpent import cli, scratch
 from arpent.functions.outlines import measured
 from arpent.plans.crops.jobs import crop_counts
-from arpent.sources import folders, scratch
+from arpent.sources import folders
 from arpent.sources.documents import JSON_ARRAY, write_documents
 from arpent.sources.json_arrays import read_json_array, write_json_array
 from arpent.sources.schemas import CROP_DICTIONARY
