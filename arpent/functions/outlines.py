@@ -146,9 +146,18 @@ def web_ready(geom: ColumnOrName, tolerance: float = WEB_TOLERANCE, grid: float
     return _reshaped(prepare, geom)
 
 
-def clipped(geom: ColumnOrName, box: Sequence[Column], grid: float = WEB_GRID) -> Column:
-    """The part inside the box (xmin, ymin, xmax, ymax), as a valid shape on the grid."""
-    return _reshaped(lambda shapes, *sides: tracing.snap(clipping.clip(shapes, sides), _scale(grid)), geom, *box)
+def clipped(geom: ColumnOrName, box: Sequence[Column], grid: Column) -> Column:
+    """The part of a valid shape on a grid that lies inside the box (xmin, ymin, xmax, ymax), on the same grid."""
+
+    def clip(shapes, grids, *sides):
+        sides, bounds = np.array(sides), shapes.bounds()
+        sticks_out = ((bounds[:2] < sides[:2]) | (bounds[2:] > sides[2:])).any(axis=0)
+        for step in np.unique(grids[sticks_out]):
+            rows = np.flatnonzero(sticks_out & (grids == step))
+            shapes = shapes.put(rows, tracing.snap(clipping.clip(shapes.take(rows), sides[:, rows]), _scale(step)))
+        return shapes
+
+    return _reshaped(clip, geom, grid, *box)
 
 
 def tidied(geom: ColumnOrName) -> Column:

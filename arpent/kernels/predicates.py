@@ -98,42 +98,55 @@ def close_pairs(edges: Edges) -> tuple[np.ndarray, np.ndarray]:
     return i[once], j[once]
 
 
-def windings(probes: Edges, edges: Edges) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Triples of probe, edge and ±1 that add up to the winding number of the edges around each probe.
+def windings(probes: Edges, edges: Edges, loop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Triples of a probe, an edge and a sign. A probe's signs add up to the winding number of the edges around it.
 
-    A probe stands for the place just after its tail and just to its left, which lies on no edge.
+    A probe stands for the place just after its tail and just to its left, which lies on no edge. From there a ray
+    goes west, but only through those closed loops of edges whose box holds the probe; the others add nothing.
     """
-    west = np.full(max(probes.shape.max(initial=0), edges.shape.max(initial=0)) + 1, np.inf)
-    np.minimum.at(west, edges.shape, np.minimum(edges.tail.real, edges.head.real))
-    ray_end = np.minimum(west[probes.shape], probes.tail.real) + 1j * probes.tail.imag
-    i, j = starting_within(probes._replace(head=ray_end), edges)
-    probe, edge = probes.take(i), edges.take(j)
+    number, first = distinct(loop)
+    xmin, ymin, xmax, ymax = edges.boxes()
+    (west, east), (south, north) = _extents(xmin, xmax, number), _extents(ymin, ymax, number)
+    loops = Edges(west + 1j * south, east + 1j * north, edges.shape[first])
+    near, probe = starting_within(loops, probes._replace(head=probes.tail))
 
-    heading = probe.head - probe.tail
+    rays = Edges(probes.tail[probe], west[near] + 1j * probes.tail.imag[probe], near)
+    ray, edge = starting_within(rays, edges._replace(shape=number))
+    return probe[ray], edge, _ray_crossings(probes.take(probe[ray]), edges.take(edge))
+
+
+def enclosing_rings(probes: Edges, edges: Edges, ring: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a probe and a ring that goes around it."""
+    probe, edge, sign = windings(probes, edges, ring)
+    pair, first = distinct(probe, ring[edge])
+    around = first[np.bincount(pair, sign) != 0]
+    return probe[around], ring[edge[around]]
+
+
+def _ray_crossings(probe: Edges, edge: Edges) -> np.ndarray:
+    """1 where the edge passes west of the probe going down, -1 where going up, and 0 where it does not pass."""
+    heading, level = probe.head - probe.tail, probe.tail.imag
     dips = (heading.imag < 0) | ((heading.imag == 0) & (heading.real < 0))
-    level = probe.tail.imag
     tail_above, head_above = (np.where(y == level, dips, y > level) for y in (edge.tail.imag, edge.head.imag))
     falls = tail_above.astype(np.int64) - head_above
+    # If the probe starts on the edge its heading tells the side, and if it runs along the edge its step to the left.
     side = turn(edge.tail, edge.head, probe.tail)
     side = np.where(side == 0, turn(edge.tail, edge.head, probe.head), side)
     side = np.where(side == 0, np.sign((heading.conj() * (edge.head - edge.tail)).real), side)
-    crossed = (falls != 0) & (side == falls)
-    return i[crossed], j[crossed], falls[crossed]
+    return falls * (side == falls)
 
 
-def enclosing_rings(probes: Edges, edges: Edges, ring: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a probe and a ring that goes around it."""
-    probe, edge, sign = windings(probes, edges)
-    pair, first = distinct(probe, ring[edge])
-    around = first[np.bincount(pair, sign) != 0]
-    return probe[around], ring[edge[around]]
+def _extents(low: np.ndarray, high: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the intervals of each group start and stop."""
+    start, stop = (np.full(group.max(initial=-1) + 1, bound) for bound in (np.inf, -np.inf))
+    np.minimum.at(start, group, low)
+    np.maximum.at(stop, group, high)
+    return start, stop
 
 
 def _steps(low: np.ndarray, high: np.ndarray, shape: np.ndarray, min_step: np.ndarray | float):
     """Both ends of each interval in whole steps from its shape's start, always fewer than KEY_STEPS."""
-    start, stop = (np.full(shape.max(initial=-1) + 1, bound) for bound in (np.inf, -np.inf))
-    np.minimum.at(start, shape, low)
-    np.maximum.at(stop, shape, high)
+    start, stop = _extents(low, high, shape)
     step = np.maximum((stop - start) / (KEY_STEPS - 1), np.maximum(min_step, np.finfo(float).tiny))
     start, step = start[shape], step[shape]
     return ((low - start) / step).astype(np.int64), ((high - start) / step).astype(np.int64)

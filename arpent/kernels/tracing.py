@@ -1,6 +1,7 @@
 """From any tangle of rings to valid polygons: the one step behind repairing, snapping and merging.
 
-Work happens on a grid of whole numbers, where snap rounding (Hobby 1999) removes crossings without making new ones.
+Edges are cut where they meet, those with a filled face on just one side are kept, and these are joined into rings.
+That happens on a grid of whole numbers, where snap rounding (Hobby 1999) removes crossings without making new ones.
 """
 
 from collections.abc import Callable
@@ -80,7 +81,7 @@ def _trace(shapes: Shapes, is_filled: Callable[[np.ndarray], np.ndarray], gently
     start, end, leaving = _nodes(edges)
     goes_on = np.flatnonzero(np.bincount(np.append(start, end))[end] == 2)
     chain, first = distinct(components(goes_on, leaving[end[goes_on]], len(start)))
-    probe, edge, sign = windings(edges.take(first), edges)
+    probe, edge, sign = windings(edges.take(first), edges, loop=components(start, end, len(leaving))[start])
     winding = np.bincount(probe, sign * weight[edge], len(first))[chain]
     left, right = is_filled(winding), is_filled(winding - weight)
     return _assemble(edges.reversed_where(right).take(left != right), shapes.n_shapes)
@@ -186,32 +187,46 @@ def _cycles(successor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _assemble(border: Edges, n_shapes: int) -> Shapes:
-    """Join edges that have the surface on their left into simple rings, and give each hole to its shell."""
-    start, end, leaving = _nodes(border)
-    successor, is_junction = leaving[end], np.bincount(start) > 1
-    into, out_of = np.flatnonzero(is_junction[end]), np.flatnonzero(is_junction[start])
-    # Keeping left follows the outline of one face; keeping right within that outline parts it where it is pinched.
-    successor[into] = _successors(border, into, out_of, keep_right=False)
-    successor[into] = _successors(border._replace(shape=_cycles(successor)[0]), into, out_of, keep_right=True)
+    """Join edges that have the surface on their left into polygons."""
+    successor = _link(border)
     smallest, steps = _cycles(successor)
     ring, first = distinct(smallest)
-
     size = np.bincount(ring) + 1
     limits, points = offsets(size), np.empty(size.sum(), np.complex128)
-    points[limits[ring + 1] - 1 - steps], points[limits[:-1]] = border.tail, border.tail[first]
+    points[limits[ring + 1] - 1 - steps] = border.tail
+    points[limits[:-1]] = border.tail[first]
+
     # A ring turns the way it runs at its leftmost point, which is exact even where its area is too small to tell.
     to_leftmost = np.flatnonzero(border.head == np.minimum.reduceat(points, limits[:-1])[ring])
     to_leftmost = to_leftmost[np.argsort(ring[to_leftmost])]
     is_shell = turn(border.tail[to_leftmost], border.head[to_leftmost], border.head[successor[to_leftmost]]) > 0
-    rings = Shapes(points, size, border.shape[first], is_shell, np.zeros(n_shapes, bool))
+    return _nest_holes(Shapes(points, size, border.shape[first], is_shell, np.zeros(n_shapes, bool)))
+
+
+def _link(border: Edges) -> np.ndarray:
+    """The edge that follows each edge, so that no ring touches itself and no polygon is cut in two."""
+    start, end, leaving = _nodes(border)
+    successor, is_junction = leaving[end], np.bincount(start) > 1
+    into, out_of = np.flatnonzero(is_junction[end]), np.flatnonzero(is_junction[start])
+    # Keeping left follows the outline of one face; keeping right within that outline parts it where it is pinched.
+    successor[into] = _successors(border, into, out_of, keep_right=False)
+    outline, _ = _cycles(successor)
+    successor[into] = _successors(border._replace(shape=outline), into, out_of, keep_right=True)
+    return successor
+
 
-    holes, on_shell = np.flatnonzero(~is_shell), is_shell[ring] & (rings.total(~is_shell) > 0)[border.shape]
-    hole, around = enclosing_rings(border.take(first[holes]), border.take(on_shell), ring[on_shell])
+def _nest_holes(rings: Shapes) -> Shapes:
+    """Put loose rings in order, each hole after the smallest shell around it."""
+    tail, head, ring = rings.edges()
+    edges, holes = Edges(tail, head, rings.ring_shape[ring]), np.flatnonzero(~rings.is_shell)
+    on_shell = rings.is_shell[ring] & (rings.total(~rings.is_shell) > 0)[edges.shape]
+    hole, around = enclosing_rings(edges.take(np.searchsorted(ring, holes)), edges.take(on_shell), ring[on_shell])
     smallest_first = np.argsort(rings.ring_areas()[around])
     nearest = smallest_first[distinct(hole[smallest_first])[1]]
-    shell = np.arange(len(size))
+    shell = np.arange(len(rings.ring_size))
     shell[holes[hole[nearest]]] = around[nearest]
 
-    order = np.lexsort((~is_shell, shell, rings.ring_shape))
-    points = points[ranges(limits[order], size[order])]
-    return Shapes(points, size[order], rings.ring_shape[order], is_shell[order], rings.total(is_shell) > 1)
+    order = np.lexsort((~rings.is_shell, shell, rings.ring_shape))
+    size = rings.ring_size[order]
+    points = rings.points[ranges(rings.ring_start[order], size)]
+    return Shapes(points, size, rings.ring_shape[order], rings.is_shell[order], rings.total(rings.is_shell) > 1)

@@ -3,11 +3,10 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions import outlines
-from arpent.functions.outlines import WEB_GRID
 from arpent.functions.positions import tile_box, tile_x, tile_y
 from arpent.kernels.lambert import ORIGIN_LAT, SEMI_MAJOR_AXIS
 from arpent.operators.geometry import geometry_json
@@ -20,19 +19,27 @@ def pixel_size(zoom: int) -> float:
     return 2 * math.pi * SEMI_MAJOR_AXIS * math.cos(math.radians(ORIGIN_LAT)) / (TILE_PIXELS * 2**zoom)
 
 
-def cut_into_tiles(layer: DataFrame, zooms: Sequence[int], geom: str = "geom", grid: float = WEB_GRID) -> DataFrame:
+def grid_size(zoom: int) -> float:
+    """The largest power of ten, in degrees, that is at most a third of a pixel's width."""
+    return 10.0 ** math.floor(math.log10(360 / (3 * TILE_PIXELS * 2**zoom)))
+
+
+def cut_into_tiles(layer: DataFrame, zooms: Sequence[int], geom: str = "geom") -> DataFrame:
     """One row per row, `zoom` and tile (`tile_x`, `tile_y`) that it has surface in, with that part as `geometry_json`.
 
     An outline is simplified to a pixel once per zoom and only then clipped, so its parts meet at the tile borders.
     """
-    levels = [outlines.measured(outlines.web_ready(geom, pixel_size(zoom), grid), keep_geom=True) for zoom in zooms]
-    by_zoom = layer.withColumn(geom, F.map_from_arrays(F.lit(list(zooms)), F.array(*levels)))
-    zoom, shape = F.col("zoom"), F.col("_level")
-    tiles = (
-        by_zoom.select("*", F.explode(geom).alias("zoom", "_level"))
-        .drop(geom)
-        .withColumn("tile_x", F.explode(F.sequence(tile_x(shape.xmin, zoom), tile_x(shape.xmax, zoom))))
-        .withColumn("tile_y", F.explode(F.sequence(tile_y(shape.ymax, zoom), tile_y(shape.ymin, zoom))))
-    )
-    part = outlines.clipped(shape.geom, tile_box(F.col("tile_x"), F.col("tile_y"), zoom), grid)
-    return geometry_json(tiles, part).where(~F.col("geometry_json").endswith("[]}")).drop("_level", "geometry_type")
+
+    def level(zoom: int) -> Column:
+        prepared = outlines.measured(outlines.web_ready(geom, pixel_size(zoom), grid_size(zoom)), keep_geom=True)
+        return F.struct(F.lit(zoom).alias("zoom"), F.lit(grid_size(zoom)).alias("_grid"), prepared.alias("_outline"))
+
+    levels = layer.withColumn(geom, F.array(*map(level, zooms))).select("*", F.inline(geom)).drop(geom)
+    zoom, outline = F.col("zoom"), F.col("_outline")
+    columns = F.sequence(tile_x(outline.xmin, zoom), tile_x(outline.xmax, zoom))
+    rows = F.sequence(tile_y(outline.ymax, zoom), tile_y(outline.ymin, zoom))
+    tiles = levels.withColumn("tile_x", F.explode(columns)).withColumn("tile_y", F.explode(rows))
+
+    part = outlines.clipped(outline.geom, tile_box(F.col("tile_x"), F.col("tile_y"), zoom), F.col("_grid"))
+    is_empty = F.col("geometry_json").endswith("[]}")
+    return geometry_json(tiles, part).where(~is_empty).drop("_grid", "_outline", "geometry_type")

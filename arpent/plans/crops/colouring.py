@@ -8,9 +8,9 @@ from arpent.functions.measures import dominant_class, guarded_share, hectares
 from arpent.operators.aggregates import area_by
 from arpent.operators.labels import category_slots
 from arpent.operators.ranking import major_with_other
-from arpent.operators.selection import drop_missing, flag_selection, major_classes
+from arpent.operators.selection import drop_missing, flag_selection, major_classes, outside_classes
 from arpent.plans.crops.statistics import N_MAIN_CHAPTERS, chapter_totals, crop_name_totals
-from arpent.plans.vocabulary import OTHER_CROPS, with_every_entry, with_last_entry
+from arpent.plans.vocabulary import OTHER_CROPS, surface_ha, with_every_entry, with_last_entry
 from arpent.scratch import checkpoint
 
 
@@ -31,6 +31,13 @@ def highlight_parcels(parcels: DataFrame, dictionary: DataFrame, picked: str | N
     return flag_selection(mapped, "nom_culture", choice, major_classes(names, "area"))
 
 
+def minor_crop_codes(parcels: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The codes that the entry of minor crops lights up, the missing code included, with their totals."""
+    codes = with_last_entry(area_by(drop_missing(parcels, "geom"), ["code_cultu"]), dictionary)
+    minor = outside_classes(codes, major_classes(crop_name_totals(parcels, dictionary), "area"), "nom_culture")
+    return minor.select("code_cultu", "nom_culture", "n", surface_ha())
+
+
 def selection_stats(parcels: DataFrame, dictionary: DataFrame) -> DataFrame:
     """For each entry of the crop picker, the parcels it lights up and the sum of their hectares as the map has them."""
     is_mapped = F.isnotnull("geom")

@@ -103,6 +103,11 @@ def highlight_parcels(spark: SparkSession, data_dir: str, picked: str | None = N
     return colouring.highlight_parcels(*load_crops(spark, data_dir), picked)
 
 
+def minor_crop_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the crop codes behind the picker's entry for all minor crops."""
+    return colouring.minor_crop_codes(*load_crops(spark, data_dir))
+
+
 def selection_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the parcels, hectares and share behind every entry of the map's crop picker."""
     return colouring.selection_stats(*load_crops(spark, data_dir))

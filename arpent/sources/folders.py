@@ -16,6 +16,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 from arpent import __version__
+from arpent.sources import web
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -55,12 +56,8 @@ def size_of(spark: SparkSession, path: str) -> int:
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A digest of the names, sizes and modification times of the files at or below the paths."""
-    digest = hashlib.sha256()
-    for path in paths:
-        fs, root = arrow_location(qualified(spark, path))
-        entries = fs.get_file_info(arrow_fs.FileSelector(root, recursive=True) if is_folder(spark, path) else [root])
-        digest.update(repr(sorted((file.path, file.size, file.mtime_ns) for file in entries if file.is_file)).encode())
-    return digest.hexdigest()
+    states = [web.describe(path) if web.is_url(path) else _listing(spark, path) for path in paths]
+    return hashlib.sha256(repr((paths, states)).encode()).hexdigest()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -121,6 +118,12 @@ def build_if_stale(spark: SparkSession, target: str, inputs: Sequence[str], publ
         write_text(spark, stamp, wanted)
 
 
+def _listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    fs, root = arrow_location(qualified(spark, path))
+    entries = fs.get_file_info(arrow_fs.FileSelector(root, recursive=True) if is_folder(spark, path) else [root])
+    return sorted((entry.path, entry.size, entry.mtime_ns) for entry in entries if entry.is_file)
+
+
 def _rename(spark: SparkSession, source: str, target: str) -> bool:
     fs, destination = _hadoop(spark, qualified(spark, target))
     return fs.mkdirs(destination.getParent()) and fs.rename(_hadoop(spark, source)[1], destination)

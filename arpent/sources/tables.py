@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from arpent.sources import folders
+from arpent.sources import folders, web
 from arpent.sources.schemas import TABLES
 
 # Spark gives each task at least this much of a file; costly work is worth a task for much less.
@@ -35,7 +35,7 @@ def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) ->
     """
     path = table_path(data_dir, name)
     table = scan_layer(spark, path, TABLES[name])
-    if spread:
+    if spread and not web.is_url(path):
         size, cores = folders.size_of(spark, path), spark.sparkContext.defaultParallelism
         if 2 * COSTLY_SPLIT_BYTES <= size < cores * SPLIT_BYTES:
             return table.repartition(min(cores, size // COSTLY_SPLIT_BYTES), TABLES[name].names[0])
@@ -53,14 +53,19 @@ def load_crops(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def scan_layer(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """A Parquet file or folder with its own columns, or with those of `schema` after checking that it has them.
+    """A Parquet file, folder or web address with its own columns, or with those of `schema` if it has them all.
 
-    Without the check Spark would read a missing column as all nulls.
+    Without that check Spark would read a missing column as all nulls.
     """
-    if schema is None:
+    if web.is_url(path):
+        layer = web.read_parquet(spark, path, schema and schema.names)
+        faults = _mismatches(schema or layer.schema, layer.schema)
+    elif schema is None:
         return spark.read.parquet(path)
-    layer = spark.read.schema(schema).parquet(path)
-    if not _footer_confirms(layer) and (faults := _mismatches(schema, spark.read.parquet(path).schema)):
+    else:
+        layer = spark.read.schema(schema).parquet(path)
+        faults = [] if _footer_confirms(layer) else _mismatches(schema, spark.read.parquet(path).schema)
+    if faults:
         raise SchemaError(f"{path}: {'; '.join(faults)}")
     return layer
 

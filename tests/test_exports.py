@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from arpent.operators.tiles import grid_size
 from arpent.plans.exports import by_zone, jobs, site
 from arpent.plans.vocabulary import HOME_COMMUNE
 from arpent.sources.map_files import read_zone
@@ -210,7 +211,7 @@ def test_vector_tile_export_holds_all_the_land_at_every_zoom(tables):
             shape = slow.from_geojson(feature["geometry"])
             map_checks.assert_on_the_grid(shape)
             xmin, ymin, xmax, ymax = slow.bounds(shape)
-            assert max(west - xmin, south - ymin, xmax - east, ymax - north) < 0.6e-5
+            assert max(west - xmin, south - ymin, xmax - east, ymax - north) < 0.6 * grid_size(zoom)
             assert feature["properties"] == {"k": row["k"], "s": row["s"]}
             areas[zoom, row["parcel_id"]] += slow.measured_area(slow.moved(shape, slow.to_metres))
 

@@ -173,6 +173,17 @@ def test_batches_with_nothing_in_them(shapes):
     assert shapes_of(tracing.merge_at_seams(regions, np.arange(len(shapes)), len(shapes))) == nothing
 
 
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+def test_absurd_coordinates_do_not_upset_the_rest_of_a_batch(blobs):
+    def prepare(shapes):
+        thinned = tracing.repair(*thinning.simplify(batch_of(shapes), 10))
+        return shapes_of(tracing.snap(thinned.moved(lambert.to_degrees), 1e5))
+
+    draw, numbers = random.Random(0), [0, -0.0, 1, 7e6, 1e18, -1e150, -1.7e308, 1.7e308, 5e-324]
+    absurd = [[[ring(*draw.choices(numbers, k=10)), ring(*draw.choices(numbers, k=6))]] for _ in range(50)]
+    assert prepare(absurd + blobs)[50:] == prepare(blobs)
+
+
 SOUND_VALUES = [
     slow.to_wkb(shape, multi, order)
     for shape in ([], [[square(0, 0, 4), square(1, 1)]], [[square(0, 0)], [], [square(2, 2)]])

@@ -1,8 +1,10 @@
 """Readers, writers and the command line."""
 
+from contextlib import nullcontext
 from types import SimpleNamespace
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyarrow import fs as arrow_fs
 from pyspark.sql import functions as F
@@ -11,11 +13,11 @@ from pyspark.sql.types import StructType
 from arpent import cli, scratch
 from arpent.functions.outlines import measured
 from arpent.plans.crops.jobs import crop_counts
-from arpent.sources import folders
+from arpent.sources import folders, web
 from arpent.sources.documents import JSON_ARRAY, write_documents
 from arpent.sources.json_arrays import read_json_array, write_json_array
 from arpent.sources.schemas import CROP_DICTIONARY
-from arpent.sources.tables import SchemaError, register_records, scan_layer
+from arpent.sources.tables import SchemaError, load, register_records, scan_layer
 from tests.support.tables import assert_same_rows, frame, read_json, stored_rows
 
 
@@ -66,6 +68,25 @@ def test_a_column_of_parquets_geometry_type_is_read_as_wkb(spark, tmp_path):
     assert layer.select(measured("geom").area).collect() == [(6.0,)]
 
 
+def test_a_layer_on_the_web_is_fetched_in_ranges_by_many_tasks(spark, awkward, tmp_path, monkeypatch):
+    parcels = pq.read_table(f"{awkward.folder}/parcels.parquet")
+    pq.write_table(parcels, tmp_path / "served", row_group_size=40)
+    content = (tmp_path / "served").read_bytes()
+
+    def answer(request, timeout):
+        first, last = map(int, request.get_header("Range", "bytes=0-0").removeprefix("bytes=").split("-"))
+        headers = {"Content-Length": len(content)}
+        return nullcontext(SimpleNamespace(status=206, headers=headers, read=lambda: content[first : last + 1]))
+
+    # The address is made up for the test, and nothing is sent to it.
+    monkeypatch.setattr(web, "urlopen", answer)
+    layer = load(spark, "https://example.invalid", "parcels")
+    assert layer.toArrow().to_pylist() == parcels.to_pylist()
+    assert layer.select(F.spark_partition_id()).distinct().count() == 3
+    with pytest.raises(SchemaError, match="polygon_id"):
+        load(spark, "https://example.invalid", "land_cover")
+
+
 def test_the_dictionary_may_be_records_in_memory(spark, awkward):
     records = awkward.rows("crop_dictionary")
     assert_same_rows(crop_counts(spark, awkward.folder, records).collect(), awkward.run("crop_counts"))
