@@ -69,13 +69,8 @@ def attach_dominant(totals: DataFrame, zone: Sequence[str], group: str) -> DataF
 
 
 def class_diversity(code: str) -> Column:
-    """Aggregate over totals per class: the number of different non-null codes."""
-    return F.size(F.collect_set(code)).cast("long").alias("n_classes")
-
-
-def profile_zones(totals: DataFrame, zone: Sequence[str], code: str, *more: Column) -> DataFrame:
-    """From the result of `attach_dominant`: each zone's totals, `n_classes`, `dominant` and further aggregates."""
-    return roll_up(totals, zone, class_diversity(code), F.max("dominant").alias("dominant"), *more)
+    """Aggregate: the number of different non-null codes."""
+    return F.count_distinct(code)
 
 
 def envelope_sums(box: str = "bbox") -> list[Column]:
@@ -84,6 +79,11 @@ def envelope_sums(box: str = "bbox") -> list[Column]:
     return sums + [F.count(F.col(box)[side]).alias(f"count_{side}") for side in BOX]
 
 
+def coarser_envelope_sums() -> list[Column]:
+    """Aggregates that carry `envelope_sums` up to a coarser level."""
+    return [F.sum(name).alias(name) for side in BOX for name in (f"sum_{side}", f"count_{side}")]
+
+
 def zone_centre() -> list[Column]:
     """Aggregates over `envelope_sums`: `x` and `y`, the middle of the unweighted mean envelope."""
     xmin, ymin, xmax, ymax = (F.try_divide(F.sum(f"sum_{side}"), F.sum(f"count_{side}")) for side in BOX)

@@ -43,16 +43,14 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
     return parents.join(above, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
 
 
-def nearest_source(
-    links: DataFrame, sources: DataFrame, nearby: Sequence[Column | str], block_size: int = LINKS_PER_BLOCK
-) -> DataFrame:
+def nearest_source(links: DataFrame, sources: DataFrame, nearby: Sequence[Column | str]) -> DataFrame:
     """For each `node` that can be reached, the `distance` to the nearest source and the first such source's `label`.
 
     Links join the texts `a` and `b` both ways and have a whole, positive `length`. Sources have a `node`, a starting
     `distance` and a `label`. Sorting links by the `nearby` columns should bring neighbours together; it affects speed
     alone. Each pass runs only the blocks that another block has shown a shorter way into.
     """
-    block = F.call_function("div", F.monotonically_increasing_id(), F.lit(block_size)).alias("block")
+    block = F.call_function("div", F.monotonically_increasing_id(), F.lit(LINKS_PER_BLOCK)).alias("block")
     links = checkpoint(links.orderBy(*nearby, "a", "b").select(block, "a", "b", "length"))
     members = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("block").alias("target")).distinct()
 

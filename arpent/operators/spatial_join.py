@@ -19,14 +19,14 @@ MAX_ROWS_PER_CELL = 2_000
 _CELL = ["cell_side", "cell_x", "cell_y"]
 
 
-def box_join(a: DataFrame, b: DataFrame, max_rows: int = MAX_ROWS_PER_CELL) -> DataFrame:
+def box_join(a: DataFrame, b: DataFrame) -> DataFrame:
     """The pairs of rows whose boxes (`xmin`, `ymin`, `xmax`, `ymax`) overlap or touch, as columns `a.*` and `b.*`.
 
     The boxes are read once more to find the crowded cells, so pass tables that are cheap to read again.
     """
     a, b = (_into_cells(side) for side in (a, b))
     keys = _CELL
-    while not (crowded := _crowded_cells(a, b, max_rows)).isEmpty():
+    while not (crowded := _crowded_cells(a, b)).isEmpty():
         crowded = broadcast_if_small(crowded)
         if crowded.where("divisible").isEmpty():
             a, b, keys = _salted(a, crowded, "a", "b"), _salted(b, crowded, "b", "a"), [*_CELL, "salt_a", "salt_b"]
@@ -52,13 +52,13 @@ def _into_cells(boxes: DataFrame) -> DataFrame:
     return boxes
 
 
-def _crowded_cells(a: DataFrame, b: DataFrame, max_rows: int) -> DataFrame:
+def _crowded_cells(a: DataFrame, b: DataFrame) -> DataFrame:
     """Cells with too many rows: into how many `lots` each side falls, and whether smaller cells would help."""
     width = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
     of_a, of_b = a.select(*_CELL, width.alias("a")), b.select(*_CELL, width.alias("b"))
     widths = of_a.unionByName(of_b, allowMissingColumns=True)
     cells = widths.groupBy(*_CELL).agg(
-        *(F.ceil(F.count(side) / max_rows).alias(f"lots_{side}") for side in "ab"),
+        *(F.ceil(F.count(side) / MAX_ROWS_PER_CELL).alias(f"lots_{side}") for side in "ab"),
         (F.col("cell_side") / DIVISION >= F.greatest(F.avg("a"), F.avg("b"), F.lit(1.0))).alias("divisible"),
     )
     return cells.where(F.greatest("lots_a", "lots_b") > 1)

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.columns import largest_first
-from arpent.functions.measures import hectares, share_of_total
+from arpent.functions.measures import dominant_class, hectares, share_of_total
 from arpent.functions.positions import midpoint, tile_x, tile_y
-from arpent.operators.aggregates import area_by, attach_dominant, profile_zones, roll_up
+from arpent.operators.aggregates import area_by, roll_up
 from arpent.operators.geometry import locate_points
 from arpent.operators.labels import category_slots
 from arpent.operators.ranking import rank_classes, top_in_group
@@ -95,11 +95,21 @@ def map_tile_stats(cover: DataFrame, zooms: Sequence[int] = range(9, 16)) -> Dat
 
     levels_up = deepest - F.col("zoom")
     ancestor = [F.call_function("shiftright", F.col(axis), levels_up).alias(axis) for axis in ("tile_x", "tile_y")]
-    return cover_profile(roll_up(leaves, ["zoom", *ancestor, "cs24"]), ["zoom", "tile_x", "tile_y"])
+    tile = ["zoom", "tile_x", "tile_y"]
+    return cover_profile(group_totals(roll_up(leaves, ["zoom", *ancestor, "cs24"]), tile), tile)
 
 
-def cover_profile(codes: DataFrame, zone: Sequence[str], *more: Column) -> DataFrame:
-    """From totals per zone and `cs24`: each zone's totals, number of codes, largest group and further aggregates."""
-    profile = profile_zones(attach_dominant(codes.select("*", cover_group()), zone, "cs_top"), zone, "cs24", *more)
-    names = {"n": "n_polygones", "area": "surface_ha", "n_classes": "n_codes", "dominant": "cs_top_dominant"}
-    return profile.withColumn("area", hectares("area")).withColumnsRenamed(names)
+def group_totals(codes: DataFrame, zone: Sequence[str], *more: Column) -> DataFrame:
+    """From totals per zone and `cs24`: totals per zone and cover group, with `n_codes` and further aggregates."""
+    return roll_up(codes.repartition(*zone), [*zone, cover_group()], F.count("cs24").alias("n_codes"), *more)
+
+
+def cover_profile(groups: DataFrame, zone: Sequence[str], *more: Column) -> DataFrame:
+    """From `group_totals`: each zone's totals, number of codes, largest cover group and further aggregates."""
+    return groups.groupBy(*zone).agg(
+        F.sum("n").alias("n_polygones"),
+        hectares(F.sum("area")).alias("surface_ha"),
+        F.sum("n_codes").alias("n_codes"),
+        dominant_class("cs_top", "area").alias("cs_top_dominant"),
+        *more,
+    )

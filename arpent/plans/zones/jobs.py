@@ -46,7 +46,7 @@ def layer_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def overview_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every commune on the overview dot map of both layers, and find each map's centre."""
     crop_profiles = profiles.zone_crop_profile(*load_crops(spark, data_dir))
-    return profiles.overview_points(crop_profiles, profiles.zone_cover_profile(load(spark, data_dir, "land_cover")))
+    return profiles.overview_maps(crop_profiles, profiles.zone_cover_profile(load(spark, data_dir, "land_cover")))
 
 
 def zone_farm_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,21 @@ from pyspark.sql import functions as F
 from arpent.functions.measures import hectares
 from arpent.functions.outlines import measured
 from arpent.functions.text import name_slug
-from arpent.operators import aggregates
-from arpent.operators.aggregates import area_by, attach_dominant, envelope_sums, extent_by, profile_zones, zone_centre
+from arpent.operators.aggregates import (
+    area_by,
+    attach_dominant,
+    class_diversity,
+    coarser_envelope_sums,
+    envelope_sums,
+    extent_by,
+    overview_points,
+    zone_centre,
+)
 from arpent.operators.estimates import combination, distinct_estimate, distinct_sketch, sample_per_group
 from arpent.operators.geometry import locate_points
 from arpent.operators.selection import drop_missing
-from arpent.plans.cover.statistics import cover_profile
-from arpent.plans.vocabulary import commune, stack_layers, surface_ha, with_every_entry
+from arpent.plans.cover.statistics import cover_profile, group_totals
+from arpent.plans.vocabulary import commune, stack_layers, with_every_entry
 from arpent.sources.schemas import HISTORY_COLUMNS
 
 PREVIEW_SIZE = 20
@@ -25,35 +33,35 @@ def zone_crop_profile(parcels: DataFrame, dictionary: DataFrame) -> DataFrame:
     """
     keys = [commune(), F.col("code_insee_du_departement").alias("departement"), "code_cultu"]
     codes = with_every_entry(area_by(drop_missing(parcels, "nom_officiel"), keys, *envelope_sums()), dictionary)
-    codes = attach_dominant(codes, ["commune"], "nom_chapitre")
-    return locate_points(profile_zones(codes, ["commune", "departement"], "code_cultu", *zone_centre())).select(
-        "commune",
-        name_slug("commune").alias("slug"),
-        "departement",
-        F.col("n").alias("n_parcelles"),
-        surface_ha(),
-        F.col("n_classes").alias("n_cultures"),
-        F.col("dominant").alias("chapitre_dominant"),
-        "lon",
-        "lat",
+    zones = attach_dominant(codes, ["commune"], "nom_chapitre").groupBy("commune", "departement", "dominant")
+    profile = zones.agg(
+        F.sum("n").alias("n_parcelles"),
+        hectares(F.sum("area")).alias("surface_ha"),
+        class_diversity("code_cultu").alias("n_cultures"),
+        *zone_centre(),
+    )
+    slug, chapter = name_slug("commune").alias("slug"), F.col("dominant").alias("chapitre_dominant")
+    return locate_points(profile).select(
+        "commune", slug, "departement", "n_parcelles", "surface_ha", "n_cultures", chapter, "lon", "lat"
     )
 
 
 def zone_cover_profile(cover: DataFrame) -> DataFrame:
     """Totals, code diversity, dominant cover group and position per commune."""
     codes = area_by(drop_missing(cover, "nom_officiel"), [commune(), "cs24"], *envelope_sums())
-    profile = locate_points(cover_profile(codes, ["commune"], *zone_centre())).withColumn("slug", name_slug("commune"))
+    groups = group_totals(codes, ["commune"], *coarser_envelope_sums())
+    profile = locate_points(cover_profile(groups, ["commune"], *zone_centre())).withColumn("slug", name_slug("commune"))
     return profile.select("commune", "slug", "n_polygones", "surface_ha", "n_codes", "cs_top_dominant", "lon", "lat")
 
 
-def overview_points(crop_profiles: DataFrame, cover_profiles: DataFrame) -> DataFrame:
+def overview_maps(crop_profiles: DataFrame, cover_profiles: DataFrame) -> DataFrame:
     """The dots of both overview maps, from the two kinds of profile."""
     layers = {
         "parcels": crop_profiles.withColumnRenamed("n_cultures", "n_classes"),
         "land_cover": cover_profiles.withColumns({"n_classes": F.col("n_codes"), "departement": F.lit(None)}),
     }
     columns = ["commune", "departement", "surface_ha", "n_classes", "lon", "lat"]
-    return stack_layers({name: aggregates.overview_points(zones.select(*columns)) for name, zones in layers.items()})
+    return stack_layers({name: overview_points(zones.select(*columns)) for name, zones in layers.items()})
 
 
 def zone_farm_share(parcels: DataFrame, cover: DataFrame) -> DataFrame:

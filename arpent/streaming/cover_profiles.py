@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from arpent.operators.aggregates import area_by
 from arpent.operators.ranking import last_per_key
 from arpent.operators.selection import drop_missing
-from arpent.plans.cover.statistics import cover_profile
+from arpent.plans.cover.statistics import cover_profile, group_totals
 from arpent.plans.vocabulary import commune
 from arpent.scratch import checkpoint
 from arpent.sources.batch_tables import KeyedTable
@@ -36,4 +36,6 @@ def maintain_cover_profiles(cover: DataFrame, folder: str) -> DataFrame:
 
 
 def _profiles(totals: DataFrame) -> DataFrame:
-    return cover_profile(totals, ["commune"], F.collect_list(F.struct("cs24", "n", "area")).alias("codes"))
+    """Profiles that also hold the totals of their `codes`, of which the code list allows only so many."""
+    groups = group_totals(totals, ["commune"], F.collect_list(F.struct("cs24", "n", "area")).alias("codes"))
+    return cover_profile(groups, ["commune"], F.flatten(F.collect_list("codes")).alias("codes"))

@@ -8,7 +8,7 @@ import pytest
 from arpent.catalog import jobs
 from arpent.session import build_session
 from tests.support.awkward import awkward_tables
-from tests.support.tables import Tables, write_tables
+from tests.support.tables import SCATTERED, Tables, session_settings, write_tables
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -56,27 +56,6 @@ def tables(request, spark, tmp_path_factory):
 
 
 @pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    earlier = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        spark.conf.set(key, value)
-
-
-@pytest.fixture
-def scattered(configure):
-    """Make small data behave like large: many partitions, many Arrow batches and no automatic broadcasts."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-        }
-    )
+def scattered(spark):
+    with session_settings(spark, SCATTERED):
+        yield

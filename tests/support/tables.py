@@ -8,7 +8,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from functools import cache
 from inspect import signature
 from pathlib import Path
@@ -26,6 +26,13 @@ from arpent.sources.schemas import TABLES
 from arpent.sources.tables import from_records
 from tests.support.geometry import from_wkb
 
+# Small data then behaves like large: many partitions, many Arrow batches and no automatic broadcasts.
+SCATTERED = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
+
 
 class Tables:
     """A folder of input tables. Each job runs on it once, however many tests look at its result."""
@@ -76,6 +83,18 @@ class Tables:
             return pa.table(database.sql(query))
 
 
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    earlier = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> Path:
     """Write all input tables; those not given are empty, and so are the columns that a row leaves out."""
     folder.mkdir(exist_ok=True)

@@ -101,9 +101,9 @@ def test_dissolve_cover(tables):
     assert_dissolved(tables.run("dissolve_cover"), tables)
 
 
-def test_dissolve_through_several_levels_of_merges(spark, awkward, scattered, configure):
-    configure({"spark.sql.shuffle.partitions": "40"})
-    assert_dissolved(jobs.dissolve_cover(spark, awkward.folder).toArrow().to_pylist(), awkward)
+def test_dissolve_through_several_levels_of_merges(spark, awkward, scattered):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        assert_dissolved(jobs.dissolve_cover(spark, awkward.folder).toArrow().to_pylist(), awkward)
 
 
 def test_a_pile_of_nearly_equal_outlines_is_dissolved(spark):
