@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.kernels.arrays import components
-from arpent.scratch import checkpoint
+from arpent.scratch import checkpoint, scratch_table
 
 BATCHES_PER_BLOCK = 100
 LINKS_PER_BLOCK = 200_000
@@ -39,7 +39,8 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
 
     bridges = stars.join(parents.toDF("node", "a"), "node").select("a", "root").distinct()
     bridges = bridges.join(parents.toDF("root", "b"), "root").select("a", "b").where("a != b").distinct()
-    above = connected_components(checkpoint(bridges), seed + 1).toDF("component", "merged")
+    # A checkpoint would hand on the joins' size estimate, whose digits would triple at every level.
+    above = connected_components(scratch_table(bridges), seed + 1).toDF("component", "merged")
     return parents.join(above, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
 
 

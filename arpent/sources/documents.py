@@ -75,7 +75,7 @@ def read_items(spark: SparkSession, path: str | list[str], frame: Frame, pattern
     """The `item` texts of a document written here, or of those in a folder whose names match, with their `file`."""
     lines = spark.read.text(path, pathGlobFilter=pattern, recursiveFileLookup=True)
     return lines.where(~F.col("value").isin("", frame.head.strip(), frame.tail.strip())).select(
-        F.col("_metadata.file_path").alias("file"), F.rtrim("value", F.lit(",")).alias("item")
+        F.col("_metadata.file_path").alias("file"), F.btrim("value", F.lit(",")).alias("item")
     )
 
 

@@ -1,7 +1,7 @@
 """Paths on any file system that Spark can reach, and publishing outputs only when they are complete.
 
-An output is built under `_staging` beside its final place and renamed into it. Earlier output is never deleted: what
-has to make way moves to `_retired`, where it serves as a way back until someone clears it.
+An output is built in a new folder beside its final place and renamed into it. A file thereby replaces its earlier
+version; a folder that has to make way is never deleted, but moves to `_retired`, where it serves as a way back.
 """
 
 import hashlib
@@ -89,7 +89,7 @@ def retirement_place(path: str) -> str:
 @contextmanager
 def workbench(spark: SparkSession, target: str) -> Iterator[str]:
     """A new folder on the file system of `target`, removed again with whatever is left in it."""
-    folder = posixpath.join(posixpath.dirname(qualified(spark, target)), "_staging", uuid.uuid4().hex)
+    folder = posixpath.join(posixpath.dirname(qualified(spark, target)), f"_staging-{uuid.uuid4().hex}")
     fs, location = _hadoop(spark, folder)
     try:
         yield folder

@@ -31,7 +31,7 @@ def test_a_document_that_spans_tasks_is_joined_in_order(spark, scattered, tmp_pa
     write_documents(rows, str(tmp_path / "out"), JSON_ARRAY)
     expected = {str(n): [2 * n, 2 * n + 1] for n in (*range(25), *range(125, 150))} | {"hot": list(range(50, 250))}
     assert {file.name: read_json(file) for file in (tmp_path / "out").iterdir()} == expected
-    assert not list((tmp_path / "_staging").iterdir())
+    assert [entry.name for entry in tmp_path.iterdir()] == ["out"]
 
 
 @pytest.mark.parametrize("rows", [[], [("é\n\"],", 0.1 + 0.2), (None, None), ("", 1e-300)]])

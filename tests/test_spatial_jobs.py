@@ -10,7 +10,7 @@ from arpent.operators.dissolve import dissolve
 from arpent.operators.overlay import region_pieces
 from arpent.plans.spatial import jobs
 from tests.support import geometry as slow
-from tests.support.tables import assert_same_rows, cover_group, frame, grouped
+from tests.support.tables import assert_same_rows, cover_group, frame, grouped, session_settings
 
 
 def finder(rows):
