@@ -83,7 +83,7 @@ def measured(geom: ColumnOrName, keep_geom: bool = False) -> Column:
             "n_rings": shapes.total(1).astype(np.int32),
             "n_points": shapes.total(shapes.ring_size).astype(np.int32),
             "area": shapes.areas(),
-            "perimeter": shapes.perimeters(),
+            "perimeter": shapes.total(shapes.ring_lengths()),
             **{side: pa.array(values, from_pandas=True) for side, values in zip(BOX, shapes.bounds())},
         }
         return _struct(fields | ({"geom": column} if keep_geom else {}), fault != wkb.READABLE)

@@ -77,6 +77,11 @@ class Shapes(NamedTuple):
         """The same rings with only the flagged points."""
         return self._replace(points=self.points[kept], ring_size=np.add.reduceat(kept, self.ring_start, dtype=np.int64))
 
+    def keep_rings(self, kept: np.ndarray) -> Shapes:
+        """The same shapes with only the flagged rings."""
+        points = self.points[np.repeat(kept, self.ring_size)]
+        return Shapes(points, self.ring_size[kept], self.ring_shape[kept], self.is_shell[kept], self.is_multi)
+
     def without_repeats(self) -> Shapes:
         """Drop the points that repeat the one before."""
         moves = self.points != np.roll(self.points, 1)
@@ -98,11 +103,10 @@ class Shapes(NamedTuple):
         """Shells minus holes, whichever way the rings run."""
         return self.total(np.abs(self.ring_areas()) * np.where(self.is_shell, 1, -1))
 
-    def perimeters(self) -> np.ndarray:
-        """The length of all rings of each shape."""
+    def ring_lengths(self) -> np.ndarray:
         steps = np.abs(self.points - np.roll(self.points, 1))
         steps[self.ring_start] = 0
-        return self.total(np.add.reduceat(steps, self.ring_start))
+        return np.add.reduceat(steps, self.ring_start)
 
     def bounds(self) -> np.ndarray:
         """Four rows: xmin, ymin, xmax and ymax of each shape, NaN for an empty one."""

@@ -46,7 +46,10 @@ def snap(shapes: Shapes, scale: float) -> Shapes:
 def merge(shapes: Shapes, group: np.ndarray, n_groups: int) -> Shapes:
     """The union of the `regions` of each group."""
     heaps = _to_grid(shapes.gathered(group, n_groups), FINE_SCALE)
-    return _from_grid(_trace(heaps, lambda winding: winding > 0, gently=False), FINE_SCALE)
+    union = _trace(heaps, lambda winding: winding > 0, gently=False)
+    # Earlier merges may have bent the two sides of a border apart by a grid step, which leaves a crack of no width.
+    is_crack = ~union.is_shell & (-union.ring_areas() < union.ring_lengths())
+    return _from_grid(union.keep_rings(~is_crack), FINE_SCALE)
 
 
 def merge_at_seams(unions: Shapes, group: np.ndarray, n_groups: int) -> Shapes:

@@ -37,9 +37,7 @@ def decode(column: pa.Array) -> tuple[Shapes, np.ndarray]:
     points[swapped] = points[swapped].byteswap()
     _flag(fault, row[~np.logical_and.reduceat(np.isfinite(points), start)], NOT_FINITE)
     _flag(fault, row[points[start] != points[start + size - 1]], OPEN_RING)
-
-    sound = fault[row] == READABLE
-    return Shapes(points[np.repeat(sound, size)], size[sound], row[sound], is_shell[sound] == 1, is_multi), fault
+    return Shapes(points, size, row, is_shell == 1, is_multi).keep_rings(fault[row] == READABLE), fault
 
 
 def encode(shapes: Shapes, is_null: np.ndarray | None = None) -> pa.Array:

@@ -47,5 +47,5 @@ def zone_map_features(
 
 
 def _features_of(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
-    files = filter_equal(load(spark, data_dir, "feature_files"), "layer", layer)
+    files = filter_equal(load(spark, data_dir, "feature_files", spread=True), "layer", layer)
     return explode_features(parse_collections(files).drop("geojson"))

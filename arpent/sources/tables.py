@@ -3,6 +3,7 @@
 import posixpath
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import suppress
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -30,16 +31,12 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """An input table, checked against its declared schema.
 
-    Ask for `spread` before costly work per row: a table too small for Spark to split is then dealt out over the
-    cores. A large table is never shuffled for this.
+    Ask for `spread` before costly work per row: a table that is too small or has too few row groups to keep the cores
+    busy is then dealt out over them. Any other table is not shuffled for this.
     """
     path = table_path(data_dir, name)
     table = scan_layer(spark, path, TABLES[name])
-    if spread and not web.is_url(path):
-        size, cores = folders.size_of(spark, path), spark.sparkContext.defaultParallelism
-        if 2 * COSTLY_SPLIT_BYTES <= size < cores * SPLIT_BYTES:
-            return table.repartition(min(cores, size // COSTLY_SPLIT_BYTES), TABLES[name].names[0])
-    return table
+    return _spread(table, folders.size_of(spark, path)) if spread and not web.is_url(path) else table
 
 
 def load_layers(spark: SparkSession, data_dir: str, spread: bool = False) -> dict[str, DataFrame]:
@@ -92,11 +89,27 @@ def quarantine(rejected: DataFrame, output: str) -> None:
     write_table(rejected, folders.beside(output, "_quarantine"))
 
 
+def _spread(table: DataFrame, size: int) -> DataFrame:
+    n_wanted = min(table.sparkSession.sparkContext.defaultParallelism, size // COSTLY_SPLIT_BYTES)
+    files, footer = table.inputFiles(), _first_footer(table)
+    n_row_groups = len(files) * (footer.metadata.num_row_groups if footer else 1)
+    n_tasks = max(len(files), min(n_row_groups, size // SPLIT_BYTES))
+    return table.repartition(n_wanted, table.columns[0]) if n_tasks < n_wanted else table
+
+
+def _first_footer(table: DataFrame) -> pq.ParquetFile | None:
+    """The footer of one of a table's files, if Arrow can get at it. That takes no Spark job."""
+    with suppress(IndexError, OSError, pa.ArrowException):
+        fs, file = folders.arrow_location(unquote(table.inputFiles()[0]))
+        return pq.ParquetFile(file, filesystem=fs)
+    return None
+
+
 def _footer_confirms(layer: DataFrame) -> bool:
-    """Whether one file's footer shows the columns. This needs no Spark job and knows Parquet's GEOMETRY type."""
-    with suppress(IndexError, OSError, TypeError, pa.ArrowException):
-        fs, file = folders.arrow_location(layer.inputFiles()[0])
-        return not _mismatches(layer.schema, from_arrow_schema(pq.read_schema(file, filesystem=fs)))
+    """Whether a footer shows the columns. Unlike Spark, Arrow can make out a column of Parquet's GEOMETRY type."""
+    footer = _first_footer(layer)
+    with suppress(TypeError):
+        return footer is not None and not _mismatches(layer.schema, from_arrow_schema(footer.schema_arrow))
     return False
 
 

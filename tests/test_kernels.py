@@ -118,6 +118,17 @@ def test_merging_gives_the_union_in_one_step_or_two(tangles):
             assert slow.measured_area(union) == pytest.approx(slow.area_where(any, *sources), abs=1e-4)
 
 
+def test_merging_in_steps_leaves_no_crack_along_a_border_that_both_sides_bent():
+    draw, shapes = random.Random(0), []
+    for _ in range(50):
+        far = draw.randint(200, 300), draw.randint(200, 300)
+        for side, patch_at in (((300, 0), 0.3), ((0, 300), 0.6)):
+            patch = square(round(patch_at * far[0]) - 5, round(patch_at * far[1]) - 5, 10)
+            shapes += [[[ring(0, 0, *side, *far)]], [[patch]]]
+    halves = tracing.merge(tracing.regions(batch_of(shapes)), np.arange(200) // 2, 100)
+    assert tracing.merge_at_seams(halves, np.arange(100) // 2, 50).total(1).tolist() == [1] * 50
+
+
 def test_clipping_keeps_what_lies_in_the_box(tangles):
     box = [np.full(len(tangles), side) for side in (1.0, 0.5, 2.5, 2.0)]
     for source, part in zip(tangles, shapes_of(tracing.snap(clipping.clip(batch_of(tangles), box), 1e7))):

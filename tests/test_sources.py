@@ -1,5 +1,6 @@
 """Readers, writers and the command line."""
 
+import random
 from contextlib import nullcontext
 from types import SimpleNamespace
 
@@ -18,7 +19,7 @@ from arpent.sources.documents import JSON_ARRAY, write_documents
 from arpent.sources.json_arrays import read_json_array, write_json_array
 from arpent.sources.schemas import CROP_DICTIONARY
 from arpent.sources.tables import SchemaError, load, register_records, scan_layer
-from tests.support.tables import assert_same_rows, frame, read_json, stored_rows
+from tests.support.tables import assert_same_rows, frame, plan_of, read_json, stored_rows, write_rows
 
 
 @pytest.mark.parametrize("appends_only", [False, True])
@@ -61,6 +62,17 @@ def test_a_mistyped_column_is_refused(spark, awkward):
         scan_layer(spark, f"{awkward.folder}/parcels.parquet", StructType.fromDDL("parcel_id long, area string"))
 
 
+def test_only_a_table_that_cannot_keep_the_cores_busy_is_spread(spark, tmp_path):
+    def is_shuffled(n_files):
+        rows = [{"parcel_id": n, "geom": random.Random(n).randbytes(1_000)} for n in range(300)]
+        for part in range(n_files):
+            write_rows(tmp_path / f"{n_files}/parcels.parquet/{part}.parquet", "parcels", rows[part::n_files])
+        return "Exchange" in plan_of(load(spark, f"{tmp_path}/{n_files}", "parcels", spread=True))
+
+    assert is_shuffled(1) == (spark.sparkContext.defaultParallelism > 1)
+    assert not is_shuffled(2)
+
+
 def test_a_column_of_parquets_geometry_type_is_read_as_wkb(spark, tmp_path):
     triangle = "SELECT 'POLYGON((0 0, 4 0, 0 3, 0 0))'::GEOMETRY AS geom"
     duckdb.sql(f"COPY ({triangle}) TO '{tmp_path}/layer.parquet' (GEOPARQUET_VERSION 'V2')")
