@@ -4,6 +4,8 @@ Training is one aggregate of whole numbers and scoring is a lookup per feature,
 table, and the same rows always give the same model.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -11,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arpent.operators.joins import broadcast_if_small, join_with_nulls
+from arpent.functions.measures import sum_or_zero
+from arpent.operators.joins import join_groups
 from arpent.scratch import checkpoint
 
 MAX_LABELS = 256
@@ -26,9 +29,9 @@ class NaiveBayes:
     evidence: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame, label: str, features: Mapping[str, Column], smoothing: float) -> "NaiveBayes":
+    def fit(cls, examples: DataFrame, label: str, features: Mapping[str, Column], smoothing: float) -> NaiveBayes:
         """Learn from labelled rows. Each value starts with `smoothing` typical rows, so rare values say little."""
-        values = [value.cast("string").alias(name) for name, value in features.items()]
+        values = [_as_key(value).alias(name) for name, value in features.items()]
         described = examples.select(F.col(label).cast("string").alias("label"), *values)
         observed = described.unpivot("label", list(features), "feature", "value")
         counts = checkpoint(observed.groupBy("feature", "value", "label").count())
@@ -39,32 +42,45 @@ class NaiveBayes:
         prior = {name: count / sum(totals.values()) for name, count in totals.items()}
 
         def lift(name: str, share: float) -> Column:
-            seen = F.sum(F.when(F.col("label") == name, F.col("count")).otherwise(0))
+            seen = sum_or_zero(F.when(F.col("label") == name, F.col("count")))
             return F.log((seen / share + smoothing) / (F.sum("count") + smoothing))
 
-        lifts = F.array(*(lift(name, share) for name, share in prior.items())).cast("array<double>")
-        return cls(features, prior, broadcast_if_small(counts.groupBy("feature", "value").agg(lifts.alias("lifts"))))
+        lifts = _vector([lift(name, share) for name, share in prior.items()])
+        evidence = counts.groupBy("feature", "value").agg(F.sum("count").alias("n"), lifts.alias("lifts"))
+        return cls(features, prior, checkpoint(evidence))
+
+    def predict(self, df: DataFrame, keep: list[str]) -> DataFrame:
+        """The `keep` columns and `chances`, a map from each label, as text, to its probability.
 
-    def predict(self, df: DataFrame) -> DataFrame:
-        """Add `chances`, a map from each label, as text, to its probability. Values never seen have no say."""
-        rows = df
-        for name, value in self.features.items():
-            known = self.evidence.where(F.col("feature") == name).drop("feature").toDF("_value", f"_lifts_{name}")
-            rows = join_with_nulls(rows.withColumn("_value", value.cast("string")), known, ["_value"], "left")
+        Values that training never met have no say.
+        """
+        rows = df.select(*keep, *(_as_key(value).alias(f"_{name}") for name, value in self.features.items()))
+        for name in self.features:
+            known = self.evidence.where(F.col("feature") == name).drop("feature")
+            known = known.toDF(f"_{name}", "_n", f"_lifts_{name}")
+            rows = join_groups(rows, known, [f"_{name}"], "_n", "left").drop("_n")
 
         def odds(place: int, share: float) -> Column:
             lifts = (F.coalesce(F.col(f"_lifts_{name}")[place], F.lit(0.0)) for name in self.features)
             return F.exp(sum(lifts, math.log(share)))
 
-        all_odds = F.array(*(odds(place, share) for place, share in enumerate(self.prior.values())))
-        rows = rows.withColumn("_odds", all_odds.cast("array<double>"))
+        rows = rows.withColumn("_odds", _vector([odds(*entry) for entry in enumerate(self.prior.values())]))
         rows = rows.withColumn("_total", F.aggregate("_odds", F.lit(0.0), lambda total, part: total + part))
         chances = F.transform("_odds", lambda part: part / F.col("_total"))
         labels = F.lit(list(self.prior)).cast("array<string>")
-        return rows.select(*df.columns, F.map_from_arrays(labels, chances).alias("chances"))
+        return rows.select(*keep, F.map_from_arrays(labels, chances).alias("chances"))
 
 
 def likeliest(chances: str = "chances") -> Column:
     """The `probability` and the `label` of the best entry in a map of chances."""
     entries = F.map_entries(chances)
     return F.array_max(F.transform(entries, lambda e: F.struct(e.value.alias("probability"), e.key.alias("label"))))
+
+
+def _as_key(value: Column) -> Column:
+    """A feature value as text that is never null, so that a missing value can be joined like any other."""
+    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit("missing"))
+
+
+def _vector(numbers: list[Column]) -> Column:
+    return F.array(*numbers).cast("array<double>")

@@ -53,7 +53,8 @@ def nearest_source(links: DataFrame, sources: DataFrame, nearby: Sequence[Column
     """
     block = F.call_function("div", F.monotonically_increasing_id(), F.lit(LINKS_PER_BLOCK)).alias("block")
     links = checkpoint(links.orderBy(*nearby, "a", "b").select(block, "a", "b", "length"))
-    members = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("block").alias("target")).distinct()
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("block").alias("target"))
+    members = checkpoint(ends.distinct())
 
     best = _best_offers(sources.withColumns({"is_new": F.lit(True), "found_in": F.lit(-1)}))
     while not (offers := checkpoint(best.where("is_new").join(members, "node").where("target != found_in"))).isEmpty():

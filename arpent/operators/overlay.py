@@ -62,22 +62,28 @@ def points_in_regions(points: DataFrame, pieces: DataFrame) -> DataFrame:
 def shared_area(pairs: DataFrame, keys: Sequence[ColumnOrName], weight: Column | int = 1) -> DataFrame:
     """For pairs of pieces from `box_join`, sum the area they have in common by some keys, as `overlap_m2`.
 
-    On a vertical line, two regions share -1/2 * Σ ±|distance| over all pairs of their edges, with a plus where the
-    two run the same way. Integrating that needs no crossing points, so touching borders cannot upset it.
+    On a vertical line, the length that two regions share is a signed sum over the pairs of their edges: how far the
+    edge of `a` lies above that of `b`, counted plus if they run opposite ways. Integrating that from west to east needs
+    no crossing points, so borders that touch or coincide cannot upset it.
     """
     a, b = _Edge.of("a", F.col("edge_a")), _Edge.of("b", F.col("edge_b"))
     spans = pairs.withColumns({"west": F.col("b.xmin"), "east": F.col("b.xmax")})
-    for side, edge in (("a", a), ("b", b)):
-        west, east = F.greatest("west", F.least(edge.x0, edge.x1)), F.least("east", F.greatest(edge.x0, edge.x1))
-        spans = spans.select("*", F.posexplode(f"{side}.xs").alias(f"edge_{side}", f"_x_{side}"))
-        spans = spans.withColumns({"west": west, "east": east}).where(F.col("west") < F.col("east"))
-
-    gaps = spans.withColumns(
-        {f"gap_{end}": (a.y0 - b.y0) + a.rise_to(F.col(end)) - b.rise_to(F.col(end)) for end in ("west", "east")}
-    )
-    first, last = F.col("gap_west"), F.col("gap_east")
-    where_crossing = (first * first + last * last) / F.abs(first - last)
-    mean_distance = F.when(first * last < 0, where_crossing).otherwise(F.abs(first + last)) / 2
-    same_way = F.signum(a.x1 - a.x0) * F.signum(b.x1 - b.x0)
-    term = -0.5 * same_way * mean_distance * (F.col("east") - F.col("west"))
-    return gaps.groupBy(*keys).agg(F.sum(term * weight).alias("overlap_m2"))
+    spans = _edges_in_span(spans, "a").where(F.greatest(a.y0, a.y1) > F.col("b.ymin"))
+    spans = _edges_in_span(spans, "b").where(F.greatest(a.y0, a.y1) > F.least(b.y0, b.y1))
+
+    gaps = [(a.y0 - b.y0) + a.rise_to(F.col(end)) - b.rise_to(F.col(end)) for end in ("west", "east")]
+    spans = spans.withColumns({"gap_west": gaps[0], "gap_east": gaps[1]})
+    low, high = F.least("gap_west", "gap_east"), F.greatest("gap_west", "gap_east")
+    # The space between the edges is a trapezium, a triangle if they cross, or nothing if `a` stays below.
+    mean_gap = F.when(low >= 0, low + high).when(high > 0, high * high / (high - low)).otherwise(0.0) / 2
+    sign = F.when((a.x0 < a.x1) == (b.x0 < b.x1), -1).otherwise(1)
+    area = mean_gap * (F.col("east") - F.col("west"))
+    return spans.groupBy(*keys).agg(F.sum(sign * weight * area).alias("overlap_m2"))
+
+
+def _edges_in_span(spans: DataFrame, piece: str) -> DataFrame:
+    """One row for each edge of a piece that runs between `west` and `east`, which are narrowed to it."""
+    (x0, _, x1, _), west, east = _Edge.of(piece, F.col(f"edge_{piece}")), F.col("west"), F.col("east")
+    edges = spans.select("*", F.posexplode(f"{piece}.xs").alias(f"edge_{piece}", f"_x_{piece}"))
+    meeting = edges.where(((x0 < east) | (x1 < east)) & ((x0 > west) | (x1 > west)) & (x0 != x1))
+    return meeting.withColumns({"west": F.greatest(west, F.least(x0, x1)), "east": F.least(east, F.greatest(x0, x1))})

@@ -29,8 +29,8 @@ def guess_chapters(parcels: DataFrame, dictionary: DataFrame) -> DataFrame:
         "second_secondary_crop": F.col("culture_d2"),
     }
     model = NaiveBayes.fit(labelled.where(is_example), "true_chapter", features, CROP_SMOOTHING)
-    guesses = model.predict(labelled.where(~is_example)).withColumn("guess", likeliest())
-    return guesses.select(
+    guesses = model.predict(labelled.where(~is_example), keep=["parcel_id", "true_chapter"])
+    return guesses.withColumn("guess", likeliest()).select(
         "parcel_id",
         "true_chapter",
         F.col("guess.label").alias("predicted_chapter"),
@@ -48,8 +48,8 @@ def change_risk(cover: DataFrame) -> DataFrame:
         "commune": F.col("nom_officiel"),
     }
     model = NaiveBayes.fit(polygons.where(~_is_held_out("polygon_id")), "changed", features, CHANGE_SMOOTHING)
-    risk = F.coalesce(F.col("chances")["true"], F.lit(0.0))
-    return model.predict(polygons.where(_is_held_out("polygon_id"))).select("polygon_id", "changed", risk.alias("risk"))
+    scored = model.predict(polygons.where(_is_held_out("polygon_id")), keep=["polygon_id", "changed"])
+    return scored.withColumn("risk", F.coalesce(F.col("chances")["true"], F.lit(0.0))).drop("chances")
 
 
 def _is_held_out(id_column: str) -> Column:
