@@ -57,6 +57,11 @@ def sides(first: Edges, second: Edges) -> np.ndarray:
     return np.array([turn(line.tail, line.head, end) for line, other in pairs for end in (other.tail, other.head)])
 
 
+def do_cross(side: np.ndarray) -> np.ndarray:
+    """From their `sides`, whether two edges pass through each other rather than just touch."""
+    return (side[0] * side[1] < 0) & (side[2] * side[3] < 0)
+
+
 def starting_within(windows: Edges, items: Edges) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a window and an item of one shape whose boxes meet, the item's left end being inside the window's.
 

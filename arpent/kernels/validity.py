@@ -1,9 +1,11 @@
 """Validity as OGC Simple Features defines it, decided exactly on the stored doubles."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from arpent.kernels.arrays import components, distinct, offsets
-from arpent.kernels.predicates import Edges, close_pairs, enclosing_rings, sides, turn
+from arpent.kernels.predicates import Edges, close_pairs, do_cross, enclosing_rings, sides, turn
 from arpent.kernels.shapes import Shapes
 
 # Where a shape has several faults, the one with the highest code is reported.
@@ -18,6 +20,9 @@ REASONS = {
     FLAT_RING: "a ring encloses no area",
 }
 
+# Fault codes, each with the rings that have that fault.
+Faults = Iterator[tuple[int, np.ndarray]]
+
 
 def shape_faults(shapes: Shapes) -> np.ndarray:
     """A fault code per shape."""
@@ -53,29 +58,33 @@ def _is_star(shapes: Shapes) -> np.ndarray:
     return (np.abs(np.add.reduceat(sweep, start)) == size - 1) & (half_turns == 2)
 
 
-def _contact_faults(shapes: Shapes, edges: Edges, ring: np.ndarray):
-    """Faults where two edges meet, as pairs of a code and the rings involved."""
-    limits = offsets(shapes.ring_size - 1)
-    number = np.arange(len(ring))
-    previous = np.where(number == limits[ring], limits[ring + 1], number) - 1
-
+def _contact_faults(shapes: Shapes, edges: Edges, ring: np.ndarray) -> Faults:
+    """Faults where two edges meet."""
     pair = np.array(close_pairs(edges))
     one, other = edges.take(pair[0]), edges.take(pair[1])
     side = sides(one, other)
-    yield CROSSING, ring[pair[:, (side[0] * side[1] < 0) & (side[2] * side[3] < 0)]]
+    yield CROSSING, ring[pair[:, do_cross(side)]]
 
-    # Complex numbers compare by x and then y, which orders the points of a line.
     low, high = (np.array([extreme(e.tail, e.head) for e in (one, other)]) for extreme in (np.minimum, np.maximum))
-    yield DOUBLED_EDGE, ring[pair[:, ~side.any(axis=0) & (low.max(axis=0) < high.min(axis=0))]]
+    on_one_line = ~side.any(axis=0)
+    yield DOUBLED_EDGE, ring[pair[:, on_one_line & (low.max(axis=0) < high.min(axis=0))]]
 
     # An edge owns its tail but not its head, so neighbours in a ring do not count as touching.
     on_one = (side[0] == 0) & (low[0] <= other.tail) & (other.tail <= high[0]) & (other.tail != one.head)
     on_other = (side[2] == 0) & (low[1] <= one.tail) & (one.tail <= high[1]) & (one.tail != other.head)
-    pair, at = pair[:, on_one | on_other], np.where(on_one, other.tail, one.tail)[on_one | on_other]
+    touch = on_one | on_other
+    yield from _touch_faults(shapes, edges, ring, pair[:, touch], np.where(on_one, other.tail, one.tail)[touch])
+
+
+def _touch_faults(shapes: Shapes, edges: Edges, ring: np.ndarray, pair: np.ndarray, at: np.ndarray) -> Faults:
+    """Faults at the points where pairs of edges touch. Two rings may touch, but not pass through each other."""
     same_ring = ring[pair[0]] == ring[pair[1]]
     yield SELF_TOUCH, ring[pair[0, same_ring]]
 
-    before, after = np.where(edges.tail[pair] == at, edges.tail[previous[pair]], edges.tail[pair]), edges.head[pair]
+    limits = offsets(shapes.ring_size - 1)
+    previous = np.where(pair == limits[ring[pair]], limits[ring[pair] + 1], pair) - 1
+    before, after = np.where(edges.tail[pair] == at, edges.tail[previous], edges.tail[pair]), edges.head[pair]
+    # To be left of a left bend is to be left of both its edges; for a right bend one is enough.
     bend = turn(before[0], at, after[0])
     comes_from_left, goes_to_left = (
         turn(before[0], at, end) + turn(at, after[0], end) > bend for end in (before[1], after[1])
@@ -94,7 +103,7 @@ def _rings_in_loops(shapes: Shapes, ring: np.ndarray, at: np.ndarray) -> np.ndar
     return ring[(n_links >= n_nodes)[cluster[ring]]]
 
 
-def _nesting_faults(shapes: Shapes, edges: Edges, ring: np.ndarray):
+def _nesting_faults(shapes: Shapes, edges: Edges, ring: np.ndarray) -> Faults:
     """A shell lies inside an even number of rings, and a hole inside just those and the shell."""
     n_rings = len(shapes.ring_size)
     accompanied = (shapes.total(1) > 1)[edges.shape]

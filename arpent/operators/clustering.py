@@ -19,8 +19,9 @@ SETTLED_SHARE = 0.005
 
 
 def k_means(df: DataFrame, vector: str, k: int) -> DataFrame:
-    """Add a `cluster_id` from 1 to `k` and the `distance` to that cluster's mean. No cluster is empty; there are
-    fewer than `k` only if there are fewer different vectors.
+    """Add a `cluster_id` from 1 to `k` and the `distance` to that cluster's mean.
+
+    No cluster is empty; there are fewer than `k` only if there are fewer different vectors.
     """
     rows = checkpoint(df)
     centres = _starting_centres(rows, vector, k)

@@ -13,6 +13,7 @@ from arpent.kernels import tracing, wkb
 from arpent.kernels.arrays import distinct
 from arpent.kernels.shapes import Shapes
 
+# Rows in one partial union, partitions whose unions one merge takes, and piled-up shapes that are merged at once.
 ROWS_PER_UNION = 2_500
 FAN_IN = 32
 PILE_HEIGHT = 6

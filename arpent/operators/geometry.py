@@ -32,6 +32,7 @@ def decode_geometry(df: DataFrame, geom: str = "geom") -> DataFrame:
     """Replace each outline by one row per point: `polygon_no`, `ring_no`, `point_no`, `geometry_type`, `x`, `y`."""
     points = (
         df.withColumn("_shape", outlines.decoded(geom))
+        .withColumn("geometry_type", F.col("_shape.type"))
         .select("*", F.posexplode("_shape.polygons").alias("polygon_no", "_polygon"))
         .select("*", F.posexplode("_polygon").alias("ring_no", "_ring"))
         .select("*", F.posexplode("_ring").alias("point_no", "_point"))
@@ -39,7 +40,7 @@ def decode_geometry(df: DataFrame, geom: str = "geom") -> DataFrame:
     return points.select(
         *df.drop(geom).columns,
         *((F.col(name) + 1).alias(name) for name in ("polygon_no", "ring_no", "point_no")),
-        F.col("_shape.type").alias("geometry_type"),
+        "geometry_type",
         F.col("_point")[0].alias("x"),
         F.col("_point")[1].alias("y"),
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from arpent.kernels.arrays import components
 from arpent.scratch import checkpoint, scratch_table
 
+# What a task holds at once: Arrow batches of links to condense, and links to search.
 BATCHES_PER_BLOCK = 100
 LINKS_PER_BLOCK = 200_000
 
@@ -24,13 +25,13 @@ LINKS_PER_BLOCK = 200_000
 def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
     """For each `node` of the links between the numbers `a` and `b`, its `component`: one member, the same for all.
 
-    Each block of links is contracted to its components. Nodes that several blocks share then link those, and the
+    Each block of links is condensed to its components. Nodes that several blocks share then link those, and the
     smaller graph is solved in turn. Random priorities make it shrink by a constant factor even if the blocks are of
     no help (Bögeholz, Brand and Todor 2020), so the depth is logarithmic.
     """
     priorities = [F.xxhash64(F.lit(seed), end).alias(f"priority_{end}") for end in "ab"]
     blocks = links.repartitionByRange("a", "b").select("a", "b", *priorities)
-    stars = checkpoint(blocks.mapInArrow(_contract_blocks, "node long, root long, priority long"))
+    stars = checkpoint(blocks.mapInArrow(_condense_blocks, "node long, root long, priority long"))
     best_root = F.min_by("root", "priority").alias("component")
     nodes = stars.groupBy("node").agg(best_root, (F.min("root") < F.max("root")).alias("is_torn"))
     parents = nodes.drop("is_torn")
@@ -66,7 +67,7 @@ def nearest_source(links: DataFrame, sources: DataFrame, nearby: Sequence[Column
     return best.select("node", "distance", "label")
 
 
-def _contract_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _condense_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link each node to the node of lowest priority that its block connects it with."""
     while block := list(islice(batches, BATCHES_PER_BLOCK)):
         a, b, priority_a, priority_b = map(np.asarray, pa.Table.from_batches(block).columns)

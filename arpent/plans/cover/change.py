@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.measures import hectares, share_of_total, sum_or_zero
@@ -18,8 +18,12 @@ PERIODS = ((2005, 2015), (2015, 2021), (2021, 2024), (2005, 2024))
 def cover_transitions(cover: DataFrame, periods: Sequence[tuple[int, int]] = PERIODS) -> DataFrame:
     """For each period, the land that went from each cover group to each other, and its share of the origin."""
     years = ["from_year", "to_year"]
-    cells = [cell for period in periods for cell in (*map(F.lit, period), *(F.col(COVER_BY_YEAR[y]) for y in period))]
-    moves = cover.select("area", F.stack(F.lit(len(periods)), *cells).alias(*years, "from_code", "to_code"))
+
+    def move(start: int, end: int) -> Column:
+        before, after = F.col(COVER_BY_YEAR[start]).alias("from_code"), F.col(COVER_BY_YEAR[end]).alias("to_code")
+        return F.struct(F.lit(start).alias("from_year"), F.lit(end).alias("to_year"), before, after)
+
+    moves = cover.select("area", F.inline(F.array(*(move(*period) for period in periods))))
     codes = area_or_zero(area_by(moves, [*years, "from_code", "to_code"]))
     groups = roll_up(codes, [*years, *(code_prefix(f"{end}_code").alias(f"{end}_group") for end in ("from", "to"))])
     part_of_origin = share_of_total("area", *years, "from_group").alias("part_of_origin")

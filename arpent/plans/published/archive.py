@@ -34,8 +34,8 @@ def store_maps(files: DataFrame, folder: str) -> None:
 def read_commune(spark: SparkSession, folder: str, name: str, layer: str) -> DataFrame:
     """The features of one commune's readable maps of a layer, with their `file_id`; none for an unknown commune."""
     subfolder = look_up(spark, folder, name)
-    paths = [path for path in [f"{folder}/{subfolder}/{layer}"] if subfolder and folders.exists(spark, path)]
-    features = read_features(spark, paths)
+    path = f"{folder}/{subfolder}/{layer}"
+    features = read_features(spark, [path] if subfolder and folders.exists(spark, path) else [])
     return features.withColumn("file_id", F.substring_index("file", ".", 1).cast("long")).drop("file")
 
 

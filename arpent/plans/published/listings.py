@@ -42,8 +42,8 @@ def coloured_features(features: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def file_bounds(collections: DataFrame) -> DataFrame:
     """The number of features and the box around all coordinates of each readable parsed file."""
-    n_features = F.array_size("features").alias("n_features")
-    features = collections.select("file_id", commune(), n_features, F.explode_outer("features").alias("feature"))
+    files = collections.withColumn("n_features", F.array_size("features"))
+    features = files.select("file_id", commune(), "n_features", F.explode_outer("features").alias("feature"))
     pairs = features.withColumn("pair", F.explode_outer(coordinate_pairs(feature_coordinates(F.col("feature")))))
     lon, lat = F.col("pair")[0], F.col("pair")[1]
     boxes = pairs.groupBy("file_id", "commune").agg(

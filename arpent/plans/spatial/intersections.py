@@ -49,21 +49,16 @@ def parcel_overlaps(parcels: DataFrame) -> DataFrame:
     """Pairs of parcels that share ground, with its m² and its part of the smaller parcel."""
     parcels, digest = drop_missing(parcels, "geom"), F.sha2("geom", 256)
     if_repeated = F.when(F.count("*") > 1, digest).alias("digest")
-    outlines = parcels.groupBy("geom").agg(F.min("parcel_id").alias("first"), if_repeated)
-    pieces = region_pieces(outlines)
-    one, other = F.col("a.first"), F.col("b.first")
-    candidates = box_join(pieces, pieces).where((one < other) | ((one == other) & F.isnotnull("a.digest")))
-    smaller = F.least("a.region_area", "b.region_area")
-    overlaps = shared_area(candidates, [one.alias("one"), other.alias("other"), smaller.alias("smaller")])
+    pieces = region_pieces(parcels.groupBy("geom").agg(F.min("parcel_id").alias("first"), if_repeated))
+    repeated = broadcast_if_small(drop_missing(pieces, "digest").select("digest", "first").distinct())
+    members = parcels.select("parcel_id", digest.alias("digest")).join(repeated, "digest")
+    copies = broadcast_if_small(members.drop("digest"))
 
     # Only now does each outline turn back into its parcels, spread out so that no task writes all pairs of a pile.
-    repeated = drop_missing(pieces, "digest").select("digest", "first").distinct()
-    members = parcels.select("parcel_id", digest.alias("digest")).join(broadcast_if_small(repeated), "digest")
-    copies = broadcast_if_small(members.drop("digest"))
-    pairs = _with_copies(overlaps.where(F.col("overlap_m2") >= MIN_OVERLAP_M2), copies, "one")
     n_cores = parcels.sparkSession.sparkContext.defaultParallelism
-    pairs = _with_copies(pairs.repartition(n_cores, "one_id"), copies, "other")
-    return pairs.where("one < other OR one_id < other_id").select(
+    pairs = _with_copies(_overlapping_outlines(pieces), copies, "one").repartition(n_cores, "one_id")
+    pairs = _with_copies(pairs, copies, "other").where("one < other OR one_id < other_id")
+    return pairs.select(
         F.least("one_id", "other_id").alias("parcel_a"),
         F.greatest("one_id", "other_id").alias("parcel_b"),
         "overlap_m2",
@@ -71,6 +66,15 @@ def parcel_overlaps(parcels: DataFrame) -> DataFrame:
     )
 
 
+def _overlapping_outlines(pieces: DataFrame) -> DataFrame:
+    """Pairs of outlines, `one` and `other`, each known by its first parcel. A repeated one also overlaps itself."""
+    one, other = F.col("a.first"), F.col("b.first")
+    candidates = box_join(pieces, pieces).where((one < other) | ((one == other) & F.isnotnull("a.digest")))
+    smaller = F.least("a.region_area", "b.region_area")
+    overlaps = shared_area(candidates, [one.alias("one"), other.alias("other"), smaller.alias("smaller")])
+    return overlaps.where(F.col("overlap_m2") >= MIN_OVERLAP_M2)
+
+
 def _with_copies(pairs: DataFrame, copies: DataFrame, side: str) -> DataFrame:
     """One row for each parcel that has the outline of the parcel `side`, as `<side>_id`."""
     expanded = pairs.join(copies.withColumnRenamed("first", side), side, "left")

@@ -28,11 +28,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, folder: str, n_b
     """
     table, path = load(spark, data_dir, name), table_path(data_dir, name)
     if not folders.is_folder(spark, path):
-        n_files = max(n_batches, math.ceil(folders.size_of(spark, path) / FILE_BYTES))
-        path = f"{folder}/inbox"
-        if not folders.exists(spark, path):
-            in_file_order = table.withColumn("_place", F.col("_metadata.row_index"))
-            write_table(in_file_order.repartitionByRange(n_files, "_place").drop("_place"), path)
+        path = _split_once(table, path, f"{folder}/inbox", n_batches)
     per_batch = max(1, len(spark.read.schema(table.schema).parquet(path).inputFiles()) // n_batches)
     # By default Spark would pass over a file that arrives with a date more than a week old.
     reader = spark.readStream.schema(table.schema).options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
@@ -69,6 +65,19 @@ def append_once(
     return {name: table.read().drop("batch") for name, table in tables.items()}
 
 
+def _split_once(table: DataFrame, file: str, inbox: str, n_batches: int) -> str:
+    """Cut a single file into several, in its order. It must not change afterwards, as the stream would not see that."""
+    spark = table.sparkSession
+    version = folders.fingerprint(spark, file)
+    if not (split := [name for name in folders.names_in(spark, inbox) if not name.startswith("_")]):
+        n_files = max(n_batches, math.ceil(folders.size_of(spark, file) / FILE_BYTES))
+        in_file_order = table.withColumn("_place", F.col("_metadata.row_index"))
+        write_table(in_file_order.repartitionByRange(n_files, "_place").drop("_place"), f"{inbox}/{version}")
+    elif split != [version]:
+        raise ValueError(f"{file} has changed since this stream began; deliver new rows as new files in a folder")
+    return f"{inbox}/{version}"
+
+
 @contextmanager
 def _state_per_core(spark: SparkSession) -> Iterator[None]:
     """Adaptive execution cannot resize a stream's state, so unless a number is set it gets one partition per core."""

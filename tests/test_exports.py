@@ -14,7 +14,7 @@ from arpent.sources.map_files import read_zone
 from arpent.sources.tables import SchemaError
 from tests.support import geometry as slow
 from tests.support import map_checks
-from tests.support.awkward import field
+from tests.support.awkward import SHEETS, field
 from tests.support.tables import (
     assert_same_rows,
     corrected,
@@ -26,6 +26,7 @@ from tests.support.tables import (
     write_rows,
     write_tables,
 )
+from tests.support.xlsx import workbook
 
 PARCEL_CODES, COVER_CODES = {"k": "code_cultu"}, {"k": "cs24", "u": "us24"}
 
@@ -260,6 +261,14 @@ def test_site_build_redoes_only_what_is_unfinished_or_out_of_date(spark, tmp_pat
     assert rebuilt == {"parcelles-full.geojson", "dico-culture.json", "stats-culture.json", "stats-commune.json"}
 
 
+def test_the_site_takes_its_dictionary_from_a_spreadsheet_too(spark, tmp_path):
+    data = write_tables(tmp_path, parcels=[row | {"code_cultu": "BLE"} for row in parcels_of("Arras")])
+    (data / "codes.xlsx").write_bytes(workbook(SHEETS[1]))
+    inputs = (str(data / name) for name in ("parcels.parquet", "land_cover.parquet", "codes.xlsx"))
+    site.build_site(spark, *inputs, str(tmp_path / "site"))
+    assert [crop["nom_culture"] for crop in read_json(tmp_path / "site/stats-culture.json")] == ["Blé ancien"]
+
+
 def test_site_build_checks_every_schema_before_writing(spark, tmp_path):
     data = write_tables(tmp_path / "data")
     write_rows(data / "land_cover.parquet", "parcels", [])

@@ -8,12 +8,14 @@ from pyspark.errors import StreamingQueryException
 
 from arpent.catalog import equivalent_sql, jobs
 from arpent.plans.ingest.corrections import open_parcel_store, standing
-from arpent.sources.batch_tables import BatchTable
+from arpent.sources import batch_tables
+from arpent.sources.batch_tables import BatchTable, KeyedTable
 from arpent.sources.tables import load
+from arpent.streaming.deliveries import stream_table
 from tests.support import geometry as slow
 from tests.support import map_checks
 from tests.support.awkward import awkward_tables
-from tests.support.tables import assert_same_rows, corrected, rounded_hectares, stored_rows, write_rows
+from tests.support.tables import assert_same_rows, corrected, rounded_hectares, stored_rows, write_rows, write_tables
 
 
 def distinct_updates(tables):
@@ -73,6 +75,20 @@ def test_a_stream_goes_on_after_a_stop_and_takes_later_files(spark, awkward, tmp
     assert_same_rows(run().collect(), awkward.sql(equivalent_sql()[name]).to_pylist())
 
 
+def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, awkward):
+    folder = awkward.output("stream_feature_export")
+    again = jobs()["stream_feature_export"](spark, awkward.folder, str(folder))
+    assert_same_rows(again.collect(), awkward.run("stream_feature_export"))
+    assert len(list((folder / "feature_feed/feed").iterdir())) == 3
+
+
+def test_a_single_file_must_not_change_under_its_stream(spark, tmp_path):
+    stream_table(spark, str(write_tables(tmp_path)), "land_cover", str(tmp_path / "stream"))
+    write_tables(tmp_path, land_cover=[{"polygon_id": 1}])
+    with pytest.raises(ValueError, match="has changed"):
+        stream_table(spark, str(tmp_path), "land_cover", str(tmp_path / "stream"))
+
+
 def test_running_parcel_upsert_again_changes_nothing(spark, awkward):
     folder = awkward.output("parcel_upsert")
     files = sorted(folder.rglob("*.parquet"))
@@ -90,3 +106,14 @@ def test_older_corrections_do_not_undo_newer_ones_even_after_compaction(spark, a
     expected = corrected(awkward.rows("parcels"), awkward.rows("parcel_updates"))
     stored = standing(store.read()).select("parcel_id", "update_id").collect()
     assert_same_rows(stored, [(row["parcel_id"], row.get("update_id")) for row in expected])
+
+
+def test_a_long_run_of_changes_is_compacted_by_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "COMPACT_AFTER_BATCHES", 2)
+    rows = [spark.range(batch, batch + 2).selectExpr("id", f"{batch} AS value") for batch in range(3)]
+    table = KeyedTable(spark, str(tmp_path), rows[0].schema, "id")
+    for batch, changes in enumerate(rows):
+        table.upsert(batch, changes)
+    assert table.snapshots.batches() == [1]
+    assert sorted(table.read().collect()) == [(0, 0), (1, 1), (2, 2), (3, 2)]
+    assert sorted(table.read(before=1).collect()) == [(0, 0), (1, 0)]
