@@ -9,46 +9,70 @@ from arpent.sources.tables import load
 
 
 def cover_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish polygon count, hectares and area share for every 2024 cover code, as `stats-cs.json`."""
+    """Write `stats-cs.json`: one row per cover code of 2024, with its polygons, hectares and share.
+
+    Dashboards draw from this small file and never load the layer.
+    """
     stats = statistics.cover_stats(load(spark, data_dir, "land_cover"))
     return write_json_array(stats, output_path(spark, out_dir, "stats-cs.json"))
 
 
 def cover_composition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the land divides among the first-level cover groups."""
+    """Roll the cover codes up to their groups, CS1, CS2 and so on, largest first.
+
+    Malformed and missing codes form groups of their own, so the rows add up to the layer.
+    """
     return statistics.cover_composition(load(spark, data_dir, "land_cover"))
 
 
 def top_codes_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fifteen largest detailed codes of every cover group."""
+    """Drill down from each cover group to its fifteen leading codes."""
     return statistics.top_codes_by_group(load(spark, data_dir, "land_cover"))
 
 
 def cover_map_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every mapped polygon the colour slot of its cover group."""
+    """Pick the palette index that each land-cover polygon is drawn with.
+
+    Groups take the six colours in turn, by area; 0 is grey.
+    """
     return statistics.cover_map_slots(load(spark, data_dir, "land_cover"))
 
 
 def cover_use_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross land cover with land use, and name the main use of each cover code."""
+    """Tabulate what the land is against what it is used for, with shares along both axes.
+
+    Each cover code's largest use is flagged, which hints at what an undocumented code means.
+    """
     return statistics.cover_use_matrix(load(spark, data_dir, "land_cover"))
 
 
 def cover_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the land at every level of the cover codes, for drill-down charts."""
+    """Turn the dotted cover codes into a tree of totals under one root.
+
+    Each node knows its parent and its share of it, which is what a sunburst or tree map needs.
+    """
     return statistics.cover_hierarchy(load(spark, data_dir, "land_cover"))
 
 
 def map_tile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise land cover per web-map tile at zooms 9 to 15, so that zoomed-out maps need no polygons."""
+    """Profile the cover in each web-map tile from zoom 9 to 15.
+
+    From far away a map can colour tiles by their dominant group instead of loading polygons.
+    """
     return statistics.map_tile_stats(load(spark, data_dir, "land_cover"))
 
 
 def cover_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how many hectares went from each cover group to each other between the mapped years."""
+    """Make a from-to table of cover groups for each step between mapped years, and for the whole span.
+
+    It answers questions such as how much farmland was built on.
+    """
     return change.cover_transitions(load(spark, data_dir, "land_cover"))
 
 
 def zone_cover_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each commune's hectares per cover group through the years, with gains and losses."""
+    """Make a time series of hectares for each commune and cover group.
+
+    Years in which a group is absent are filled with 0, so that its coming and going shows as a change.
+    """
     return change.zone_cover_trend(load(spark, data_dir, "land_cover"))

@@ -16,98 +16,155 @@ SEARCH_TEXTS = (" D'ÉTÉ ", "d'ete", "hiver grains", "")
 
 
 def crop_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish parcel count, hectares and area share for every crop, as `stats-culture.json`."""
+    """Write `stats-culture.json`: one labelled row per crop code, with its parcels, hectares and share.
+
+    Dashboards draw from this small file and never load the layer. Parcels without a code have a row too.
+    """
     stats = statistics.crop_stats(*load_crops(spark, data_dir))
     return write_json_array(stats, output_path(spark, out_dir, "stats-culture.json"))
 
 
 def label_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach dictionary labels and hectares to every parcel, as a base for further analysis."""
+    """Join the dictionary onto the parcels, giving a wide table that needs no more lookups.
+
+    No parcel is lost: an unknown code gets default labels, and a code listed twice gives two rows.
+    """
     return statistics.label_parcels(*load_crops(spark, data_dir))
 
 
 def secondary_crop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the parcels for each second secondary crop, those without one included."""
+    """Tally the values of `culture_d2`, null included.
+
+    It shows how often a second secondary crop is declared at all.
+    """
     return count_by(load(spark, data_dir, "parcels"), ["culture_d2"])
 
 
 def class_volume(spark: SparkSession, data_dir: str, key: str = "culture_d1") -> DataFrame:
-    """Rank the values of a class column by number of parcels."""
+    """Make a frequency table of one class column, commonest value first, in percent.
+
+    A quick look at a column that has no dictionary. Rows without a value are left out.
+    """
     return statistics.class_volume(load(spark, data_dir, "parcels"), key)
 
 
 def class_surface(spark: SparkSession, data_dir: str, key: str = "culture_d1", geom: str = "geom") -> DataFrame:
-    """Rank the values of a class column by the area measured from the outlines."""
+    """Weigh the values of one class column by the m² that their outlines enclose.
+
+    The stored area plays no part, so this also serves to check figures that rest on it.
+    """
     return statistics.class_surface(load(spark, data_dir, "parcels"), key, geom)
 
 
 def crop_counts(spark: SparkSession, data_dir: str, records: Iterable[Mapping] | None = None) -> DataFrame:
-    """List the most frequent crops, labelled from the stored dictionary or from in-memory records."""
+    """Order the crops by how many parcels grow them.
+
+    Labels come from the stored dictionary, or from `records` when trying out another one.
+    """
     if records is None:
         return statistics.crop_counts(*load_crops(spark, data_dir))
     return statistics.crop_counts(load(spark, data_dir, "parcels"), from_records(spark, records, CROP_DICTIONARY))
 
 
 def crop_surfaces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each crop's share of the area with its share of the parcels."""
+    """Order the crops by hectares, with their part of the land beside their part of the parcels.
+
+    A gap between the two tells field crops from those grown in many small plots.
+    """
     return statistics.crop_surfaces(*load_crops(spark, data_dir))
 
 
 def crop_search(spark: SparkSession, data_dir: str, texts: Sequence[str] = SEARCH_TEXTS) -> DataFrame:
-    """Search the crop table by name, family and code."""
+    """Filter the rows of `crop_counts` by typed text, as a table's search box does.
+
+    Case is ignored and accents are not. Shares stay those of the unfiltered table.
+    """
     return statistics.crop_search(*load_crops(spark, data_dir), texts)
 
 
 def crop_name_surface(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the hectares of each crop name and mark those with at least 1 % of the area."""
+    """Sum hectares by crop name rather than code, and flag names that reach 1 % as major.
+
+    Major crops get an entry of their own in the map's crop picker.
+    """
     return statistics.crop_name_surface(*load_crops(spark, data_dir))
 
 
 def chapter_surface(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the parcels of each crop family and the hectares measured from their outlines."""
+    """Roll outline areas and parcel counts up to the crop families.
+
+    It is the counterpart of `chapter_composition` that does not trust the stored area.
+    """
     return statistics.chapter_surface(*load_crops(spark, data_dir))
 
 
 def chapter_composition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how farmland divides among the seven largest crop families and the rest."""
+    """Make the rows of the family chart: seven named bars and one for all the rest.
+
+    The last bar is there even when empty, so that colours and legend never shift.
+    """
     return statistics.chapter_composition(*load_crops(spark, data_dir))
 
 
 def top_crops_by_chapter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the twelve largest crops of every crop family."""
+    """Drill down from each crop family to its twelve leading crops.
+
+    `chapter_pos` gives the order of the families in the selector.
+    """
     return statistics.top_crops_by_chapter(*load_crops(spark, data_dir))
 
 
 def zone_breakdown(spark: SparkSession, data_dir: str, commune: str = HOME_COMMUNE) -> DataFrame:
-    """Break one commune down by crop, largest first."""
+    """Tell what one commune grows, by crop name and hectares.
+
+    The name must match exactly; the filter is pushed down to the Parquet reader.
+    """
     return statistics.zone_breakdown(*load_crops(spark, data_dir), commune)
 
 
 def top_crops_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare every commune's bar chart of its twelve largest crops."""
+    """Give every commune's twelve leading crops, with axis labels.
+
+    It is `zone_breakdown` for all communes in one scan, cut to what a chart can show.
+    """
     return statistics.top_crops_by_zone(*load_crops(spark, data_dir))
 
 
 def approx_parcel_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and extreme parcel sizes for every crop."""
+    """Give each crop's 10th, 50th, 90th and 99th percentile of parcel area, from sketches.
+
+    They show which sizes are usual for a crop and which deserve a second look.
+    """
     return statistics.approx_parcel_sizes(load(spark, data_dir, "parcels"))
 
 
 def parcel_map_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every mapped parcel the colour slot of its crop family."""
+    """Pick the palette index that each parcel is drawn with.
+
+    The seven largest families have 1 to 7, other listed codes 8, and unlisted ones 0, which is grey.
+    """
     return colouring.parcel_map_slots(*load_crops(spark, data_dir))
 
 
 def highlight_parcels(spark: SparkSession, data_dir: str, picked: str | None = None) -> DataFrame:
-    """Flag the parcels that light up when a crop, or the entry for all minor crops, is picked."""
+    """Work out, per parcel, whether it answers to the picked crop and to the entry for minor crops.
+
+    Without `picked`, the crop with the most land is taken.
+    """
     return colouring.highlight_parcels(*load_crops(spark, data_dir), picked)
 
 
 def minor_crop_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the crop codes behind the picker's entry for all minor crops."""
+    """Open up the picker's entry for minor crops into the codes behind it.
+
+    Misspelt and missing codes end up here, so it is a good place to look for them.
+    """
     return colouring.minor_crop_codes(*load_crops(spark, data_dir))
 
 
 def selection_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the parcels, hectares and share behind every entry of the map's crop picker."""
+    """Compute the caption under each entry of the crop picker: parcels, hectares and share.
+
+    Hectares are summed as the map files round them, so the caption agrees with what is drawn.
+    """
     return colouring.selection_stats(*load_crops(spark, data_dir))

@@ -16,7 +16,10 @@ from arpent.sources.workbooks import parse_workbooks
 
 
 def dictionary_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn each crop spreadsheet into an ordered `dictionaries/<workbook_id>.json`, setting unusable ones aside."""
+    """Convert each crop workbook to `dictionaries/<workbook_id>.json`, sorted by chapter and code.
+
+    A file that is missing, damaged or without a `code_culture` header goes to quarantine.
+    """
     folder = output_path(spark, out_dir, "dictionaries")
     workbooks = scratch_table(_parsed(load(spark, data_dir, "crop_workbooks", spread=True)))
     rows = entries.ordered_entries(workbooks.where(F.isnull("reason")))
@@ -30,9 +33,10 @@ def dictionary_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def dictionary_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge all editions of the spreadsheet into a stored dictionary that also knows old and local codes.
+    """Maintain `merged_dictionary`, which holds the newest entry of every code that any edition has listed.
 
-    A workbook is parsed only by the first run that meets it, and only codes whose row changes are written again.
+    It lets old maps be labelled. A workbook is parsed only by the first run that meets it, and only codes whose row
+    changes are written again.
     """
     folder = output_path(spark, out_dir, "merged_dictionary")
     workbooks = load(spark, data_dir, "crop_workbooks", spread=True)
@@ -50,7 +54,10 @@ def dictionary_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def dictionary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the crop codes that are unknown, unused or listed twice, and how much land that affects."""
+    """Check the parcels' codes against the dictionary's, both ways.
+
+    Unknown codes get default labels and repeated ones count twice; the hectares tell how much that matters.
+    """
     return entries.dictionary_gaps(*load_crops(spark, data_dir))
 
 

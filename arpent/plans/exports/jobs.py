@@ -23,13 +23,20 @@ TILE_ZOOMS = (10, 11, 12, 13, 14)
 
 
 def site_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build all data of the map site: the dictionary, four statistics files, the whole map and the commune maps."""
+    """Produce every file that the map site loads, and count what each holds.
+
+    These are the dictionary, four statistics files, the map of all parcels and the commune maps of both layers. A
+    second run redoes only what is unfinished or whose input has changed.
+    """
     inputs = (table_path(data_dir, name) for name in ("parcels", "land_cover", "crop_dictionary"))
     return build_site(spark, *inputs, out_dir or new_folder(spark))
 
 
 def export_parcels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export all parcels as one light, map-ready file, `parcelles-full.geojson`."""
+    """Write `parcelles-full.geojson`, a map-ready FeatureCollection of all readable parcels.
+
+    To keep it small, a feature carries only its crop code `k` and hectares `s`; pages add the labels.
+    """
     features = scratch_table(map_features(load(spark, data_dir, "parcels", spread=True), PARCEL_COLUMNS))
     path = output_path(spark, out_dir, "parcelles-full.geojson")
     export_layer(load(spark, data_dir, "parcels"), features, PARCEL_COLUMNS, path)
@@ -39,7 +46,10 @@ def export_parcels(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def export_parcels_by_zone(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Export the parcels as one map-ready file per commune, in `communes`."""
+    """Write `communes`, with a parcel map for each commune, so that a page loads only its own.
+
+    Communes that have no name or share a slug are quarantined, or with `strict` stop the export before it writes.
+    """
     folder = output_path(spark, out_dir, "communes")
     return export_by_zone(load(spark, data_dir, "parcels"), PARCEL_COLUMNS, folder, strict)
 
@@ -47,15 +57,19 @@ def export_parcels_by_zone(
 def export_cover_by_zone(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Export the land cover as one map-ready file per commune, in `communes-ocs`."""
+    """Write `communes-ocs`, with a land-cover map for each commune.
+
+    It works like `export_parcels_by_zone`; a city's file is shared out among as many tasks as it needs.
+    """
     folder = output_path(spark, out_dir, "communes-ocs")
     return export_by_zone(load(spark, data_dir, "land_cover"), COVER_COLUMNS, folder, strict)
 
 
 def export_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the parcel corrections to `communes`, rewriting only the files that they affect.
+    """Carry the parcel corrections into `communes` without a full export.
 
-    If there is no export yet, the uncorrected parcels are exported first.
+    Files whose rows are unchanged are not touched, so web caches keep them. If there is no export yet, the uncorrected
+    parcels are exported first.
     """
     corrected = apply_corrections(load(spark, data_dir, "parcels"), load(spark, data_dir, "parcel_updates"))
     return refresh_by_zone(corrected, PARCEL_COLUMNS, _parcel_export(spark, data_dir, out_dir))
@@ -64,9 +78,9 @@ def export_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def exported_zone_parcels(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, commune: str = HOME_COMMUNE
 ) -> DataFrame:
-    """List one commune's parcels, largest first, from its exported file alone, as its page on the site does.
+    """Read one commune's file back from `communes` as the table on its page.
 
-    If there is no export in `communes` yet, it is made first.
+    If there is no export yet, it is made first.
     """
     features = read_zone(spark, _parcel_export(spark, data_dir, out_dir), commune)
     listed = parcel_table(features, load(spark, data_dir, "crop_dictionary"), keep=[])
@@ -76,13 +90,19 @@ def exported_zone_parcels(
 def vector_tile_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, zooms: Sequence[int] = TILE_ZOOMS
 ) -> DataFrame:
-    """Publish the parcels as a pyramid of clipped, simplified map tiles, in `tiles`."""
+    """Write `tiles`, the parcels cut into `<zoom>/<x>/<y>.geojson` with as much detail as each zoom shows.
+
+    A map then fetches only what is on screen, however large the layer.
+    """
     folder = output_path(spark, out_dir, "tiles")
     return export_tiles(load(spark, data_dir, "parcels", spread=True), PARCEL_COLUMNS, folder, zooms)
 
 
 def zone_feature_collections(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Build pages of ready-to-serve FeatureCollections with each commune's parcels in full detail."""
+    """Pack each commune's parcels, unsimplified and in degrees, into FeatureCollections of `page_size`.
+
+    The pages are column values, ready to load into a store that an API serves from.
+    """
     parcels = load(spark, data_dir, "parcels")
     pages = collect_features(parcels, "nom_officiel", "parcel_id", PARCEL_COLUMNS.properties(), page_size)
     names = {"nom_officiel": "commune", "first_id": "first_parcel_id", "last_id": "last_parcel_id"}

@@ -14,7 +14,10 @@ from arpent.sources.tables import load, load_layers, scan_layer, table_path
 
 
 def layer_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take a first look at both layers: their columns, their row counts and how many rows have each value."""
+    """Count, for every column that the two layers' files have, the rows that fill it.
+
+    It assumes no schema, so it is the job to run on a delivery that others refuse.
+    """
     layers = {name: scan_layer(spark, table_path(data_dir, name)) for name in LAYER_COLUMNS}
     return stack_layers({name: count_classified(layer, layer.columns) for name, layer in layers.items()})
 
@@ -22,7 +25,10 @@ def layer_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, bucket_digits: int = BUCKET_DIGITS
 ) -> DataFrame:
-    """Check both raw layers, store their usable rows by commune and quarantine the rest; count what was stored."""
+    """Split each raw layer into a table arranged by commune and a quarantine, and count both.
+
+    A row needs a readable outline, a commune and a code to be accepted.
+    """
     out_dir, layers = out_dir or new_folder(spark), load_layers(spark, data_dir)
 
     def take_in(name: str) -> DataFrame:
@@ -34,7 +40,10 @@ def layer_ingest(
 
 
 def parcel_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3) -> DataFrame:
-    """Keep `parcel_store` current by merging batches of corrections that add, replace and withdraw parcels."""
+    """Fold the corrections into `parcel_store`, batch by batch, and return the parcels that stand.
+
+    The correction made last wins, however late or often it arrives.
+    """
     store = open_parcel_store(spark, output_path(spark, out_dir, "parcel_store"), load(spark, data_dir, "parcels"))
     merge_by_arrival(store, load(spark, data_dir, "parcel_updates"), n_batches)
     parcels = standing(store.read()).drop("is_delete", "changed_at", "received_at", "bbox")

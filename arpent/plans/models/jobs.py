@@ -7,15 +7,24 @@ from arpent.sources.tables import load, load_crops
 
 
 def zone_typology(spark: SparkSession, data_dir: str, n_types: int = typology.N_TYPES) -> DataFrame:
-    """Cluster communes into farming types by how their land divides among crop families."""
+    """Sort communes into `n_types` kinds of farming, by k-means on the shares of their crop families.
+
+    A large `distance` marks a commune that fits its kind badly.
+    """
     return typology.zone_typology(*load_crops(spark, data_dir), n_types)
 
 
 def crop_chapter_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Guess the crop family of parcels with a missing or unknown code, and test the guess on held-out parcels."""
+    """Predict a crop family from commune, size and secondary crops, for parcels whose code gives none.
+
+    Every fifth parcel is held out and returned too, with its true family, to show how far to trust the rest.
+    """
     return predictions.guess_chapters(*load_crops(spark, data_dir))
 
 
 def cover_change_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which polygons are likely to change cover, to show where the land should be mapped next."""
+    """Score the chance that a polygon's cover changes, to tell where mapping it again pays most.
+
+    It learns from the changes between 2021 and 2024, and scores every fifth polygon, which it was not shown.
+    """
     return predictions.change_risk(load(spark, data_dir, "land_cover"))

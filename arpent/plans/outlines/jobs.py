@@ -21,25 +21,37 @@ HOME_WINDOW = (1.5629901, 50.0198391, 3.188217, 51.0068167)
 
 
 def decode_geometry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decode parcel outlines into one row per point, and list the unreadable ones in `unreadable_outlines`."""
+    """Flatten parcel outlines to one row per point, for use in plain SQL.
+
+    Those that cannot be read are listed in the table `unreadable_outlines`, with the reason.
+    """
     parcels = load(spark, data_dir, "parcels").select("parcel_id", "geom")
     write_table(geometry.unreadable_rows(parcels), output_path(spark, out_dir, "unreadable_outlines"))
     return geometry.decode_geometry(parcels)
 
 
 def measure_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every land-cover polygon from its outline, and flag stored areas that disagree."""
+    """Recompute each cover polygon's area and hold it against the stored one.
+
+    They disagree if they are more than 1 m² plus 1 % apart.
+    """
     return audits.area_check(load(spark, data_dir, "land_cover"), "polygon_id")
 
 
 def locate_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every parcel the longitude and latitude of the middle of its stored envelope."""
+    """Reduce each parcel to the middle of its envelope, in metres and in degrees.
+
+    It needs neither the outline nor Python, so it is the cheap way to put parcels on a map.
+    """
     x, y = midpoint("bbox")
     return geometry.locate_points(project_layer(load(spark, data_dir, "parcels"), {"x": x, "y": y}, keep=["parcel_id"]))
 
 
 def geometry_validity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every outline of both layers whether it is missing, unreadable, empty, invalid or valid."""
+    """Sort all outlines into missing, unreadable, empty, invalid and valid, naming the fault.
+
+    Validity is that of OGC Simple Features, which most geometry tools take for granted.
+    """
 
     def check(layer: DataFrame, columns: LayerColumns) -> DataFrame:
         checked = layer.withColumn("finding", outlines.validated("geom"))
@@ -49,25 +61,37 @@ def geometry_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reproject_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert every point of the land cover from Lambert-93 metres to longitude and latitude."""
+    """Express the land cover in WGS 84 degrees instead of Lambert-93 metres.
+
+    Nothing else about an outline changes. Its new bounds come with it.
+    """
     cover = geometry.reproject_layer(load(spark, data_dir, "land_cover"))
     return cover.select("polygon_id", "geom", "result.n_points", *_compass_bounds("result"))
 
 
 def repair_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make every land-cover outline valid, leaving valid ones untouched."""
+    """Mend the invalid cover outlines; the valid ones keep their bytes.
+
+    A bow tie becomes two polygons, a spike goes, and where members overlap a hole is cut.
+    """
     cover = geometry.repair_layer(load(spark, data_dir, "land_cover", spread=True))
     return cover.select("polygon_id", "was_valid", "geom", F.col("result.area").alias("area_m2"))
 
 
 def simplify_layer(spark: SparkSession, data_dir: str, tolerance: float = WEB_TOLERANCE) -> DataFrame:
-    """Thin out the points of every land-cover outline without breaking its topology."""
+    """Drop the cover points that lie within `tolerance` metres of a straighter line.
+
+    Valid outlines stay valid, but each goes its own way; `simplify_shared_borders` keeps neighbours together.
+    """
     cover = geometry.simplify_layer(load(spark, data_dir, "land_cover", spread=True), tolerance=tolerance)
     return cover.select("polygon_id", "geom", "result.n_rings", *_point_counts())
 
 
 def snap_layer(spark: SparkSession, data_dir: str, grid: float = WEB_GRID) -> DataFrame:
-    """Reduce parcel coordinates to a grid in degrees, keeping every shape valid."""
+    """Convert parcel outlines to degrees and round them to `grid`, so that their text is short.
+
+    What the rounding breaks is mended, and what it flattens is dropped.
+    """
     parcels = geometry.snap_layer(load(spark, data_dir, "parcels", spread=True), grid=grid, in_degrees=True)
     return parcels.select("parcel_id", "geom", *_point_counts())
 
@@ -75,20 +99,29 @@ def snap_layer(spark: SparkSession, data_dir: str, grid: float = WEB_GRID) -> Da
 def prepare_for_web(
     spark: SparkSession, data_dir: str, tolerance: float = WEB_TOLERANCE, grid: float = WEB_GRID
 ) -> DataFrame:
-    """Make the land cover map-ready in one pass: simplify, repair, reproject, repair again and snap."""
+    """Put the land cover through the chain that all exports use, and return the shapes as WKB.
+
+    The chain simplifies, repairs, converts to degrees, and snaps with a second repair.
+    """
     cover = geometry.prepare_for_web(load(spark, data_dir, "land_cover", spread=True), tolerance=tolerance, grid=grid)
     return cover.select("polygon_id", "geom", *_point_counts())
 
 
 def geometry_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every parcel as a GeoJSON Feature text, with its geometry and its null properties as they are."""
+    """Spell each parcel out as a GeoJSON Feature, in full detail and in its own coordinates.
+
+    A parcel whose outline is missing or unreadable gets a null geometry.
+    """
     parcels = geometry.geometry_json(load(spark, data_dir, "parcels").withColumns(PARCEL_COLUMNS.properties()))
     feature = feature_json(["k", "s"], "geometry_json")
     return parcels.select("parcel_id", "k", "s", "geometry_type", feature.alias("feature_json"))
 
 
 def viewport_parcels(spark: SparkSession, data_dir: str, window: Sequence[float] = HOME_WINDOW) -> DataFrame:
-    """Select the parcels that a map window has to load, going by their outlines, as stored envelopes may be wrong."""
+    """Keep the parcels in sight of a map window, given as west, south, east and north.
+
+    It goes by the outlines, because stored envelopes may be wrong.
+    """
     west, south, east, north = window
     box = F.col("box")
     parcels = load(spark, data_dir, "parcels").withColumn("box", outlines.measured(outlines.reprojected("geom")))
@@ -97,17 +130,26 @@ def viewport_parcels(spark: SparkSession, data_dir: str, window: Sequence[float]
 
 
 def duplicate_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find parcels declared more than once with the same outline, which inflate every count and area."""
+    """Group parcels that have the very same border, however it was traced or encoded.
+
+    Each copy is counted again in all statistics; `codes_differ` marks those that also contradict each other.
+    """
     return audits.duplicate_parcels(load(spark, data_dir, "parcels", spread=True))
 
 
 def web_export_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per commune how many parcel points the map preparation saves and how much area it shifts."""
+    """Measure, by commune, what making parcels map-ready gains in points and costs in area.
+
+    Use it to see whether the tolerance is too coarse for a region of small plots.
+    """
     return audits.web_export_loss(load(spark, data_dir, "parcels", spread=True))
 
 
 def simplify_to_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each commune the gentlest tolerance that brings its land-cover map within a point budget."""
+    """Choose per commune the smallest tolerance, from 10 to 160 m, that cuts its cover to 30 % of the points.
+
+    `fits` is false where even the largest does not.
+    """
     return audits.simplify_to_budget(load(spark, data_dir, "land_cover", spread=True))
 
 

@@ -14,31 +14,41 @@ from arpent.sources.tables import load, table_path
 
 
 def feature_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the map files into the table `features`, one row per feature, and set broken files aside."""
+    """Unpack the published map files into the table `features`, geometry included.
+
+    Files that are not one whole FeatureCollection go to the table's quarantine, with the reason.
+    """
     files = load(spark, data_dir, "feature_files", spread=True)
     features = ingest_features(files, output_path(spark, out_dir, "features")).drop("coordinates")
     return features.select("file_id", "feature_no", *features.drop("file_id", "feature_no").columns)
 
 
 def feature_file_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the box that the map must zoom to for every published file."""
+    """Give each readable map file the west, south, east and north of all it contains.
+
+    A page can then frame its map before the file has loaded.
+    """
     return listings.file_bounds(parse_collections(load(spark, data_dir, "feature_files", spread=True)))
 
 
 def zone_parcel_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every published parcel map into its table of parcels, largest first."""
+    """Make the table shown under each published parcel map: crop, family and hectares, by size."""
     return listings.zone_parcel_list(_features_of(spark, data_dir, "parcels"), load(spark, data_dir, "crop_dictionary"))
 
 
 def zone_cover_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every published land-cover map into its table of polygons, largest first."""
+    """Make the table shown under each published cover map: cover, use and hectares, by size."""
     return listings.zone_cover_list(_features_of(spark, data_dir, "cover"))
 
 
 def zone_map_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, commune: str = HOME_COMMUNE
 ) -> DataFrame:
-    """File all maps under `maps` with an index, then fetch one commune's parcel maps and colour their features."""
+    """Serve one commune's published parcel maps, with names and palette indexes added.
+
+    All files are first laid out under `maps` with an index, if they have changed, so that only the commune's own are
+    read.
+    """
     folder = output_path(spark, out_dir, "maps")
     store = partial(archive.store_maps, load(spark, data_dir, "feature_files"))
     build_if_stale(spark, folder, [table_path(data_dir, "feature_files")], store)

@@ -9,36 +9,57 @@ from arpent.sources.tables import load
 
 
 def cover_at_parcel_centre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up the land-cover polygon under the centre of every parcel."""
+    """Drop each parcel's midpoint onto the land cover and report what it lands on.
+
+    It is the cheap cousin of `parcel_cover_overlay`. More than one hit means that cover polygons overlap there.
+    """
     return intersections.cover_at_parcel_centre(load(spark, data_dir, "parcels"), load(spark, data_dir, "land_cover"))
 
 
 def parcel_cover_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how much of each declared parcel lies on each kind of land cover."""
+    """Split each parcel's m² over the cover groups beneath it.
+
+    It shows, for instance, declared farmland that the cover layer has as wood or built land.
+    """
     return intersections.parcel_cover_overlay(load(spark, data_dir, "parcels"), load(spark, data_dir, "land_cover"))
 
 
 def parcel_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of parcels that claim the same ground, and how much of it."""
+    """Pair up parcels that share 1 m² or more, which suggests land declared twice.
+
+    Neighbours that merely touch are no pair.
+    """
     return intersections.parcel_overlaps(load(spark, data_dir, "parcels"))
 
 
 def dissolve_cover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each commune's polygons of one cover group into a single shape, for lighter maps."""
+    """Erase the borders between polygons of the same commune and cover group.
+
+    What is left draws much faster, and its area counts overlapping ground once.
+    """
     return landscape.dissolve_cover(load(spark, data_dir, "land_cover"))
 
 
 def cover_patches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the connected patches of each cover group, such as whole woods, across commune borders."""
+    """Label each polygon with the unbroken stretch of its cover group that it belongs to.
+
+    Polygons connect along shared segments, whatever their commune, so a forest is sized as one.
+    """
     return landscape.cover_patches(load(spark, data_dir, "land_cover"))
 
 
 def fill_missing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give polygons without a commune that of their nearest named neighbours."""
+    """Propose a commune for each unnamed polygon by walking from neighbour to neighbour.
+
+    Unnamed polygons are absent from profiles and commune maps. Few `hops` mean a safe guess.
+    """
     return landscape.fill_missing_zone(load(spark, data_dir, "land_cover"))
 
 
 def simplify_shared_borders(spark: SparkSession, data_dir: str, tolerance: float = WEB_TOLERANCE) -> DataFrame:
-    """Simplify the land cover so that neighbours keep one common border, with no new gaps or overlaps."""
+    """Thin the land cover border by border, so that polygons that fitted together still do.
+
+    Unlike with `simplify_layer`, no slivers show between neighbours. Borders with an open side are left as they are.
+    """
     cover = load(spark, data_dir, "land_cover", spread=True).select("polygon_id", "geom")
     return borders.simplify_shared_borders(cover, "polygon_id", tolerance=tolerance)

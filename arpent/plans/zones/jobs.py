@@ -19,19 +19,28 @@ from arpent.sources.tables import load, load_crops, load_layers
 
 
 def zone_crop_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish each commune's farming profile and map position, as `stats-commune.json`."""
+    """Write `stats-commune.json`: per commune, how much is farmed, how variedly, with what above all, and where.
+
+    The position is the mean of the stored envelopes, so no outline is read.
+    """
     profile = sort_rows(profiles.zone_crop_profile(*load_crops(spark, data_dir)), "commune", "departement")
     return write_json_array(profile, output_path(spark, out_dir, "stats-commune.json"))
 
 
 def zone_cover_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish each commune's land-cover profile and map position, as `stats-commune-ocs.json`."""
+    """Write `stats-commune-ocs.json`: per commune, its mapped land, number of codes, leading group and position.
+
+    The position is the mean of the stored envelopes, so no outline is read.
+    """
     profile = profiles.zone_cover_profile(load(spark, data_dir, "land_cover"))
     return write_json_array(sort_rows(profile, "commune"), output_path(spark, out_dir, "stats-commune-ocs.json"))
 
 
 def layer_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the four statistics files, and give each dashboard's headline figures as read back from them."""
+    """Write the four statistics files, then sum them into the key figures on top of each dashboard.
+
+    Going by the files rather than the layers keeps those figures in step with the charts below them.
+    """
     out_dir = out_dir or new_folder(spark)
     publishers = crop_stats, zone_crop_profile, cover_stats, zone_cover_profile
     stored = run_together(spark, *(partial(job, spark, data_dir, out_dir) for job in publishers))
@@ -44,40 +53,61 @@ def layer_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def overview_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every commune on the overview dot map of both layers, and find each map's centre."""
+    """Lay the communes out as dots, for each layer, around that layer's mean position.
+
+    `x` corrects for the narrowing of longitude, so a plain scatter plot is not stretched.
+    """
     crop_profiles = profiles.zone_crop_profile(*load_crops(spark, data_dir))
     return profiles.overview_maps(crop_profiles, profiles.zone_cover_profile(load(spark, data_dir, "land_cover")))
 
 
 def zone_farm_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each commune's declared farmland against all its mapped land."""
+    """Divide each commune's parcel hectares by its land-cover hectares.
+
+    A share above 1, or a commune that one layer lacks, points to duplicates or to names that differ.
+    """
     return profiles.zone_farm_share(load(spark, data_dir, "parcels"), load(spark, data_dir, "land_cover"))
 
 
 def zone_extents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each commune's true extent, and count the stored envelopes that miss their own outline."""
+    """Box each commune's land-cover outlines, and audit the stored envelopes on the way.
+
+    An envelope counts as bad if it is incomplete or leaves a point of its outline outside.
+    """
     return profiles.zone_extents(load(spark, data_dir, "land_cover"))
 
 
 def approx_zone_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many cover codes and land histories each commune and the whole layer have."""
+    """Sketch the number of different cover codes, and of different histories, per commune and overall.
+
+    A history is the combination of a polygon's cover and use codes of all years.
+    """
     return profiles.approx_zone_diversity(load(spark, data_dir, "land_cover"))
 
 
 def sample_map_preview(spark: SparkSession, data_dir: str, size: int = profiles.PREVIEW_SIZE) -> DataFrame:
-    """Draw a repeatable, weighted sample of polygons from every commune."""
+    """Keep `size` polygons of each commune, chosen by a hash, with weights that scale them back up.
+
+    The choice is the same on every run, so previews do not flicker.
+    """
     return profiles.sample_map_preview(load(spark, data_dir, "land_cover"), size)
 
 
 def zone_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every commune's file slug and page slug; where they differ, a page would look for the wrong file."""
+    """Number the commune names of each layer and give both of their slugs.
+
+    File names and page addresses are slugged by different rules; `slugs_agree` shows where that would break a link.
+    """
     names = for_each_layer(load_layers(spark, data_dir), lambda layer, _: distinct_values(layer, "nom_officiel"))
     manifest = zone_names.zone_manifest(names.select("layer", commune()), "commune", ["layer"])
     return manifest.withColumn("slugs_agree", manifest.file_slug == manifest.name_slug)
 
 
 def slug_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Before an export, find the commune names that would be written to the same file."""
+    """Name the communes whose map files would overwrite each other.
+
+    Exports leave such communes out, so run this first and correct the spellings.
+    """
     layers = load_layers(spark, data_dir)
     names = for_each_layer(layers, lambda layer, _: count_by(drop_missing(layer, "nom_officiel", "geom"), [commune()]))
     collisions = zone_names.slug_collisions(names.withColumnRenamed("n", "n_rows"), "commune", ["layer"])

@@ -11,7 +11,10 @@ from arpent.streaming.deliveries import stream_table
 
 
 def stream_crop_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep crop counts, hectares and shares current while parcel corrections stream in."""
+    """Adjust the totals per crop after each micro-batch of corrections.
+
+    The layer is totalled once; afterwards only the parcels that change are added and subtracted.
+    """
     folder = output_path(spark, out_dir, "live_crop_stats")
     parcels, dictionary = load_crops(spark, data_dir)
     totals = maintain_crop_totals(parcels, stream_table(spark, data_dir, "parcel_updates", folder), folder)
@@ -19,18 +22,27 @@ def stream_crop_stats(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_zone_cover_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the communes' land-cover profiles current while the layer is delivered file by file."""
+    """Grow the communes' cover profiles as the files of the layer come in.
+
+    Profiles can be shown before a delivery is complete, and end up equal to those of `zone_cover_profile`.
+    """
     folder = output_path(spark, out_dir, "live_cover_profiles")
     return maintain_cover_profiles(stream_table(spark, data_dir, "land_cover", folder), folder)
 
 
 def stream_update_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Monitor the corrections: changes per day and commune, without repeats, with late arrivals set aside."""
+    """Count the corrections made on each day in each commune.
+
+    A repeated delivery counts once. Those received over a week after they were made go to the table `late`.
+    """
     folder = output_path(spark, out_dir, "update_activity")
     return monitor_activity(stream_table(spark, data_dir, "parcel_updates", folder), folder)
 
 
 def stream_feature_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn streaming corrections into a feed of map-ready features, each written exactly once."""
+    """Translate each correction into an instruction for a live map: draw this feature, or remove that parcel.
+
+    The feed has each correction once, also after a restart.
+    """
     folder = output_path(spark, out_dir, "feature_feed")
     return feed_features(stream_table(spark, data_dir, "parcel_updates", folder), folder)
