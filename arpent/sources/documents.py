@@ -5,11 +5,10 @@ writes the documents in its share of the rows. A document that spans tasks, like
 in pieces that are joined afterwards. Each item has a line of its own, so the documents can be read in parallel too.
 """
 
-import os
 import posixpath
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import groupby, pairwise
@@ -18,15 +17,14 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.functions.geojson import COLLECTION_HEAD, COLLECTION_TAIL
 from arpent.sources import folders
-
-COPY_BYTES = 8 << 20
+from arpent.sources.splicing import Range, splice
 
 
 class Frame(NamedTuple):
@@ -57,12 +55,13 @@ def write_documents(rows: DataFrame, folder: str, frame: Frame, name: str | None
         write = partial(_write_share, folder=folder, bench=bench, frame=frame)
         pieces = defaultdict(list)
         # Each task reports two pieces at most.
-        for piece in sorted(rows.mapInArrow(write, "task long, file string, path string, size long").collect()):
+        for piece in sorted(rows.mapInArrow(write, "task long, file string, piece string, size long").collect()):
             pieces[piece.file].append(piece)
-        if name and not pieces:
+        whole = _join_pieces(spark, pieces, bench, frame)
+        if name and not whole:
             folders.write_text(spark, f"{bench}/empty", frame.head + frame.tail)
-            pieces[name].append(Row(path=folders.arrow_location(f"{bench}/empty")[1]))
-        _join_pieces(spark, pieces, folder, frame)
+            whole[name] = "empty"
+        _move_all(whole, bench, folder)
 
 
 def write_document(items: DataFrame, path: str, frame: Frame) -> None:
@@ -90,7 +89,7 @@ def retire_documents(files: DataFrame, folder: str) -> None:
             for file in batch["file"].to_pylist():
                 if fs.get_file_info(f"{root}/{file}").is_file:
                     _move(fs, f"{root}/{file}", f"{archive_root}/{file}")
-        yield from ()
+        return iter(())
 
     files.select("file").mapInArrow(move_out, "file string").collect()
 
@@ -101,17 +100,17 @@ def _write_share(batches: Iterable[pa.RecordBatch], folder: str, bench: str, fra
     fs.create_dir(bench_root)
     ends = []
     for file, runs in groupby(_runs(batches), key=itemgetter(0)):
-        path = f"{bench_root}/{uuid.uuid4().hex}"
-        with fs.open_output_stream(path) as out:
+        piece = uuid.uuid4().hex
+        with fs.open_output_stream(f"{bench_root}/{piece}") as out:
             out.write(frame.head.encode())
             for number, text in enumerate(text for _, text in runs if text.size):
                 out.write(SEPARATOR.encode() if number else b"")
                 out.write(text)
             out.write(frame.tail.encode())
-            ends.append({"task": TaskContext.get().partitionId(), "file": file, "path": path, "size": out.tell()})
+            ends.append({"task": TaskContext.get().partitionId(), "file": file, "piece": piece, "size": out.tell()})
         if len(ends) == 3:
             whole = ends.pop(1)
-            _move(fs, whole["path"], f"{root}/{whole['file']}")
+            _move(fs, f"{bench_root}/{whole['piece']}", f"{root}/{whole['file']}")
     if ends:
         yield pa.RecordBatch.from_pylist(ends)
 
@@ -126,67 +125,28 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
             yield file, joined[0].as_buffer()
 
 
-class _Copy(NamedTuple):
-    """A range of a piece and the text after it, and where both go in the joined document."""
-
-    piece: str
-    start: int
-    end: int
-    suffix: str
-    document: str
-    offset: int
-
-
-def _join_pieces(spark: SparkSession, pieces: dict[str, list[Row]], folder: str, frame: Frame) -> None:
-    """Copy the pieces of each document into one file, on the executors, and move it into the folder.
-
-    A mounted file system lets each piece be written at its offset by a task of its own. Others can only append, so
-    there one task strings the finished bytes of a document together.
-    """
-    fs, root = folders.arrow_location(folder)
+def _join_pieces(spark: SparkSession, pieces: Mapping[str, list[Row]], bench: str, frame: Frame) -> dict[str, str]:
+    """Join the pieces of each document; return where on the bench each whole document now is."""
+    whole, spliced = {}, {}
+    for file, parts in pieces.items():
+        whole[file] = parts[0].piece if len(parts) == 1 else f"{parts[0].piece}-joined"
+        if len(parts) > 1:
+            # Every piece is framed like a whole document; only the first head and the last tail are wanted.
+            starts = [0] + [len(frame.head)] * (len(parts) - 1)
+            suffixes = [SEPARATOR] * (len(parts) - 1) + [frame.tail]
+            spliced[whole[file]] = [
+                Range(part.piece, start, part.size - len(frame.tail), suffix.encode())
+                for part, start, suffix in zip(parts, starts, suffixes)
+            ]
+    splice(spark, bench, spliced)
+    return whole
+
+
+def _move_all(whole: Mapping[str, str], bench: str, folder: str) -> None:
+    (fs, root), (_, bench_root) = folders.arrow_location(folder), folders.arrow_location(bench)
     fs.create_dir(root)
-    copies = {file: list(_plan_copies(parts, frame)) for file, parts in pieces.items() if len(parts) > 1}
-    shares = list(copies.values())
-    if isinstance(fs, LocalFileSystem):
-        shares = [[copy] for share in shares for copy in share]
-
-    def copy_shares(batches):
-        for batch in batches:
-            for number in batch["id"].to_pylist():
-                _copy(folders.arrow_location(folder)[0], shares[number])
-        yield from ()
-
-    if shares:
-        n_tasks = min(len(shares), spark.sparkContext.defaultParallelism)
-        spark.range(len(shares), numPartitions=n_tasks).mapInArrow(copy_shares, "id long").collect()
-    finished = [copies[file][0].document if file in copies else parts[0].path for file, parts in pieces.items()]
     with ThreadPoolExecutor() as pool:
-        list(pool.map(partial(_move, fs), finished, [f"{root}/{file}" for file in pieces]))
-
-
-def _plan_copies(parts: list[Row], frame: Frame) -> Iterator[_Copy]:
-    """Every piece is framed like a whole document; only the first head and the last tail are wanted."""
-    offset = 0
-    for part in parts:
-        start, end = 0 if part is parts[0] else len(frame.head), part.size - len(frame.tail)
-        suffix = frame.tail if part is parts[-1] else SEPARATOR
-        yield _Copy(part.path, start, end, suffix, f"{parts[0].path}-joined", offset)
-        offset += end - start + len(suffix)
-
-
-def _copy(fs: FileSystem, copies: list[_Copy]) -> None:
-    if isinstance(fs, LocalFileSystem):
-        # Writing through keeps a network file system from caching pages that a neighbouring task also writes to.
-        out = open(os.open(copies[0].document, os.O_WRONLY | os.O_CREAT | os.O_DSYNC, 0o666), "wb")
-        out.seek(copies[0].offset)
-    else:
-        out = fs.open_output_stream(copies[0].document)
-    with out:
-        for copy in copies:
-            with fs.open_input_file(copy.piece) as piece:
-                for position in range(copy.start, copy.end, COPY_BYTES):
-                    out.write(piece.read_at(min(COPY_BYTES, copy.end - position), position))
-            out.write(copy.suffix.encode())
+        list(pool.map(lambda file: _move(fs, f"{bench_root}/{whole[file]}", f"{root}/{file}"), whole))
 
 
 def _move(fs: FileSystem, source: str, target: str) -> None:

@@ -18,6 +18,8 @@ from pyspark.sql import SparkSession
 from arpent import __version__
 from arpent.sources import web
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and host, so that it means the same place to Spark and to Python tasks."""
@@ -75,6 +77,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         file.write(text.encode())
 
 
+def can_concatenate(spark: SparkSession, folder: str) -> bool:
+    """Whether the file system can join files by itself."""
+    fs, location = _hadoop(spark, folder)
+    return fs.hasPathCapability(location, "fs.capability.paths.concat")
+
+
+def concatenate(spark: SparkSession, empty_file: str, *others: str) -> None:
+    """Let the file system turn other files of a folder into the content of an empty one."""
+    fs, target = _hadoop(spark, empty_file)
+    sources = spark.sparkContext._gateway.new_array(getattr(spark._jvm, _HADOOP_PATH), len(others))
+    for number, other in enumerate(others):
+        sources[number] = _hadoop(spark, other)[1]
+    fs.concat(target, sources)
+
+
 def beside(path: str, area: str) -> str:
     """The place for what belongs to an output but not in it: `a/b` has its quarantine in `a/_quarantine/b`."""
     parent, name = posixpath.split(path.rstrip("/"))
@@ -130,5 +147,5 @@ def _rename(spark: SparkSession, source: str, target: str) -> bool:
 
 
 def _hadoop(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, _HADOOP_PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -22,11 +22,19 @@ from arpent.sources.tables import SchemaError, load, register_records, scan_laye
 from tests.support.tables import assert_same_rows, frame, plan_of, read_json, stored_rows, write_rows
 
 
-@pytest.mark.parametrize("appends_only", [False, True])
-def test_a_document_that_spans_tasks_is_joined_in_order(spark, scattered, tmp_path, monkeypatch, appends_only):
-    if appends_only:
+@pytest.mark.parametrize("store", ["writes at offsets", "joins files", "only appends"])
+def test_a_document_that_spans_tasks_is_joined_in_order(spark, scattered, tmp_path, monkeypatch, store):
+    def without_checksums(session, path, locate=folders._hadoop):
+        fs, location = locate(session, path)
+        return fs.getRawFileSystem(), location
+
+    if store != "writes at offsets":
         remote = arrow_fs.SubTreeFileSystem("/", arrow_fs.LocalFileSystem())
         monkeypatch.setattr(folders, "arrow_location", lambda path: (remote, path.removeprefix("file:/")))
+    if store == "joins files":
+        monkeypatch.setattr(folders, "_hadoop", without_checksums)
+    assert folders.can_concatenate(spark, str(tmp_path)) == (store == "joins files")
+
     name = F.when(F.col("id").between(50, 249), "hot").otherwise(F.floor(F.col("id") / 2).cast("string"))
     rows = spark.range(300).orderBy("id").select(name.alias("file"), F.col("id").cast("string").alias("item"))
     write_documents(rows, str(tmp_path / "out"), JSON_ARRAY)
