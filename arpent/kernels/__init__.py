@@ -1,6 +1,6 @@
 """NumPy steps that tasks apply to one Arrow batch, for what Spark has no expression for.
 
-No step loops over rows. A batch is a few flat arrays (`shapes`), read from and written to WKB (`wkb`), and each step
+No step loops over points. A batch is a few flat arrays (`shapes`), read from and written to WKB (`wkb`), and each step
 handles all its rings at once. Points are complex numbers, which makes one array of x and y, subtracts them as vectors
 and compares them by x and then y. Whatever relates one row to another is left to Spark, in `arpent.operators`.
 """

@@ -1,5 +1,8 @@
 """Between Arrow columns of well-known binary and `Shapes`, a whole batch at a time."""
 
+import struct
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -63,38 +66,61 @@ def encode(shapes: Shapes, is_null: np.ndarray | None = None) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), shapes.n_shapes, buffers).cast(pa.binary())
 
 
+class _Unreadable(Exception):
+    """A value's structure is broken in the way that the fault code in `args` tells."""
+
+
 def _find_rings(data: np.ndarray, start: np.ndarray, end: np.ndarray, fault: np.ndarray):
-    """Walk through all values side by side, one ring per step, noting faults on the way."""
-    big_endian, kind, count = _header(data, start)
+    """Which values are MultiPolygons, and each ring's row, position, size, role and byte order. Faults are noted.
+
+    Nearly all values are one ring behind one or two headers, which is checked for all at once. The rest are walked.
+    """
+    _, kind, n_members = _header(data, start)
     is_multi = kind == MULTIPOLYGON
-    cursor = start + HEADER_BYTES * is_multi
-    members_left, rings_left = np.where(is_multi, count, 1), np.zeros_like(count)
-    _flag(fault, np.flatnonzero(start + HEADER_BYTES > end), CUT_SHORT)
-
-    found = [np.zeros((5, 0), np.int64)]
-    live = np.arange(len(start))
-    while len(live := live[(fault[live] == READABLE) & (members_left[live] + rings_left[live] > 0)]):
-        at_shell = rings_left[live] == 0
-        if len(rows := live[at_shell]):
-            big_endian[rows], kind, rings_left[rows] = _header(data, cursor[rows])
-            members_left[rows] -= 1
-            cursor[rows] += HEADER_BYTES
-            _flag(fault, rows[cursor[rows] > end[rows]], CUT_SHORT)
-            _flag(fault, rows[kind != POLYGON], WRONG_TYPE)
-
-        at_ring = (fault[live] == READABLE) & (rings_left[live] > 0)
-        rows = live[at_ring]
-        size, position = _count(data, cursor[rows], big_endian[rows]), cursor[rows] + COUNT_BYTES
-        rings_left[rows] -= 1
-        cursor[rows] = position + POINT_BYTES * size
-        fault[rows] = np.where(cursor[rows] > end[rows], CUT_SHORT, np.where(size < 4, SHORT_RING, READABLE))
-        found.append(np.array((rows, position, size, at_shell[at_ring], big_endian[rows]))[:, fault[rows] == READABLE])
-
-    _flag(fault, np.flatnonzero(cursor < end), TRAILING_BYTES)
-    rings = np.concatenate(found, axis=1)
+    polygon_at = start + HEADER_BYTES * is_multi
+    big_endian, kind, n_rings = _header(data, polygon_at)
+    size, position = _count(data, polygon_at + HEADER_BYTES, big_endian), polygon_at + HEADER_BYTES + COUNT_BYTES
+    is_plain = (n_members == 1) & (kind == POLYGON) & (n_rings == 1) & (fault == READABLE)
+    is_plain &= (size >= 4) & (position + POINT_BYTES * size == end)
+    plain = np.array((np.arange(len(start)), position, size, is_plain, big_endian))[:, is_plain]
+
+    walked = []
+    for row in np.flatnonzero(~is_plain & (fault == READABLE)).tolist():
+        try:
+            walked += [(row, *ring) for ring in _walk(data.data[: end[row]], int(start[row]))]
+        except struct.error:
+            fault[row] = CUT_SHORT
+        except _Unreadable as error:
+            fault[row] = error.args[0]
+    rings = np.concatenate((plain, np.array(walked, np.int64).reshape(-1, len(plain)).T), axis=1)
     return is_multi, rings[:, np.argsort(rings[0], kind="stable")]
 
 
+def _walk(data: memoryview, at: int) -> Iterator[tuple[int, int, bool, bool]]:
+    """Step from ring to ring through the value that starts `at` and ends with the data."""
+
+    def header(*kinds: int) -> tuple[str, int, int]:
+        order = {0: ">", 1: "<"}.get(struct.unpack_from("B", data, at)[0])
+        kind, count = struct.unpack_from(f"{order or '<'}II", data, at + 1)
+        if not order or kind not in kinds:
+            raise _Unreadable(WRONG_TYPE)
+        return order, kind, count
+
+    _, kind, count = header(POLYGON, MULTIPOLYGON)
+    at += HEADER_BYTES if kind == MULTIPOLYGON else 0
+    for _ in range(count if kind == MULTIPOLYGON else 1):
+        order, _, n_rings = header(POLYGON)
+        at += HEADER_BYTES
+        for ring_no in range(n_rings):
+            (size,) = struct.unpack_from(f"{order}I", data, at)
+            if size < 4:
+                raise _Unreadable(SHORT_RING)
+            yield at + COUNT_BYTES, size, ring_no == 0, order == ">"
+            at += COUNT_BYTES + POINT_BYTES * size
+    if at != len(data):
+        raise _Unreadable(CUT_SHORT if at > len(data) else TRAILING_BYTES)
+
+
 def _header(data: np.ndarray, at: np.ndarray):
     """Byte order, type (0 if the byte order is unknown) and number of children."""
     big_endian = data[at] == 0

@@ -1,7 +1,8 @@
 """The union of the outlines of each group, computed like an aggregate: partial unions first, then merges."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from arpent.kernels import tracing, wkb
 from arpent.kernels.arrays import distinct
 from arpent.kernels.shapes import Shapes
 
-# Rows in one partial union, partitions whose unions one merge takes, and piled-up shapes that are merged at once.
+# Rows in one partial union, slices or partitions whose unions one merge takes, and piled shapes merged at once.
 ROWS_PER_UNION = 2_500
 FAN_IN = 32
 PILE_HEIGHT = 6
@@ -26,8 +27,9 @@ def dissolve(layer: DataFrame, keys: Sequence[str], nearby: Sequence[Column | st
     compact stretch of land whose inner borders vanish there. Later steps see only what is left, which is about the
     size of the result, and rework only the seams. The `nearby` columns affect speed alone.
     """
-    rows = layer.where(F.isnotnull(geom)).orderBy(*keys, *nearby).select(*keys, geom)
-    unions = rows.mapInArrow(partial(_partial_unions, keys=keys, geom=geom), rows.schema.toDDL() + ", n_sources long")
+    ordered = layer.where(F.isnotnull(geom)).orderBy(*keys, *nearby)
+    rows = ordered.select(*keys, geom, F.lit(1).cast("long").alias("n_sources"))
+    unions = rows.mapInArrow(partial(_partial_unions, keys=keys, geom=geom), rows.schema)
 
     n_blocks = int(layer.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     unions = unions.withColumn("block", F.spark_partition_id())
@@ -45,14 +47,25 @@ def _gather(unions: DataFrame, keys: Sequence[Column | str], geom: str) -> DataF
 
 
 def _partial_unions(batches: Iterable[pa.RecordBatch], keys: Sequence[str], geom: str) -> Iterator[pa.RecordBatch]:
+    """Unite a task's rows slice by slice, and close the seams between its slices before anything is shuffled."""
     slices = (batch.slice(start, ROWS_PER_UNION) for batch in batches for start in range(0, len(batch), ROWS_PER_UNION))
-    for rows in slices:
-        shapes, fault = wkb.decode(rows[geom])
-        group, first = distinct(*(np.asarray(rows[key].dictionary_encode("encode").indices) for key in keys))
-        union = tracing.merge(*_flatten_piles(tracing.regions(shapes), group), len(first))
-        n_sources = np.bincount(group[fault == wkb.READABLE], minlength=len(first))
-        columns = {key: rows[key].take(first) for key in keys} | {geom: wkb.encode(union), "n_sources": n_sources}
-        yield pa.record_batch(columns).filter(n_sources > 0)
+    unions = (_unite(rows, keys, geom, _merge_outlines) for rows in slices)
+    while run := list(islice(unions, FAN_IN)):
+        yield _unite(pa.concat_batches(run), keys, geom, tracing.merge_at_seams) if len(run) > 1 else run[0]
+
+
+def _unite(rows: pa.RecordBatch, keys: Sequence[str], geom: str, merge: Callable[..., Shapes]) -> pa.RecordBatch:
+    """One row for each key that has a readable outline."""
+    shapes, fault = wkb.decode(rows[geom])
+    group, first = distinct(*(np.asarray(rows[key].dictionary_encode("encode").indices) for key in keys))
+    n_sources = np.bincount(group, np.asarray(rows["n_sources"]) * (fault == wkb.READABLE)).astype(np.int64)
+    union = wkb.encode(merge(shapes, group, len(first)))
+    columns = {key: rows[key].take(first) for key in keys} | {geom: union, "n_sources": n_sources}
+    return pa.record_batch(columns).filter(n_sources > 0)
+
+
+def _merge_outlines(shapes: Shapes, group: np.ndarray, n_groups: int) -> Shapes:
+    return tracing.merge(*_flatten_piles(tracing.regions(shapes), group), n_groups)
 
 
 def _flatten_piles(regions: Shapes, group: np.ndarray) -> tuple[Shapes, np.ndarray]:

@@ -50,7 +50,7 @@ def zone_map_features(
     read.
     """
     folder = output_path(spark, out_dir, "maps")
-    store = partial(archive.store_maps, load(spark, data_dir, "feature_files"))
+    store = partial(archive.store_maps, load(spark, data_dir, "feature_files", spread=True))
     build_if_stale(spark, folder, [table_path(data_dir, "feature_files")], store)
     features = archive.read_commune(spark, folder, commune, "parcels")
     return listings.coloured_features(features, load(spark, data_dir, "crop_dictionary"))

@@ -21,7 +21,8 @@ def parcel_cover_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It shows, for instance, declared farmland that the cover layer has as wood or built land.
     """
-    return intersections.parcel_cover_overlay(load(spark, data_dir, "parcels"), load(spark, data_dir, "land_cover"))
+    parcels = load(spark, data_dir, "parcels", spread=True)
+    return intersections.parcel_cover_overlay(parcels, load(spark, data_dir, "land_cover"))
 
 
 def parcel_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

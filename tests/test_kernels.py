@@ -197,7 +197,7 @@ def test_absurd_coordinates_do_not_upset_the_rest_of_a_batch(blobs):
 
 SOUND_VALUES = [
     slow.to_wkb(shape, multi, order)
-    for shape in ([], [[square(0, 0, 4), square(1, 1)]], [[square(0, 0)], [], [square(2, 2)]])
+    for shape in ([], [[square(0, 0)]], [[square(0, 0, 4), square(1, 1)]], [[square(0, 0)], [], [square(2, 2)]])
     for multi in (False, True)
     for order in "<>"
 ]
@@ -220,6 +220,22 @@ def test_decoding_accepts_exactly_the_readable_values(values):
     assert list(map(slow.from_wkb, again)) == list(map(slow.from_wkb, values))
 
 
+def test_decoding_names_the_fault():
+    # Made up for the test: values damaged on purpose.
+    sound = slow.to_wkb([[square(0, 0)]])
+    faults = {
+        sound: wkb.READABLE,
+        None: wkb.MISSING,
+        sound[:-1]: wkb.CUT_SHORT,
+        sound + b"\0": wkb.TRAILING_BYTES,
+        b"\2" + sound[1:]: wkb.WRONG_TYPE,
+        slow.to_wkb([[ring(0, 0, 1, 1)]]): wkb.SHORT_RING,
+        slow.to_wkb([[square(0, 0)[:-1]]]): wkb.OPEN_RING,
+        slow.to_wkb([[ring(0, 0, 1, np.inf, 1, 1)]]): wkb.NOT_FINITE,
+    }
+    assert wkb.decode(pa.array(list(faults)))[1].tolist() == list(faults.values())
+
+
 def test_members_may_have_their_own_byte_order():
     members = slow.to_wkb([[square(0, 0)]], order=">") + slow.to_wkb([[square(2, 2)]])
     shapes, _ = wkb.decode(pa.array([struct.pack("<BII", 1, 6, 2) + members]))
