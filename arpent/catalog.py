@@ -1,7 +1,7 @@
 """Finding the jobs, and the SQL that states their results."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
@@ -21,9 +21,9 @@ TOPICS = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(topics: Sequence[str] = TOPICS) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of each topic's `jobs` module."""
-    modules = [import_module(f"{topic}.jobs") for topic in TOPICS]
+    modules = [import_module(f"{topic}.jobs") for topic in topics]
     return {
         name: member
         for module in modules

@@ -5,25 +5,25 @@ import inspect
 import typing
 from collections.abc import Callable, Sequence
 
-from arpent.catalog import jobs
+from arpent.catalog import TOPICS, jobs
 from arpent.session import build_session
 from arpent.sources.tables import write_table
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and show the start of its result or store all of it."""
-    options = vars(_parser().parse_args(arguments))
-    job, result_path, n_rows = jobs()[options.pop("job")], options.pop("result"), options.pop("show")
+def main(arguments: Sequence[str] | None = None, topics: Sequence[str] = TOPICS) -> None:
+    """Run one of the topics' jobs, and show the start of its result or store all of it."""
+    options = vars(_parser(topics).parse_args(arguments))
+    job, result_path, n_rows = jobs(topics)[options.pop("job")], options.pop("result"), options.pop("show")
     result = job(build_session(), **options)
     if result_path:
         result = write_table(result, result_path)
     result.show(n_rows, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="arpent", description="Statistics and map exports for polygon layers.")
+def _parser(topics: Sequence[str]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="arpent", description="Run a job on a folder of Parquet tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(topics).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.add_argument("data_dir", help="the folder of input tables")

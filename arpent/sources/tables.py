@@ -29,13 +29,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """An input table, checked against its declared schema.
+    """An input table, checked against its declared schema. See `read_table` for `spread`."""
+    return read_table(spark, table_path(data_dir, name), TABLES[name], spread)
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType, spread: bool = False) -> DataFrame:
+    """The columns of `schema` from a Parquet table.
 
     Ask for `spread` before costly work per row: a table that is too small or has too few row groups to keep the cores
     busy is then dealt out over them. Any other table is not shuffled for this.
     """
-    path = table_path(data_dir, name)
-    table = scan_layer(spark, path, TABLES[name])
+    table = scan_layer(spark, path, schema)
     return _spread(table, folders.size_of(spark, path)) if spread and not web.is_url(path) else table
 
 

@@ -38,6 +38,13 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def sample_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def awkward(spark, tmp_path_factory):
     folder = write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
@@ -50,7 +57,7 @@ def tables(request, spark, tmp_path_factory):
     if request.param == "awkward":
         chosen = request.getfixturevalue("awkward")
     else:
-        chosen = Tables(spark, Path(os.environ["TEST_DATA_DIR"], request.param), tmp_path_factory.mktemp("out"))
+        chosen = Tables(spark, request.getfixturevalue("sample_data") / request.param, tmp_path_factory.mktemp("out"))
     chosen.run_ahead(name for name in jobs() if any(name in test.name for test in request.session.items))
     return chosen
 
