@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.scratch import checkpoint
@@ -11,13 +11,15 @@ MAX_BROADCAST_ROWS = 200_000
 ROWS_PER_SALT = 500_000
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame, n_items: Column | None = None) -> DataFrame:
     """Compute a narrow table once, and mark it for broadcasting only if its row count allows that.
 
-    A larger one is joined through a shuffle, in which adaptive execution splits hot keys.
+    A row that holds arrays counts as `n_items` rows. A larger table is joined through a shuffle, in which adaptive
+    execution splits hot keys.
     """
     lookup = checkpoint(lookup)
-    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+    size = lookup.count() if n_items is None else lookup.agg(F.sum(n_items)).first()[0] or 0
+    return F.broadcast(lookup) if size <= MAX_BROADCAST_ROWS else lookup
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, how: str = "inner") -> DataFrame:
