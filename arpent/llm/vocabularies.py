@@ -99,7 +99,8 @@ def _encode_by_word(encode: Callable[[str], list[int]], texts: pa.Array) -> pa.L
     data, text_starts = np.frombuffer(joined, np.uint8), offsets(pc.binary_length(texts).to_numpy())
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~np.isin(data[spaces + 1], list(WHITE_SPACE_LEADS))]] = is_cut[text_starts] = True
+    is_cut[text_starts] = True
+    is_cut[spaces[~is_cut[spaces + 1] & ~np.isin(data[spaces + 1], list(WHITE_SPACE_LEADS))]] = True
     cuts = np.flatnonzero(is_cut)
 
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined)).dictionary_encode()
