@@ -64,7 +64,7 @@ def matches(fingerprint: ColumnOrName, other: ColumnOrName) -> Column:
             ),
         )
 
-    return let(as_column(fingerprint), lambda ours: let(as_column(other), lambda theirs: located(ours, theirs)))
+    return let(F.array(fingerprint, other), lambda both: located(both[0], both[1]))
 
 
 def digest(fingerprint: ColumnOrName) -> Column:
