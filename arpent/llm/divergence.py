@@ -6,14 +6,15 @@ references are learnt from all documents of a corpus. Everything is made of Spar
 """
 
 import math
+import string
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arpent.functions.columns import computed_once
 from arpent.llm.repetition import fails_basic_rule, text_counts
-from arpent.llm.rows import let, spare_name, total, with_fields
+from arpent.llm.rows import let, spare_name, total, with_fields, words
 from arpent.operators.joins import broadcast_if_small
 from arpent.scratch import scratch_table
 
@@ -25,8 +26,8 @@ CHARACTER_CLASSES = {
     "digits": r"\p{N}+",
     "punctuation": r"[\p{P}&&[^#%&*@\\_{}]]+",
 }
-LETTERS = r"[\p{L}\p{M}]+"
-LONGEST_COMMON_WORD = 30
+COMMON_WORD = r"^[\p{L}\p{M}]{1,30}\z"
+N_COMMON_WORDS = 20
 # Shares are summed as whole millionths, whose total does not depend on the order of the rows.
 PARTS = 1_000_000
 
@@ -55,8 +56,8 @@ class Limit(NamedTuple):
 class Limits(NamedTuple):
     """The limits for both histograms."""
 
-    characters: Limit = Limit(max_distance=0.15, allowance=15, min_length=100)
-    words: Limit = Limit(max_distance=0.18, allowance=6, min_length=30)
+    character: Limit = Limit(max_distance=0.15, allowance=15, min_length=100)
+    word: Limit = Limit(max_distance=0.18, allowance=6, min_length=30)
 
 
 def jensen_shannon(counts: Column, others: Column) -> Column:
@@ -72,113 +73,128 @@ def jensen_shannon(counts: Column, others: Column) -> Column:
     return F.sqrt(F.greatest(total(gains, "double") / math.log(2), F.lit(0.0)))
 
 
-def language_references(
-    docs: DataFrame, limits: Limits = Limits(), n_common_words: int = 20, min_documents: int = 10
-) -> DataFrame:
-    """One row per `lang` with its `common_words` and its usual histograms of `characters` and of `words`.
+def apply_quality_rules(docs: DataFrame, limits: Limits = Limits(), without: Sequence[str] = ()) -> DataFrame:
+    """Judge each whole `text` by the basic rule, and against the references that all rows of its `lang` make.
 
-    The common words are those that the most documents have; ties go by code point. A reference is the mean of the
-    documents' histograms, taken twice: over all, and then over those within the limits of that first mean, so that junk
-    does not pull it its way. Every row weighs the same, repeats included. A histogram that rests on fewer than
-    `min_documents` is null. Rows without a language count as a language of their own, which has no common words.
+    Adds the columns of `measure` and `judge`. The measured rows are stored on the way, so name the columns that the
+    result can do `without`. To take the references from another corpus, call the four steps with it.
+
+    A null or empty text fails the basic rule. Rows without a language count as a language of their own, which has no
+    common words. A distance right at the limit passes, repeated rows all stay, and an empty table gives an empty one.
     """
-    texts = docs.select("lang", "text")
-    common = broadcast_if_small(_common_words(texts, n_common_words))
-    profiles = texts.join(common, "lang", "left").withColumn("profile", computed_once(_profile(F.col("common_words"))))
-    profiles = scratch_table(profiles.select("lang", "profile"))
+    measured = scratch_table(measure(docs, common_words(docs)).drop(*without))
+    return judge(measured, language_references(measured, limits), limits)
+
 
-    rough = _mean_histograms(profiles, limits, n_common_words, min_documents)
-    compared = _attach(profiles, rough, "reference")
-    usual = compared.where(_verdict(F.col("profile"), F.col("reference"), limits)["is_usual"])
-    return _mean_histograms(usual, limits, n_common_words, min_documents).join(common, "lang", "left")
+def common_words(docs: DataFrame, n_words: int = N_COMMON_WORDS) -> DataFrame:
+    """For each `lang`, the `words` of letters alone that the most documents have. Ties go by code point.
 
+    Spark keeps each task's leading words before it ranks, so no task sorts a language's vocabulary.
+    """
+    uses = docs.where("lang IS NOT NULL").select("lang", F.explode(F.array_distinct(words("text"))).alias("word"))
+    # The pattern comes in with the count, so that it is tried once per word, not once per use.
+    counts = uses.groupBy("lang", "word").agg(F.when(F.col("word").rlike(COMMON_WORD), F.count("*")).alias("n"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    leading = counts.where("n > 0").withColumn("place", place).where(F.col("place") <= n_words)
+    return leading.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("words"))
 
-def apply_quality_rules(docs: DataFrame, references: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Judge each whole `text` by the basic rule and against the references of its `lang`.
 
-    Adds the counts of `text_counts`, `base_failed`, `kept`, `character_distance` and `word_distance`. A distance is
-    null, and no reason to reject, if the text is below the minimum length or its language has no reference. A null or
-    empty text fails the basic rule. A distance right at the limit passes, and repeated rows all stay.
+def measure(docs: DataFrame, common: DataFrame) -> DataFrame:
+    """Add the counts of `text_counts`, and the histograms `character_counts` and `word_counts`.
+
+    The last bin of each holds all the rest. The second is null if the language has no common words.
     """
-    name = spare_name(docs, "_reference")
-    reference = F.col(name)
-    verdict = let(_profile(reference["common_words"]), lambda profile: _verdict(profile, reference, limits))
-
-    def fields(counts: Column, verdict: Column) -> Column:
-        base_failed = fails_basic_rule(counts["n_words"], counts["n_repeat_words"])
-        return (
-            counts.withField("base_failed", base_failed)
-            .withField("kept", ~base_failed & verdict["is_usual"])
-            .withField("character_distance", verdict["characters"])
-            .withField("word_distance", verdict["words"])
-        )
+    name, longest = spare_name(docs, "_common"), F.array_max(F.transform("words", F.octet_length))
+    lists = common.select("lang", "words", F.array_join("words", ",").alias("listed"), longest.alias("longest"))
 
-    judged = let(text_counts("text"), lambda counts: let(verdict, lambda found: fields(counts, found)))
-    return with_fields(_attach(docs, references, name), judged).drop(name)
+    def fields(found: Column) -> Column:
+        def with_histograms(counts: Column) -> Column:
+            counts = counts.withField("character_counts", _by_class(counts["word_chars"]))
+            return counts.withField("word_counts", _by_common_word(found, F.col(name)))
 
+        return let(text_counts("text", found), with_histograms)
+
+    return with_fields(_attach(docs, lists, name, "words"), let(words("text"), fields)).drop(name)
 
-def _attach(rows: DataFrame, references: DataFrame, name: str) -> DataFrame:
-    """Add the reference of each row's language as a struct."""
-    packed = broadcast_if_small(references.select(F.struct(*references.columns).alias(name)))
-    return rows.join(packed, F.col("lang").eqNullSafe(F.col(name)["lang"]), "left")
 
+def language_references(measured: DataFrame, limits: Limits = Limits(), min_documents: int = 10) -> DataFrame:
+    """For each `lang` of a stored result of `measure`, its usual `character` and `word` histograms.
 
-def _letter_runs() -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(LETTERS), 0)
+    A reference is the mean of the documents' histograms, taken twice: over all, and then over those within the limits
+    of that first mean, so that junk does not pull it its way. Every row that is long enough weighs the same. A
+    histogram that rests on fewer than `min_documents` is empty.
+    """
+    measured = measured.select("lang", "n_words", "n_repeat_words", "character_counts", "word_counts")
+    rough = _mean_histograms(measured, limits, min_documents)
+    return _mean_histograms(judge(measured, rough, limits).where("kept"), limits, min_documents)
 
 
-def _common_words(texts: DataFrame, n_words: int) -> DataFrame:
-    """Spark keeps each task's leading words before it ranks, so that no task sorts a language's vocabulary."""
-    uses = texts.where("lang IS NOT NULL").select("lang", F.explode(F.array_distinct(_letter_runs())).alias("word"))
-    counts = uses.where(F.length("word") <= LONGEST_COMMON_WORD).groupBy("lang", "word").count()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    leading = counts.withColumn("place", place).where(F.col("place") <= n_words)
-    return leading.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common_words"))
+def judge(measured: DataFrame, references: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Add `base_failed`, `kept`, `character_distance` and `word_distance` to the result of `measure`.
+
+    A distance is null, and no reason to reject, if the text is below the minimum length or has no reference.
+    """
+    name, kinds = spare_name(measured, "_reference"), limits._asdict().items()
+    base_failed = fails_basic_rule(F.col("n_words"), F.col("n_repeat_words"))
+    distances = F.struct(*(limit.distance(F.col(f"{kind}_counts"), F.col(name)[kind]).alias(kind) for kind, limit in kinds))
 
+    def fields(found: Column) -> Column:
+        by_characters, by_words = (limit.admits(F.col(f"{kind}_counts"), found[kind]) for kind, limit in kinds)
+        verdicts = base_failed.alias("base_failed"), (~base_failed & by_characters & by_words).alias("kept")
+        return F.struct(*verdicts, *(found[kind].alias(f"{kind}_distance") for kind, _ in kinds))
 
-def _profile(common_words: Column) -> Column:
-    """The text's counts of `characters` and `words`. The last bin of each holds all the rest."""
+    return with_fields(_attach(measured, references, name, "word"), let(distances, fields)).drop(name)
 
-    def by_class(rest: Column, patterns: list[str]) -> Column:
-        # Each class is taken out in turn, so that only the first patterns run over many characters.
+
+def _attach(rows: DataFrame, by_language: DataFrame, name: str, largest: str) -> DataFrame:
+    """Add the row of each row's language as a struct. Its `largest` array counts towards the size of a broadcast."""
+    packed = broadcast_if_small(by_language.select(F.struct("*").alias(name)), F.size(F.col(name)[largest]) + 1)
+    return rows.join(packed, F.col("lang").eqNullSafe(F.col(name)["lang"]), "left")
+
+
+def _by_class(word_chars: Column) -> Column:
+    """Most characters are ASCII white space or a to z. One quick pattern takes them out before the slow ones run."""
+
+    def counts(rest: Column, patterns: list[str]) -> Column:
         if not patterns:
             return F.array(F.length(rest))
         return let(
             F.regexp_replace(rest, patterns[0], ""),
-            lambda left: F.concat(F.array(F.length(rest) - F.length(left)), by_class(left, patterns[1:])),
+            lambda left: F.concat(F.array(F.length(rest) - F.length(left)), counts(left, patterns[1:])),
         )
 
-    def by_word(runs: Column, common: Column) -> Column:
-        def counts(hits: Column) -> Column:
-            each = F.transform(common, lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
-            return F.concat(each, F.array(F.size(runs) - F.size(hits)))
+    def with_plain(rest: Column) -> Column:
+        plain = F.array(word_chars - F.length(rest), F.length(text) - word_chars)
+        return F.zip_with(counts(rest, list(CHARACTER_CLASSES.values())), plain, lambda a, b: a + F.coalesce(b, F.lit(0)))
 
-        return let(F.filter(runs, lambda run: F.array_contains(common, run)), counts)
+    text = F.coalesce("text", F.lit(""))
+    return let(F.regexp_replace(text, f"[{string.ascii_lowercase}{string.whitespace}]+", ""), with_plain)
 
-    characters = by_class(F.coalesce("text", F.lit("")), list(CHARACTER_CLASSES.values()))
-    words = let(_letter_runs(), lambda runs: let(common_words, lambda common: by_word(runs, common)))
-    return F.struct(characters.alias("characters"), F.when(common_words.isNotNull(), words).alias("words"))
 
+def _by_common_word(found: Column, common: Column) -> Column:
+    def place(word: Column) -> Column:
+        return F.when(F.octet_length(word) <= common["longest"], F.find_in_set(word, common["listed"])).otherwise(0)
 
-def _verdict(profile: Column, reference: Column, limits: Limits) -> Column:
-    """The distances of `characters` and of `words`, and whether the document `is_usual` by both."""
-    by_name = limits._asdict()
-    distances = F.struct(*(limit.distance(profile[name], reference[name]).alias(name) for name, limit in by_name.items()))
+    def counts(hits: Column) -> Column:
+        each = F.transform(common["words"], lambda _, index: F.size(hits) - F.size(F.array_remove(hits, index + 1)))
+        return F.concat(each, F.array(F.size(found) - F.size(hits)))
 
-    def judged(found: Column) -> Column:
-        by_characters, by_words = (limit.admits(profile[name], found[name]) for name, limit in by_name.items())
-        return found.withField("is_usual", by_characters & by_words)
+    return let(F.array_remove(F.transform(found, place), 0), counts)
 
-    return let(distances, judged)
 
-
-def _mean_histograms(profiles: DataFrame, limits: Limits, n_common_words: int, min_documents: int) -> DataFrame:
+def _mean_histograms(measured: DataFrame, limits: Limits, min_documents: int) -> DataFrame:
     """Per language, the summed shares of the documents that are long enough to be judged."""
-    means = []
-    for (name, limit), n_bins in zip(limits._asdict().items(), (len(CHARACTER_CLASSES) + 1, n_common_words + 1)):
-        counts, length = F.col("profile")[name], F.col(f"n_{name}")
-        is_judged = total(counts) >= max(limit.min_length, 1)
-        profiles = profiles.withColumn(f"n_{name}", F.when(is_judged, total(counts)))
-        sums = F.array(*(F.sum((F.get(counts, bin_) / length * PARTS).cast("long")) for bin_ in range(n_bins)))
-        means.append(F.when(F.count(length) >= min_documents, F.array_compact(sums)).alias(name))
-    return profiles.groupBy("lang").agg(*means)
+
+    def shares(kind: str, limit: Limit) -> Column:
+        counts = F.col(f"{kind}_counts")
+        parts = let(total(counts), lambda whole: F.transform(counts, lambda count: (count / whole * PARTS).cast("long")))
+        return F.when(total(counts) >= max(limit.min_length, 1), parts).otherwise(F.array()).alias(kind)
+
+    def summed(kind: str) -> Column:
+        return F.when(F.count(f"share.{kind}") >= min_documents, F.sum(f"share.{kind}")).alias(kind)
+
+    rows = measured.select("lang", *map(shares, limits._fields, limits))
+    bins = rows.select("lang", F.posexplode(F.arrays_zip(*limits._fields)).alias("bin", "share"))
+    bins = bins.groupBy("lang", "bin").agg(*map(summed, limits._fields))
+    in_order = F.sort_array(F.collect_list(F.struct("bin", *limits._fields)))
+    return bins.groupBy("lang").agg(*(F.array_compact(in_order[kind]).alias(kind) for kind in limits._fields))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from arpent.llm.conflict_packing import pack_apart
-from arpent.llm.divergence import apply_quality_rules, language_references
+from arpent.llm.divergence import apply_quality_rules
 from arpent.llm.language import fit_language_model, identify_language
 from arpent.llm.mixing import cycled_weights, plan_mix
 from arpent.llm.quality_model import fit_quality_model, score_quality
@@ -73,7 +73,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reject documents that are too short, too repetitive, or unlike their language in characters or common words."""
     docs = load(spark, data_dir, "documents", spread=True).select("doc_id", "text", "lang")
-    return apply_quality_rules(docs, language_references(docs)).drop("text", "lang")
+    return apply_quality_rules(docs, without=["text"]).drop("lang", "character_counts", "word_counts")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str, gram: int = GRAM, window: int = WINDOW) -> DataFrame:

@@ -1,10 +1,12 @@
 """Counts of a text's words, symbols and repeats, and the basic rule on them. Made of Spark's own functions alone."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from arpent.functions.columns import ColumnOrName
-from arpent.llm.rows import WORD, let, total, words
+from arpent.llm.rows import WORD, let, total
 
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 8
@@ -12,8 +14,8 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
 
-def text_counts(text: ColumnOrName) -> Column:
-    """A struct of counts over a whole text, all 0 for null.
+def text_counts(text: ColumnOrName, words: Column) -> Column:
+    """A struct of counts over a whole text and its words, all 0 for null. Bind the words with `let`.
 
     `n_words` and `word_chars` count the words and their code points, and `n_symbols` the characters among `SYMBOLS`.
     `n_dup_lines` counts lines that have a word and equal an earlier line. `n_repeat_words` counts the words in windows
@@ -21,18 +23,14 @@ def text_counts(text: ColumnOrName) -> Column:
     """
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-
-    def counts(found: Column) -> Column:
-        fields = {
-            "n_words": F.size(found),
-            "word_chars": F.length(F.concat_ws("", found)),
-            "n_symbols": F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")),
-            "n_dup_lines": let(lines, _n_repeated),
-            "n_repeat_words": _n_repeat_words(found),
-        }
-        return F.struct(*(count.cast("long").alias(name) for name, count in fields.items()))
-
-    return let(words(text), counts)
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")),
+        "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+        "n_repeat_words": F.when(F.size(words) > WINDOW_WORDS, _n_repeat_words(words)).otherwise(0),
+    }
+    return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
 
 def fails_basic_rule(n_words: Column, n_repeat_words: Column) -> Column:
@@ -40,31 +38,33 @@ def fails_basic_rule(n_words: Column, n_repeat_words: Column) -> Column:
     return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
 
 
-def _n_repeated(items: Column) -> Column:
-    return F.size(items) - F.size(F.array_distinct(items))
+def _n_repeat_words(words: Column) -> Column:
+    """Windows are first compared by a hash of three of their words. Only those with a twin by that are spelt out."""
 
+    def hashed(start: Column) -> Column:
+        probes = words[start], words[start + WINDOW_WORDS // 2], words[start + (WINDOW_WORDS - 1)]
+        return F.shiftleft(F.xxhash64(*probes), 32).bitwiseOR(start)
 
-def _n_repeat_words(found: Column) -> Column:
-    """Most texts have no two windows with one hash. Only the others have their windows spelt out and sorted."""
-    starts = F.sequence(F.lit(1), F.size(found) - WINDOW_WORDS + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(found, start, WINDOW_WORDS)))
+    def spelt_out(hash_and_start: Column) -> Column:
+        start = hash_and_start.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.array_join(F.slice(words, start + 1, WINDOW_WORDS), " ").alias("text"), start.alias("start"))
 
-    def spelt_out(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", F.slice(found, start, WINDOW_WORDS)).alias("words"), start.alias("start"))
+    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
+    suspects = _twins(F.transform(starts, hashed), lambda hash_and_start: F.shiftright(hash_and_start, 32))
+    repeated = _twins(F.transform(suspects, spelt_out), lambda window: window["text"])
+    return let(F.sort_array(repeated["start"]), _n_covered)
 
-    repeated_starts = let(F.sort_array(F.transform(starts, spelt_out)), _starts_of_twins)
-    has_repeats = F.when(F.size(found) > WINDOW_WORDS, let(hashes, _n_repeated) > 0)
-    return F.when(has_repeats, let(F.sort_array(repeated_starts), _n_covered)).otherwise(0)
 
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key, by which they sort first, with another."""
 
-def _starts_of_twins(windows: Column) -> Column:
-    """Where those of the sorted windows start that equal one beside them."""
+    def among(in_order: Column) -> Column:
+        def has_twin(item: Column, index: Column) -> Column:
+            return (key(item) == key(F.get(in_order, index - 1))) | (key(item) == key(F.get(in_order, index + 1)))
 
-    def has_twin(window: Column, index: Column) -> Column:
-        before, after = (F.get(windows, index + step)["words"] for step in (-1, 1))
-        return (window["words"] == before) | (window["words"] == after)
+        return F.filter(in_order, has_twin)
 
-    return F.filter(windows, has_twin)["start"]
+    return let(F.sort_array(items), among)
 
 
 def _n_covered(starts: Column) -> Column:

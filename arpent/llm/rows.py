@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from arpent.functions.columns import ColumnOrName, as_column, computed_once
 from arpent.operators.joins import broadcast_if_small
 
-WORD = r"[^\x20\x09-\x0D]+"
+# To Java, white space is the ASCII space and the characters 9 to 13.
+WORD = r"\S+"
 REPEATS_PER_STEP = 4096
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.llm.conflict_packing import pack_apart
-from arpent.llm.divergence import apply_quality_rules, language_references
+from arpent.llm.divergence import apply_quality_rules
 from arpent.llm.jobs import MAX_COPIES, MIX_SHARE, SOURCE_WEIGHTS
 from arpent.llm.language import fit_language_model, identify_language
 from arpent.llm.mixing import apply_mix, cycled_weights, plan_mix
@@ -37,8 +37,7 @@ def keep_usual_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Repeated rows stay or go together.
     """
-    docs = docs.select(*DOCUMENT_COLUMNS)
-    return apply_quality_rules(docs, language_references(docs)).where("kept").select(*DOCUMENT_COLUMNS)
+    return apply_quality_rules(docs.select(*DOCUMENT_COLUMNS)).where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
