@@ -1,4 +1,4 @@
-"""What tasks do alike to a batch of texts: take it in bounded slices, split it into words and see how they are spelt."""
+"""What tasks do alike to a batch of texts: take it in bounded slices, split it into words and see their spelling."""
 
 import unicodedata
 from collections.abc import Callable, Iterator

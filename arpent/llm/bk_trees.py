@@ -70,7 +70,7 @@ def hamming(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def grow(values: np.ndarray, tree: np.ndarray) -> tuple[Forest, np.ndarray]:
-    """Insert each value in its tree, numbered from 0, all trees a level at a time. Also tells each node's source row."""
+    """Insert each value in its tree, numbered from 0, a level at a time. Also tells each node's source row."""
     rows, place, node_rows, edges, n_nodes = np.arange(len(values)), tree, [], [], 0
     while len(rows):
         places, first, node = np.unique(place, return_index=True, return_inverse=True)
@@ -118,7 +118,8 @@ def _search_within_shards(
         choice, bucket, values = map(np.asarray, shard.columns)
         tree = np.append(0, np.cumsum((choice[1:] != choice[:-1]) | (bucket[1:] != bucket[:-1])))
         forest, node_rows = grow(values, tree)
-        links = _spanning_links(values, ((query, node_rows[node]) for query, node in forest.search(values, tree, radius)))
+        pairs = ((query, node_rows[node]) for query, node in forest.search(values, tree, radius))
+        links = _spanning_links(values, pairs)
         blanks = [pa.nulls(len(links), kind) for kind in schema.types[links.num_columns :]]
         yield pa.record_batch([*links.columns, *blanks], schema)
 

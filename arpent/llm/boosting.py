@@ -55,7 +55,8 @@ def fit_trees(examples: np.ndarray, labels: np.ndarray, n_trees: int, depth: int
             features.extend(feature)
             thresholds.extend(cuts[feature, cut])
             node = 2 * node + (bins[feature[node], np.arange(len(node))] > cut[node])
-        leaves = rate * np.bincount(node, slope, 1 << depth) / (np.bincount(node, curvature, 1 << depth) + REGULARISATION)
+        slopes, curvatures = (np.bincount(node, values, 1 << depth) for values in (slope, curvature))
+        leaves = rate * slopes / (curvatures + REGULARISATION)
         log_odds += leaves[node]
         trees.append((features, thresholds, leaves))
     return BoostedTrees(base, *map(np.array, zip(*trees)))

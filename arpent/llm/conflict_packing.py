@@ -1,8 +1,8 @@
 """Best-fit packing of documents into training sequences ("bins") that keeps related documents apart.
 
-Bins are ordered by the room that they have left, and each carries two bitmaps: the duplicate clusters that it holds, and
-the sources that have used up their places in it. Pieces come largest first. Each starts at the tightest bin that has
-room for it, and goes on through the successors until it meets one whose bitmaps admit it.
+Bins are ordered by the room that they have left, and each carries two bitmaps: the duplicate clusters that it holds,
+and the sources that have used up their places in it. Pieces come largest first. Each starts at the tightest bin that
+has room for it, and goes on through the successors until it meets one whose bitmaps admit it.
 """
 
 from bisect import bisect_left, insort
@@ -30,7 +30,7 @@ def pack_apart(
     cluster: ColumnOrName | None = None,
     shard_pieces: int = 4096,
 ) -> DataFrame:
-    """Put all documents in bins of `capacity`, each with at most one piece of a cluster and `max_per_source` of a source.
+    """Put all documents in bins of `capacity`, with at most one piece of a cluster and `max_per_source` of a source.
 
     `size` is a whole number, by default the words of `text`. `cluster` is a long, such as a near-duplicate group's id;
     by default equal texts form a cluster. A document is cut only if it exceeds the capacity.
@@ -79,7 +79,9 @@ def pack_apart(
     return pieces.groupBy("shard").applyInArrow(pack_shard, f"{_PIECE_COLUMNS}, bin_id long, bin_start long")
 
 
-def place_apart(pieces: Iterable[tuple[int, int, int]], capacity: int, max_per_source: int) -> Iterator[tuple[int, int]]:
+def place_apart(
+    pieces: Iterable[tuple[int, int, int]], capacity: int, max_per_source: int
+) -> Iterator[tuple[int, int]]:
     """For each size with its source's and its cluster's bit, its bin and its start there. Size 0 gets the bin -1."""
     by_room: list[tuple[int, int]] = []
     full_sources, clusters, uses = [], [], Counter()
@@ -106,7 +108,7 @@ def place_apart(pieces: Iterable[tuple[int, int, int]], capacity: int, max_per_s
 
 
 def _bits(values: pa.ChunkedArray) -> list[int]:
-    """A bit of its own for each value that can conflict. Nulls and values that occur once get 0, to keep bitmaps short."""
+    """A bit for each value that can conflict. Nulls and values that occur once get 0, to keep bitmaps short."""
     values = values.to_pylist()
     repeated = [value for value, count in Counter(values).most_common() if count > 1 and value is not None]
     bits = {value: 1 << place for place, value in enumerate(repeated)}

@@ -69,7 +69,10 @@ def jensen_shannon(counts: Column, others: Column) -> Column:
     def entropy(share: Column) -> Column:
         return F.when(share > 0, -share * F.ln(share)).otherwise(0.0)
 
-    gains = F.zip_with(shares(counts), shares(others), lambda p, q: entropy((p + q) / 2) - (entropy(p) + entropy(q)) / 2)
+    def gain(p: Column, q: Column) -> Column:
+        return entropy((p + q) / 2) - (entropy(p) + entropy(q)) / 2
+
+    gains = F.zip_with(shares(counts), shares(others), gain)
     return F.sqrt(F.greatest(total(gains, "double") / math.log(2), F.lit(0.0)))
 
 
@@ -136,14 +139,14 @@ def judge(measured: DataFrame, references: DataFrame, limits: Limits = Limits())
     """
     name, kinds = spare_name(measured, "_reference"), limits._asdict().items()
     base_failed = fails_basic_rule(F.col("n_words"), F.col("n_repeat_words"))
-    distances = F.struct(*(limit.distance(F.col(f"{kind}_counts"), F.col(name)[kind]).alias(kind) for kind, limit in kinds))
+    distances = [limit.distance(F.col(f"{kind}_counts"), F.col(name)[kind]).alias(kind) for kind, limit in kinds]
 
     def fields(found: Column) -> Column:
         by_characters, by_words = (limit.admits(F.col(f"{kind}_counts"), found[kind]) for kind, limit in kinds)
         verdicts = base_failed.alias("base_failed"), (~base_failed & by_characters & by_words).alias("kept")
         return F.struct(*verdicts, *(found[kind].alias(f"{kind}_distance") for kind, _ in kinds))
 
-    return with_fields(_attach(measured, references, name, "word"), let(distances, fields)).drop(name)
+    return with_fields(_attach(measured, references, name, "word"), let(F.struct(*distances), fields)).drop(name)
 
 
 def _attach(rows: DataFrame, by_language: DataFrame, name: str, largest: str) -> DataFrame:
@@ -165,7 +168,8 @@ def _by_class(word_chars: Column) -> Column:
 
     def with_plain(rest: Column) -> Column:
         plain = F.array(word_chars - F.length(rest), F.length(text) - word_chars)
-        return F.zip_with(counts(rest, list(CHARACTER_CLASSES.values())), plain, lambda a, b: a + F.coalesce(b, F.lit(0)))
+        others = counts(rest, list(CHARACTER_CLASSES.values()))
+        return F.zip_with(others, plain, lambda a, b: a + F.coalesce(b, F.lit(0)))
 
     text = F.coalesce("text", F.lit(""))
     return let(F.regexp_replace(text, f"[{string.ascii_lowercase}{string.whitespace}]+", ""), with_plain)
@@ -187,7 +191,7 @@ def _mean_histograms(measured: DataFrame, limits: Limits, min_documents: int) ->
 
     def shares(kind: str, limit: Limit) -> Column:
         counts = F.col(f"{kind}_counts")
-        parts = let(total(counts), lambda whole: F.transform(counts, lambda count: (count / whole * PARTS).cast("long")))
+        parts = let(total(counts), lambda whole: F.transform(counts, lambda n: (n / whole * PARTS).cast("long")))
         return F.when(total(counts) >= max(limit.min_length, 1), parts).otherwise(F.array()).alias(kind)
 
     def summed(kind: str) -> Column:

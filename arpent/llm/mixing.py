@@ -1,8 +1,8 @@
 """Mixing sources to target weights by pivotal dependent rounding (Deville and Tillé 1998; Srinivasan 2001).
 
 A source's target over its size says how many copies each of its documents should have, which is rarely a whole number.
-Rounding each by itself would miss the target. Instead, two documents with fractional copies duel: words move from one to
-the other at random until one is whole. That keeps both the total and each document's expected number of copies. The
+Rounding each by itself would miss the target. Instead, two documents with fractional copies duel: words move from one
+to the other at random until one is whole. That keeps both the total and each document's expected number of copies. The
 other goes on to the next duel, first within its block and then up a tree of blocks.
 
 Everything is made of Spark's own functions, and all chance comes from hashes of the documents and the seed.
@@ -157,7 +157,8 @@ def _settle_with(salt: Column) -> Callable[[Column], Column]:
 
         def updated(end: Column) -> Column:
             def update(member: Column, index: Column) -> Column:
-                mass = F.when(index == end["open"], end["mass"]).when(F.array_contains(end["full"], index), member["room"])
+                mass = F.when(index == end["open"], end["mass"])
+                mass = mass.when(F.array_contains(end["full"], index), member["room"])
                 return member.withField("mass", mass.otherwise(0.0))
 
             return F.transform(members, update)

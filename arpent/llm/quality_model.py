@@ -98,8 +98,8 @@ def fit_quality_model(
     """Learn quality from the `text` of unlabelled documents.
 
     The labellers' accuracies come from all rows, as a count for each of the at most 3 ** len(labellers) patterns of
-    votes. The scorer is fitted on a sample of different whole texts: at most `max_rows` of them, and `max_bytes` in all.
-    A null text counts as empty. An empty table gives a model that scores everything 0.5.
+    votes. The scorer is fitted on a sample of different whole texts: at most `max_rows` of them, and `max_bytes` in
+    all. A null text counts as empty. An empty table gives a model that scores everything 0.5.
     """
     ballots = map_texts(partial(_ballots, labellers), "text", "array<tinyint>")
     patterns = docs.groupBy(ballots.alias("votes")).count().toArrow()

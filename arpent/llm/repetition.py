@@ -69,4 +69,5 @@ def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
 
 def _n_covered(starts: Column) -> Column:
     """The words under windows with these ascending starts: each adds those that the one before did not reach."""
-    return total(F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(WINDOW_WORDS))))
+    steps = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(WINDOW_WORDS)))
+    return total(steps)

@@ -114,7 +114,8 @@ def write_token_shards(
             tokenizer = vocabulary.tokenizer()
             for number, encoded in enumerate(_encode_shards(batches, tokenizer, shard_tokens)):
                 shard, index = _pack(encoded, tokenizer, sequence_length)
-                name = _store(shard, posixpath.join(draft, "shards"), f"{TaskContext.get().partitionId():06d}-{number:04d}")
+                prefix = f"{TaskContext.get().partitionId():06d}-{number:04d}"
+                name = _store(shard, posixpath.join(draft, "shards"), prefix)
                 yield index.add_column(3, "shard", pa.repeat(name, len(index)))
 
         texts = docs.select(docs["doc_id"].cast("long"), valid_text("text").alias("text"))
@@ -133,10 +134,13 @@ def read_shard(path: str, name: str) -> Shard:
     return Shard(*map(read, Shard._fields))
 
 
-def _encode_shards(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, shard_tokens: int) -> Iterator[pa.RecordBatch]:
+def _encode_shards(
+    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, shard_tokens: int
+) -> Iterator[pa.RecordBatch]:
     """The `doc_id` and `ids` of the documents of each shard."""
     waiting, n_tokens = [], 0
-    for docs in (batch[part] for batch in batches for part in slices(batch["text"], min(ENCODED_AT_ONCE, shard_tokens))):
+    n_bytes = min(ENCODED_AT_ONCE, shard_tokens)
+    for docs in (batch[part] for batch in batches for part in slices(batch["text"], n_bytes)):
         ids = tokenizer.encode(docs["text"])
         waiting.append(pa.record_batch({"doc_id": pa.array(docs["doc_id"].to_pylist(), pa.int64()), "ids": ids}))
         n_tokens += len(ids.values) + len(ids)
@@ -158,7 +162,8 @@ def _pack(docs: pa.RecordBatch, tokenizer: Tokenizer, width: int) -> tuple[Shard
     # The matrix starts out full of end ids, so the one after each document needs no copying.
     matrix = np.full((rows.max() + 1, width), tokenizer.end_id, "<u2" if tokenizer.n_ids <= 1 << 16 else "<u4")
     sources, checksums = bounds[doc] + piece * width, []
-    for row, start, size, source, end in zip(rows, starts, sizes, sources, np.minimum(sources + sizes, bounds[doc + 1])):
+    ends = np.minimum(sources + sizes, bounds[doc + 1])
+    for row, start, size, source, end in zip(rows, starts, sizes, sources, ends):
         matrix[row, start : start + end - source] = ids[source:end]
         checksums.append(zlib.crc32(matrix[row, start : start + size]))
 

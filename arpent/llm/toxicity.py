@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from arpent.kernels.arrays import nest
 from arpent.llm import batches, lexicons
-from arpent.llm.batches import Spelling, Words, map_texts, slices, spell, split_words, struct_of, tally, valid_text
+from arpent.llm.batches import Words, map_texts, slices, spell, split_words, struct_of, tally, valid_text
 from arpent.llm.boosting import BoostedTrees, Calibration, fit_isotonic, fit_trees
 from arpent.llm.rows import training_sample, with_fields
 from arpent.scratch import scratch_table
@@ -59,7 +59,12 @@ class ToxicityModel(NamedTuple):
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, n_trees: int = 50, depth: int = 3, max_rows: int = 16_000, max_terms: int = 30_000
+    docs: DataFrame,
+    labels: DataFrame,
+    n_trees: int = 50,
+    depth: int = 3,
+    max_rows: int = 16_000,
+    max_terms: int = 30_000,
 ) -> ToxicityModel:
     """Learn from the `text` of the documents whose `doc_id` has a `toxic` label of 0 or 1.
 
@@ -71,7 +76,8 @@ def fit_toxicity_model(
     texts = docs.select("doc_id", valid_text("text").alias("text"))
     texts = texts.join(F.broadcast(training_sample(known, max_rows)), "doc_id")
     texts = texts.groupBy("doc_id").agg(F.max("text").alias("text"), F.max("toxic").alias("toxic"))
-    sample = texts.groupBy(F.xxhash64("text").alias("digest")).agg(*(F.max(name).alias(name) for name in ("text", "toxic")))
+    copies = texts.groupBy(F.xxhash64("text").alias("digest"))
+    sample = copies.agg(F.max("text").alias("text"), F.max("toxic").alias("toxic"))
     sample = scratch_table(sample.withColumn("fold", F.pmod("digest", F.lit(N_FOLDS))))
 
     *by_fold, lexicon = _induce_lexicons(sample, max_terms)
@@ -163,7 +169,7 @@ def _stems(bare: pa.Array) -> pa.Array:
 
 
 def _unmask(vocabulary: pa.Array, bare: pa.Array, is_suspect: np.ndarray) -> pa.Array:
-    """Spell out the listed words that hide behind lookalikes, stretched letters or stars: `1d10t`, `stuuupid`, `f*ck`."""
+    """Spell out listed words that hide behind lookalikes, stretched letters or stars: `1d10t`, `stuuupid`, `f*ck`."""
     squeeze = partial(re.compile(r"(.)(?=\1)").sub, "")
     listed = [word for some in _LISTED for word in some]
     by_skeleton = {squeeze(word): word for word in listed}

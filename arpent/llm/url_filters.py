@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.llm.components import contract_components
-from arpent.llm.rows import let
 from arpent.llm.urls import address_of, declared_links
 from arpent.operators.joins import broadcast_if_small
 from arpent.scratch import scratch_table
@@ -42,7 +41,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     blocks = scratch_table(blocks.groupBy("class").agg(F.min("rule").alias("alias_rule")))
     blocked_aliases = scratch_table(aliases.join(blocks, "class").drop("class"))
 
-    judged = pages.select("*", "address.*").join(blocked_aliases, "address", "left").join(ruled, ["host", "path"], "left")
+    judged = pages.select("*", "address.*").join(blocked_aliases, "address", "left")
+    judged = judged.join(ruled, ["host", "path"], "left")
     verdict = F.coalesce("verdict", F.when(F.isnull("alias_rule"), ALLOW).otherwise(BLOCK))
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "alias_rule")
 
@@ -65,7 +65,7 @@ def match_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
 
     depths = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(most_labels)))
-    domains = let(F.col("host"), lambda host: F.transform(depths, lambda n: F.call_function("substring_index", host, F.lit("."), -n)))
+    domains = F.transform(depths, lambda depth: F.call_function("substring_index", F.col("host"), F.lit("."), -depth))
     cut = places.select("host", "path").distinct().withColumn("domain", F.explode(domains))
     cut = cut.join(broadcast_if_small(lengths, n_items=F.size("lengths")), "domain")
     cut = cut.withColumn("prefix", F.explode(F.transform("lengths", lambda length: F.left(F.col("path"), length))))
@@ -73,4 +73,5 @@ def match_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     rule = F.concat("domain", "prefix")
     best = F.max(F.struct(F.length(rule), "allows", rule.alias("rule"))).alias("best")
     fitted = cut.join(rules, ["domain", "prefix"]).groupBy("host", "path").agg(best)
-    return fitted.select("host", "path", "best.rule", F.when(F.col("best.allows"), ALLOW).otherwise(BLOCK).alias("verdict"))
+    verdict = F.when(F.col("best.allows"), ALLOW).otherwise(BLOCK)
+    return fitted.select("host", "path", "best.rule", verdict.alias("verdict"))

@@ -1,4 +1,4 @@
-"""The parts of web addresses, and the redirects and canonical links that pages declare. All are Spark's own functions."""
+"""The parts of web addresses, and the redirects and canonical links that pages declare, in Spark's own functions."""
 
 import string
 
@@ -28,11 +28,12 @@ def path_of(url: ColumnOrName) -> Column:
 def address_of(url: ColumnOrName) -> Column:
     """The `host`, `path` and `query` that identify a page: without scheme, fragment and tracking parameters."""
     parameters = F.filter(F.split(_part(url, 3), "&"), lambda parameter: ~parameter.rlike(_TRACKING))
-    return F.struct(host_of(url).alias("host"), path_of(url).alias("path"), F.array_join(parameters, "&").alias("query"))
+    query = F.array_join(parameters, "&")
+    return F.struct(host_of(url).alias("host"), path_of(url).alias("path"), query.alias("query"))
 
 
 def resolve(base: ColumnOrName, link: ColumnOrName) -> Column:
-    """The absolute address that a link on the page `base` leads to; null for links such as `mailto:` that have no host."""
+    """The absolute address that a link on the page `base` leads to; null for one without a host, like `mailto:`."""
     link = as_column(link)
     scheme, path = F.regexp_extract(base, "(?s)^.*?:(?=//)", 0), path_of(base)
     origin = F.concat(scheme, F.lit("//"), _part(base, 1))

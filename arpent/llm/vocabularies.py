@@ -103,7 +103,8 @@ def _encode_by_word(encode: Callable[[str], list[int]], texts: pa.Array) -> pa.L
     is_cut[spaces[~is_cut[spaces + 1] & ~np.isin(data[spaces + 1], list(WHITE_SPACE_LEADS))]] = True
     cuts = np.flatnonzero(is_cut)
 
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined)).dictionary_encode()
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
+    words = words.dictionary_encode()
     by_word = _as_lists(map(encode, words.dictionary.to_numpy(zero_copy_only=False))).take(words.indices)
     return pa.ListArray.from_arrays(by_word.offsets.take(np.searchsorted(cuts, text_starts)), by_word.values)
 

@@ -31,7 +31,8 @@ def write_prose(seed: int, lang: str = "ka", n_words: int = 150) -> str:
     draw, (function_words, syllables) = random.Random(seed), LANGUAGES[lang]
     found = []
     for number in range(n_words):
-        word = draw.choice(function_words) if draw.random() < 0.3 else "".join(draw.choices(syllables, k=draw.randint(2, 4)))
+        is_short = draw.random() < 0.3
+        word = draw.choice(function_words) if is_short else "".join(draw.choices(syllables, k=draw.randint(2, 4)))
         found.append(word.capitalize() if number % 10 == 0 else f"{word}." if number % 10 == 9 else word)
     return " ".join(found)
 
@@ -48,7 +49,8 @@ def spoil(text: str, kind: int) -> str:
 
 
 def row(doc_id, text, lang="ka", source="web") -> dict:
-    return {"doc_id": doc_id, "text": text, "lang": lang, "source": source, "n_chars": None if text is None else len(text)}
+    n_chars = None if text is None else len(text)
+    return {"doc_id": doc_id, "text": text, "lang": lang, "source": source, "n_chars": n_chars}
 
 
 @cache
@@ -111,7 +113,8 @@ def words_of(text: str | None) -> list[str]:
 
 def assert_hands_back(result: list[dict], given: list[dict], *replaced: str) -> None:
     """Every row is there, as often as it was, and the clashing columns are untouched unless they are results."""
-    assert Counter(tuple(found[name] for name in given[0]) for found in result) == Counter(tuple(r.values()) for r in given)
+    expected = Counter(tuple(one.values()) for one in given)
+    assert Counter(tuple(found[name] for name in given[0]) for found in result) == expected
     assert {name for name in CLASHING if result[0][name] != "theirs"} == set(replaced)
 
 

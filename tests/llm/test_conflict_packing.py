@@ -26,7 +26,7 @@ def assert_sound_bins(pieces, capacity, max_per_source):
 
 def assert_whole(pieces, docs, capacity):
     sizes = [(doc["doc_id"], len(words_of(doc["text"]))) for doc in docs]
-    expected = [(doc_id, start, min(size - start, capacity)) for doc_id, size in sizes for start in range(0, size or 1, capacity)]
+    expected = [(key, start, min(n - start, capacity)) for key, n in sizes for start in range(0, n or 1, capacity)]
     assert Counter((piece["doc_id"], piece["doc_start"], piece["size"]) for piece in pieces) == Counter(expected)
 
 

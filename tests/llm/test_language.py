@@ -68,7 +68,8 @@ def test_the_job_is_accurate_on_held_out_rows_and_never_sees_their_labels(spark,
     given = stored_rows(sample_data / "sf0.01/documents.parquet")
     found = by_id(rows_of(jobs.document_languages(spark, str(sample_data / "sf0.01"))))
     held_out = {doc_id for doc_id, one in found.items() if one["held_out"]}
-    assert np.mean([found[doc["doc_id"]]["lang_pred"] == doc["lang"] for doc in given if doc["doc_id"] in held_out]) > 0.97
+    are_right = [found[doc["doc_id"]]["lang_pred"] == doc["lang"] for doc in given if doc["doc_id"] in held_out]
+    assert np.mean(are_right) > 0.97
 
     relabelled = [doc | {"lang": "xx"} if doc["doc_id"] in held_out else doc for doc in given]
     assert by_id(rows_of(jobs.document_languages(spark, write_corpus(tmp_path, documents=relabelled[::-1])))) == found

@@ -1,7 +1,5 @@
 """Targets for sources, and pivotal rounding to whole copies."""
 
-from collections import Counter
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +11,8 @@ from tests.support.tables import grouped, stored_rows
 
 
 def slow_targets(docs, weights=(5, 2, 1), share=1.5, max_copies=2):
-    sizes = {source: sum(len(words_of(doc["text"])) for doc in some) for source, some in grouped(docs, "source").items()}
+    by_source = grouped(docs, "source")
+    sizes = {source: sum(len(words_of(doc["text"])) for doc in some) for source, some in by_source.items()}
     in_order = sorted(sizes, key=lambda source: (source is None, source))
     free = {source: weights[place % len(weights)] for place, source in enumerate(in_order)}
     targets = {}
@@ -48,7 +47,8 @@ def test_the_job_meets_every_target_to_within_one_document(spark, sample_data, p
 
 
 def test_a_deep_tree_keeps_the_total_and_the_chances_of_large_and_small_documents(spark):
-    docs = spark.range(6000).selectExpr("id AS doc_id", "repeat('w ', if(id % 3 = 0, 40, 3)) AS text", "'hot' AS source")
+    text = "repeat('w ', if(id % 3 = 0, 40, 3)) AS text"
+    docs = spark.range(6000).selectExpr("id AS doc_id", text, "'hot' AS source")
 
     def copies(given, seed=0):
         plan = plan_mix(given, named_weights({"hot": 1}), total_share=1.3, seed=seed, block_size=6)

@@ -25,7 +25,7 @@ def slow_counts(text):
         "word_chars": sum(map(len, words)),
         "n_symbols": sum(character in "#*$%&|<>" for character in text or ""),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({start + n for start, window in enumerate(windows) if uses[window] > 1 for n in range(8)}),
+        "n_repeat_words": len({at + n for at, window in enumerate(windows) if uses[window] > 1 for n in range(8)}),
     }
 
 

@@ -5,7 +5,6 @@ from collections import Counter
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from arpent.llm import batches
 from arpent.llm.rows import REPEATS_PER_STEP, repeat_rows, training_sample
@@ -19,7 +18,8 @@ def test_rows_are_repeated_and_numbered(spark):
 
 
 def test_a_sample_is_bounded_balanced_and_independent_of_partitions(spark):
-    rows = spark.range(20_000).withColumn("kind", F.expr("CASE WHEN id < 500 THEN 'rare' WHEN id > 600 THEN 'common' END"))
+    kind = "CASE WHEN id < 500 THEN 'rare' WHEN id > 600 THEN 'common' END AS kind"
+    rows = spark.range(20_000).selectExpr("id", kind)
     sample = training_sample(rows, 400, by="kind").collect()
     counts = Counter(row.kind for row in sample)
     assert len(set(sample)) == 400 and set(counts) == {"rare", "common"} and 160 < counts["rare"] < 240

@@ -37,7 +37,8 @@ def expected_rows(docs):
     def first_id(group):
         return min((doc["doc_id"] for doc in group if doc["doc_id"] is not None), default=None)
 
-    return Counter((doc["doc_id"], f"{value:016x}", first_id(group), len(group)) for doc, value, group in slow_groups(docs))
+    groups = slow_groups(docs)
+    return Counter((doc["doc_id"], f"{value:016x}", first_id(group), len(group)) for doc, value, group in groups)
 
 
 def crowds(n_values, seed=0):
@@ -76,7 +77,7 @@ def test_buckets_stay_small_as_the_corpus_grows():
 def test_crowded_buckets_that_span_many_shards_lose_no_link(spark, monkeypatch, max_broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast)
     values = crowds(1500)
-    links = hamming_links(spark.createDataFrame([(value,) for value in values.tolist()], "value long"), 3, shard_size=16)
+    links = hamming_links(spark.createDataFrame(values.tolist(), "long"), 3, shard_size=16)
     a, b = np.nonzero(np.triu(hamming(values[:, None], values) <= 3, 1))
     expected = partition(zip(values[a].tolist(), values[b].tolist()))
     assert partition(links.collect()) == expected and len(expected) > 20

@@ -25,7 +25,8 @@ from tests.support.tables import grouped
 TOKENS = [*(bytes([byte]) for byte in range(256)), b"  ", b"\n ", b" \n", b" a", b"ka", b" ka", b"'s", b" '", b" \xc2"]
 RANKS = Vocabulary(".tiktoken", b"".join(b"%s %d\n" % (base64.b64encode(token), n) for n, token in enumerate(TOKENS)))
 END_ID = len(TOKENS)
-PLAIN = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=dict(zip(TOKENS, range(END_ID))), special_tokens={})
+BY_TOKEN = {token: rank for rank, token in enumerate(TOKENS)}
+PLAIN = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=BY_TOKEN, special_tokens={})
 
 
 @settings(deadline=None, max_examples=300)
@@ -103,5 +104,6 @@ def test_the_job_fills_its_rows_and_writes_the_same_again(spark, tmp_path):
     (tmp_path / "bytes.tiktoken").write_bytes(RANKS.content)
     options = write_corpus(tmp_path, documents=prose_rows()), str(tmp_path), str(tmp_path / "bytes.tiktoken"), 512
     index = rows_of(jobs.token_shards(spark, *options))
-    assert sum(piece["n_tokens"] for piece in index) > 0.97 * 512 * len({(piece["shard"], piece["row"]) for piece in index})
+    n_rows = len({(piece["shard"], piece["row"]) for piece in index})
+    assert sum(piece["n_tokens"] for piece in index) > 0.97 * 512 * n_rows
     assert rows_of(jobs.token_shards(spark, *options)) == index

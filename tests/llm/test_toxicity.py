@@ -22,7 +22,8 @@ def abusive(seed):
     """Prose with a few insults, which for odd seeds are in no word list."""
     words, draw = write_prose(seed).split(), random.Random(seed)
     for place in draw.sample(range(len(words)), 3):
-        words[place] = f"zgorb{draw.choice('aeiou')}{draw.choice('lnrst')}" if seed % 2 else draw.choice(["idiot", "Scum!"])
+        unlisted = f"zgorb{draw.choice('aeiou')}{draw.choice('lnrst')}"
+        words[place] = unlisted if seed % 2 else draw.choice(["idiot", "Scum!"])
     return " ".join(words)
 
 
@@ -98,4 +99,5 @@ def test_the_job_is_accurate_on_held_out_rows_and_never_sees_their_labels(spark,
     assert flagged[0] < 0.02 and flagged[1] > 0.6
 
     flipped = [label | {"toxic": 1 - label["toxic"]} if label in held_out else label for label in labels]
-    assert by_id(rows_of(jobs.toxicity_scores(spark, write_corpus(tmp_path, documents=docs[::-1], labels=flipped)))) == found
+    folder = write_corpus(tmp_path, documents=docs[::-1], labels=flipped)
+    assert by_id(rows_of(jobs.toxicity_scores(spark, folder))) == found

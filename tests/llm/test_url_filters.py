@@ -30,7 +30,8 @@ def slow_rule(host, path, rules):
 
 
 def test_hosts_and_paths(spark):
-    urls = [None, "", "a.org/x", "://", "HTTP://É.Example.ORG", "x://h?q=/a", "x://h#/a", "x://u@h:80/A/b?c#d", "?u=a://b/c\n"]
+    urls = [None, "", "a.org/x", "://", "HTTP://É.Example.ORG", "x://h?q=/a", "x://h#/a", "x://u@h:80/A/b?c#d"]
+    urls += ["?u=a://b/c\n"]
     found = frame(spark, [(url,) for url in urls], "url string").select(host_of("url"), path_of("url")).collect()
     assert list(map(tuple, found)) == list(map(slow_parts, urls))
 
@@ -38,14 +39,16 @@ def test_hosts_and_paths(spark):
 def test_links_are_resolved_as_a_browser_would(spark):
     links = ["d", "./d/", "../d?x=../y", "../../../d", "/d/./e/..", ".", "?q", "//b.test/d", "https://b.test/d"]
     pairs = [(base, link) for base in ("http://a.test/b/c/page?old", "https://a.test") for link in links]
-    found = frame(spark, [*pairs, ("http://a.test", "mailto:x")], "base string, link string").select(resolve("base", "link"))
+    given = frame(spark, [*pairs, ("http://a.test", "mailto:x")], "base string, link string")
+    found = given.select(resolve("base", "link"))
     assert [target for (target,) in found.collect()] == [*(urljoin(*pair) for pair in pairs), None]
 
 
 def test_canonical_links_and_refreshes_are_found_outside_comments_and_scripts(spark):
     html = """<!-- <link rel=canonical href=/no> --><script>"<link rel=canonical href=/no>"</script>
         <LINK href='/one?a=1&amp;b=2' REL="alternate canonical"/><link rel=stylesheet href=/canonical.css>
-        <meta content="0; URL='two'" http-equiv=Refresh><meta http-equiv="refresh" content="30"><link rel=canonical><!--"""
+        <meta content="0; URL='two'" http-equiv=Refresh><meta http-equiv="refresh" content="30">
+        <link rel=canonical><!--"""
     found = declared_links(frame(spark, [(1, "http://a.test/x/y", html), (2, "http://a.test", None)], PAGES))
     assert sorted(target for _, target in found.collect()) == ["http://a.test/one?a=1&b=2", "http://a.test/x/two"]
 
@@ -55,19 +58,22 @@ def test_many_rules_match_as_in_a_plain_loop_without_a_broadcast(spark, monkeypa
     draw = random.Random(4)
 
     def place(most):
-        return ".".join(draw.choices(["a", "b", "ab"], k=draw.randint(1, most))), "".join(draw.choices("/a", k=draw.randint(0, 4)))
+        labels, path = draw.choices(["a", "b", "ab"], k=draw.randint(1, most)), draw.choices("/a", k=draw.randint(0, 4))
+        return ".".join(labels), "".join(path)
 
     rules = [(draw.choice(["allow", "block"]), *place(3)) for _ in range(60)]
     places = [place(5) for _ in range(400)] + [("", "")]
     ignored = [("warn", "a", "/"), ("block", None, "/"), ("block", "", ""), (None, "a", "/")]
-    found = match_rules(frame(spark, places, "host string, path string"), frame(spark, rules + ignored, RULES)).collect()
+    given = frame(spark, places, "host string, path string")
+    found = match_rules(given, frame(spark, rules + ignored, RULES)).collect()
     assert sorted(map(tuple, found)) == sorted((*one, *rule) for one in set(places) if (rule := slow_rule(*one, rules)))
 
 
 def test_long_chains_hubs_and_loops_are_contracted_in_few_levels(spark, plans):
     draw = random.Random(5)
     links = [(n, n + 1) for n in range(300)] + [(1000, 1001 + n) for n in range(500)]
-    links += [(draw.randrange(2000, 2400), draw.randrange(2400, 2800)) for _ in range(300)] + [(5000, 5001), (5001, 5000)]
+    links += [(draw.randrange(2000, 2400), draw.randrange(2400, 2800)) for _ in range(300)]
+    links += [(5000, 5001), (5001, 5000)]
     found = rows_of(contract_components(frame(spark, [*links, (9, None), (7000, 7000)], "a long, b long")))
     groups = {name: frozenset(one["node"] for one in some) for name, some in grouped(found, "component").items()}
     assert set(groups.values()) == partition(links) and all(name in group for name, group in groups.items())

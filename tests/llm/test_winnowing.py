@@ -39,12 +39,13 @@ def test_a_long_enough_passage_is_always_located_and_a_short_one_never(spark):
     def noise(letters, size):
         return "".join(draw.choices(letters, k=size))
 
-    cases = [(noise("mnopq", size), draw.randint(0, 99), draw.randint(0, 99)) for size in [GRAM - 1, GRAM + WINDOW - 1] * 100]
+    sizes = [GRAM - 1, GRAM + WINDOW - 1] * 100
+    cases = [(noise("mnopq", size), draw.randint(0, 99), draw.randint(0, 99)) for size in sizes]
     pairs = [(noise("abc", a) + passage + noise("abc", 50), noise("xyz", b) + passage + "z") for passage, a, b in cases]
     found = spark.createDataFrame(pairs, "a string, b string").select(matches(winnow("a"), winnow("b"))).collect()
     for (passage, a, b), (located,) in zip(cases, found):
         assert bool(located) == (len(passage) >= GRAM)
-        assert all(0 <= position - a == other_position - b <= len(passage) - GRAM for position, other_position in located)
+        assert all(0 <= ours - a == theirs - b <= len(passage) - GRAM for ours, theirs in located)
 
 
 def test_likeness_follows_the_shared_part(spark):
