@@ -2,8 +2,9 @@
 
 import argparse
 import inspect
+import json
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from arpent.catalog import TOPICS, jobs
 from arpent.session import build_session
@@ -34,12 +35,14 @@ def _parser(topics: Sequence[str]) -> argparse.ArgumentParser:
 
 
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
-    """Offer the optional parameters that are flags, numbers or texts, or sequences of those."""
+    """Offer the optional parameters that are flags, numbers or texts, sequences of those, or mappings in JSON."""
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         option = "--" + parameter.name.replace("_", "-")
         kind = next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
         if kind is bool:
             command.add_argument(option, action="store_true")
+        elif typing.get_origin(parameter.annotation) is Mapping:
+            command.add_argument(option, type=json.loads, default=parameter.default, metavar="JSON")
         elif kind in (int, float, str):
             nargs = "+" if typing.get_origin(parameter.annotation) is Sequence else None
             command.add_argument(option, type=kind, nargs=nargs, default=parameter.default, help="default: %(default)s")

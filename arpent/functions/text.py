@@ -15,7 +15,7 @@ from arpent.functions.columns import ColumnOrName, as_column
 COVER_GROUP_PATTERN = "^CS[0-9]+"
 FALLBACK_SLUG = "commune"
 
-# No character beyond this one has a case or an accent.
+# No character beyond this one has an accent.
 _LAST_LETTER = 0x1E943
 
 
@@ -32,8 +32,8 @@ def short_label(label: ColumnOrName, limit: int, keep: int, aliases: Mapping[str
 
 
 def fold_case(text: ColumnOrName) -> Column:
-    """Lower case in every script. Spark's `lower` would spend seconds loading its tables in each new executor."""
-    return F.translate(F.replace(text, F.lit("İ"), F.lit("İ".lower())), *_lower_case_table())
+    """Lower case in every script. The final sigma counts as a sigma, so that part of a word matches the whole."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
 
 
 def name_slug(name: ColumnOrName) -> Column:
@@ -62,10 +62,3 @@ def _accent_table() -> tuple[str, str]:
     bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in map(chr, range(128, _LAST_LETTER))}
     plain = {letter: base for letter, base in bases.items() if base in string.ascii_letters}
     return "".join(plain), "".join(plain.values())
-
-
-@cache
-def _lower_case_table() -> tuple[str, str]:
-    """Every capital and its small letter. The final sigma counts as a sigma."""
-    capitals = [letter for letter in map(chr, range(_LAST_LETTER)) if letter != letter.lower()]
-    return "".join(capitals) + "ς", "".join(letter.lower()[0] for letter in capitals) + "σ"

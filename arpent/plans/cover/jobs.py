@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from arpent.plans.cover import change, statistics
 from arpent.scratch import output_path
 from arpent.sources.json_arrays import write_json_array
+from arpent.sources.schemas import COVER_BY_YEAR
 from arpent.sources.tables import load
 
 
@@ -13,7 +14,7 @@ def cover_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Dashboards draw from this small file and never load the layer.
     """
-    stats = statistics.cover_stats(load(spark, data_dir, "land_cover"))
+    stats = statistics.cover_stats(load(spark, data_dir, "land_cover", "cs24", "area"))
     return write_json_array(stats, output_path(spark, out_dir, "stats-cs.json"))
 
 
@@ -22,12 +23,12 @@ def cover_composition(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Malformed and missing codes form groups of their own, so the rows add up to the layer.
     """
-    return statistics.cover_composition(load(spark, data_dir, "land_cover"))
+    return statistics.cover_composition(load(spark, data_dir, "land_cover", "cs24", "area"))
 
 
 def top_codes_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill down from each cover group to its fifteen leading codes."""
-    return statistics.top_codes_by_group(load(spark, data_dir, "land_cover"))
+    return statistics.top_codes_by_group(load(spark, data_dir, "land_cover", "cs24", "area"))
 
 
 def cover_map_slots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def cover_map_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Groups take the six colours in turn, by area; 0 is grey.
     """
-    return statistics.cover_map_slots(load(spark, data_dir, "land_cover"))
+    return statistics.cover_map_slots(load(spark, data_dir, "land_cover", "polygon_id", "cs24", "area", "geom"))
 
 
 def cover_use_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def cover_use_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each cover code's largest use is flagged, which hints at what an undocumented code means.
     """
-    return statistics.cover_use_matrix(load(spark, data_dir, "land_cover"))
+    return statistics.cover_use_matrix(load(spark, data_dir, "land_cover", "cs24", "us24", "area"))
 
 
 def cover_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def cover_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each node knows its parent and its share of it, which is what a sunburst or tree map needs.
     """
-    return statistics.cover_hierarchy(load(spark, data_dir, "land_cover"))
+    return statistics.cover_hierarchy(load(spark, data_dir, "land_cover", "cs24", "area"))
 
 
 def map_tile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def map_tile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
     From far away a map can colour tiles by their dominant group instead of loading polygons.
     """
-    return statistics.map_tile_stats(load(spark, data_dir, "land_cover"))
+    return statistics.map_tile_stats(load(spark, data_dir, "land_cover", "cs24", "area", "bbox"))
 
 
 def cover_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def cover_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It answers questions such as how much farmland was built on.
     """
-    return change.cover_transitions(load(spark, data_dir, "land_cover"))
+    return change.cover_transitions(load(spark, data_dir, "land_cover", *COVER_BY_YEAR.values(), "area"))
 
 
 def zone_cover_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,4 +76,4 @@ def zone_cover_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Years in which a group is absent are filled with 0, so that its coming and going shows as a change.
     """
-    return change.zone_cover_trend(load(spark, data_dir, "land_cover"))
+    return change.zone_cover_trend(load(spark, data_dir, "land_cover", "nom_officiel", *COVER_BY_YEAR.values(), "area"))

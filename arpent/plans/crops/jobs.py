@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arpent.operators.aggregates import count_by
 from arpent.plans.crops import colouring, statistics
-from arpent.plans.vocabulary import HOME_COMMUNE
+from arpent.plans.vocabulary import CHAPTER_ALIASES, HOME_COMMUNE
 from arpent.scratch import output_path
 from arpent.sources.json_arrays import write_json_array
 from arpent.sources.schemas import CROP_DICTIONARY
@@ -20,7 +20,7 @@ def crop_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
     Dashboards draw from this small file and never load the layer. Parcels without a code have a row too.
     """
-    stats = statistics.crop_stats(*load_crops(spark, data_dir))
+    stats = statistics.crop_stats(*load_crops(spark, data_dir, "area"))
     return write_json_array(stats, output_path(spark, out_dir, "stats-culture.json"))
 
 
@@ -29,7 +29,7 @@ def label_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     No parcel is lost: an unknown code gets default labels, and a code listed twice gives two rows.
     """
-    return statistics.label_parcels(*load_crops(spark, data_dir))
+    return statistics.label_parcels(*load_crops(spark, data_dir, "parcel_id", "nom_officiel", "area"))
 
 
 def secondary_crop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def secondary_crop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It shows how often a second secondary crop is declared at all.
     """
-    return count_by(load(spark, data_dir, "parcels"), ["culture_d2"])
+    return count_by(load(spark, data_dir, "parcels", "culture_d2"), ["culture_d2"])
 
 
 def class_volume(spark: SparkSession, data_dir: str, key: str = "culture_d1") -> DataFrame:
@@ -45,7 +45,7 @@ def class_volume(spark: SparkSession, data_dir: str, key: str = "culture_d1") ->
 
     A quick look at a column that has no dictionary. Rows without a value are left out.
     """
-    return statistics.class_volume(load(spark, data_dir, "parcels"), key)
+    return statistics.class_volume(load(spark, data_dir, "parcels", key), key)
 
 
 def class_surface(spark: SparkSession, data_dir: str, key: str = "culture_d1", geom: str = "geom") -> DataFrame:
@@ -53,7 +53,7 @@ def class_surface(spark: SparkSession, data_dir: str, key: str = "culture_d1", g
 
     The stored area plays no part, so this also serves to check figures that rest on it.
     """
-    return statistics.class_surface(load(spark, data_dir, "parcels"), key, geom)
+    return statistics.class_surface(load(spark, data_dir, "parcels", key, geom), key, geom)
 
 
 def crop_counts(spark: SparkSession, data_dir: str, records: Iterable[Mapping] | None = None) -> DataFrame:
@@ -62,16 +62,18 @@ def crop_counts(spark: SparkSession, data_dir: str, records: Iterable[Mapping] |
     Labels come from the stored dictionary, or from `records` when trying out another one.
     """
     if records is None:
-        return statistics.crop_counts(*load_crops(spark, data_dir))
-    return statistics.crop_counts(load(spark, data_dir, "parcels"), from_records(spark, records, CROP_DICTIONARY))
+        return statistics.crop_counts(*load_crops(spark, data_dir, "area"))
+    parcels = load(spark, data_dir, "parcels", "code_cultu", "area")
+    return statistics.crop_counts(parcels, from_records(spark, records, CROP_DICTIONARY))
 
 
-def crop_surfaces(spark: SparkSession, data_dir: str) -> DataFrame:
+def crop_surfaces(spark: SparkSession, data_dir: str, search: str = "") -> DataFrame:
     """Order the crops by hectares, with their part of the land beside their part of the parcels.
 
-    A gap between the two tells field crops from those grown in many small plots.
+    A gap between the two tells field crops from those grown in many small plots. A `search` text works as in
+    `crop_search`: it leaves ranks and shares as they are.
     """
-    return statistics.crop_surfaces(*load_crops(spark, data_dir))
+    return statistics.crop_surfaces(*load_crops(spark, data_dir, "area"), search)
 
 
 def crop_search(spark: SparkSession, data_dir: str, texts: Sequence[str] = SEARCH_TEXTS) -> DataFrame:
@@ -79,7 +81,7 @@ def crop_search(spark: SparkSession, data_dir: str, texts: Sequence[str] = SEARC
 
     Case is ignored and accents are not. Shares stay those of the unfiltered table.
     """
-    return statistics.crop_search(*load_crops(spark, data_dir), texts)
+    return statistics.crop_search(*load_crops(spark, data_dir, "area"), texts)
 
 
 def crop_name_surface(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +89,7 @@ def crop_name_surface(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Major crops get an entry of their own in the map's crop picker.
     """
-    return statistics.crop_name_surface(*load_crops(spark, data_dir))
+    return statistics.crop_name_surface(*load_crops(spark, data_dir, "area"))
 
 
 def chapter_surface(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,15 +97,16 @@ def chapter_surface(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It is the counterpart of `chapter_composition` that does not trust the stored area.
     """
-    return statistics.chapter_surface(*load_crops(spark, data_dir))
+    return statistics.chapter_surface(*load_crops(spark, data_dir, "geom"))
 
 
-def chapter_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+def chapter_composition(spark: SparkSession, data_dir: str, aliases: Mapping[str, str] = CHAPTER_ALIASES) -> DataFrame:
     """Make the rows of the family chart: seven named bars and one for all the rest.
 
-    The last bar is there even when empty, so that colours and legend never shift.
+    The last bar is there even when empty, so that colours and legend never shift. `aliases` gives families short
+    names of your own; other long names are cut.
     """
-    return statistics.chapter_composition(*load_crops(spark, data_dir))
+    return statistics.chapter_composition(*load_crops(spark, data_dir, "area"), aliases=aliases)
 
 
 def top_crops_by_chapter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +114,7 @@ def top_crops_by_chapter(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `chapter_pos` gives the order of the families in the selector.
     """
-    return statistics.top_crops_by_chapter(*load_crops(spark, data_dir))
+    return statistics.top_crops_by_chapter(*load_crops(spark, data_dir, "area"))
 
 
 def zone_breakdown(spark: SparkSession, data_dir: str, commune: str = HOME_COMMUNE) -> DataFrame:
@@ -119,7 +122,7 @@ def zone_breakdown(spark: SparkSession, data_dir: str, commune: str = HOME_COMMU
 
     The name must match exactly; the filter is pushed down to the Parquet reader.
     """
-    return statistics.zone_breakdown(*load_crops(spark, data_dir), commune)
+    return statistics.zone_breakdown(*load_crops(spark, data_dir, "nom_officiel", "area"), commune)
 
 
 def top_crops_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +130,7 @@ def top_crops_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It is `zone_breakdown` for all communes in one scan, cut to what a chart can show.
     """
-    return statistics.top_crops_by_zone(*load_crops(spark, data_dir))
+    return statistics.top_crops_by_zone(*load_crops(spark, data_dir, "nom_officiel", "area"))
 
 
 def approx_parcel_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +138,7 @@ def approx_parcel_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They show which sizes are usual for a crop and which deserve a second look.
     """
-    return statistics.approx_parcel_sizes(load(spark, data_dir, "parcels"))
+    return statistics.approx_parcel_sizes(load(spark, data_dir, "parcels", "code_cultu", "area"))
 
 
 def parcel_map_slots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +146,7 @@ def parcel_map_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The seven largest families have 1 to 7, other listed codes 8, and unlisted ones 0, which is grey.
     """
-    return colouring.parcel_map_slots(*load_crops(spark, data_dir))
+    return colouring.parcel_map_slots(*load_crops(spark, data_dir, "parcel_id", "area", "geom"))
 
 
 def highlight_parcels(spark: SparkSession, data_dir: str, picked: str | None = None) -> DataFrame:
@@ -151,7 +154,7 @@ def highlight_parcels(spark: SparkSession, data_dir: str, picked: str | None = N
 
     Without `picked`, the crop with the most land is taken.
     """
-    return colouring.highlight_parcels(*load_crops(spark, data_dir), picked)
+    return colouring.highlight_parcels(*load_crops(spark, data_dir, "parcel_id", "area", "geom"), picked)
 
 
 def minor_crop_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +162,7 @@ def minor_crop_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Misspelt and missing codes end up here, so it is a good place to look for them.
     """
-    return colouring.minor_crop_codes(*load_crops(spark, data_dir))
+    return colouring.minor_crop_codes(*load_crops(spark, data_dir, "parcel_id", "area", "geom"))
 
 
 def selection_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,4 +170,4 @@ def selection_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Hectares are summed as the map files round them, so the caption agrees with what is drawn.
     """
-    return colouring.selection_stats(*load_crops(spark, data_dir))
+    return colouring.selection_stats(*load_crops(spark, data_dir, "parcel_id", "area", "geom"))

@@ -1,6 +1,6 @@
 """Crop tables. Parcels are totalled by code before the dictionary is joined, so labels are looked up once per code."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,15 @@ from arpent.functions.text import short_label
 from arpent.operators.aggregates import area_by, count_by, geometry_area_by, roll_up
 from arpent.operators.ranking import rank_classes, top_in_group, top_n_with_other
 from arpent.operators.selection import drop_missing, filter_equal, flag_major, search_rows
-from arpent.plans.vocabulary import OTHER_CHAPTERS, area_or_zero, chapter_label, commune, surface_ha, with_every_entry
+from arpent.plans.vocabulary import (
+    CHAPTER_ALIASES,
+    OTHER_CHAPTERS,
+    area_or_zero,
+    chapter_label,
+    commune,
+    surface_ha,
+    with_every_entry,
+)
 from arpent.sources.schemas import DICTIONARY_COLUMNS
 
 NAMES = ["nom_culture", "nom_chapitre"]
@@ -84,12 +92,13 @@ def crop_search(parcels: DataFrame, dictionary: DataFrame, texts: Sequence[str])
     return search_rows(crops, [*NAMES, "code_cultu"], F.col("search_text"))
 
 
-def crop_surfaces(parcels: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Crops ranked by area, with their share of the area beside their share of the parcels."""
+def crop_surfaces(parcels: DataFrame, dictionary: DataFrame, search: str = "") -> DataFrame:
+    """Crops ranked by area, with their share of the area beside their share of the parcels; those searched for."""
     crops = totals_by_label(drop_missing(parcels, "code_cultu"), dictionary, CODE_AND_NAMES).select(
         *CODE_AND_NAMES, "n", surface_ha(), guarded_share("area").alias("part"), guarded_share("n").alias("part_n")
     )
-    return rank_classes(crops, largest_first("surface_ha", *CODE_AND_NAMES))
+    crops = rank_classes(crops, largest_first("surface_ha", *CODE_AND_NAMES))
+    return search_rows(crops, [*NAMES, "code_cultu"], F.lit(search)) if search else crops
 
 
 def crop_name_surface(parcels: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -105,12 +114,14 @@ def chapter_surface(parcels: DataFrame, dictionary: DataFrame) -> DataFrame:
     return rank_classes(chapters, largest_first("surface_ha", "famille"))
 
 
-def chapter_composition(parcels: DataFrame, dictionary: DataFrame, n: int = N_MAIN_CHAPTERS) -> DataFrame:
+def chapter_composition(
+    parcels: DataFrame, dictionary: DataFrame, n: int = N_MAIN_CHAPTERS, aliases: Mapping[str, str] = CHAPTER_ALIASES
+) -> DataFrame:
     """The largest crop families and one row for the rest, with legend labels."""
     return top_n_with_other(chapter_totals(parcels, dictionary), "nom_chapitre", "area", n, OTHER_CHAPTERS).select(
         "pos",
         F.col("nom_chapitre").alias("chapitre"),
-        chapter_label("nom_chapitre").alias("short_label"),
+        chapter_label("nom_chapitre", aliases).alias("short_label"),
         F.col("n").alias("n_parcelles"),
         surface_ha(),
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.plans.models import predictions, typology
+from arpent.sources.schemas import COVER_BY_YEAR
 from arpent.sources.tables import load, load_crops
 
 
@@ -11,7 +12,7 @@ def zone_typology(spark: SparkSession, data_dir: str, n_types: int = typology.N_
 
     A large `distance` marks a commune that fits its kind badly.
     """
-    return typology.zone_typology(*load_crops(spark, data_dir), n_types)
+    return typology.zone_typology(*load_crops(spark, data_dir, "nom_officiel", "area"), n_types)
 
 
 def crop_chapter_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +20,8 @@ def crop_chapter_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every fifth parcel is held out and returned too, with its true family, to show how far to trust the rest.
     """
-    return predictions.guess_chapters(*load_crops(spark, data_dir))
+    columns = "parcel_id", "nom_officiel", "area", "culture_d1", "culture_d2"
+    return predictions.guess_chapters(*load_crops(spark, data_dir, *columns))
 
 
 def cover_change_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,4 +29,5 @@ def cover_change_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It learns from the changes between 2021 and 2024, and scores every fifth polygon, which it was not shown.
     """
-    return predictions.change_risk(load(spark, data_dir, "land_cover"))
+    columns = "polygon_id", "nom_officiel", "area", *COVER_BY_YEAR.values()
+    return predictions.change_risk(load(spark, data_dir, "land_cover", *columns))

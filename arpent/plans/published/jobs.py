@@ -1,12 +1,13 @@
 """Entry points for the published maps."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.operators.selection import filter_equal
 from arpent.plans.published import archive, listings
-from arpent.plans.vocabulary import HOME_COMMUNE
+from arpent.plans.vocabulary import CHAPTER_ALIASES, HOME_COMMUNE
 from arpent.scratch import output_path
 from arpent.sources.features import explode_features, ingest_features, parse_collections
 from arpent.sources.folders import build_if_stale
@@ -31,9 +32,10 @@ def feature_file_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.file_bounds(parse_collections(load(spark, data_dir, "feature_files", spread=True)))
 
 
-def zone_parcel_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_parcel_list(spark: SparkSession, data_dir: str, aliases: Mapping[str, str] = CHAPTER_ALIASES) -> DataFrame:
     """Make the table shown under each published parcel map: crop, family and hectares, by size."""
-    return listings.zone_parcel_list(_features_of(spark, data_dir, "parcels"), load(spark, data_dir, "crop_dictionary"))
+    features = _features_of(spark, data_dir, "parcels")
+    return listings.zone_parcel_list(features, load(spark, data_dir, "crop_dictionary"), aliases)
 
 
 def zone_cover_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What a commune's page shows beside its map, from the features of the map file."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +13,18 @@ from arpent.operators.ranking import rank_classes
 from arpent.plans.vocabulary import OTHER_CHAPTERS, chapter_label, commune, with_last_entry
 
 
-def parcel_table(features: DataFrame, dictionary: DataFrame, keep: Sequence[str]) -> DataFrame:
+def parcel_table(
+    features: DataFrame, dictionary: DataFrame, keep: Sequence[str], aliases: Mapping[str, str]
+) -> DataFrame:
     """Parcel features with their crop's name, its family's short label and their hectares."""
     labelled = with_last_entry(features.withColumnRenamed("k", "code_cultu"), dictionary, no_chapter=OTHER_CHAPTERS)
-    chapter = chapter_label("nom_chapitre").alias("chapitre")
+    chapter = chapter_label("nom_chapitre", aliases).alias("chapitre")
     return labelled.select(*keep, "code_cultu", "nom_culture", chapter, F.col("s").alias("surface_ha"))
 
 
-def zone_parcel_list(features: DataFrame, dictionary: DataFrame) -> DataFrame:
+def zone_parcel_list(features: DataFrame, dictionary: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     """The parcels of each file, largest first."""
-    return parcel_table(_largest_first_in_file(features), dictionary, ["file_id", "pos", "commune"])
+    return parcel_table(_largest_first_in_file(features), dictionary, ["file_id", "pos", "commune"], aliases)
 
 
 def zone_cover_list(features: DataFrame) -> DataFrame:

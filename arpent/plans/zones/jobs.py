@@ -15,6 +15,7 @@ from arpent.plans.zones import profiles
 from arpent.scratch import new_folder, output_path
 from arpent.session import run_together
 from arpent.sources.json_arrays import write_json_array
+from arpent.sources.schemas import HISTORY_COLUMNS
 from arpent.sources.tables import load, load_crops, load_layers
 
 
@@ -23,7 +24,7 @@ def zone_crop_profile(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The position is the mean of the stored envelopes, so no outline is read.
     """
-    profile = sort_rows(profiles.zone_crop_profile(*load_crops(spark, data_dir)), "commune", "departement")
+    profile = sort_rows(_crop_profiles(spark, data_dir), "commune", "departement")
     return write_json_array(profile, output_path(spark, out_dir, "stats-commune.json"))
 
 
@@ -32,7 +33,7 @@ def zone_cover_profile(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The position is the mean of the stored envelopes, so no outline is read.
     """
-    profile = profiles.zone_cover_profile(load(spark, data_dir, "land_cover"))
+    profile = _cover_profiles(spark, data_dir)
     return write_json_array(sort_rows(profile, "commune"), output_path(spark, out_dir, "stats-commune-ocs.json"))
 
 
@@ -57,8 +58,7 @@ def overview_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `x` corrects for the narrowing of longitude, so a plain scatter plot is not stretched.
     """
-    crop_profiles = profiles.zone_crop_profile(*load_crops(spark, data_dir))
-    return profiles.overview_maps(crop_profiles, profiles.zone_cover_profile(load(spark, data_dir, "land_cover")))
+    return profiles.overview_maps(_crop_profiles(spark, data_dir), _cover_profiles(spark, data_dir))
 
 
 def zone_farm_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def zone_farm_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A share above 1, or a commune that one layer lacks, points to duplicates or to names that differ.
     """
-    return profiles.zone_farm_share(load(spark, data_dir, "parcels"), load(spark, data_dir, "land_cover"))
+    return profiles.zone_farm_share(*load_layers(spark, data_dir, "nom_officiel", "area").values())
 
 
 def zone_extents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def zone_extents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An envelope counts as bad if it is incomplete or leaves a point of its outline outside.
     """
-    return profiles.zone_extents(load(spark, data_dir, "land_cover"))
+    return profiles.zone_extents(load(spark, data_dir, "land_cover", "nom_officiel", "bbox", "geom"))
 
 
 def approx_zone_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def approx_zone_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A history is the combination of a polygon's cover and use codes of all years.
     """
-    return profiles.approx_zone_diversity(load(spark, data_dir, "land_cover"))
+    return profiles.approx_zone_diversity(load(spark, data_dir, "land_cover", "nom_officiel", *HISTORY_COLUMNS))
 
 
 def sample_map_preview(spark: SparkSession, data_dir: str, size: int = profiles.PREVIEW_SIZE) -> DataFrame:
@@ -90,7 +90,8 @@ def sample_map_preview(spark: SparkSession, data_dir: str, size: int = profiles.
 
     The choice is the same on every run, so previews do not flicker.
     """
-    return profiles.sample_map_preview(load(spark, data_dir, "land_cover"), size)
+    cover = load(spark, data_dir, "land_cover", "polygon_id", "nom_officiel", "cs24", "area")
+    return profiles.sample_map_preview(cover, size)
 
 
 def zone_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +99,8 @@ def zone_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     File names and page addresses are slugged by different rules; `slugs_agree` shows where that would break a link.
     """
-    names = for_each_layer(load_layers(spark, data_dir), lambda layer, _: distinct_values(layer, "nom_officiel"))
+    layers = load_layers(spark, data_dir, "nom_officiel")
+    names = for_each_layer(layers, lambda layer, _: distinct_values(layer, "nom_officiel"))
     manifest = zone_names.zone_manifest(names.select("layer", commune()), "commune", ["layer"])
     return manifest.withColumn("slugs_agree", manifest.file_slug == manifest.name_slug)
 
@@ -108,7 +110,16 @@ def slug_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Exports leave such communes out, so run this first and correct the spellings.
     """
-    layers = load_layers(spark, data_dir)
+    layers = load_layers(spark, data_dir, "nom_officiel", "geom")
     names = for_each_layer(layers, lambda layer, _: count_by(drop_missing(layer, "nom_officiel", "geom"), [commune()]))
     collisions = zone_names.slug_collisions(names.withColumnRenamed("n", "n_rows"), "commune", ["layer"])
     return collisions.select("layer", "commune", "slug", "n_names", "n_rows")
+
+
+def _crop_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = "nom_officiel", "code_insee_du_departement", "area", "bbox"
+    return profiles.zone_crop_profile(*load_crops(spark, data_dir, *columns))
+
+
+def _cover_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.zone_cover_profile(load(spark, data_dir, "land_cover", "nom_officiel", "cs24", "area", "bbox"))

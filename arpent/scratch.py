@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arpent.sources.folders import hadoop_location
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of `spark.checkpoint.dir`. Only a local session may do without that setting."""
@@ -34,8 +36,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def scratch_table(df: DataFrame) -> DataFrame:
-    """Compute a result once and keep it as Parquet. Best for large results of which readers need a few columns."""
-    folder = new_folder(df.sparkSession)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+def scratch_table(df: DataFrame, **options: str) -> DataFrame:
+    """Compute a result once and keep it as Parquet. Best for large results of which readers need a few columns.
+
+    The table's new folder is removed again when the application ends.
+    """
+    spark, folder = df.sparkSession, new_folder(df.sparkSession)
+    df.write.options(**options).parquet(folder)
+    fs, location = hadoop_location(spark, folder)
+    fs.deleteOnExit(location)
+    return spark.read.schema(df.schema).parquet(folder)

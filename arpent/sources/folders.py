@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from urllib.parse import quote
 
+from py4j.java_gateway import JavaObject
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -23,10 +24,16 @@ _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and host, so that it means the same place to Spark and to Python tasks."""
-    fs, location = _hadoop(spark, path)
+    fs, location = hadoop_location(spark, path)
     return fs.makeQualified(location).toString()
 
 
+def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A path's file system and the path itself, as Spark sees them."""
+    location = getattr(spark._jvm, _HADOOP_PATH)(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def arrow_location(path: str) -> tuple[arrow_fs.FileSystem, str]:
     """A qualified path as Arrow sees it. Python tasks have no other way to the file system."""
     return arrow_fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
@@ -34,25 +41,25 @@ def arrow_location(path: str) -> tuple[arrow_fs.FileSystem, str]:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    fs, location = _hadoop(spark, path)
+    fs, location = hadoop_location(spark, path)
     return fs.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether there is a folder at the path."""
-    fs, location = _hadoop(spark, path)
+    fs, location = hadoop_location(spark, path)
     return fs.isDirectory(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if it does not exist."""
-    fs, location = _hadoop(spark, folder)
+    fs, location = hadoop_location(spark, folder)
     return [entry.getPath().getName() for entry in fs.listStatus(location)] if fs.exists(location) else []
 
 
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes in a file or below a folder."""
-    fs, location = _hadoop(spark, path)
+    fs, location = hadoop_location(spark, path)
     return fs.getContentSummary(location).getLength()
 
 
@@ -79,16 +86,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def can_concatenate(spark: SparkSession, folder: str) -> bool:
     """Whether the file system can join files by itself."""
-    fs, location = _hadoop(spark, folder)
+    fs, location = hadoop_location(spark, folder)
     return fs.hasPathCapability(location, "fs.capability.paths.concat")
 
 
 def concatenate(spark: SparkSession, empty_file: str, *others: str) -> None:
     """Let the file system turn other files of a folder into the content of an empty one."""
-    fs, target = _hadoop(spark, empty_file)
+    fs, target = hadoop_location(spark, empty_file)
     sources = spark.sparkContext._gateway.new_array(getattr(spark._jvm, _HADOOP_PATH), len(others))
     for number, other in enumerate(others):
-        sources[number] = _hadoop(spark, other)[1]
+        sources[number] = hadoop_location(spark, other)[1]
     fs.concat(target, sources)
 
 
@@ -107,7 +114,7 @@ def retirement_place(path: str) -> str:
 def workbench(spark: SparkSession, target: str) -> Iterator[str]:
     """A new folder on the file system of `target`, removed again with whatever is left in it."""
     folder = posixpath.join(posixpath.dirname(qualified(spark, target)), f"_staging-{uuid.uuid4().hex}")
-    fs, location = _hadoop(spark, folder)
+    fs, location = hadoop_location(spark, folder)
     try:
         yield folder
     finally:
@@ -142,10 +149,5 @@ def _listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
 
 
 def _rename(spark: SparkSession, source: str, target: str) -> bool:
-    fs, destination = _hadoop(spark, qualified(spark, target))
-    return fs.mkdirs(destination.getParent()) and fs.rename(_hadoop(spark, source)[1], destination)
-
-
-def _hadoop(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, _HADOOP_PATH)(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    fs, destination = hadoop_location(spark, qualified(spark, target))
+    return fs.mkdirs(destination.getParent()) and fs.rename(hadoop_location(spark, source)[1], destination)

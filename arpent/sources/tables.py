@@ -1,7 +1,7 @@
 """Reading and writing Parquet tables."""
 
 import posixpath
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import suppress
 from urllib.parse import unquote
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from arpent.session import run_together
 from arpent.sources import folders, web
 from arpent.sources.schemas import TABLES
 
@@ -28,9 +29,13 @@ def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
-def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """An input table, checked against its declared schema. See `read_table` for `spread`."""
-    return read_table(spark, table_path(data_dir, name), TABLES[name], spread)
+def load(spark: SparkSession, data_dir: str, name: str, *columns: str, spread: bool = False) -> DataFrame:
+    """Some columns of an input table, or all, checked against its declared schema. See `read_table` for `spread`.
+
+    Spark prunes the columns of a file by itself, but from a web address all that are asked for here are fetched.
+    """
+    schema = StructType([TABLES[name][column] for column in dict.fromkeys(columns)]) if columns else TABLES[name]
+    return read_table(spark, table_path(data_dir, name), schema, spread)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, spread: bool = False) -> DataFrame:
@@ -43,14 +48,14 @@ def read_table(spark: SparkSession, path: str, schema: StructType, spread: bool
     return _spread(table, folders.size_of(spark, path)) if spread and not web.is_url(path) else table
 
 
-def load_layers(spark: SparkSession, data_dir: str, spread: bool = False) -> dict[str, DataFrame]:
+def load_layers(spark: SparkSession, data_dir: str, *columns: str, spread: bool = False) -> dict[str, DataFrame]:
     """Both polygon layers, by name."""
-    return {name: load(spark, data_dir, name, spread) for name in ("parcels", "land_cover")}
+    return {name: load(spark, data_dir, name, *columns, spread=spread) for name in ("parcels", "land_cover")}
 
 
-def load_crops(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The parcels and the dictionary of their crop codes."""
-    return load(spark, data_dir, "parcels"), load(spark, data_dir, "crop_dictionary")
+def load_crops(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The parcels' crop codes with some more of their columns, and the dictionary of those codes."""
+    return load(spark, data_dir, "parcels", "code_cultu", *columns), load(spark, data_dir, "crop_dictionary")
 
 
 def scan_layer(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -81,16 +86,21 @@ def register_records(spark: SparkSession, name: str, records: Iterable[Mapping],
     from_records(spark, records, schema).createOrReplaceTempView(name)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Publish rows as the Parquet table at `path`, all at once, and return the stored table."""
     with folders.publishing(df.sparkSession, path) as draft:
-        df.write.partitionBy(*partition_by).parquet(draft)
+        df.write.options(**options).partitionBy(*partition_by).parquet(draft)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def quarantine(rejected: DataFrame, output: str) -> None:
-    """Set aside the rows that did not make it into an output, as the table `_quarantine/<output>` beside it."""
-    write_table(rejected, folders.beside(output, "_quarantine"))
+def quarantine(rejected: DataFrame, output: str, publish_output: Callable[[], object]) -> None:
+    """Publish an output, and the rows that did not make it into it as the table `_quarantine/<output>` beside it.
+
+    Both are written at once, but the quarantine appears last, so that it never describes an output that failed.
+    """
+    spark = rejected.sparkSession
+    with folders.publishing(spark, folders.beside(output, "_quarantine")) as draft:
+        run_together(spark, publish_output, lambda: rejected.write.parquet(draft))
 
 
 def _spread(table: DataFrame, size: int) -> DataFrame:

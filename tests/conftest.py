@@ -15,6 +15,7 @@ SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.maxMetadataStringLength": "1000",
     "spark.log.level": "ERROR",
     "spark.ui.showConsoleProgress": "false",
     # Far from UTC, so that a result that depends on the session's time zone shows.
