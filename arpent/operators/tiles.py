@@ -2,16 +2,20 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions import outlines
+from arpent.functions.geojson import geometry_text
 from arpent.functions.positions import tile_box, tile_x, tile_y
 from arpent.kernels.lambert import ORIGIN_LAT, SEMI_MAJOR_AXIS
-from arpent.operators.geometry import geometry_json
+from arpent.scratch import scratch_table
 
 TILE_PIXELS = 512
+# A shape is cut into at most so many blocks along each axis at a time.
+DIVISION = 4
 
 
 def pixel_size(zoom: int) -> float:
@@ -27,7 +31,9 @@ def grid_size(zoom: int) -> float:
 def cut_into_tiles(layer: DataFrame, zooms: Sequence[int], geom: str = "geom") -> DataFrame:
     """One row per row, `zoom` and tile (`tile_x`, `tile_y`) that it has surface in, with that part as `geometry_json`.
 
-    An outline is simplified to a pixel once per zoom and only then clipped, so its parts meet at the tile borders.
+    An outline is simplified to a pixel once per zoom and only then clipped, so its parts meet at the tile borders. One
+    that spans many tiles is first cut into blocks of them. The blocks that it has surface in are dealt out to other
+    tasks and cut further, so the work follows the tiles that it touches, not those of its bounding box.
     """
 
     def level(zoom: int) -> Column:
@@ -36,10 +42,30 @@ def cut_into_tiles(layer: DataFrame, zooms: Sequence[int], geom: str = "geom") -
 
     levels = layer.withColumn(geom, F.array(*map(level, zooms))).select("*", F.inline(geom)).drop(geom)
     zoom, outline = F.col("zoom"), F.col("_outline")
-    columns = F.sequence(tile_x(outline.xmin, zoom), tile_x(outline.xmax, zoom))
-    rows = F.sequence(tile_y(outline.ymax, zoom), tile_y(outline.ymin, zoom))
-    tiles = levels.withColumn("tile_x", F.explode(columns)).withColumn("tile_y", F.explode(rows))
+    first = {"tile_x": tile_x(outline.xmin, zoom), "tile_y": tile_y(outline.ymax, zoom)}
+    last = {"_last_x": tile_x(outline.xmax, zoom), "_last_y": tile_y(outline.ymin, zoom)}
+    rounds = [_divide(levels.withColumns(first | last | {"_outline": outline.geom}))]
+    while not (blocks := rounds[-1].where(F.isnotnull("_outline"))).isEmpty():
+        rounds.append(_divide(blocks.repartition("zoom", "tile_x", "tile_y", "_outline")))
+    tiles = reduce(DataFrame.unionByName, rounds).where(F.isnull("_outline"))
+    return tiles.drop("_grid", "_outline", *last)
 
-    part = outlines.clipped(outline.geom, tile_box(F.col("tile_x"), F.col("tile_y"), zoom), F.col("_grid"))
-    is_empty = F.col("geometry_json").endswith("[]}")
-    return geometry_json(tiles, part).where(~is_empty).drop("_grid", "_outline", "geometry_type")
+
+def _divide(blocks: DataFrame) -> DataFrame:
+    """Store the smaller blocks with surface: single tiles with their `geometry_json`, others with their `_outline`."""
+    for first, last in (("tile_x", "_last_x"), ("tile_y", "_last_y")):
+        blocks = blocks.withColumn("_step", F.floor((F.col(last) - F.col(first)) / DIVISION).cast("int") + 1)
+        blocks = blocks.withColumn(first, F.explode(F.sequence(first, last, "_step")))
+        blocks = blocks.withColumn(last, F.least(last, F.col(first) + F.col("_step") - 1)).drop("_step")
+
+    zoom = F.col("zoom")
+    west, _, _, north = tile_box(F.col("tile_x"), F.col("tile_y"), zoom)
+    _, south, east, _ = tile_box(F.col("_last_x"), F.col("_last_y"), zoom)
+    parts = blocks.withColumn("_outline", outlines.clipped("_outline", (west, south, east, north), F.col("_grid")))
+    parts = parts.withColumn("_shape", outlines.decoded("_outline")).where(F.size("_shape.polygons") > 0)
+    is_tile = (F.col("tile_x") == F.col("_last_x")) & (F.col("tile_y") == F.col("_last_y"))
+    results = {
+        "geometry_json": F.when(is_tile, geometry_text("_shape")),
+        "_outline": F.when(~is_tile, F.col("_outline")),
+    }
+    return scratch_table(parts.withColumns(results).drop("_shape"))

@@ -1,19 +1,18 @@
 """A layer as one map file per commune, written in full or brought up to date.
 
 The folder holds a `<slug>.geojson` for each commune, `index.json` from names to slugs, and `versions.json`, which
-tells from what rows each file was made. A commune gets no file if it has no name or shares its slug with another.
+tells from what rows each file was made. A commune gets no file if it has no name, shares its slug with another, or has
+one that is too long for a file name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.functions.measures import sum_or_zero
-from arpent.operators.estimates import combination
-from arpent.operators.geometry import flag_unreadable
-from arpent.operators.joins import broadcast_if_small, join_groups, join_with_nulls
-from arpent.operators.selection import drop_missing
+from arpent.operators.joins import join_groups
 from arpent.operators.zone_names import claim_slugs
-from arpent.plans.exports.whole_layer import map_features, with_feature_json
+from arpent.plans.exports.prepared import prepare_layer, readable, rejected
+from arpent.plans.exports.whole_layer import with_feature_json
 from arpent.plans.vocabulary import LayerColumns, commune
 from arpent.scratch import checkpoint
 from arpent.session import run_together
@@ -25,6 +24,7 @@ from arpent.sources.tables import quarantine
 
 WRITTEN = "written"
 VERSIONS_FILE = "versions.json"
+MAX_FILE_NAME_BYTES = 255
 _VERSION = ("slug", "n_features", "digest")
 
 
@@ -32,75 +32,87 @@ class UnwritableZoneError(ValueError):
     """A strict export met a commune that cannot have a file."""
 
 
-def plan_zones(layer: DataFrame, columns: LayerColumns) -> DataFrame:
+def plan_zones(prepared: DataFrame) -> DataFrame:
     """For each `nom_officiel` with a readable outline: its slug, status, totals and a digest of what its map shows."""
-    readable = flag_unreadable(drop_missing(layer, "geom")).where(F.isnull("reason"))
-    zones = readable.groupBy("nom_officiel").agg(
+    zones = readable(prepared).groupBy("nom_officiel")
+    zones = zones.agg(
         F.count("*").alias("n_features"),
-        sum_or_zero(columns.properties()["s"]).alias("surface_ha"),
-        F.hex(F.bit_xor(combination(columns.mapped()))).alias("digest"),
+        sum_or_zero(F.col("s")).alias("surface_ha"),
+        F.hex(F.bit_xor("source_hash")).alias("digest"),
+    )
+    status = (
+        F.when(F.isnull("slug"), "no_name")
+        .when(F.col("n_names") > 1, "collision")
+        .when(F.octet_length("slug") + len(SUFFIX) > MAX_FILE_NAME_BYTES, "name_too_long")
+        .otherwise(WRITTEN)
     )
-    status = F.when(F.isnull("slug"), "no_name").when(F.col("n_names") > 1, "collision").otherwise(WRITTEN)
     return checkpoint(claim_slugs(zones, "nom_officiel").withColumn("status", status).drop("n_names"))
 
 
-def export_by_zone(layer: DataFrame, columns: LayerColumns, folder: str, strict: bool = False) -> DataFrame:
-    """Build all files anew and then put them in place of the earlier export; return what became of each commune.
+def export_by_zone(prepared: DataFrame, columns: LayerColumns, folder: str, strict: bool = False) -> DataFrame:
+    """Build all files of a prepared layer anew and put them in place of the earlier export; report on each commune.
 
     With `strict`, a commune that would get no file is an error, raised before anything is written.
     """
-    spark, zones = layer.sparkSession, plan_zones(layer, columns)
+    spark, zones = prepared.sparkSession, plan_zones(prepared)
     if strict and (unwritable := zones.where(F.col("status") != WRITTEN).first()):
         raise UnwritableZoneError(f"Commune {unwritable.nom_officiel!r} cannot have a file: {unwritable.status}")
-
     written = zones.where(F.col("status") == WRITTEN)
-    with folders.publishing(spark, folder) as draft:
-        run_together(
-            spark,
-            lambda: _write_maps(layer, columns, written, draft),
-            lambda: write_index(written, draft, "nom_officiel", "slug"),
-            lambda: _write_versions(written, draft),
-            lambda: _set_aside(layer, zones, folder),
-        )
+
+    def publish() -> None:
+        with folders.publishing(spark, folder) as draft:
+            run_together(
+                spark,
+                lambda: _write_maps(prepared, columns, written, draft),
+                lambda: write_index(written, draft, "nom_officiel", "slug"),
+                lambda: _write_versions(written, draft),
+            )
+
+    quarantine(_left_out(prepared, zones), folder, publish)
     return zones.select(commune(), "slug", "status", "n_features", "surface_ha")
 
 
 def refresh_by_zone(layer: DataFrame, columns: LayerColumns, folder: str) -> DataFrame:
-    """Bring an export up to date, touching only the files whose rows changed; return what happened to each.
+    """Bring an export up to date, making map-ready only the communes whose rows changed; report on each file.
 
     Files about to change first lose their digest, so a run that stops halfway leaves nothing wrongly marked as kept.
     """
-    spark, zones = layer.sparkSession, plan_zones(layer, columns)
+    inspected = prepare_layer(layer, columns, with_shapes=False)
+    zones = plan_zones(inspected)
     written = zones.where(F.col("status") == WRITTEN)
-    changes = checkpoint(_compare(_read_versions(spark, folder), written))
+    changes = checkpoint(_compare(_read_versions(layer.sparkSession, folder), written))
     action = F.col("action")
 
-    unsure = {"n_features": F.col("n_before"), "digest": F.when(action == "kept", F.col("digest"))}
-    _write_versions(changes.withColumns(unsure), folder)
-    run_together(
-        spark,
-        lambda: _write_maps(layer, columns, changes.where(action.isin("added", "rewritten")), folder),
-        lambda: _set_aside(layer, zones, folder),
-    )
-    write_index(written, folder, "nom_officiel", "slug")
-    gone = changes.where(action == "removed").join(written, "slug", "left_anti")
-    retire_documents(gone.select(F.concat("slug", F.lit(SUFFIX)).alias("file")), folder)
-    _write_versions(written, folder)
+    def publish() -> None:
+        unsure = {"n_features": F.col("n_before"), "digest": F.when(action == "kept", F.col("digest"))}
+        _write_versions(changes.withColumns(unsure), folder)
+        stale = changes.where(action.isin("added", "rewritten"))
+        _write_maps(prepare_layer(_in_zones(layer, stale), columns), columns, stale, folder)
+        write_index(written, folder, "nom_officiel", "slug")
+        gone = changes.where(action == "removed").join(written, "slug", "left_anti")
+        retire_documents(gone.select(F.concat("slug", F.lit(SUFFIX)).alias("file")), folder)
+        _write_versions(written, folder)
+
+    quarantine(_left_out(inspected, zones), folder, publish)
     return changes.select(commune(), "slug", "action", "n_before", F.col("n_features").alias("n_after"))
 
 
-def _write_maps(layer: DataFrame, columns: LayerColumns, zones: DataFrame, folder: str) -> None:
-    """Rows are sorted as WKB and prepared afterwards, so tasks get equal shares however large one commune is."""
-    rows = layer.select("nom_officiel", *columns.mapped())
-    rows = join_groups(rows, zones.select("nom_officiel", "slug", "n_features"), ["nom_officiel"], "n_features")
-    features = map_features(rows.orderBy("slug", columns.id), columns, keep=["slug"])
-    write_geojson_by_zone(with_feature_json(features, columns), folder)
+def _in_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
+    return join_groups(rows, zones.select("nom_officiel", "slug", "n_features"), ["nom_officiel"], "n_features")
+
+
+def _write_maps(prepared: DataFrame, columns: LayerColumns, zones: DataFrame, folder: str) -> None:
+    """Sorting by id as well gives tasks equal shares, however large one commune is."""
+    features = readable(prepared).select("nom_officiel", columns.id, *columns.properties(), "geometry_json")
+    write_geojson_by_zone(with_feature_json(_in_zones(features, zones).orderBy("slug", columns.id), columns), folder)
 
 
-def _set_aside(layer: DataFrame, zones: DataFrame, folder: str) -> None:
-    unwritten = broadcast_if_small(zones.where(F.col("status") != WRITTEN).select("nom_officiel", "status"))
-    rows = join_with_nulls(flag_unreadable(drop_missing(layer, "geom")), unwritten, ["nom_officiel"], "left")
-    quarantine(drop_missing(rows.withColumn("reason", F.coalesce("reason", "status")).drop("status"), "reason"), folder)
+def _left_out(prepared: DataFrame, zones: DataFrame) -> DataFrame:
+    """A struct is never null, so the rows without a name find their status too."""
+    name = F.struct("nom_officiel").alias("name")
+    unwritten = zones.where(F.col("status") != WRITTEN).select(name, "status", "n_features")
+    rows = join_groups(prepared.drop("geometry_json").select("*", name), unwritten, ["name"], "n_features", "left")
+    return rejected(rows.withColumn("reason", F.coalesce("reason", "status")).drop(*unwritten.columns))
 
 
 def _write_versions(zones: DataFrame, folder: str) -> None:
@@ -113,10 +125,11 @@ def _read_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _compare(versions: DataFrame, written: DataFrame) -> DataFrame:
+    """An entry without features marks a file that a stopped run was about to add."""
     before = F.col("before")
     action = (
-        F.when(before.isNull(), "added")
-        .when(F.isnull("slug"), "removed")
+        F.when(F.isnull("slug"), "removed")
+        .when(before.isNull() | (before.n_features == 0), "added")
         .when((before.digest == F.col("digest")) & (before.n_features == F.col("n_features")), "kept")
         .otherwise("rewritten")
     )

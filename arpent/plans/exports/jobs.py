@@ -1,6 +1,6 @@
 """Entry points for the exports."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,12 +8,13 @@ from arpent.functions.columns import largest_first
 from arpent.operators.pages import collect_features
 from arpent.operators.ranking import number_rows
 from arpent.plans.exports.by_zone import export_by_zone, refresh_by_zone
+from arpent.plans.exports.prepared import prepare_layer
 from arpent.plans.exports.site import build_site
-from arpent.plans.exports.whole_layer import export_layer, export_tiles, map_features
+from arpent.plans.exports.whole_layer import export_layer, export_tiles
 from arpent.plans.ingest.corrections import apply_corrections
 from arpent.plans.published.listings import parcel_table
-from arpent.plans.vocabulary import COVER_COLUMNS, HOME_COMMUNE, PARCEL_COLUMNS
-from arpent.scratch import new_folder, output_path, scratch_table
+from arpent.plans.vocabulary import CHAPTER_ALIASES, COVER_COLUMNS, HOME_COMMUNE, LAYER_COLUMNS, PARCEL_COLUMNS
+from arpent.scratch import new_folder, output_path
 from arpent.sources import folders
 from arpent.sources.map_files import read_zone
 from arpent.sources.tables import load, table_path
@@ -37,10 +38,8 @@ def export_parcels(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     To keep it small, a feature carries only its crop code `k` and hectares `s`; pages add the labels.
     """
-    features = scratch_table(map_features(load(spark, data_dir, "parcels", spread=True), PARCEL_COLUMNS))
     path = output_path(spark, out_dir, "parcelles-full.geojson")
-    export_layer(load(spark, data_dir, "parcels"), features, PARCEL_COLUMNS, path)
-    return features
+    return export_layer(_prepared(spark, data_dir, "parcels"), PARCEL_COLUMNS, path)
 
 
 def export_parcels_by_zone(
@@ -51,7 +50,7 @@ def export_parcels_by_zone(
     Communes that have no name or share a slug are quarantined, or with `strict` stop the export before it writes.
     """
     folder = output_path(spark, out_dir, "communes")
-    return export_by_zone(load(spark, data_dir, "parcels"), PARCEL_COLUMNS, folder, strict)
+    return export_by_zone(_prepared(spark, data_dir, "parcels"), PARCEL_COLUMNS, folder, strict)
 
 
 def export_cover_by_zone(
@@ -62,7 +61,7 @@ def export_cover_by_zone(
     It works like `export_parcels_by_zone`; a city's file is shared out among as many tasks as it needs.
     """
     folder = output_path(spark, out_dir, "communes-ocs")
-    return export_by_zone(load(spark, data_dir, "land_cover"), COVER_COLUMNS, folder, strict)
+    return export_by_zone(_prepared(spark, data_dir, "land_cover"), COVER_COLUMNS, folder, strict)
 
 
 def export_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,14 +75,18 @@ def export_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def exported_zone_parcels(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, commune: str = HOME_COMMUNE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    commune: str = HOME_COMMUNE,
+    aliases: Mapping[str, str] = CHAPTER_ALIASES,
 ) -> DataFrame:
     """Read one commune's file back from `communes` as the table on its page.
 
     If there is no export yet, it is made first.
     """
     features = read_zone(spark, _parcel_export(spark, data_dir, out_dir), commune)
-    listed = parcel_table(features, load(spark, data_dir, "crop_dictionary"), keep=[])
+    listed = parcel_table(features, load(spark, data_dir, "crop_dictionary"), [], aliases)
     return number_rows(listed.orderBy(*largest_first("surface_ha", "code_cultu")))
 
 
@@ -109,9 +112,14 @@ def zone_feature_collections(spark: SparkSession, data_dir: str, page_size: int
     return pages.withColumnsRenamed(names)
 
 
+def _prepared(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
+    columns = LAYER_COLUMNS[layer]
+    return prepare_layer(load(spark, data_dir, layer, *columns.mapped(), "nom_officiel", spread=True), columns)
+
+
 def _parcel_export(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
     """The folder of the parcel maps, which are exported now if it is not there."""
     folder = output_path(spark, out_dir, "communes")
     if not folders.exists(spark, folder):
-        export_by_zone(load(spark, data_dir, "parcels"), PARCEL_COLUMNS, folder)
+        export_by_zone(_prepared(spark, data_dir, "parcels"), PARCEL_COLUMNS, folder)
     return folder

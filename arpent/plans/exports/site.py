@@ -6,7 +6,8 @@ run skips the outputs whose stamp still fits.
 
 import posixpath
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import cache, partial, reduce
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from arpent.plans.cover.statistics import cover_stats
 from arpent.plans.crops.statistics import crop_stats
 from arpent.plans.dictionary.entries import ordered_dictionary
 from arpent.plans.exports.by_zone import export_by_zone
-from arpent.plans.exports.whole_layer import export_layer, map_features
+from arpent.plans.exports.prepared import prepare_layer
+from arpent.plans.exports.whole_layer import export_layer
 from arpent.plans.vocabulary import COVER_COLUMNS, PARCEL_COLUMNS
 from arpent.plans.zones.profiles import zone_cover_profile, zone_crop_profile
 from arpent.scratch import scratch_table
@@ -65,19 +67,31 @@ def _outputs(spark: SparkSession, parcels_path: str, cover_path: str, dictionary
     def array(name: str, inputs: Sequence[str], rows: DataFrame) -> Output:
         return Output(f"{name}.json", inputs, partial(write_json_array, rows))
 
-    crop_paths, features = [parcels_path, dictionary_path], map_features(parcels, PARCEL_COLUMNS)
+    map_parcels, map_cover = _once(prepare_layer, parcels, PARCEL_COLUMNS), _once(prepare_layer, cover, COVER_COLUMNS)
+    crop_paths = [parcels_path, dictionary_path]
     return [
         array("dico-culture", [dictionary_path], ordered_dictionary(dictionary)),
         array("stats-culture", crop_paths, crop_stats(parcels, dictionary)),
         array("stats-cs", [cover_path], cover_stats(cover)),
         array("stats-commune", crop_paths, sort_rows(zone_crop_profile(parcels, dictionary), "commune", "departement")),
         array("stats-commune-ocs", [cover_path], sort_rows(zone_cover_profile(cover), "commune")),
-        Output("parcelles-full.geojson", [parcels_path], partial(export_layer, parcels, features, PARCEL_COLUMNS)),
-        Output("communes", [parcels_path], partial(export_by_zone, parcels, PARCEL_COLUMNS)),
-        Output("communes-ocs", [cover_path], partial(export_by_zone, cover, COVER_COLUMNS)),
+        Output("parcelles-full.geojson", [parcels_path], lambda to: export_layer(map_parcels(), PARCEL_COLUMNS, to)),
+        Output("communes", [parcels_path], lambda to: export_by_zone(map_parcels(), PARCEL_COLUMNS, to)),
+        Output("communes-ocs", [cover_path], lambda to: export_by_zone(map_cover(), COVER_COLUMNS, to)),
     ]
 
 
+def _once(function: Callable[..., DataFrame], *arguments: object) -> Callable[[], DataFrame]:
+    """A result that is computed when the first output needs it, while any others that do wait."""
+    lock, compute = Lock(), cache(partial(function, *arguments))
+
+    def result() -> DataFrame:
+        with lock:
+            return compute()
+
+    return result
+
+
 def _count(spark: SparkSession, name: str, out_dir: str) -> DataFrame:
     stem, suffix = posixpath.splitext(name)
     frame = JSON_ARRAY if suffix == ".json" else FEATURE_COLLECTION

@@ -7,36 +7,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.geojson import feature_json
-from arpent.functions.outlines import web_ready
-from arpent.operators.geometry import geometry_json, unreadable_rows
+from arpent.operators.geometry import unreadable_rows
 from arpent.operators.selection import drop_missing, project_layer
 from arpent.operators.tiles import cut_into_tiles
+from arpent.plans.exports.prepared import readable, rejected
 from arpent.plans.vocabulary import LayerColumns
-from arpent.scratch import scratch_table
-from arpent.session import run_together
 from arpent.sources import folders
 from arpent.sources.map_files import SUFFIX, write_geojson, write_geojson_by_zone
 from arpent.sources.tables import quarantine
 
 
-def map_features(layer: DataFrame, columns: LayerColumns, keep: Sequence[str] = ()) -> DataFrame:
-    """The id, map properties and map-ready `geometry_json` of every row with a readable outline, in their order."""
-    rows = project_layer(drop_missing(layer, "geom"), columns.properties(), keep=[columns.id, *keep, "geom"])
-    return drop_missing(geometry_json(rows, web_ready("geom")), "geometry_type").drop("geom", "geometry_type")
-
-
 def with_feature_json(features: DataFrame, columns: LayerColumns) -> DataFrame:
     """Add the `feature_json` of rows that have their map properties and `geometry_json`."""
     return features.withColumn("feature_json", feature_json(list(columns.properties()), "geometry_json"))
 
 
-def export_layer(layer: DataFrame, features: DataFrame, columns: LayerColumns, path: str) -> None:
-    """Publish a layer's `map_features` as one file, and quarantine its unreadable outlines."""
-    run_together(
-        layer.sparkSession,
-        lambda: write_geojson(with_feature_json(features, columns), path),
-        lambda: quarantine(unreadable_rows(layer), path),
-    )
+def export_layer(prepared: DataFrame, columns: LayerColumns, path: str) -> DataFrame:
+    """Publish a prepared layer as one file, quarantine its unreadable outlines, and return the file's features."""
+    features = readable(prepared).select(columns.id, *columns.properties(), "geometry_json")
+    quarantine(rejected(prepared), path, lambda: write_geojson(with_feature_json(features, columns), path))
+    return features
 
 
 def export_tiles(layer: DataFrame, columns: LayerColumns, folder: str, zooms: Sequence[int]) -> DataFrame:
@@ -44,15 +34,14 @@ def export_tiles(layer: DataFrame, columns: LayerColumns, folder: str, zooms: Se
     spark = layer.sparkSession
     rows = project_layer(drop_missing(layer, "geom"), columns.properties(), keep=[columns.id, "geom"])
     tile = ["zoom", "tile_x", "tile_y"]
-    parts = scratch_table(cut_into_tiles(rows, zooms).select(*tile, columns.id, *columns.properties(), "geometry_json"))
+    parts = cut_into_tiles(rows, zooms).select(*tile, columns.id, *columns.properties(), "geometry_json")
     by_tile = with_feature_json(parts.orderBy(*tile, columns.id), columns).withColumn("slug", F.concat_ws("/", *tile))
-
     description = {"tilejson": "3.0.0", "tiles": ["{z}/{x}/{y}" + SUFFIX], "minzoom": min(zooms), "maxzoom": max(zooms)}
-    with folders.publishing(spark, folder) as draft:
-        folders.write_text(spark, f"{draft}/tiles.json", json.dumps(description))
-        run_together(
-            spark,
-            lambda: write_geojson_by_zone(by_tile, draft),
-            lambda: quarantine(unreadable_rows(layer), folder),
-        )
+
+    def publish() -> None:
+        with folders.publishing(spark, folder) as draft:
+            folders.write_text(spark, f"{draft}/tiles.json", json.dumps(description))
+            write_geojson_by_zone(by_tile, draft)
+
+    quarantine(unreadable_rows(layer), folder, publish)
     return parts

@@ -3,22 +3,26 @@
 import json
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
 
-from arpent.operators.tiles import grid_size
+from arpent.operators.tiles import cut_into_tiles, grid_size
 from arpent.plans.exports import by_zone, jobs, site
-from arpent.plans.vocabulary import HOME_COMMUNE
+from arpent.plans.vocabulary import CHAPTER_ALIASES, HOME_COMMUNE
+from arpent.sources import documents
 from arpent.sources.map_files import read_zone
 from arpent.sources.tables import SchemaError
 from tests.support import geometry as slow
 from tests.support import map_checks
 from tests.support.awkward import SHEETS, field
+from tests.support.executions import executed_plans
 from tests.support.tables import (
     assert_same_rows,
     corrected,
     file_slug,
+    frame,
     grouped,
     read_json,
     rounded_hectares,
@@ -125,6 +129,13 @@ def test_exported_zone_parcels(tables):
     shown = Counter((row["code_cultu"], row["surface_ha"]) for row in listed)
     assert shown == Counter(tuple(properties_of(row).values()) for row in exported)
 
+    entries = {e["code_culture"]: e for e in sorted(tables.rows("crop_dictionary"), key=lambda e: e["sheet_row"])}
+    for row in listed:
+        entry = {} if row["code_cultu"] is None else entries.get(row["code_cultu"], {})
+        chapter = entry.get("nom_chapitre") or "Autres"
+        label = CHAPTER_ALIASES.get(chapter, chapter if len(chapter) <= 32 else f"{chapter[:30]}…")
+        assert (row["nom_culture"], row["chapitre"]) == (entry.get("nom_culture") or row["code_cultu"], label)
+
 
 def test_a_new_export_replaces_the_old_and_a_refused_one_leaves_it(spark, tmp_path):
     def export(*names):
@@ -171,6 +182,53 @@ def test_a_stopped_refresh_is_put_right_and_kept_files_stay_untouched(spark, tmp
     assert (folder / "arras.geojson").stat().st_mtime_ns == untouched
 
 
+def test_a_commune_that_a_stopped_refresh_was_adding_is_still_reported_as_added(spark, tmp_path, monkeypatch):
+    jobs.export_refresh(spark, str(write_tables(tmp_path / "data", parcels=parcels_of("Arras"))), str(tmp_path))
+    data = str(write_tables(tmp_path / "data", parcels=parcels_of("Arras", "Lens")))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(by_zone, "retire_documents", fail)
+        jobs.export_refresh(spark, data, str(tmp_path))
+    expected = [("Arras", "arras", "kept", 1, 1), ("Lens", "lens", "added", 0, 1)]
+    assert_same_rows(jobs.export_refresh(spark, data, str(tmp_path)).collect(), expected)
+
+
+def test_a_name_too_long_for_a_file_does_not_stop_the_others(spark, tmp_path):
+    names = "a" * 247, "b" * 260
+    data = str(write_tables(tmp_path / "data", parcels=parcels_of(*names)))
+    report = jobs.export_parcels_by_zone(spark, data, str(tmp_path)).select("commune", "status")
+    assert dict(report.collect()) == dict(zip(names, ("written", "name_too_long")))
+    assert [row["reason"] for row in stored_rows(tmp_path / "_quarantine/communes")] == ["name_too_long"]
+    with pytest.raises(by_zone.UnwritableZoneError, match=names[1]):
+        jobs.export_parcels_by_zone(spark, data, str(tmp_path), strict=True)
+
+
+@pytest.mark.parametrize("job", [jobs.export_parcels, jobs.export_parcels_by_zone, jobs.vector_tile_export])
+def test_an_export_that_fails_publishes_no_quarantine(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(documents, "splice", fail)
+    with pytest.raises(InterruptedError):
+        job(spark, str(write_tables(tmp_path / "data", parcels=parcels_of("Arras"))), str(tmp_path / "site"))
+    assert not list(tmp_path.glob("site/_quarantine/*"))
+
+
+@pytest.mark.parametrize(("job", "n_layers"), [(jobs.export_cover_by_zone, 1), (jobs.site_build, 2)])
+def test_a_layers_outlines_are_read_once(spark, awkward, tmp_path, job, n_layers):
+    with executed_plans(spark) as plans:
+        job(spark, awkward.folder, str(tmp_path)).collect()
+    reads_outlines = r"Location: .*(parcels|land_cover)\.parquet.*\n(.+\n)?ReadSchema: .*geom"
+    assert sum(bool(re.search(reads_outlines, plan.text)) for plan in plans) == n_layers
+
+
+def test_a_long_thin_shape_costs_about_as_many_cuts_as_it_has_tiles(spark):
+    sliver = slow.to_wkb([[slow.ring(400_000, 6_300_000, 1_000_000, 6_900_000, 400_000, 6_300_900)]])
+    with executed_plans(spark) as plans:
+        tiles = cut_into_tiles(frame(spark, [(sliver,)], "geom binary"), [14]).collect()
+    parts = (slow.from_geojson(json.loads(tile.geometry_json)) for tile in tiles)
+    assert len({(tile.tile_x, tile.tile_y) for tile in tiles}) == len(tiles) > 700
+    in_degrees = slow.moved(slow.from_wkb(sliver), slow.to_degrees)
+    assert sum(map(slow.measured_area, parts)) == pytest.approx(slow.measured_area(in_degrees), rel=0.002)
+    assert len(tiles) < sum(plan.rows["ArrowEvalPython"] for plan in plans) < 4 * len(tiles)
+
+
 def test_zone_feature_collections(tables):
     assert_paged(tables.run("zone_feature_collections"), tables, 1000)
 
