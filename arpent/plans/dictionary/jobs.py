@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from arpent.functions.geojson import json_object
 from arpent.plans.dictionary import entries
-from arpent.scratch import output_path, scratch_table
-from arpent.session import run_together
+from arpent.scratch import checkpoint, output_path, scratch_table
 from arpent.sources import folders
 from arpent.sources.batch_tables import BatchTable, KeyedTable
 from arpent.sources.documents import JSON_ARRAY, write_documents
@@ -27,8 +26,12 @@ def dictionary_export(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.format_string("%d.json", "workbook_id").alias("file"),
         F.when(F.isnotnull("pos"), json_object(*DICTIONARY_COLUMNS)).alias("item"),
     )
-    with folders.publishing(spark, folder) as draft:
-        run_together(spark, lambda: write_documents(items, draft, JSON_ARRAY), lambda: _set_aside(workbooks, folder))
+
+    def publish() -> None:
+        with folders.publishing(spark, folder) as draft:
+            write_documents(items, draft, JSON_ARRAY)
+
+    quarantine(_rejected(workbooks), folder, publish)
     return rows.where(F.isnotnull("pos"))
 
 
@@ -36,21 +39,20 @@ def dictionary_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Maintain `merged_dictionary`, which holds the newest entry of every code that any edition has listed.
 
     It lets old maps be labelled. A workbook is parsed only by the first run that meets it, and only codes whose row
-    changes are written again.
+    changes are written again. A code that has lost its last entry is withdrawn.
     """
     folder = output_path(spark, out_dir, "merged_dictionary")
     workbooks = load(spark, data_dir, "crop_workbooks", spread=True)
     seen = BatchTable(spark, f"{folder}/workbooks", _parsed(workbooks).schema)
     seen.append(seen.next_batch(), _parsed(workbooks.join(seen.read(), "workbook_id", "left_anti")))
 
-    merged = entries.merge_editions(seen.read(), load(spark, data_dir, "crop_dictionary"))
-    table = KeyedTable(spark, f"{folder}/codes", merged.schema, "code_culture")
-    run_together(
-        spark,
-        lambda: table.upsert(table.changes.next_batch(), merged.subtract(table.read())),
-        lambda: _set_aside(seen.read().drop("batch"), folder),
-    )
-    return table.read()
+    merged = checkpoint(entries.merge_editions(seen.read(), load(spark, data_dir, "crop_dictionary")))
+    table = KeyedTable(spark, f"{folder}/codes", merged.schema, ["code_culture"])
+    listed = table.read().where("n_entries > 0")
+    withdrawn = listed.join(merged, "code_culture", "left_anti").withColumn("n_entries", F.lit(0))
+    changes = merged.subtract(listed).unionByName(withdrawn)
+    quarantine(_rejected(seen.read().drop("batch")), folder, lambda: table.upsert(table.changes.next_batch(), changes))
+    return table.read().where("n_entries > 0")
 
 
 def dictionary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def dictionary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unknown codes get default labels and repeated ones count twice; the hectares tell how much that matters.
     """
-    return entries.dictionary_gaps(*load_crops(spark, data_dir))
+    return entries.dictionary_gaps(*load_crops(spark, data_dir, "area"))
 
 
 def _parsed(workbooks: DataFrame) -> DataFrame:
@@ -67,5 +69,5 @@ def _parsed(workbooks: DataFrame) -> DataFrame:
     return parsed.withColumn("xlsx", F.when(F.isnotnull("reason"), F.col("xlsx")))
 
 
-def _set_aside(workbooks: DataFrame, output: str) -> None:
-    quarantine(workbooks.where(F.isnotnull("reason")).drop("entries"), output)
+def _rejected(workbooks: DataFrame) -> DataFrame:
+    return workbooks.where(F.isnotnull("reason")).drop("entries")

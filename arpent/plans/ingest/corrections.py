@@ -4,11 +4,14 @@ Of a parcel's corrections the one made last wins, whenever it arrives. A withdra
 correction that comes later cannot bring the parcel back.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.operators.ranking import last_per_key
-from arpent.sources.batch_tables import FIRST_LOAD, KeyedTable
+from arpent.scratch import scratch_table
+from arpent.sources.batch_tables import KeyedTable
 from arpent.sources.schemas import PARCEL_UPDATES, PARCELS
 
 PRECEDENCE = ("changed_at", "update_id")
@@ -28,23 +31,23 @@ def standing(rows: DataFrame) -> DataFrame:
 
 def open_parcel_store(spark: SparkSession, path: str, parcels: DataFrame) -> KeyedTable:
     """The stored table of parcels and their last correction, which is started from `parcels` if it is new."""
-    store = KeyedTable(spark, path, PARCEL_UPDATES, "parcel_id", PRECEDENCE)
+    store = KeyedTable(spark, path, PARCEL_UPDATES, ["parcel_id"], PRECEDENCE)
     uncorrected = {field.name: F.lit(None).cast(field.dataType) for field in PARCEL_UPDATES if field not in PARCELS}
     store.create(parcels.withColumns(uncorrected | {"is_delete": F.lit(False)}))
     return store
 
 
 def merge_by_arrival(store: KeyedTable, corrections: DataFrame, n_batches: int) -> None:
-    """Merge the corrections received after the store's last batch, in batches of equal spans of time.
+    """Merge the pending corrections, in batches of equal spans of their time of receipt.
 
-    A batch is numbered by the last microsecond it covers, which is how a later run knows where to go on.
+    A correction is pending if it is newer than its parcel's stored row. When it came has no say in that, so a run picks
+    up late deliveries and whatever a stopped run left undone.
     """
-    received = F.unix_micros("received_at")
-    merged_until = max(store.changes.batches(), default=FIRST_LOAD)
-    first, last = corrections.where(received > merged_until).agg(F.min(received), F.max(received)).first()
+    pending, received = scratch_table(store.newer(corrections)), F.unix_micros("received_at")
+    first, last = pending.agg(F.min(received), F.max(received)).first()
     if first is None:
         return
-    for end in sorted({first + (last - first) * step // n_batches for step in range(1, n_batches + 1)}):
-        span = (F.timestamp_micros(F.lit(limit)) for limit in (max(first, merged_until + 1), end))
-        store.upsert(end, corrections.where(F.col("received_at").between(*span)))
-        merged_until = end
+    limits = {first + (last + 1 - first) * step // n_batches for step in range(n_batches + 1)}
+    for start, end in pairwise(sorted(limits)):
+        span = (F.timestamp_micros(F.lit(limit)) for limit in (start, end - 1))
+        store.upsert(store.changes.next_batch(), pending.where(F.col("received_at").between(*span)))

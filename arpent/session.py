@@ -26,6 +26,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster that differs in some settings, so that other jobs are not affected by them."""
+    private = spark.newSession()
+    for key, value in (dict(spark.conf.getAll.items() - private.conf.getAll.items()) | settings).items():
+        private.conf.set(key, value)
+    return private
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions side by side, so that small ones fill the slots that large ones leave idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

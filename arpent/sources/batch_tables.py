@@ -7,12 +7,15 @@ makes a restarted job or a replayed micro-batch harmless. A table takes one writ
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from arpent.operators.key_ranges import SMALL_PAGES, key_ranges
 from arpent.operators.ranking import last_per_key
+from arpent.scratch import checkpoint
 from arpent.sources import folders
 from arpent.sources.tables import from_records, write_table
 
@@ -20,6 +23,8 @@ FIRST_LOAD = -(2**63)
 
 # A keyed table gets a new snapshot once it has this many batches of changes, of this share of the old one's size.
 COMPACT_AFTER_BATCHES, COMPACT_AFTER_SHARE = 16, 0.25
+# Until then, so many batches of changes are folded into one, and so many folds into a larger one.
+FOLD = 4
 
 
 @dataclass(frozen=True)
@@ -39,10 +44,14 @@ class BatchTable:
         """The number after the last."""
         return max(self.batches(), default=-1) + 1
 
+    def has(self, batch: int) -> bool:
+        """Whether a batch is complete."""
+        return folders.exists(self.spark, self._folder(batch))
+
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store rows as a batch, unless it is there already."""
-        if not folders.exists(self.spark, self._folder(batch)):
-            write_table(rows.select(*self.schema.names), self._folder(batch))
+        if not self.has(batch):
+            write_table(rows.select(*self.schema.names), self._folder(batch), **SMALL_PAGES)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of some batches or of all, with their `batch` number."""
@@ -61,56 +70,96 @@ class BatchTable:
 
 
 class KeyedTable:
-    """A table with one row per non-null key, stored as a snapshot and the rows that later batches changed.
+    """A table with one row per key, stored as a snapshot and the rows that later batches, numbered from 0, changed.
+
+    A batch costs what it changes. It writes only its own rows, and as all files are sorted, it reads only the pages
+    that can hold its keys. Folding keeps the number of folders to read logarithmic in the number of batches.
 
-    An upsert thus writes only what it changes. A row replaces the stored one if its `version` columns are greater, a
-    null version being the lowest; without version columns it always does.
+    A row replaces the stored one if its `version` columns are greater, a null version being the lowest; without version
+    columns it always does. The first of the `keys` columns must not be null.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, version: Sequence[str] = ()):
-        self.key, self.version = key, version
-        self.snapshots = BatchTable(spark, posixpath.join(path, "snapshots"), schema)
-        self.changes = BatchTable(spark, posixpath.join(path, "changes"), schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], version: Sequence[str] = ()
+    ):
+        self.keys, self.version = list(keys), version
+        self.snapshots, self.folds, self.changes = (
+            BatchTable(spark, posixpath.join(path, name), schema) for name in ("snapshots", "folds", "changes")
+        )
 
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows, unless that has been done."""
-        self.snapshots.append(FIRST_LOAD, rows)
+        self.snapshots.append(FIRST_LOAD, rows.orderBy(*self.keys))
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Merge rows into the table as a batch whose number is higher than all before, unless it is there already."""
-        if self.version:
-            version = F.struct(*self.version)
-            stored = self.read().where(F.isnotnull(self.version[0]))
-            stored = stored.select(F.col(self.key).alias("_key"), version.alias("_version"))
-            is_outdated = (F.col(self.key) == F.col("_key")) & (version <= F.col("_version"))
-            rows = last_per_key(rows, [self.key], self.version).join(stored, is_outdated, "left_anti")
-        self.changes.append(batch, rows)
-        if self._is_due_for_compaction():
+        if not self.changes.has(batch):
+            if self.version:
+                rows = self.newer(checkpoint(last_per_key(rows, self.keys, self.version)))
+            self.changes.append(batch, rows.orderBy(*self.keys))
+        if self._is_due_for_compaction(batch):
             self.compact()
+        elif _fold_span(batch) > 1 and not self.folds.has(batch):
+            _, folds, changes = self._parts(before=batch + 1, after=batch - _fold_span(batch))
+            self.folds.append(batch, self._latest(self._versions([], folds, changes)).orderBy(*self.keys))
+
+    def newer(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows that would replace a stored one or add a key."""
+        key, version = F.struct(*self.keys), F.struct(*self.version)
+        stored = self.look_up(rows).select(key.alias("_key"), version.alias("_version"))
+        return rows.join(stored, (key == F.col("_key")) & (version <= F.col("_version")), "left_anti")
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a batch."""
-        snapshot, later = self._parts(before)
-        rows = self.snapshots.read(snapshot)
-        if later:
-            changed = self.changes.read(later)
-            rows = rows.join(changed, self.key, "left_anti").unionByName(last_per_key(changed, [self.key], ["batch"]))
-        return rows.select(*self.changes.schema.names)
+        """The table as it is now, or as it was before a batch. Only the changes are grouped by key."""
+        snapshot, folds, changes = self._parts(before)
+        rows, key = self.snapshots.read(snapshot).drop("batch"), F.struct(*self.keys)
+        if not (folds or changes):
+            return rows
+        changed = self._versions([], folds, changes)
+        untouched = rows.join(changed.select(key.alias("_key")), key == F.col("_key"), "left_anti")
+        return untouched.unionByName(self._latest(changed))
+
+    def look_up(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """What `read` has under the keys of the rows, which should be cheap to read again."""
+        parts, key = self._parts(before), F.struct(*self.keys)
+        near = self._versions(*parts).where(key_ranges(rows, self.keys[0]) if any(parts) else "false")
+        return self._latest(near.join(rows.select(key.alias("_key")).distinct(), key == F.col("_key"), "left_semi"))
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot, after which reading is a plain scan again."""
-        if later := self._parts()[1]:
-            self.snapshots.append(later[-1], self.read())
-
-    def _is_due_for_compaction(self) -> bool:
-        snapshot, later = self._parts()
-        is_long = len(later) >= COMPACT_AFTER_BATCHES
-        return is_long and self.changes.size(later) >= COMPACT_AFTER_SHARE * self.snapshots.size(snapshot)
-
-    def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """The last snapshot, if there is one, and the changes after it."""
-        snapshots, changes = (
+        if batches := self.changes.batches():
+            self.snapshots.append(batches[-1], self.read().orderBy(*self.keys))
+
+    def _versions(self, snapshot: list[int], folds: list[int], changes: list[int]) -> DataFrame:
+        parts = (self.snapshots, snapshot), (self.folds, folds)
+        return reduce(DataFrame.union, (table.read(some) for table, some in parts if some), self.changes.read(changes))
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return last_per_key(versions, self.keys, ["batch"]).drop("batch")
+
+    def _is_due_for_compaction(self, batch: int) -> bool:
+        snapshot, folds, changes = self._parts()
+        if batch - max([-1, *snapshot]) < COMPACT_AFTER_BATCHES:
+            return False
+        changed_bytes = self.folds.size(folds) + self.changes.size(changes)
+        return changed_bytes >= COMPACT_AFTER_SHARE * self.snapshots.size(snapshot)
+
+    def _parts(self, before: int | None = None, after: int = FIRST_LOAD) -> tuple[list[int], list[int], list[int]]:
+        """The last snapshot, if there is one, and the fewest folds and changes that hold the batches after it."""
+        snapshots, all_folds, all_changes = (
             [batch for batch in table.batches() if before is None or batch < before]
-            for table in (self.snapshots, self.changes)
+            for table in (self.snapshots, self.folds, self.changes)
         )
-        return snapshots[-1:], [batch for batch in changes if batch > max(snapshots, default=FIRST_LOAD)]
+        folds, changes, after = [], [], max([after, *snapshots])
+        for batch in reversed(all_changes):
+            if batch > after and not (folds and batch > folds[-1] - _fold_span(folds[-1])):
+                (folds if batch in all_folds else changes).append(batch)
+        return snapshots[-1:], folds, changes
+
+
+def _fold_span(batch: int) -> int:
+    """How many batches the fold that ends with this one holds: the largest power of `FOLD` that divides their count."""
+    span = 1
+    while (batch + 1) % (span * FOLD) == 0:
+        span *= FOLD
+    return span

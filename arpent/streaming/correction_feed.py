@@ -1,38 +1,76 @@
 """Monitoring the stream of corrections, and turning it into map features. Each `update_id` counts once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from arpent.functions.measures import hectares, sum_or_zero
 from arpent.functions.outlines import web_ready
 from arpent.operators.geometry import geometry_json, unreadable_rows
 from arpent.plans.ingest.corrections import standing
 from arpent.plans.vocabulary import PARCEL_COLUMNS, commune
-from arpent.streaming.deliveries import append_once
+from arpent.scratch import checkpoint
+from arpent.session import run_together
+from arpent.sources.batch_tables import BatchTable, KeyedTable
+from arpent.streaming.deliveries import catch_up_once_each
 
 MICROS_PER_HOUR = 3_600_000_000
 LATE_AFTER_HOURS = 168
 
+_GROUP = ["day", "commune"]
+_COUNTS = ("n_updates", "n_deletes", "n_parcels")
+
 
 def monitor_activity(corrections: DataFrame, folder: str, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
-    """Changes per UTC day and commune. Late corrections are not counted, but stored whole in the table `late`."""
+    """Changes per UTC day and commune. Late corrections are not counted, but stored whole in the table `late`.
+
+    A batch adds to the stored `totals` of the days and communes that it touches. The table `parcels` tells which
+    parcels those have counted already.
+    """
+    spark = corrections.sparkSession
     is_late = F.unix_micros("received_at") - F.unix_micros("changed_at") > late_after_hours * MICROS_PER_HOUR
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("changed_at") / 86_400).cast("int")).alias("change_day")
-    details = ["update_id", day, commune(), "parcel_id", "is_delete", "area"]
-    outputs = {"counted": lambda new: new.where(~is_late).select(*details), "late": lambda new: new.where(is_late)}
-    counted = append_once(corrections, "update_id", folder, outputs)["counted"]
-    return counted.groupBy("change_day", "commune").agg(
-        F.count("*").alias("n_updates"),
-        F.count_if("is_delete").alias("n_deletes"),
-        F.count_distinct("parcel_id").alias("n_parcels"),
-        hectares(sum_or_zero(F.when(~F.col("is_delete"), F.col("area")))).alias("declared_ha"),
-    )
+    day = F.floor(F.unix_seconds("changed_at") / 86_400).cast("int").alias("day")
+    parcel_columns = StructType.fromDDL("parcel_id long, day int, commune string")
+    total_columns = StructType.fromDDL(f"day int, commune string, {' long, '.join(_COUNTS)} long, area double")
+    late = BatchTable(spark, f"{folder}/late", corrections.schema)
+    parcels = KeyedTable(spark, f"{folder}/parcels", parcel_columns, parcel_columns.names)
+    totals = KeyedTable(spark, f"{folder}/totals", total_columns, _GROUP)
+
+    def count(new: DataFrame, number: int) -> None:
+        by_parcel = new.where(~is_late).groupBy("parcel_id", day, commune())
+        area = F.sum(F.when(~F.col("is_delete"), F.col("area"))).alias("area")
+        counts = F.count("*").alias("n_updates"), F.count_if("is_delete").alias("n_deletes")
+        added = checkpoint(by_parcel.agg(*counts, area))
+        known, earlier = run_together(spark, *(partial(table.look_up, added, number) for table in (parcels, totals)))
+        parcels.upsert(number, added.select(*parcels.keys).subtract(known))
+
+        for rows in (earlier, parcels.changes.read([number]).withColumn("n_parcels", F.lit(1))):
+            added = added.unionByName(rows, allowMissingColumns=True)
+        sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS)
+        totals.upsert(number, added.groupBy(*_GROUP).agg(*sums, sum_or_zero(F.col("area")).alias("area")))
+
+    def set_aside(new: DataFrame, number: int) -> None:
+        late.append(number, new.where(is_late))
+
+    catch_up_once_each(corrections, "update_id", folder, count, set_aside)
+    change_day = F.date_from_unix_date("day").alias("change_day")
+    return totals.read().select(change_day, "commune", *_COUNTS, hectares("area").alias("declared_ha"))
 
 
 def feed_features(corrections: DataFrame, folder: str) -> DataFrame:
     """Append to the table `feed`, once for each correction, the feature to draw or the parcel to remove; return it."""
-    outputs = {"feed": _map_actions, "quarantine": lambda new: unreadable_rows(standing(new))}
-    return append_once(corrections, "update_id", folder, outputs)["feed"]
+    feed = BatchTable(corrections.sparkSession, f"{folder}/feed", _map_actions(corrections).schema)
+    set_aside = BatchTable(corrections.sparkSession, f"{folder}/quarantine", unreadable_rows(corrections).schema)
+    catch_up_once_each(
+        corrections,
+        "update_id",
+        folder,
+        lambda new, number: feed.append(number, _map_actions(new)),
+        lambda new, number: set_aside.append(number, unreadable_rows(standing(new))),
+    )
+    return feed.read().drop("batch")
 
 
 def _map_actions(corrections: DataFrame) -> DataFrame:

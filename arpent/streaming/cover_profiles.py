@@ -22,12 +22,13 @@ def maintain_cover_profiles(cover: DataFrame, folder: str) -> DataFrame:
     """Keep a stored table of commune profiles in step with a stream of polygons, and return it."""
     spark = cover.sparkSession
     totals = area_by(drop_missing(cover, "nom_officiel"), [commune(), "cs24"])
-    table = KeyedTable(spark, f"{folder}/profiles", _profiles(from_records(spark, [], totals.schema)).schema, "commune")
+    schema = _profiles(from_records(spark, [], totals.schema)).schema
+    table = KeyedTable(spark, f"{folder}/profiles", schema, ["commune"])
 
     def handle(batch: DataFrame, number: int) -> None:
         # Spark saves its state only by computing the whole batch, even one whose output is there already.
         changed = checkpoint(batch)
-        stored = table.read().join(changed, "commune", "left_semi").select("commune", F.inline("codes"))
+        stored = table.look_up(changed).select("commune", F.inline("codes"))
         # Counts only grow, so of two totals for a code the larger is the newer.
         table.upsert(number, _profiles(last_per_key(changed.unionByName(stored), ["commune", "cs24"], ["n"])))
 

@@ -29,7 +29,7 @@ def maintain_crop_totals(parcels: DataFrame, corrections: DataFrame, folder: str
     def handle(batch: DataFrame, number: int) -> None:
         store.upsert(number, batch)
         successors = store.changes.read([number])
-        replaced = store.read(before=number).join(successors, "parcel_id", "left_semi")
+        replaced = store.look_up(successors, before=number)
         earlier = totals.read([number - 1 if number else FIRST_LOAD]).drop("batch")
         movements = earlier.unionByName(_signed(replaced, -1)).unionByName(_signed(successors, +1))
         totals.append(number, roll_up(movements, ["code_cultu"]).where(F.col("n") > 0))

@@ -1,9 +1,8 @@
 """Reading Parquet deliveries as a stream, and running a stream until it has caught up."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from functools import partial, reduce
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +10,12 @@ from pyspark.sql import functions as F
 from arpent.scratch import checkpoint
 from arpent.session import run_together
 from arpent.sources import folders
-from arpent.sources.batch_tables import BatchTable
+from arpent.sources.batch_tables import KeyedTable
 from arpent.sources.tables import load, table_path, write_table
 
 N_BATCHES = 3
 FILE_BYTES = 128 << 20
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, folder: str, n_batches: int = N_BATCHES) -> DataFrame:
     """An input table as a stream with its declared schema, whose present files make about `n_batches` micro-batches.
@@ -38,31 +35,23 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, folder: str, n_b
 def catch_up(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     """Pass every micro-batch not yet handled to `handle`, with its number, and return when none is left."""
     writer = stream.writeStream.foreachBatch(handle).outputMode(mode).trigger(availableNow=True)
-    with _state_per_core(stream.sparkSession):
-        query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
-    query.awaitTermination()
+    writer.option("checkpointLocation", f"{folder}/checkpoint").start().awaitTermination()
 
 
-def append_once(
-    stream: DataFrame, key: str, folder: str, outputs: Mapping[str, Callable[[DataFrame], DataFrame]]
-) -> dict[str, DataFrame]:
-    """Catch up, appending to each named table what its function makes of the rows with a new key; return the tables.
+def catch_up_once_each(stream: DataFrame, key: str, folder: str, *handlers: Callable[[DataFrame, int], None]) -> None:
+    """Catch up, passing each handler only the rows whose key has not come before, once each.
 
-    Between them the tables must keep every key, for they are the memory of what has been seen. A repeat may come at
-    any time, so Spark's own deduplication would hold state without end, and would send all copies to one task.
+    A repeat may come at any time, so Spark's own deduplication would hold state without end, and would send all copies
+    to one task. The keys are kept in the sorted table `seen` instead, of which a batch reads just its own ranges.
     """
     spark = stream.sparkSession
-    tables = {name: BatchTable(spark, f"{folder}/{name}", derive(stream).schema) for name, derive in outputs.items()}
+    seen = KeyedTable(spark, f"{folder}/seen", stream.select(key).schema, [key])
 
     def handle(batch: DataFrame, number: int) -> None:
-        seen = reduce(DataFrame.union, (table.read(range(number)).select(key) for table in tables.values()))
-        # Narrowing the history to this batch's keys first lets it be scanned rather than shuffled.
-        repeats = seen.join(batch.select(key).distinct(), key, "left_semi")
-        new = checkpoint(batch.dropDuplicates([key]).join(repeats, key, "left_anti"))
-        run_together(spark, *(partial(tables[name].append, number, derive(new)) for name, derive in outputs.items()))
+        new = checkpoint(batch.dropDuplicates([key]).join(seen.look_up(batch, before=number), key, "left_anti"))
+        run_together(spark, partial(seen.upsert, number, new), *(partial(handler, new, number) for handler in handlers))
 
     catch_up(stream, folder, handle)
-    return {name: table.read().drop("batch") for name, table in tables.items()}
 
 
 def _split_once(table: DataFrame, file: str, inbox: str, n_batches: int) -> str:
@@ -76,16 +65,3 @@ def _split_once(table: DataFrame, file: str, inbox: str, n_batches: int) -> str:
     elif split != [version]:
         raise ValueError(f"{file} has changed since this stream began; deliver new rows as new files in a folder")
     return f"{inbox}/{version}"
-
-
-@contextmanager
-def _state_per_core(spark: SparkSession) -> Iterator[None]:
-    """Adaptive execution cannot resize a stream's state, so unless a number is set it gets one partition per core."""
-    is_unset = spark.conf.get(_PARTITIONS, None) is None
-    if is_unset:
-        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        if is_unset:
-            spark.conf.unset(_PARTITIONS)

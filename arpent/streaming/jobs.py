@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.scratch import output_path
-from arpent.sources.tables import load_crops
+from arpent.session import session_with
+from arpent.sources.tables import load
 from arpent.streaming.correction_feed import feed_features, monitor_activity
 from arpent.streaming.cover_profiles import maintain_cover_profiles
 from arpent.streaming.crop_totals import labelled_crop_totals, maintain_crop_totals
@@ -16,18 +17,22 @@ def stream_crop_stats(spark: SparkSession, data_dir: str, out_dir: str | None =
     The layer is totalled once; afterwards only the parcels that change are added and subtracted.
     """
     folder = output_path(spark, out_dir, "live_crop_stats")
-    parcels, dictionary = load_crops(spark, data_dir)
+    parcels, dictionary = load(spark, data_dir, "parcels"), load(spark, data_dir, "crop_dictionary")
     totals = maintain_crop_totals(parcels, stream_table(spark, data_dir, "parcel_updates", folder), folder)
     return labelled_crop_totals(totals, dictionary)
 
 
-def stream_zone_cover_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_zone_cover_profile(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, state_partitions: int = 8
+) -> DataFrame:
     """Grow the communes' cover profiles as the files of the layer come in.
 
-    Profiles can be shown before a delivery is complete, and end up equal to those of `zone_cover_profile`.
+    Profiles can be shown before a delivery is complete, and end up equal to those of `zone_cover_profile`. The first
+    run fixes the number of `state_partitions`; allow one for about every million pairs of a commune and a code.
     """
     folder = output_path(spark, out_dir, "live_cover_profiles")
-    return maintain_cover_profiles(stream_table(spark, data_dir, "land_cover", folder), folder)
+    private = session_with(spark, {"spark.sql.shuffle.partitions": str(state_partitions)})
+    return maintain_cover_profiles(stream_table(private, data_dir, "land_cover", folder), folder)
 
 
 def stream_update_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

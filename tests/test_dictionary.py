@@ -67,3 +67,10 @@ def test_workbooks_are_read_from_files_too(spark, tmp_path):
     assert_same_rows(entries.collect(), [(2, "OLD", "Local"), (4, "7", "")])
     with pytest.raises(Exception, match="list.xlsx: no code header"):
         read_workbooks(spark, str(tmp_path), ["code"]).collect()
+
+
+def test_a_code_that_loses_its_last_entry_is_withdrawn_and_can_return(spark, tmp_path):
+    for codes in (["BLE", "ORG"], ["BLE"], ["BLE", "ORG"]):
+        entries = [{"sheet_row": row, "code_culture": code} for row, code in enumerate(codes)]
+        merged = dictionary_merge(spark, str(write_tables(tmp_path / "data", crop_dictionary=entries)), str(tmp_path))
+        assert sorted(merged.select("code_culture", "n_entries").collect()) == [(code, 1) for code in codes]

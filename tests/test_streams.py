@@ -1,6 +1,7 @@
 """Streams and stored tables: later deliveries, repeats, and stops between writing a batch and recording it."""
 
 import json
+import random
 from datetime import timedelta
 
 import pytest
@@ -15,6 +16,7 @@ from arpent.streaming.deliveries import stream_table
 from tests.support import geometry as slow
 from tests.support import map_checks
 from tests.support.awkward import awkward_tables
+from tests.support.executions import executed_plans
 from tests.support.tables import assert_same_rows, corrected, rounded_hectares, stored_rows, write_rows, write_tables
 
 
@@ -51,6 +53,7 @@ def test_stream_update_activity_stores_each_late_correction_once(tables):
     [
         ("stream_crop_stats", "parcel_updates"),
         ("stream_update_activity", "parcel_updates"),
+        ("stream_feature_export", "parcel_updates"),
         ("stream_zone_cover_profile", "land_cover"),
     ],
 )
@@ -72,7 +75,8 @@ def test_a_stream_goes_on_after_a_stop_and_takes_later_files(spark, awkward, tmp
         patch.setattr(BatchTable, "append", append_and_stop)
         run()
     write_rows(tmp_path / f"{streamed}.parquet/second.parquet", streamed, delivered[30:])
-    assert_same_rows(run().collect(), awkward.sql(equivalent_sql()[name]).to_pylist())
+    expected = awkward.sql(equivalent_sql()[name]).to_pylist() if name in equivalent_sql() else awkward.run(name)
+    assert_same_rows(run().collect(), expected)
 
 
 def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, awkward):
@@ -111,9 +115,49 @@ def test_older_corrections_do_not_undo_newer_ones_even_after_compaction(spark, a
 def test_a_long_run_of_changes_is_compacted_by_itself(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_tables, "COMPACT_AFTER_BATCHES", 2)
     rows = [spark.range(batch, batch + 2).selectExpr("id", f"{batch} AS value") for batch in range(3)]
-    table = KeyedTable(spark, str(tmp_path), rows[0].schema, "id")
+    table = KeyedTable(spark, str(tmp_path), rows[0].schema, ["id"])
     for batch, changes in enumerate(rows):
         table.upsert(batch, changes)
     assert table.snapshots.batches() == [1]
     assert sorted(table.read().collect()) == [(0, 0), (1, 1), (2, 2), (3, 2)]
     assert sorted(table.read(before=1).collect()) == [(0, 0), (1, 0)]
+
+
+def test_corrections_in_shuffled_parts_with_a_stop_give_the_table_of_one_run(spark, awkward, tmp_path, monkeypatch):
+    def run():
+        return jobs()["parcel_upsert"](spark, str(tmp_path), str(tmp_path / "out"))
+
+    def upsert_and_stop(table, batch, rows, upsert=KeyedTable.upsert):
+        upsert(table, batch, rows)
+        raise InterruptedError
+
+    inputs = awkward_tables()
+    delivered = random.Random(0).sample(inputs["parcel_updates"], len(inputs["parcel_updates"]))
+    write_rows(tmp_path / "parcels.parquet", "parcels", inputs["parcels"])
+    write_rows(tmp_path / "parcel_updates.parquet/0.parquet", "parcel_updates", delivered[0::3])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "upsert", upsert_and_stop)
+        run()
+    for part in (1, 2):
+        write_rows(tmp_path / f"parcel_updates.parquet/{part}.parquet", "parcel_updates", delivered[part::3])
+        result = run()
+    assert_same_rows(result.toArrow().to_pylist(), awkward.run("parcel_upsert"))
+
+
+def test_a_batch_reads_no_more_as_the_store_and_its_history_grow(spark, tmp_path):
+    n_stored, n_new = 500_000, 5_000
+    stored = spark.range(n_stored).selectExpr("id", "sha1(string(id)) AS value")
+    table, n_read = KeyedTable(spark, str(tmp_path), stored.schema, ["id"]), []
+    table.create(stored)
+    for batch in range(30):
+        new = spark.range(n_stored + batch * n_new, n_stored + (batch + 1) * n_new, numPartitions=1)
+        rows = new.union(spark.range(batch, n_stored + batch * n_new, 260_000, numPartitions=1))
+        with executed_plans(spark) as plans:
+            found = table.look_up(rows).count()
+        assert found == len(range(batch, n_stored + batch * n_new, 260_000))
+        n_read.append(sum(plan.rows["Scan parquet"] for plan in plans))
+        table.upsert(batch, rows.selectExpr("id", "'' AS value"))
+    # One page for each of the three keys that are stored, and at most one more in each of the six folders of changes.
+    assert 0 < min(n_read) and max(n_read) <= (3 + 6) * 1_000
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 7
+    assert table.read().count() == n_stored + 30 * n_new
