@@ -1,40 +1,40 @@
 """GeoJSON FeatureCollections as tables with one row per feature."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arpent.functions.columns import computed_once
 from arpent.functions.geojson import coordinate_pairs, feature_coordinates, feature_property
 from arpent.sources.tables import write_table
 
 # The properties of published maps: class code, use code and hectares.
 MAP_PROPERTIES = {"k": "string", "u": "string", "s": "double"}
 
-# Features stay variants until their type tells how deeply their coordinates are nested.
-COLLECTION_SCHEMA = "struct<type string, features array<variant>>"
+_GEOMETRY_MEMBERS = ("type", "coordinates", "geometries")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
-def parse_collections(files: DataFrame, text: str = "geojson") -> DataFrame:
-    """Add the parsed `features` of each readable collection, or the `reason` why it is unreadable."""
-    # Spark ignores what follows a JSON value, so the text is wrapped and the wrapper's end must be reached.
-    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    schema = f"body {COLLECTION_SCHEMA}, complete boolean, fault string"
-    parsed = F.col("_parsed")
-    is_collection = (parsed.body["type"] == "FeatureCollection") & parsed.body.features.isNotNull()
+def parse_collections(files: DataFrame, text: str = "geojson", properties: Iterable[str] = MAP_PROPERTIES) -> DataFrame:
+    """Add the parsed `features` of each readable collection, or the `reason` why it is unreadable.
+
+    Features are variants until their type tells how deeply their coordinates are nested. A variant cannot have a key
+    twice, so a file that fails is parsed once more, and such features are rebuilt from their geometry and `properties`.
+    """
+    parsed, again = F.col("_parsed"), F.col("_again")
+    rebuilt = F.transform(again.features, lambda one: F.coalesce(F.try_parse_json(one), _rebuild(one, properties)))
     reason = (
         F.when(F.isnull(text), "the file is missing")
-        .when(parsed.complete & parsed.fault.isNull() & is_collection, None)
-        .when(parsed.complete, "not a FeatureCollection with a features array")
+        .when(F.isnotnull("features"), None)
+        .when(again.is_complete, "not a FeatureCollection with a features array")
         .otherwise("not one complete JSON object")
     )
     return (
-        files.withColumn("_parsed", computed_once(F.from_json(wrapped, schema, _STRICT_JSON)))
+        files.withColumn("_parsed", F.explode(_parse(text, "variant")))
+        .withColumn("_again", F.explode_outer(F.when(parsed.features.isNull(), _parse(text, "string"))))
+        .withColumn("features", F.coalesce(parsed.features, rebuilt))
         .withColumn("reason", reason)
-        .withColumn("features", F.when(F.isnull("reason"), parsed.body.features))
-        .drop("_parsed")
+        .drop("_parsed", "_again")
     )
 
 
@@ -85,4 +85,33 @@ def read_features(
     spark: SparkSession, path: str | list[str], properties: Mapping[str, str] = MAP_PROPERTIES
 ) -> DataFrame:
     """The features of the readable `.geojson` files at or below a path."""
-    return explode_features(parse_collections(read_collections(spark, path)).drop("geojson"), properties)
+    collections = parse_collections(read_collections(spark, path), properties=properties)
+    return explode_features(collections.drop("geojson"), properties)
+
+
+def _parse(text: str, feature_type: str) -> Column:
+    """An array of one struct: whether the text `is_complete` JSON, and its `features` if it is a collection.
+
+    Spark ignores what follows a JSON value. So the text must come out as the only element between two seals, which it
+    cannot forge, as they hold its own hash.
+    """
+    digest = F.hex(F.xxhash64(text))
+    seal = F.format_string('{"type":"%s"}', digest)
+    wrapped = F.concat(F.lit('{"parts":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    schema = f"parts array<struct<type string, features array<{feature_type}>>>, fault string"
+
+    def unwrap(parsed: Column) -> Column:
+        first, body, last = (F.get(parsed.parts, place) for place in range(3))
+        is_complete = (F.size(parsed.parts) == 3) & (first["type"] == digest) & (last["type"] == first["type"])
+        is_collection = is_complete & parsed.fault.isNull() & (body["type"] == "FeatureCollection")
+        return F.struct(is_complete.alias("is_complete"), F.when(is_collection, body.features).alias("features"))
+
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), unwrap)
+
+
+def _rebuild(feature: Column, properties: Iterable[str]) -> Column:
+    """A feature's text as a variant with just the members that are read. Of a repeated key, the last value counts."""
+    members = F.from_json(feature, "properties string, geometry string")
+    wanted = {"properties": properties, "geometry": _GEOMETRY_MEMBERS}
+    schemas = {name: ", ".join(f"`{key}` variant" for key in keys) for name, keys in wanted.items() if keys}
+    return F.to_variant_object(F.struct(*(F.from_json(members[name], schemas[name]).alias(name) for name in schemas)))

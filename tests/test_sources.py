@@ -1,5 +1,6 @@
 """Readers, writers and the command line."""
 
+import json
 import random
 from contextlib import nullcontext
 from types import SimpleNamespace
@@ -13,18 +14,22 @@ from pyspark.sql.types import StructType
 
 from arpent import cli, scratch
 from arpent.functions.outlines import measured
-from arpent.plans.crops.jobs import crop_counts
+from arpent.plans.crops.jobs import crop_counts, crop_surfaces
 from arpent.sources import folders, web
 from arpent.sources.documents import JSON_ARRAY, write_documents
+from arpent.sources.features import explode_features, parse_collections
 from arpent.sources.json_arrays import read_json_array, write_json_array
 from arpent.sources.schemas import CROP_DICTIONARY
 from arpent.sources.tables import SchemaError, load, register_records, scan_layer
 from tests.support.tables import assert_same_rows, frame, plan_of, read_json, stored_rows, write_rows
 
+# The address is made up for the tests, and nothing is sent to it.
+SITE = "https://example.invalid"
+
 
 @pytest.mark.parametrize("store", ["writes at offsets", "joins files", "only appends"])
 def test_a_document_that_spans_tasks_is_joined_in_order(spark, scattered, tmp_path, monkeypatch, store):
-    def without_checksums(session, path, locate=folders._hadoop):
+    def without_checksums(session, path, locate=folders.hadoop_location):
         fs, location = locate(session, path)
         return fs.getRawFileSystem(), location
 
@@ -32,7 +37,7 @@ def test_a_document_that_spans_tasks_is_joined_in_order(spark, scattered, tmp_pa
         remote = arrow_fs.SubTreeFileSystem("/", arrow_fs.LocalFileSystem())
         monkeypatch.setattr(folders, "arrow_location", lambda path: (remote, path.removeprefix("file:/")))
     if store == "joins files":
-        monkeypatch.setattr(folders, "_hadoop", without_checksums)
+        monkeypatch.setattr(folders, "hadoop_location", without_checksums)
     assert folders.can_concatenate(spark, str(tmp_path)) == (store == "joins files")
 
     name = F.when(F.col("id").between(50, 249), "hot").otherwise(F.floor(F.col("id") / 2).cast("string"))
@@ -65,6 +70,25 @@ def test_unreadable_map_files_are_set_aside_whole(awkward):
     assert_same_rows([(row["file_id"], row["geojson"]) for row in stored if row["reason"]], expected)
 
 
+def test_a_map_file_is_one_json_object_which_may_repeat_keys(spark):
+    def collection(properties, geometry='"type":"Point","coordinates":[1,2]'):
+        feature = f'{{"properties":{{{properties}}},"geometry":{{{geometry}}}}}'
+        return f'{{"type":"FeatureCollection","features":[{feature},null]}}'
+
+    # The tails are corruptions made up for the test.
+    sound = collection('"k":"A","s":2')
+    tails = [',"x":1', ',"complete":true} junk', ",{}", "]}", ',{"type":"x"}]} junk', f'],"parts":[{{}},{sound}', sound]
+    repeating = [
+        collection('"k":"A","s":2,"z":1,"z":2'),
+        collection('"k":"B","k":"A","s":2,"u":7,"z":{"y":1,"y":2}'),
+        collection('"k":"A","s":2', '"type":"Point","coordinates":[0,0],"coordinates":[1,2]'),
+    ]
+    files = frame(spark, [(text,) for text in (sound, *repeating, *(sound + tail for tail in tails))], "geojson string")
+    found = explode_features(parse_collections(files)).select("geojson", "feature_no", "k", "u", "s", "coordinates")
+    features = [(1, "A", None, 2.0, [[[[1.0, 2.0]]]]), (2, None, None, None, None)]
+    assert_same_rows(found.collect(), [(text, *feature) for text in (sound, *repeating) for feature in features])
+
+
 def test_a_mistyped_column_is_refused(spark, awkward):
     with pytest.raises(SchemaError, match="area should be string but is double"):
         scan_layer(spark, f"{awkward.folder}/parcels.parquet", StructType.fromDDL("parcel_id long, area string"))
@@ -88,23 +112,41 @@ def test_a_column_of_parquets_geometry_type_is_read_as_wkb(spark, tmp_path):
     assert layer.select(measured("geom").area).collect() == [(6.0,)]
 
 
-def test_a_layer_on_the_web_is_fetched_in_ranges_by_many_tasks(spark, awkward, tmp_path, monkeypatch):
-    parcels = pq.read_table(f"{awkward.folder}/parcels.parquet")
-    pq.write_table(parcels, tmp_path / "served", row_group_size=40)
-    content = (tmp_path / "served").read_bytes()
+def serve(monkeypatch, table, file, forbidden=None):
+    """Answer all requests from a table's Parquet file, except those for a forbidden column."""
+    pq.write_table(table, file, row_group_size=40, use_dictionary=False)
+    content, footer = file.read_bytes(), pq.read_metadata(file)
+    chunks = [footer.row_group(n).column(c) for n in range(footer.num_row_groups) for c in range(footer.num_columns)]
+    barred = [chunk.data_page_offset for chunk in chunks if chunk.path_in_schema == forbidden]
 
     def answer(request, timeout):
         first, last = map(int, request.get_header("Range", "bytes=0-0").removeprefix("bytes=").split("-"))
+        is_footer = last == len(content) - 1 and last - first < 1 << 16
+        if not is_footer and any(first <= start <= last for start in barred):
+            raise PermissionError(f"{forbidden} was fetched")
         headers = {"Content-Length": len(content)}
         return nullcontext(SimpleNamespace(status=206, headers=headers, read=lambda: content[first : last + 1]))
 
-    # The address is made up for the test, and nothing is sent to it.
     monkeypatch.setattr(web, "urlopen", answer)
-    layer = load(spark, "https://example.invalid", "parcels")
+
+
+def test_statistics_fetch_no_outlines_from_the_web(spark, awkward, tmp_path, monkeypatch):
+    parcels = pq.read_table(f"{awkward.folder}/parcels.parquet").drop_columns("geom")
+    bulky = parcels.append_column("geom", [[random.Random(n).randbytes(5_000) for n in range(len(parcels))]])
+    serve(monkeypatch, bulky, tmp_path / "served", forbidden="geom")
+    assert_same_rows(crop_counts(spark, SITE, awkward.rows("crop_dictionary")).collect(), awkward.run("crop_counts"))
+    with pytest.raises(Exception, match="geom was fetched"):
+        load(spark, SITE, "parcels").collect()
+
+
+def test_a_layer_on_the_web_is_fetched_in_ranges_by_many_tasks(spark, awkward, tmp_path, monkeypatch):
+    parcels = pq.read_table(f"{awkward.folder}/parcels.parquet")
+    serve(monkeypatch, parcels, tmp_path / "served")
+    layer = load(spark, SITE, "parcels")
     assert layer.toArrow().to_pylist() == parcels.to_pylist()
     assert layer.select(F.spark_partition_id()).distinct().count() == 3
     with pytest.raises(SchemaError, match="polygon_id"):
-        load(spark, "https://example.invalid", "land_cover")
+        load(spark, SITE, "land_cover")
 
 
 def test_the_dictionary_may_be_records_in_memory(spark, awkward):
@@ -126,3 +168,16 @@ def test_the_command_line_passes_options_and_stores_the_result(spark, awkward, t
     hits = {(row["search_text"], row["code_cultu"]) for row in stored_rows(tmp_path / "hits")}
     assert hits == {("orge", "ORG"), ("double", "DUP")}
     assert "Double" in capsys.readouterr().out
+
+
+def test_the_area_table_can_be_searched(spark, awkward):
+    expected = [row for row in awkward.run("crop_surfaces") if row["code_cultu"] == "ORG"]
+    assert_same_rows(crop_surfaces(spark, awkward.folder, search=" ORGE ").collect(), expected)
+
+
+def test_crop_families_take_the_short_names_that_the_user_gives(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    aliases = {entry["nom_chapitre"]: "Mine" for entry in awkward.rows("crop_dictionary") if entry["nom_chapitre"]}
+    for job, column in (("chapter_composition", "short_label"), ("zone_parcel_list", "chapitre")):
+        cli.main([job, awkward.folder, "--aliases", json.dumps(aliases), "--result", str(tmp_path / job)])
+        assert {row[column] for row in stored_rows(tmp_path / job)} - {"Autres", "Non classé"} == {"Mine"}
