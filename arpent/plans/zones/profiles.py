@@ -92,13 +92,15 @@ def zone_extents(layer: DataFrame) -> DataFrame:
 def approx_zone_diversity(cover: DataFrame) -> DataFrame:
     """Estimated numbers of cover codes and of land histories per commune, and under a null name for the whole layer.
 
-    The layer's row comes from merging the communes' sketches, not from a second scan.
+    The layer's row comes from merging the communes' sketches, not from a second scan, and from a count of 0, so
+    that an empty layer has it too.
     """
     sketches = cover.groupBy("nom_officiel").agg(
         F.count("*").alias("n"),
         distinct_sketch(F.col("cs24")).alias("codes"),
         distinct_sketch(combination(HISTORY_COLUMNS)).alias("histories"),
     )
+    sketches = sketches.unionByName(cover.sparkSession.range(1).toDF("n"), allowMissingColumns=True)
     scopes = sketches.withColumn("commune", F.explode(F.array_distinct(F.array("nom_officiel", F.lit(None)))))
     return scopes.groupBy("commune").agg(
         F.sum("n").alias("n_polygones"),

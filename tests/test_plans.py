@@ -46,12 +46,21 @@ def test_the_sample_is_cut_before_the_shuffle(plan):
     assert re.search(r"row_number\(\), 20, Partial", plan("sample_map_preview"))
 
 
-def test_map_files_are_parsed_once(plan):
-    assert plan("zone_cover_list").count("from_json(") == 1
+def test_map_files_are_parsed_once_unless_that_fails(plan):
+    first, second = (line for line in plan("zone_cover_list").splitlines() if "from_json(StructField(parts" in line)
+    assert first.count("from_json(") == second.count("from_json(") == 1
+    assert re.search(r"explode\(CASE WHEN isnull\(_parsed#\d+\.features\)", second)
 
 
 def test_every_job_copes_with_empty_tables(spark, tmp_path):
     nothing = Tables(spark, write_tables(tmp_path / "data"), tmp_path)
     nothing.run_ahead(jobs())
     n_rows = {name: len(nothing.result(name)) for name in jobs() if len(nothing.result(name))}
-    assert n_rows == {"chapter_composition": 1, "layer_totals": 2, "site_build": 8, "layer_inspection": 22}
+    assert n_rows == {
+        "approx_zone_diversity": 1,
+        "chapter_composition": 1,
+        "layer_totals": 2,
+        "site_build": 8,
+        "layer_inspection": 22,
+    }
+    assert list(nothing.run("approx_zone_diversity")[0].values()) == [None, 0, 0, 0]
