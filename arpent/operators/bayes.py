@@ -6,19 +6,16 @@ table, and the same rows always give the same model.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arpent.functions.measures import sum_or_zero
+from arpent.functions.columns import computed_once
 from arpent.operators.joins import join_groups
 from arpent.scratch import checkpoint
 
-MAX_LABELS = 256
-
 
 @dataclass(frozen=True)
 class NaiveBayes:
@@ -36,18 +33,18 @@ class NaiveBayes:
         observed = described.unpivot("label", list(features), "feature", "value")
         counts = checkpoint(observed.groupBy("feature", "value", "label").count())
 
-        totals = dict(counts.groupBy("label").sum("count").orderBy("label").take(MAX_LABELS + 1))
-        if len(totals) > MAX_LABELS:
-            raise ValueError(f"{label} has more than {MAX_LABELS} values")
-        prior = {name: count / sum(totals.values()) for name, count in totals.items()}
+        totals = dict(sorted(counts.groupBy("label").sum("count").collect()))
+        n_observed = sum(totals.values())
+        prior = {name: count / n_observed for name, count in totals.items()}
+
+        seen = F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("seen")
+        evidence = counts.groupBy("feature", "value").agg(F.sum("count").alias("n"), seen)
 
-        def lift(name: str, share: float) -> Column:
-            seen = sum_or_zero(F.when(F.col("label") == name, F.col("count")))
-            return F.log((seen / share + smoothing) / (F.sum("count") + smoothing))
+        def lift(name: Column, share: Column) -> Column:
+            return F.log((F.coalesce(F.col("seen")[name], F.lit(0)) / share + smoothing) / (F.col("n") + smoothing))
 
-        lifts = _vector([lift(name, share) for name, share in prior.items()])
-        evidence = counts.groupBy("feature", "value").agg(F.sum("count").alias("n"), lifts.alias("lifts"))
-        return cls(features, prior, checkpoint(evidence))
+        lifts = F.zip_with(*_as_arrays(prior), lift)
+        return cls(features, prior, checkpoint(evidence.withColumn("lifts", lifts).drop("seen")))
 
     def predict(self, df: DataFrame, keep: list[str]) -> DataFrame:
         """The `keep` columns and `chances`, a map from each label, as text, to its probability.
@@ -58,16 +55,15 @@ class NaiveBayes:
         for name in self.features:
             known = self.evidence.where(F.col("feature") == name).drop("feature")
             known = known.toDF(f"_{name}", "_n", f"_lifts_{name}")
-            rows = join_groups(rows, known, [f"_{name}"], "_n", "left").drop("_n")
+            rows = join_groups(rows, known, [f"_{name}"], "_n", "left", n_items=len(self.prior)).drop("_n")
 
-        def odds(place: int, share: float) -> Column:
-            lifts = (F.coalesce(F.col(f"_lifts_{name}")[place], F.lit(0.0)) for name in self.features)
-            return F.exp(sum(lifts, math.log(share)))
+        def odds(share: Column, place: Column) -> Column:
+            return share * F.exp(sum(F.coalesce(F.col(f"_lifts_{name}")[place], F.lit(0.0)) for name in self.features))
 
-        rows = rows.withColumn("_odds", _vector([odds(*entry) for entry in enumerate(self.prior.values())]))
-        rows = rows.withColumn("_total", F.aggregate("_odds", F.lit(0.0), lambda total, part: total + part))
+        labels, shares = _as_arrays(self.prior)
+        rows = rows.withColumn("_odds", computed_once(F.transform(shares, odds)))
+        rows = rows.withColumn("_total", computed_once(F.aggregate("_odds", F.lit(0.0), lambda a, b: a + b)))
         chances = F.transform("_odds", lambda part: part / F.col("_total"))
-        labels = F.lit(list(self.prior)).cast("array<string>")
         return rows.select(*keep, F.map_from_arrays(labels, chances).alias("chances"))
 
 
@@ -82,5 +78,5 @@ def _as_key(value: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit("missing"))
 
 
-def _vector(numbers: list[Column]) -> Column:
-    return F.array(*numbers).cast("array<double>")
+def _as_arrays(prior: Mapping[str, float]) -> tuple[Column, Column]:
+    return F.lit(list(prior)).cast("array<string>"), F.lit(list(prior.values())).cast("array<double>")

@@ -1,98 +1,128 @@
 """k-means whose result depends on the rows alone.
 
 MLlib draws its starting centres by partition and tries one start, so its clusters change with the layout of the data
-and are now and then poor. Here many starts compete on a bounded sample, and the best is refined on all rows.
+and are now and then poor. Here candidates are drawn from all rows by their hashes, as in k-means|| (Bahmani et al.
+2012). Many starts are made from those, all rows score them, and the best is refined on all rows.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arpent.kernels.arrays import nest
 from arpent.scratch import checkpoint
 
-SEED_ROWS = 4_096
-N_STARTS = 32
-MAX_PASSES = 100
-# Refining ends once at most this share of the rows has a nearer mean than its own.
-SETTLED_SHARE = 0.005
-
 
-def k_means(df: DataFrame, vector: str, k: int) -> DataFrame:
+def k_means(
+    df: DataFrame,
+    vector: str,
+    k: int,
+    n_draws: int = 5,
+    oversampling: int = 8,
+    n_starts: int = 32,
+    settled_share: float = 0.005,
+) -> DataFrame:
     """Add a `cluster_id` from 1 to `k` and the `distance` to that cluster's mean.
 
-    No cluster is empty; there are fewer than `k` only if there are fewer different vectors.
+    Each of the `n_draws` passes adds `oversampling` times `k` candidates. Refining ends once at most `settled_share` of
+    the rows has a nearer mean than its own. No cluster is empty; there are fewer than `k` only if there are fewer
+    different vectors.
     """
-    rows = checkpoint(df)
-    centres = _starting_centres(rows, vector, k)
-    means = _cluster_means(rows, vector, centres, centres)[0] if centres else []
-    for _ in range(MAX_PASSES):
-        if np.allclose(centres, means, rtol=0, atol=1e-8):
-            break
-        next_means, moved_share = _cluster_means(rows, vector, means, centres)
-        if moved_share <= SETTLED_SHARE or len(next_means) < len(means):
-            break
-        centres, means = means, next_means
-
-    assigned = rows.withColumn("cluster_id", _nearest(vector, centres))
-    return assigned.withColumn("distance", F.sqrt(F.element_at(_squared_distances(vector, means), F.col("cluster_id"))))
-
+    rows = checkpoint(df.withColumn("_point", F.transform(vector, lambda value: F.rint(value * 1e12) / 1e12)))
+    points = checkpoint(rows.groupBy("_point").agg(F.count("*").alias("weight")))
+    if not len(candidates := _draw_candidates(points, n_draws, oversampling * k)):
+        return df.withColumns({"cluster_id": F.lit(1), "distance": F.lit(0.0)})
 
-def _squared_distances(vector: str, centres: list[list[float]]) -> Column:
-    def squared_distance(centre):
-        return F.aggregate(F.zip_with(vector, centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
+    cells, weights, _ = _cluster_means(points, candidates, candidates)
+    starts = [_cluster_cells(cells, weights, k, np.random.default_rng(seed)) for seed in range(n_starts)]
+    centres, means = _refine(points, _best_start(points, starts), settled_share)
+    assigned = rows.withColumn("cluster_id", _nearest(centres) + 1)
+    own_mean = F.element_at(F.array(*map(F.lit, means)), F.col("cluster_id"))
+    squares = F.zip_with(vector, own_mean, lambda a, b: (a - b) * (a - b))
+    return assigned.withColumn("distance", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))).drop("_point")
 
-    literal = F.array(*(F.lit(np.array(centre)) for centre in centres)).cast("array<array<double>>")
-    return F.transform(literal, squared_distance)
 
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.array([((points - centre) ** 2).sum(axis=1) for centre in centres])
 
-def _nearest(vector: str, centres: list[list[float]]) -> Column:
-    distances = _squared_distances(vector, centres)
-    return F.array_min(F.transform(distances, lambda distance, i: F.struct(distance, (i + 1).alias("number")))).number
 
+def _of_points(function: Callable[[np.ndarray], pa.Array], kind: str) -> Column:
+    return F.arrow_udf(lambda lists: function(np.asarray(lists.flatten()).reshape(len(lists), -1)), kind)("_point")
 
-def _cluster_means(rows: DataFrame, vector: str, centres: list, earlier: list) -> tuple[list[list[float]], float]:
-    """The means of the clusters around the centres, and the share of rows that the earlier centres placed elsewhere."""
-    moved = F.count_if(F.col("cluster") != _nearest(vector, earlier))
-    mean = F.array(*(F.avg(F.col(vector)[axis]) for axis in range(len(centres[0]))))
-    clusters = rows.withColumn("cluster", _nearest(vector, centres)).groupBy("cluster").agg(mean, moved, F.count("*"))
-    _, means, n_moved, n_rows = zip(*sorted(clusters.collect()))
-    return list(means), sum(n_moved) / sum(n_rows)
 
+def _nearest(centres: np.ndarray) -> Column:
+    return _of_points(lambda points: pa.array(_squared_distances(points, centres).argmin(axis=0), pa.int32()), "int")
 
-def _starting_centres(rows: DataFrame, vector: str, k: int) -> list[list[float]]:
-    """The best of several clusterings of a priority sample (Duffield, Lund and Thorup 2007) of the vectors."""
-    rounded = F.transform(vector, lambda value: F.rint(value * 1e12) / 1e12)
-    points = rows.groupBy(rounded.alias("point")).agg(F.count("*").alias("weight"))
-    chance = (F.pmod(F.xxhash64("point"), 2**52) + 1) / 2**52
-    ranked = points.withColumn("priority", F.col("weight") / chance)
-    sample = ranked.orderBy(F.desc("priority"), "point").limit(SEED_ROWS)
-    starts = sample.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(N_STARTS)))).groupBy("start")
-    results = starts.applyInArrow(lambda part: _cluster_sample(part, k), "cost double, centres array<array<double>>")
-    return min(results.collect(), default=(0, []))[1]
 
+def _cost(centres: np.ndarray) -> Column:
+    least = _of_points(lambda points: pa.array(_squared_distances(points, centres).min(axis=0)), "double")
+    return F.col("weight") * least
 
-def _cluster_sample(sample: pa.Table, k: int) -> pa.Table:
-    """One start: k-means++ seeds (Arthur and Vassilvitskii 2007), then Lloyd's iterations."""
-    sample = sample.sort_by("priority")
-    points, weight = np.array(sample["point"].to_pylist()), np.asarray(sample["weight"], float)
-    if len(points) == SEED_ROWS:
-        weight = np.maximum(weight, sample["priority"][0].as_py())
-    random = np.random.default_rng(sample["start"][0].as_py())
 
-    def distances(centres):
-        return ((points[:, None] - np.array(centres)) ** 2).sum(axis=2)
+def _foremost(points: DataFrame, priority: Column, n: int) -> list[list[float]]:
+    best = points.select(priority.alias("priority"), "_point").orderBy(F.desc("priority"), "_point").take(n)
+    return [point for value, point in best if value > 0]
 
-    centres, pull = [], weight
-    while len(centres) < min(k, len(points)):
-        centres.append(points[random.choice(len(points), p=pull / pull.sum())])
-        pull = weight * distances(centres).min(axis=1)
 
-    cluster = distances(centres).argmin(axis=1)
-    for _ in range(MAX_PASSES):
-        means = [np.average(points[cluster == i], axis=0, weights=weight[cluster == i]) for i in range(len(centres))]
-        cluster = distances(means).argmin(axis=1)
-        if np.array_equal(means, centres) or len(np.unique(cluster)) < len(centres):
+def _draw_candidates(points: DataFrame, n_draws: int, per_draw: int) -> np.ndarray:
+    """Priority samples (Duffield, Lund and Thorup 2007), each in proportion to the cost that those before it leave."""
+    candidates = []
+    for draw in range(n_draws):
+        chance = (F.pmod(F.xxhash64(F.lit(draw), "_point"), 2**52) + 1) / 2**52
+        drawn = _foremost(points, (_cost(np.array(candidates)) if candidates else F.col("weight")) / chance, per_draw)
+        candidates += drawn
+        if len(drawn) < per_draw:
             break
+    return np.array(candidates)
+
+
+def _cluster_means(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """The means and sizes of the clusters around the centres, and the share that the earlier ones placed elsewhere."""
+    weight = F.col("weight")
+    moved = F.sum(F.when(F.col("cluster") != F.col("earlier"), weight).otherwise(0))
+    mean = F.array(*(F.sum(F.col("_point")[axis] * weight) / F.sum(weight) for axis in range(centres.shape[1])))
+    clusters = points.withColumns({"cluster": _nearest(centres), "earlier": _nearest(earlier)}).groupBy("cluster")
+    _, means, sizes, n_moved = zip(*sorted(clusters.agg(mean, F.sum(weight), moved).collect()))
+    return np.round(means, 13), np.array(sizes), sum(n_moved) / sum(sizes)
+
+
+def _cluster_cells(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """One start: k-means++ seeds (Arthur and Vassilvitskii 2007), then Lloyd's iterations while they lower the cost."""
+    centres, pull = [], weights
+    while len(centres) < k and pull.any():
+        centres.append(cells[random.choice(len(cells), p=pull / pull.sum())])
+        pull = weights * _squared_distances(cells, centres).min(axis=0)
+
+    cost, cluster = pull.sum(), _squared_distances(cells, centres).argmin(axis=0)
+    while True:
+        means = [np.average(cells[cluster == i], axis=0, weights=weights[cluster == i]) for i in range(len(centres))]
+        distances = _squared_distances(cells, means)
+        earlier, cost, cluster = cost, weights @ distances.min(axis=0), distances.argmin(axis=0)
+        if cost >= earlier or len(np.unique(cluster)) < len(centres):
+            return np.array(sorted(map(list, centres)))
         centres = means
-    return pa.table({"cost": [weight @ distances(centres).min(axis=1)], "centres": [sorted(map(list, centres))]})
+
+
+def _best_start(points: DataFrame, starts: list[np.ndarray]) -> np.ndarray:
+    def costs(some: np.ndarray) -> pa.Array:
+        by_start = np.column_stack([_squared_distances(some, centres).min(axis=0) for centres in starts])
+        return nest(by_start.ravel(), np.full(len(some), len(starts)))
+
+    scored = points.select("weight", F.posexplode(_of_points(costs, "array<double>")).alias("start", "cost"))
+    totals = scored.groupBy("start").agg(F.sum(F.col("weight") * F.col("cost")).cast("float").alias("cost"))
+    return starts[totals.orderBy("cost", "start").first().start]
+
+
+def _refine(points: DataFrame, centres: np.ndarray, settled_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """The centres that define the final clusters, and their means. A cluster that empties gets the costliest point."""
+    means, *_ = _cluster_means(points, centres, centres)
+    while True:
+        spares = _foremost(points, _cost(means), len(centres) - len(means)) if len(means) < len(centres) else []
+        means = np.array([*means, *spares])
+        next_means, _, moved_share = _cluster_means(points, means, centres)
+        if moved_share <= settled_share and not spares:
+            return centres, means
+        centres, means = means, next_means

@@ -22,12 +22,15 @@ def broadcast_if_small(lookup: DataFrame, n_items: Column | None = None) -> Data
     return F.broadcast(lookup) if size <= MAX_BROADCAST_ROWS else lookup
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, how: str = "inner") -> DataFrame:
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, how: str = "inner", n_items: int = 1
+) -> DataFrame:
     """Join rows to a stored table with one row for each of their groups, whose column `size` counts the group's rows.
 
-    Few groups are broadcast. Otherwise each large group is salted by its size, so that no task gets much of it.
+    Few groups are broadcast, each counting as `n_items` rows if it holds an array. Otherwise each large group is salted
+    by its size, so that no task gets much of it.
     """
-    if groups.count() <= MAX_BROADCAST_ROWS:
+    if groups.count() * n_items <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(groups), list(keys), how)
     n_salts = F.greatest(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(1))
     large = broadcast_if_small(groups.where(n_salts > 1).select(*keys, n_salts.alias("_n_salts")))

@@ -9,12 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from arpent.operators import clustering
+from arpent.operators import bayes, clustering
 from arpent.plans.models import predictions
 from arpent.plans.zones.profiles import approx_zone_diversity, sample_map_preview
 from arpent.sources.schemas import CROP_DICTIONARY, HISTORY_COLUMNS, LAND_COVER, PARCELS
 from arpent.sources.tables import from_records
-from tests.support.tables import assert_same_rows, grouped, last_chapters
+from tests.support.tables import Tables, assert_same_rows, frame, grouped, last_chapters
 
 
 def test_approx_parcel_sizes(tables):
@@ -86,8 +86,7 @@ def test_zone_typology(tables):
 
 
 @pytest.mark.parametrize("n_different", [3, 2_000])
-def test_k_means_settles_on_all_rows_in_any_order(spark, monkeypatch, n_different):
-    monkeypatch.setattr(clustering, "SEED_ROWS", 64)
+def test_k_means_settles_on_all_rows_in_any_order(spark, n_different):
     draw = np.random.default_rng(0)
     points = np.resize(draw.normal(np.eye(5)[draw.integers(5, size=n_different)], 0.3), (2_000, 5))
     rows = spark.createDataFrame(list(enumerate(points.tolist())), "id long, point array<double>")
@@ -96,6 +95,22 @@ def test_k_means_settles_on_all_rows_in_any_order(spark, monkeypatch, n_differen
     assert_settled(points, [row.cluster_id for row in first], [row.distance for row in first])
 
 
+def test_k_means_finds_tiny_far_clusters_among_many_rows(spark):
+    draw = np.random.default_rng(1)
+    planted = np.repeat(np.arange(5), [12_000, 7_990, 5, 3, 2])
+    points = draw.normal(np.eye(5)[planted], 0.005)
+    best = sum(((points[planted == i] - points[planted == i].mean(axis=0)) ** 2).sum() for i in range(5))
+    rows = frame(spark, [(point,) for point in points.tolist()], "point array<double>")
+    assert clustering.k_means(rows, "point", 5).selectExpr("sum(distance * distance)").first()[0] <= 1.25 * best
+
+
+def test_a_model_may_have_hundreds_of_labels(spark):
+    examples = spark.range(3_000).selectExpr("id", "id % 300 AS label")
+    model = bayes.NaiveBayes.fit(examples, "label", {"a": F.col("id") % 25, "b": F.col("id") % 12}, smoothing=1)
+    guesses = model.predict(examples, keep=["label"]).select("label", bayes.likeliest().label).collect()
+    assert len(guesses) == 3_000 and all(str(label) == guess for label, guess in guesses)
+
+
 def accuracy_above_the_usual(rows, training_labels):
     usual, known = Counter(training_labels).most_common(1)[0][0], [row for row in rows if row["true_chapter"]]
     n_right = sum(row["predicted_chapter"] == row["true_chapter"] for row in known)
@@ -107,6 +122,18 @@ def area_under_roc(rows):
     return (np.sign(changed[:, None] - unchanged).mean() + 1) / 2
 
 
+@pytest.fixture(scope="module")
+def large(spark, sample_data, tmp_path_factory):
+    return Tables(spark, sample_data / "sf0.1", tmp_path_factory.mktemp("out"))
+
+
+def test_the_models_beat_a_blind_guess_on_held_out_rows_of_large_tables(large):
+    guesses, risks = large.run("crop_chapter_model"), large.run("cover_change_model")
+    assert accuracy_above_the_usual(guesses, [row["true_chapter"] for row in guesses if row["true_chapter"]]) >= 0.15
+    assert area_under_roc(risks) >= 0.72
+    assert abs(np.mean([row["risk"] - row["changed"] for row in risks])) <= 0.02
+
+
 def test_crop_chapter_model(tables):
     chapter_of = last_chapters(tables.rows("crop_dictionary"))
     labels = {row["parcel_id"]: chapter_of.get(row["code_cultu"]) for row in tables.rows("parcels")}
@@ -114,17 +141,12 @@ def test_crop_chapter_model(tables):
     result = tables.run("crop_chapter_model")
     assert_same_rows([(row["parcel_id"], row["true_chapter"]) for row in result], list(labels.items()))
     assert all(row["predicted_chapter"] in training and 0 <= row["confidence"] <= 1 for row in result)
-    if len(result) > 1_100:
-        assert accuracy_above_the_usual(result, training) >= 0.15
 
 
 def test_cover_change_model(tables):
     taken = [row for row in tables.rows("land_cover") if None not in (row["cs21"], row["cs24"])]
     pairs = tables.paired("cover_change_model", [row for row in taken if row["polygon_id"] % 5 == 0])
     assert all(row["changed"] == (source["cs21"] != source["cs24"]) and 0 <= row["risk"] <= 1 for source, row in pairs)
-    if len(pairs) >= 5_000:
-        assert area_under_roc(tables.run("cover_change_model")) >= 0.72
-        assert abs(np.mean([row["risk"] - row["changed"] for _, row in pairs])) <= 0.02
 
 
 def test_the_crop_guess_learns_local_habits_and_knows_how_sure_it_is(spark):
