@@ -9,7 +9,7 @@ import numpy as np
 
 from arpent.kernels.arrays import components, distinct, offsets, ranges
 from arpent.kernels.noding import untangle
-from arpent.kernels.predicates import Edges, close_pairs, enclosing_rings, turn, windings
+from arpent.kernels.predicates import Edges, enclosing_rings, turn, windings
 from arpent.kernels.shapes import Shapes
 from arpent.kernels.validity import VALID, shape_faults
 
@@ -52,17 +52,6 @@ def merge(shapes: Shapes, group: np.ndarray, n_groups: int) -> Shapes:
     return _from_grid(union.keep_rings(~is_crack), FINE_SCALE)
 
 
-def merge_at_seams(unions: Shapes, group: np.ndarray, n_groups: int) -> Shapes:
-    """Merge results of `merge` further. Only polygons near those of another result are traced again."""
-    polygons, source = unions.polygons(), unions.ring_shape[unions.is_shell]
-    xmin, ymin, xmax, ymax = polygons.bounds()
-    pair = np.array(close_pairs(Edges(xmin + 1j * ymin, xmax + 1j * ymax, group[source])))
-    at_seam = np.unique(pair[:, source[pair[0]] != source[pair[1]]])
-    settled = np.setdiff1d(np.arange(len(source)), at_seam)
-    joined = merge(polygons.take(at_seam), group[source[at_seam]], n_groups).followed_by(polygons.take(settled))
-    return joined.gathered(np.append(np.arange(n_groups), group[source[settled]]), n_groups)
-
-
 def _to_grid(shapes: Shapes, scale: float) -> Shapes:
     whole = np.floor(shapes.points.view(np.float64) * scale + 0.5).clip(-GRID_REACH, GRID_REACH)
     return shapes._replace(points=whole.view(np.complex128)).without_repeats()

@@ -1,17 +1,24 @@
-"""The union of the outlines of each group, computed like an aggregate: partial unions first, then merges."""
+"""The union of the outlines of each group, computed like an aggregate: partial unions first, then merges.
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+A partial union is a list of polygons, each as WKB with its bounds and area. A merge goes by the bounds, and decodes
+only the polygons that lie near one of another union. All others are handed on as bytes.
+"""
+
+import struct
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arpent.functions import outlines
+from arpent.functions.positions import BOX
 from arpent.kernels import tracing, wkb
-from arpent.kernels.arrays import distinct
+from arpent.kernels.arrays import distinct, nest, owners
+from arpent.kernels.predicates import Edges, close_pairs
 from arpent.kernels.shapes import Shapes
 
 # Rows in one partial union, slices or partitions whose unions one merge takes, and piled shapes merged at once.
@@ -19,6 +26,8 @@ ROWS_PER_UNION = 2_500
 FAN_IN = 32
 PILE_HEIGHT = 6
 
+_UNION = "array<struct<wkb binary, xmin double, ymin double, xmax double, ymax double, area double>>"
+
 
 def dissolve(layer: DataFrame, keys: Sequence[str], nearby: Sequence[Column | str], geom: str = "geom") -> DataFrame:
     """For each key, `n_sources`, its number of readable outlines, with the union of their regions and its `area_m2`.
@@ -27,45 +36,88 @@ def dissolve(layer: DataFrame, keys: Sequence[str], nearby: Sequence[Column | st
     compact stretch of land whose inner borders vanish there. Later steps see only what is left, which is about the
     size of the result, and rework only the seams. The `nearby` columns affect speed alone.
     """
-    ordered = layer.where(F.isnotnull(geom)).orderBy(*keys, *nearby)
-    rows = ordered.select(*keys, geom, F.lit(1).cast("long").alias("n_sources"))
-    unions = rows.mapInArrow(partial(_partial_unions, keys=keys, geom=geom), rows.schema)
+    rows = layer.where(F.isnotnull(geom)).orderBy(*keys, *nearby).select(*keys, geom)
+    columns = rows.select(*keys, F.lit(0).cast("long").alias("n_sources"), F.lit(None).cast(_UNION).alias("union"))
+    unions = rows.mapInArrow(partial(_partial_unions, keys=keys, geom=geom), columns.schema)
 
     n_blocks = int(layer.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     unions = unions.withColumn("block", F.spark_partition_id())
     while n_blocks > FAN_IN:
-        unions = _gather(unions, [*keys, F.floor(F.col("block") / FAN_IN).alias("block")], geom)
-        unions, n_blocks = unions.withColumn(geom, outlines.merged(geom)), n_blocks / FAN_IN
+        unions = _gather(unions, [*keys, F.floor(F.col("block") / FAN_IN).alias("block")])
+        n_blocks /= FAN_IN
+
+    whole = F.arrow_udf(as_shapes, "geom binary, area double").asNondeterministic()("union")
+    whole = _gather(unions, keys).withColumn("whole", whole)
+    return whole.select(*keys, "n_sources", F.col("whole.geom").alias(geom), F.col("whole.area").alias("area_m2"))
+
+
+def as_unions(shapes: Shapes) -> pa.ListArray:
+    """Results of `tracing.merge` as lists of polygons."""
+    polygons = shapes.polygons()
+    columns = [wkb.encode(polygons), *polygons.bounds(), polygons.areas()]
+    fields = pa.StructArray.from_arrays(columns, ["wkb", *BOX, "area"])
+    return nest(fields, shapes.total(shapes.is_shell))
+
 
-    whole = _gather(unions, keys, geom).withColumn(geom, outlines.measured(outlines.merged(geom), keep_geom=True))
-    return whole.select(*keys, "n_sources", F.col(geom).geom.alias(geom), F.col(geom).area.alias("area_m2"))
+def merge_at_seams(unions: pa.ListArray, group: np.ndarray, n_groups: int) -> pa.ListArray:
+    """One union for each group of unions."""
+    polygons, source = unions.flatten(), owners(np.asarray(unions.value_lengths()))
+    shared = np.flatnonzero(np.bincount(group)[group[source]] > 1)
+    xmin, ymin, xmax, ymax = (np.asarray(polygons.field(side))[shared] for side in BOX)
+    pair = shared[np.array(close_pairs(Edges(xmin + 1j * ymin, xmax + 1j * ymax, group[source[shared]])))]
+    at_seam = np.zeros(len(source), bool)
+    at_seam[pair[:, source[pair[0]] != source[pair[1]]]] = True
 
+    seams, _ = wkb.decode(polygons.field("wkb").filter(at_seam))
+    joined = as_unions(tracing.merge(seams, group[source[at_seam]], n_groups))
+    owner = np.append(owners(np.asarray(joined.value_lengths())), group[source[~at_seam]])
+    merged = pa.concat_arrays([joined.flatten().cast(polygons.type), polygons.filter(~at_seam)])
+    return nest(merged.take(np.argsort(owner, kind="stable")), np.bincount(owner, minlength=n_groups))
 
-def _gather(unions: DataFrame, keys: Sequence[Column | str], geom: str) -> DataFrame:
-    parts = F.sort_array(F.collect_list(geom))
-    return unions.groupBy(*keys).agg(F.sum("n_sources").alias("n_sources"), parts.alias(geom))
+
+def as_shapes(unions: pa.Array) -> pa.Array:
+    """Each union's `geom` and `area`. The WKB of several polygons is a header and then theirs, one after the other."""
+    polygons, sizes = unions.flatten(), np.asarray(unions.value_lengths())
+    kinds = np.where(sizes > 1, wkb.MULTIPOLYGON, wkb.POLYGON)
+    headers = (b"" if size == 1 else struct.pack("<BII", 1, kind, size) for kind, size in zip(kinds, sizes))
+    headers = pa.array(headers, pa.binary())
+    members = pc.binary_join(nest(polygons.field("wkb").cast(pa.binary()), sizes), b"")
+    area = np.bincount(owners(sizes), polygons.field("area"), len(sizes)).astype(float)
+    return pa.StructArray.from_arrays([pc.binary_join_element_wise(headers, members, b""), area], ["geom", "area"])
+
+
+def _gather(unions: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    def merge(lists):
+        return merge_at_seams(lists.flatten().field("union"), owners(np.asarray(lists.value_lengths())), len(lists))
+
+    parts = F.sort_array(F.collect_list(F.struct("block", "union"))).alias("parts")
+    gathered = unions.groupBy(*keys).agg(F.sum("n_sources").alias("n_sources"), parts)
+    return gathered.withColumn("union", F.arrow_udf(merge, _UNION)("parts")).drop("parts")
 
 
 def _partial_unions(batches: Iterable[pa.RecordBatch], keys: Sequence[str], geom: str) -> Iterator[pa.RecordBatch]:
     """Unite a task's rows slice by slice, and close the seams between its slices before anything is shuffled."""
     slices = (batch.slice(start, ROWS_PER_UNION) for batch in batches for start in range(0, len(batch), ROWS_PER_UNION))
-    unions = (_unite(rows, keys, geom, _merge_outlines) for rows in slices)
+    unions = (_unite(rows, keys, geom) for rows in slices)
     while run := list(islice(unions, FAN_IN)):
-        yield _unite(pa.concat_batches(run), keys, geom, tracing.merge_at_seams) if len(run) > 1 else run[0]
+        rows = pa.concat_batches(run)
+        group, result = _groups(rows, keys, np.asarray(rows["n_sources"]))
+        yield result.append_column("union", merge_at_seams(rows["union"], group, len(result)))
 
 
-def _unite(rows: pa.RecordBatch, keys: Sequence[str], geom: str, merge: Callable[..., Shapes]) -> pa.RecordBatch:
+def _unite(rows: pa.RecordBatch, keys: Sequence[str], geom: str) -> pa.RecordBatch:
     """One row for each key that has a readable outline."""
     shapes, fault = wkb.decode(rows[geom])
-    group, first = distinct(*(np.asarray(rows[key].dictionary_encode("encode").indices) for key in keys))
-    n_sources = np.bincount(group, np.asarray(rows["n_sources"]) * (fault == wkb.READABLE)).astype(np.int64)
-    union = wkb.encode(merge(shapes, group, len(first)))
-    columns = {key: rows[key].take(first) for key in keys} | {geom: union, "n_sources": n_sources}
-    return pa.record_batch(columns).filter(n_sources > 0)
+    group, result = _groups(rows, keys, fault == wkb.READABLE)
+    unions = as_unions(tracing.merge(*_flatten_piles(tracing.regions(shapes), group), len(result)))
+    return result.append_column("union", unions).filter(pc.greater(result["n_sources"], 0))
 
 
-def _merge_outlines(shapes: Shapes, group: np.ndarray, n_groups: int) -> Shapes:
-    return tracing.merge(*_flatten_piles(tracing.regions(shapes), group), n_groups)
+def _groups(rows: pa.RecordBatch, keys: Sequence[str], n_sources: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
+    """The number of each row's group, and each group's keys and summed `n_sources`."""
+    group, first = distinct(*(np.asarray(rows[key].dictionary_encode("encode").indices) for key in keys))
+    totals = pa.array(np.bincount(group, n_sources).astype(np.int64))
+    return group, rows.select(list(keys)).take(first).append_column("n_sources", totals)
 
 
 def _flatten_piles(regions: Shapes, group: np.ndarray) -> tuple[Shapes, np.ndarray]:

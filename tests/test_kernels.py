@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from arpent.kernels import clipping, lambert, thinning, tracing, validity, wkb
 from arpent.kernels.arrays import components
 from arpent.kernels.predicates import turn
+from arpent.operators import dissolve
 from tests.support import geometry as slow
 from tests.support.geometry import ring, square
 
@@ -107,10 +108,15 @@ def test_snapping_gives_valid_shapes_that_stay_as_they_are(tangles, scale):
     assert shapes_of(tracing.snap(snapped, scale)) == shapes_of(snapped)
 
 
+def merge_at_seams(unions, group, n_groups):
+    merged = dissolve.merge_at_seams(dissolve.as_unions(unions), group, n_groups)
+    return wkb.decode(dissolve.as_shapes(merged).field("geom"))[0]
+
+
 def test_merging_gives_the_union_in_one_step_or_two(tangles):
     regions, number = tracing.regions(batch_of(tangles[:400])), np.arange(400)
     at_once = tracing.merge(regions, number // 4, 100)
-    in_steps = tracing.merge_at_seams(tracing.merge(regions, number // 2, 200), number[:200] // 2, 100)
+    in_steps = merge_at_seams(tracing.merge(regions, number // 2, 200), number[:200] // 2, 100)
     for group, unions in enumerate(zip(shapes_of(at_once), shapes_of(in_steps))):
         sources = tangles[4 * group : 4 * group + 4]
         for union in unions:
@@ -126,7 +132,7 @@ def test_merging_in_steps_leaves_no_crack_along_a_border_that_both_sides_bent():
             patch = square(round(patch_at * far[0]) - 5, round(patch_at * far[1]) - 5, 10)
             shapes += [[[ring(0, 0, *side, *far)]], [[patch]]]
     halves = tracing.merge(tracing.regions(batch_of(shapes)), np.arange(200) // 2, 100)
-    assert tracing.merge_at_seams(halves, np.arange(100) // 2, 50).total(1).tolist() == [1] * 50
+    assert merge_at_seams(halves, np.arange(100) // 2, 50).total(1).tolist() == [1] * 50
 
 
 def test_clipping_keeps_what_lies_in_the_box(tangles):
@@ -181,7 +187,7 @@ def test_batches_with_nothing_in_them(shapes):
     assert shapes_of(tracing.snap(thinning.simplify(batch, 10)[0], 1)) == nothing
     assert shapes_of(thinning.simplify_between(regions, np.zeros(0, bool), 10)[0]) == nothing
     assert shapes_of(clipping.clip(regions, np.zeros((4, len(shapes))))) == nothing
-    assert shapes_of(tracing.merge_at_seams(regions, np.arange(len(shapes)), len(shapes))) == nothing
+    assert shapes_of(merge_at_seams(regions, np.arange(len(shapes)), len(shapes))) == nothing
 
 
 @pytest.mark.filterwarnings("ignore::RuntimeWarning")
