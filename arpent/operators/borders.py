@@ -6,14 +6,16 @@ such as the edge of the layer or of an existing gap, do not move. As every polyg
 of rotation, the ground that is covered stays exactly the same: no gap opens and no new neighbours overlap.
 """
 
-from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions import outlines
 from arpent.functions.outlines import WEB_TOLERANCE
 from arpent.operators.joins import broadcast_if_small, join_groups
+from arpent.operators.key_ranges import SMALL_PAGES, key_ranges
+from arpent.operators.ranking import last_per_key
 from arpent.scratch import checkpoint, scratch_table
 
 
@@ -23,31 +25,37 @@ def simplify_shared_borders(
     """The rows with a readable outline, repaired and simplified, with `n_points_in` and `n_points_out`.
 
     A polygon that needs more points to stay valid pins them, and the next pass redoes the polygons that share them.
+    Corners are stored in the order of their points and polygons in that of their ids, so such a pass reads little else.
     """
     tidy = layer.withColumns({"n_points_in": outlines.measured(geom).n_points, geom: outlines.tidied(geom)})
     shapes = scratch_table(tidy.where(F.isnotnull(geom)))
-    corners = scratch_table(_corners(shapes, id_column, geom))
+    corners = scratch_table(_corners(shapes, id_column, geom).sortWithinPartitions("point"), **SMALL_PAGES)
 
     def thin(rows: DataFrame) -> DataFrame:
         thinned = outlines.simplified_between(geom, "pins", tolerance)
-        return scratch_table(rows.withColumn("thinned", thinned).drop(geom))
+        return scratch_table(rows.sortWithinPartitions(id_column).withColumn("thinned", thinned), **SMALL_PAGES)
 
-    def pins_among(points: DataFrame) -> DataFrame:
-        return points.groupBy(id_column).agg(F.collect_list(F.struct("ring_no", "point_no")).alias("pins"))
-
-    def supersede(earlier: DataFrame, later: DataFrame) -> DataFrame:
-        return earlier.join(later, id_column, "left_anti").unionByName(later)
+    def pins_among(points: DataFrame, name: str) -> DataFrame:
+        return points.groupBy(id_column).agg(F.collect_list(F.struct("ring_no", "point_no")).alias(name))
 
     fixed = join_groups(corners, checkpoint(_fixed_points(corners)), ["point"], "n_rings", "left_semi")
-    passes = [thin(shapes.join(pins_among(fixed), id_column, "left"))]
-    while not (demands := passes[-1].select(F.inline("thinned.demands"))).isEmpty():
-        demanded = broadcast_if_small(demands.select(F.xxhash64("x", "y").alias("point")).distinct())
-        added = broadcast_if_small(pins_among(corners.join(demanded, "point")).withColumnRenamed("pins", "added"))
-        pins = reduce(supersede, passes).join(added, id_column)
-        pins = pins.select(id_column, F.concat("added", F.coalesce("pins", F.array())).alias("pins"))
-        passes.append(thin(shapes.join(added, id_column, "left_semi").join(pins, id_column)))
-
-    return reduce(supersede, passes).select(
+    first = latest = thin(shapes.join(pins_among(fixed, "pins"), id_column, "left"))
+    redone = first.limit(0).withColumn("pass_no", F.lit(0))
+    for pass_no in count(1):
+        demands = latest.select(F.inline("thinned.demands"))
+        demanded = broadcast_if_small(demands.select(_point(demands.x, demands.y)).distinct())
+        if demanded.isEmpty():
+            break
+        added = pins_among(corners.where(key_ranges(demanded, "point")).join(demanded, "point"), "added")
+        added = broadcast_if_small(added, n_items=F.size("added"))
+        versions = first.withColumn("pass_no", F.lit(0)).unionByName(redone).where(key_ranges(added, id_column))
+        affected = last_per_key(versions.drop("thinned").join(added, id_column), [id_column], ["pass_no"])
+        pins = F.concat("added", F.coalesce("pins", F.array()))
+        latest = thin(affected.withColumns({"pins": pins, "pass_no": F.lit(pass_no)}).drop("added"))
+        redone = redone.unionByName(latest)
+
+    final = last_per_key(redone, [id_column], ["pass_no"]).drop("pass_no")
+    return final.unionByName(first.join(redone.select(id_column), id_column, "left_anti")).select(
         *layer.drop(geom).columns,
         F.col("thinned.geom").alias(geom),
         "n_points_in",
@@ -55,6 +63,12 @@ def simplify_shared_borders(
     )
 
 
+def _point(x: Column, y: Column) -> Column:
+    """A point's hash. Its leading bits depend on its square of a kilometre alone, so that neighbours sort together."""
+    square = F.xxhash64(F.rint(x / 1000), F.rint(y / 1000))
+    return F.shiftleft(square, 40).bitwiseOR(F.shiftrightunsigned(F.xxhash64(x, y), 24)).alias("point")
+
+
 def _corners(shapes: DataFrame, id_column: str, geom: str) -> DataFrame:
     """Hashes of every ring `point` and of the two points it lies `between`, and whether the ring `ascends` there.
 
@@ -69,7 +83,7 @@ def _corners(shapes: DataFrame, id_column: str, geom: str) -> DataFrame:
         id_column,
         "ring_no",
         "point_no",
-        F.xxhash64(F.col("xy")[0], F.col("xy")[1]).alias("point"),
+        _point(F.col("xy")[0], F.col("xy")[1]),
         F.xxhash64(before).bitwiseXOR(F.xxhash64(after)).alias("between"),
         (before < after).alias("ascends"),
     )

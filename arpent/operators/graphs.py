@@ -4,17 +4,18 @@ Neighbouring polygons form long chains, on which one shuffle per step would take
 therefore solve bounded blocks of links completely inside a task, and shuffle only to cross between blocks.
 """
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arpent.kernels.arrays import components
+from arpent.kernels.arrays import components, offsets, ranges
+from arpent.operators.key_ranges import key_ranges
 from arpent.scratch import checkpoint, scratch_table
 
 # What a task holds at once: Arrow batches of links to condense, and links to search.
@@ -48,23 +49,32 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
 def nearest_source(links: DataFrame, sources: DataFrame, nearby: Sequence[Column | str]) -> DataFrame:
     """For each `node` that can be reached, the `distance` to the nearest source and the first such source's `label`.
 
-    Links join the texts `a` and `b` both ways and have a whole, positive `length`. Sources have a `node`, a starting
+    Links join the numbers `a` and `b` both ways and have a whole, positive `length`. Sources have a `node`, a starting
     `distance` and a `label`. Sorting links by the `nearby` columns should bring neighbours together; it affects speed
-    alone. Each pass runs only the blocks that another block has shown a shorter way into.
+    alone. Each pass reads and searches only the blocks that another block has shown a shorter way into, and between
+    passes only the gates, the nodes that several blocks share, are compared.
     """
     block = F.call_function("div", F.monotonically_increasing_id(), F.lit(LINKS_PER_BLOCK)).alias("block")
-    links = checkpoint(links.orderBy(*nearby, "a", "b").select(block, "a", "b", "length"))
+    links = scratch_table(links.orderBy(*nearby, "a", "b").select(block, "a", "b", "length"))
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("block").alias("target"))
     members = checkpoint(ends.distinct())
+    gates = scratch_table(members.join(members.groupBy("node").count().where("count > 1"), "node", "left_semi"))
 
-    best = _best_offers(sources.withColumns({"is_new": F.lit(True), "found_in": F.lit(-1)}))
-    while not (offers := checkpoint(best.where("is_new").join(members, "node").where("target != found_in"))).isEmpty():
-        active = links.join(offers.select("target").distinct(), F.col("block") == F.col("target"), "left_semi")
-        found = active.groupBy("block").cogroup(offers.groupBy("target"))
-        found = found.applyInArrow(_search_block, "node string, distance long, label string, found_in long")
-        known = best.withColumn("is_new", F.lit(False))
-        best = checkpoint(_best_offers(known.unionByName(found.withColumn("is_new", F.lit(True)))))
-    return best.select("node", "distance", "label")
+    found = [checkpoint(_best_offers(sources))]
+    at_gates, offers = found[0].limit(0), checkpoint(found[0].join(members, "node"))
+    while not offers.isEmpty():
+        targets = offers.select(F.col("target").alias("block")).distinct()
+        active = links.where(key_ranges(targets, "block")).join(targets, "block", "left_semi")
+        searches = active.groupBy("block").cogroup(offers.groupBy("target"))
+        reached = searches.applyInArrow(_search_block, "node long, distance long, label string, via long")
+        found.append(scratch_table(reached))
+
+        crossing = found[-1].join(gates, "node").where("target != via").select(*offers.columns)
+        known = at_gates.select("node", F.struct("distance", "label").alias("known"))
+        is_news = F.isnull("known") | (F.struct("distance", "label") < F.col("known"))
+        offers = scratch_table(crossing.join(known, "node", "left").where(is_news).drop("known"))
+        at_gates = scratch_table(_best_offers(at_gates.unionByName(offers.drop("target"))))
+    return _best_offers(reduce(DataFrame.unionByName, (rows.drop("via") for rows in found)))
 
 
 def _condense_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,27 +89,27 @@ def _condense_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _best_offers(offers: DataFrame) -> DataFrame:
-    """The best offer for each node. An old one beats an equal new one, so only improvements count as new."""
-    best = F.min(F.struct("distance", "label", "is_new", "found_in"))
-    return offers.groupBy("node").agg(best.alias("best")).select("node", "best.*")
+    return offers.groupBy("node").agg(F.min(F.struct("distance", "label")).alias("best")).select("node", "best.*")
 
 
 def _search_block(links: pa.Table, offers: pa.Table) -> pa.Table:
-    """Dijkstra's search through one block, from all its offers at once."""
-    neighbours = defaultdict(list)
-    for a, b, length in zip(*links.select(["a", "b", "length"]).to_pydict().values()):
-        neighbours[a].append((b, length))
-        neighbours[b].append((a, length))
-
-    queue, settled = sorted(zip(*offers.select(["distance", "label", "node"]).to_pydict().values())), {}
-    while queue:
-        distance, label, node = heapq.heappop(queue)
-        if node not in settled:
-            settled[node] = distance, label
-            for neighbour, length in neighbours[node]:
-                if neighbour not in settled:
-                    heapq.heappush(queue, (distance + length, label, neighbour))
-
-    distances, labels = zip(*settled.values())
-    found_in = pa.repeat(offers["target"][0], len(settled))
-    return pa.table({"node": list(settled), "distance": distances, "label": labels, "found_in": found_in})
+    """Spread all offers through one block, a frontier at a time. A distance and a label's rank make one number."""
+    a, b, length, offered = (np.asarray(column) for column in (links["a"], links["b"], links["length"], offers["node"]))
+    nodes, tail = np.unique(np.append(a, b), return_inverse=True)
+    labels = pc.unique(offers["label"]).sort()
+    by_tail, degree = np.argsort(tail), np.bincount(tail)
+    head, cost = np.roll(tail, len(a))[by_tail], np.tile(length.astype(np.int64), 2)[by_tail] * len(labels)
+
+    unreached, first_link, frontier = np.iinfo(np.int64).max, offsets(degree), np.searchsorted(nodes, offered)
+    best = np.full(len(nodes), unreached)
+    rank = np.asarray(pc.index_in(offers["label"], labels))
+    np.minimum.at(best, frontier, np.asarray(offers["distance"], np.int64) * len(labels) + rank)
+    while len(frontier):
+        out = ranges(first_link[frontier], degree[frontier])
+        arriving = np.repeat(best[frontier], degree[frontier]) + cost[out]
+        frontier = np.unique(head[out][arriving < best[head[out]]])
+        np.minimum.at(best, head[out], arriving)
+
+    distance, rank = np.divmod(best[best < unreached], len(labels))
+    via = pa.repeat(offers["target"][0], len(rank))
+    return pa.table({"node": nodes[best < unreached], "distance": distance, "label": labels.take(rank), "via": via})

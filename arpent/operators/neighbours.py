@@ -14,7 +14,8 @@ from arpent.functions.positions import nearby_first
 from arpent.operators.aggregates import count_by
 from arpent.operators.graphs import connected_components, nearest_source
 from arpent.operators.joins import broadcast_if_small, join_groups
-from arpent.scratch import checkpoint
+from arpent.operators.selection import drop_missing
+from arpent.scratch import checkpoint, scratch_table
 from arpent.session import run_together
 
 SEGMENT = ["x0", "y0", "x1", "y1"]
@@ -29,9 +30,13 @@ def outline_digests(layer: DataFrame, geom: str = "geom") -> DataFrame:
 
 
 def patches(layer: DataFrame, id_column: str, keys: Sequence[str], geom: str = "geom") -> DataFrame:
-    """Give each row that has a neighbour with the same keys a `component`, shared by all rows chained to it."""
-    links = _links(_segments(layer, [F.col(id_column).alias("id"), *keys], geom), keys)
-    return connected_components(links).withColumnRenamed("node", id_column)
+    """Replace each readable outline by a `component`, which all rows that are chained to it and have its keys share."""
+    found = {"reason": outlines.unreadable_reason(geom), geom: outlines.segments(geom)}
+    decoded = drop_missing(layer, geom).withColumns(found)
+    rows = scratch_table(decoded.where(F.isnull("reason")).drop("reason"))
+    links = _links(rows.select(F.col(id_column).alias("id"), *keys, F.inline(geom)), keys)
+    members = rows.drop(geom).join(connected_components(links).withColumnRenamed("node", id_column), id_column, "left")
+    return members.withColumn("component", F.coalesce("component", id_column))
 
 
 def nearest_labels(layer: DataFrame, id_column: str, label: str, geom: str = "geom") -> DataFrame:
@@ -40,12 +45,14 @@ def nearest_labels(layer: DataFrame, id_column: str, label: str, geom: str = "ge
     Both are null if no chain of neighbours leads to one. Only the segments of unlabelled rows are grouped; those of
     the others are merely looked up in them.
     """
-    blanks = layer.where(F.isnull(label)).withColumn("node", F.col(id_column).cast("string"))
-    segments = checkpoint(_segments(blanks, [F.col(id_column).alias("id")], geom))
+    # Polygons get even numbers, and the hubs of crowded segments odd ones.
+    blanks = layer.where(F.isnull(label)).select(id_column, outlines.segments(geom).alias("segments"))
+    blanks = scratch_table(blanks.withColumn("node", 2 * F.monotonically_increasing_id()))
+    segments = blanks.select(F.col("node").alias("id"), F.inline("segments"))
 
     def find_links() -> DataFrame:
-        # A step is 2 long, so that the way through the hub of a crowded segment can be 1 + 1.
-        ends = {"a": F.coalesce("hub", F.col("a").cast("string")), "b": F.col("b").cast("string")}
+        # A step is 2 long, so that the way through a hub can be 1 + 1.
+        ends = {"a": F.coalesce(2 * F.col("hub") + 1, "a")}
         return _links(segments, []).withColumns(ends | {"length": F.when(F.isnull("hub"), 2).otherwise(1)})
 
     def find_sources() -> DataFrame:
@@ -53,7 +60,7 @@ def nearest_labels(layer: DataFrame, id_column: str, label: str, geom: str = "ge
         touching = _segments(layer.where(F.isnotnull(label)), [label], geom).join(wanted, SEGMENT)
         rim = checkpoint(touching.groupBy(*SEGMENT, "n").agg(F.min(label).alias("label")))
         first_steps = join_groups(segments, rim, SEGMENT, "n")
-        return first_steps.select(F.col("id").cast("string").alias("node"), F.lit(2).alias("distance"), "label")
+        return first_steps.select(F.col("id").alias("node"), F.lit(2).cast("long").alias("distance"), "label")
 
     links, sources = run_together(layer.sparkSession, find_links, find_sources)
     reached = nearest_source(links, sources, nearby_first(F.col("x0"), F.col("y0")))
@@ -68,14 +75,14 @@ def _segments(layer: DataFrame, columns: Sequence[Column | str], geom: str) -> D
 def _links(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Links from the first owner `a` of a segment to an owner `b`, near (`x0`, `y0`).
 
-    A link over a crowded segment names that segment as its `hub`.
+    A link over a crowded segment has a number for that segment as its `hub`.
     """
     shared = [*keys, *SEGMENT]
     owners = segments.groupBy(*shared).agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("n"))
     crowd = F.when(F.col("n") > 2, F.struct(*shared, "n")).alias("crowd")
     pairs = checkpoint(owners.where("a < b").groupBy("a", "b", crowd).agg(*(F.min(c).alias(c) for c in ("x0", "y0"))))
 
-    members = join_groups(segments, pairs.where(F.isnotnull("crowd")).select("a", "crowd.*"), shared, "n")
-    hub = F.concat_ws(" ", *SEGMENT).alias("hub")
-    spokes = checkpoint(members.select("a", F.col("id").alias("b"), hub, "x0", "y0"))
+    crowds = pairs.where(F.isnotnull("crowd")).select("a", "crowd.*", F.monotonically_increasing_id().alias("hub"))
+    members = join_groups(segments, checkpoint(crowds), shared, "n")
+    spokes = checkpoint(members.select("a", F.col("id").alias("b"), "hub", "x0", "y0"))
     return spokes.unionByName(pairs.where(F.isnull("crowd")).drop("crowd"), allowMissingColumns=True)

@@ -3,25 +3,28 @@
 Copies of one outline are folded into a single row before any join, so a pile of them is matched once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.positions import midpoint
-from arpent.operators.joins import broadcast_if_small
+from arpent.operators.joins import broadcast_if_small, join_groups
 from arpent.operators.overlay import points_in_regions, region_pieces, shared_area
 from arpent.operators.selection import drop_missing, project_layer
 from arpent.operators.spatial_join import box_join
 from arpent.plans.vocabulary import cover_group
+from arpent.scratch import checkpoint, scratch_table
 from arpent.session import run_together
 
 # Smaller overlaps come from tracing the same border twice.
 MIN_OVERLAP_M2 = 1.0
 
+COPIES_PER_LOT = 300
+PAIRS_PER_TASK = 2_000_000
+
 
 def cover_at_parcel_centre(parcels: DataFrame, cover: DataFrame) -> DataFrame:
     """For each parcel, how many cover polygons hold the middle of its envelope, and the first of them."""
-    outlines = drop_missing(cover, "geom").groupBy("cs24", "us24", "geom")
-    outlines = outlines.agg(F.count("*").alias("n"), F.min("polygon_id").alias("polygon_id"))
+    outlines, _ = _fold_copies(cover.select("polygon_id", "cs24", "us24", "geom"), "polygon_id")
     x, y = midpoint("bbox")
     centres = drop_missing(project_layer(parcels, {"x": x, "y": y}, keep=["parcel_id"]), "x", "y")
 
@@ -34,7 +37,7 @@ def cover_at_parcel_centre(parcels: DataFrame, cover: DataFrame) -> DataFrame:
 
 def parcel_cover_overlay(parcels: DataFrame, cover: DataFrame) -> DataFrame:
     """The m² that each parcel shares with the polygons of each cover group, repeated polygons counting each time."""
-    outlines = drop_missing(cover, "geom").groupBy(cover_group(), "geom").agg(F.count("*").alias("n"))
+    outlines, _ = _fold_copies(cover.select("polygon_id", cover_group(), "geom"), "polygon_id")
     parcel_pieces, cover_pieces = run_together(
         parcels.sparkSession,
         lambda: region_pieces(parcels.select("parcel_id", "code_cultu", "geom")),
@@ -47,18 +50,21 @@ def parcel_cover_overlay(parcels: DataFrame, cover: DataFrame) -> DataFrame:
 
 def parcel_overlaps(parcels: DataFrame) -> DataFrame:
     """Pairs of parcels that share ground, with its m² and its part of the smaller parcel."""
-    parcels, digest = drop_missing(parcels, "geom"), F.sha2("geom", 256)
-    if_repeated = F.when(F.count("*") > 1, digest).alias("digest")
-    pieces = region_pieces(parcels.groupBy("geom").agg(F.min("parcel_id").alias("first"), if_repeated))
-    repeated = broadcast_if_small(drop_missing(pieces, "digest").select("digest", "first").distinct())
-    members = parcels.select("parcel_id", digest.alias("digest")).join(repeated, "digest")
-    copies = broadcast_if_small(members.drop("digest"))
-
-    # Only now does each outline turn back into its parcels, spread out so that no task writes all pairs of a pile.
-    n_cores = parcels.sparkSession.sparkContext.defaultParallelism
-    pairs = _with_copies(_overlapping_outlines(pieces), copies, "one").repartition(n_cores, "one_id")
-    pairs = _with_copies(pairs, copies, "other").where("one < other OR one_id < other_id")
-    return pairs.select(
+    outlines, copies = _fold_copies(parcels.select("parcel_id", "geom"), "parcel_id")
+    pairs = checkpoint(_overlapping_outlines(region_pieces(outlines)))
+
+    # Only now does each outline turn back into its parcels: a lot of one pile against a lot of the other at a time, in
+    # as many tasks as the number of pairs calls for.
+    lot = F.pmod(F.xxhash64("parcel_id"), _n_lots("n")).alias("lot")
+    lots = checkpoint(copies.groupBy("first", lot).agg(F.collect_list("parcel_id").alias("ids")))
+    n_pairs = pairs.agg(F.sum(F.col("n_one") * F.col("n_other"))).first()[0] or 0
+    for side in ("one", "other"):
+        pairs = pairs.withColumn("lot", F.explode(F.sequence(F.lit(0), _n_lots(f"n_{side}") - 1)))
+        pairs = pairs.join(lots.toDF(side, "lot", f"{side}_ids"), [side, "lot"], "left").drop("lot")
+    pairs = pairs.repartition(n_pairs // PAIRS_PER_TASK + 1, "one", "other", "one_ids", "other_ids")
+    for side in ("one", "other"):
+        pairs = pairs.withColumn(f"{side}_id", F.explode(F.coalesce(f"{side}_ids", F.array(side))))
+    return pairs.where("one < other OR one_id < other_id").select(
         F.least("one_id", "other_id").alias("parcel_a"),
         F.greatest("one_id", "other_id").alias("parcel_b"),
         "overlap_m2",
@@ -66,16 +72,29 @@ def parcel_overlaps(parcels: DataFrame) -> DataFrame:
     )
 
 
+def _fold_copies(rows: DataFrame, id_column: str) -> tuple[DataFrame, DataFrame]:
+    """The first of the rows with an outline that differ in their id alone, with their number `n`; and the copies.
+
+    The copies are the ids of all rows that have an equal, with the `first` of them and `n`. They are found on digests,
+    so no outline is grouped.
+    """
+    rows, others = drop_missing(rows, "geom"), rows.drop(id_column, "geom").columns
+    digests = scratch_table(rows.select(id_column, F.struct(F.unhex(F.sha2("geom", 256)), *others).alias("digest")))
+    piles = digests.groupBy("digest").agg(F.min(id_column).alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = broadcast_if_small(join_groups(digests, checkpoint(piles), ["digest"], "n").drop("digest"))
+    firsts = rows.join(copies, id_column, "left").where(F.coalesce("first", id_column) == F.col(id_column))
+    return firsts.drop("first").fillna({"n": 1}), copies
+
+
 def _overlapping_outlines(pieces: DataFrame) -> DataFrame:
     """Pairs of outlines, `one` and `other`, each known by its first parcel. A repeated one also overlaps itself."""
-    one, other = F.col("a.first"), F.col("b.first")
-    candidates = box_join(pieces, pieces).where((one < other) | ((one == other) & F.isnotnull("a.digest")))
-    smaller = F.least("a.region_area", "b.region_area")
-    overlaps = shared_area(candidates, [one.alias("one"), other.alias("other"), smaller.alias("smaller")])
+    one, other = F.col("a.parcel_id"), F.col("b.parcel_id")
+    candidates = box_join(pieces, pieces).where((one < other) | ((one == other) & (F.col("a.n") > 1)))
+    keys = {"one": one, "other": other, "n_one": F.col("a.n"), "n_other": F.col("b.n")}
+    keys["smaller"] = F.least("a.region_area", "b.region_area")
+    overlaps = shared_area(candidates, [value.alias(name) for name, value in keys.items()])
     return overlaps.where(F.col("overlap_m2") >= MIN_OVERLAP_M2)
 
 
-def _with_copies(pairs: DataFrame, copies: DataFrame, side: str) -> DataFrame:
-    """One row for each parcel that has the outline of the parcel `side`, as `<side>_id`."""
-    expanded = pairs.join(copies.withColumnRenamed("first", side), side, "left")
-    return expanded.withColumn(f"{side}_id", F.coalesce("parcel_id", side)).drop("parcel_id")
+def _n_lots(n_copies: str) -> Column:
+    return F.ceil(F.col(n_copies) / COPIES_PER_LOT)

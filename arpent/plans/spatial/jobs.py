@@ -13,7 +13,9 @@ def cover_at_parcel_centre(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It is the cheap cousin of `parcel_cover_overlay`. More than one hit means that cover polygons overlap there.
     """
-    return intersections.cover_at_parcel_centre(load(spark, data_dir, "parcels"), load(spark, data_dir, "land_cover"))
+    parcels = load(spark, data_dir, "parcels", "parcel_id", "code_cultu", "bbox")
+    cover = load(spark, data_dir, "land_cover", "polygon_id", "cs24", "us24", "geom", spread=True)
+    return intersections.cover_at_parcel_centre(parcels, cover)
 
 
 def parcel_cover_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +23,9 @@ def parcel_cover_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It shows, for instance, declared farmland that the cover layer has as wood or built land.
     """
-    parcels = load(spark, data_dir, "parcels", spread=True)
-    return intersections.parcel_cover_overlay(parcels, load(spark, data_dir, "land_cover"))
+    parcels = load(spark, data_dir, "parcels", "parcel_id", "code_cultu", "geom", spread=True)
+    cover = load(spark, data_dir, "land_cover", "polygon_id", "cs24", "geom", spread=True)
+    return intersections.parcel_cover_overlay(parcels, cover)
 
 
 def parcel_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +33,7 @@ def parcel_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Neighbours that merely touch are no pair.
     """
-    return intersections.parcel_overlaps(load(spark, data_dir, "parcels"))
+    return intersections.parcel_overlaps(load(spark, data_dir, "parcels", "parcel_id", "geom", spread=True))
 
 
 def dissolve_cover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +41,8 @@ def dissolve_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
     What is left draws much faster, and its area counts overlapping ground once.
     """
-    return landscape.dissolve_cover(load(spark, data_dir, "land_cover"))
+    columns = "polygon_id", "nom_officiel", "cs24", "bbox", "geom"
+    return landscape.dissolve_cover(load(spark, data_dir, "land_cover", *columns))
 
 
 def cover_patches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +50,8 @@ def cover_patches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Polygons connect along shared segments, whatever their commune, so a forest is sized as one.
     """
-    return landscape.cover_patches(load(spark, data_dir, "land_cover"))
+    cover = load(spark, data_dir, "land_cover", "polygon_id", "cs24", "area", "geom", spread=True)
+    return landscape.cover_patches(cover)
 
 
 def fill_missing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +59,7 @@ def fill_missing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unnamed polygons are absent from profiles and commune maps. Few `hops` mean a safe guess.
     """
-    return landscape.fill_missing_zone(load(spark, data_dir, "land_cover"))
+    return landscape.fill_missing_zone(load(spark, data_dir, "land_cover", "polygon_id", "nom_officiel", "geom"))
 
 
 def simplify_shared_borders(spark: SparkSession, data_dir: str, tolerance: float = WEB_TOLERANCE) -> DataFrame:
@@ -62,5 +67,5 @@ def simplify_shared_borders(spark: SparkSession, data_dir: str, tolerance: float
 
     Unlike with `simplify_layer`, no slivers show between neighbours. Borders with an open side are left as they are.
     """
-    cover = load(spark, data_dir, "land_cover", spread=True).select("polygon_id", "geom")
+    cover = load(spark, data_dir, "land_cover", "polygon_id", "geom", spread=True)
     return borders.simplify_shared_borders(cover, "polygon_id", tolerance=tolerance)

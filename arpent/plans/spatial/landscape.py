@@ -7,7 +7,6 @@ from arpent.functions.measures import hectares
 from arpent.functions.positions import midpoint, nearby_first
 from arpent.operators.aggregates import area_by
 from arpent.operators.dissolve import dissolve
-from arpent.operators.geometry import readable_rows
 from arpent.operators.joins import join_groups
 from arpent.operators.neighbours import nearest_labels, patches
 from arpent.operators.selection import drop_missing
@@ -24,8 +23,7 @@ def dissolve_cover(cover: DataFrame) -> DataFrame:
 def cover_patches(cover: DataFrame) -> DataFrame:
     """Each readable polygon that has a cover group, with the connected patch of that group that it is part of."""
     rows = cover.select("polygon_id", cover_group(), "area", "geom").where(F.col("cs_top") != "")
-    members = readable_rows(rows).drop("geom").join(patches(rows, "polygon_id", ["cs_top"]), "polygon_id", "left")
-    members = checkpoint(members.withColumn("component", F.coalesce("component", "polygon_id")))
+    members = checkpoint(patches(rows, "polygon_id", ["cs_top"]))
     totals = area_or_zero(area_by(members, ["component"], F.min("polygon_id").alias("patch_id")))
     described = join_groups(members.drop("area"), checkpoint(totals), ["component"], "n")
     return described.select("polygon_id", "cs_top", "patch_id", n_polygones(), hectares("area").alias("patch_ha"))

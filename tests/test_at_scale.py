@@ -5,6 +5,7 @@ salted, cells are crowded, and rows are scattered over many partitions and batch
 import pytest
 
 from arpent.operators import graphs, joins, spatial_join
+from arpent.plans.spatial import intersections
 from tests.support.tables import SCATTERED, Tables, assert_same_rows, session_settings
 
 JOBS = [
@@ -32,6 +33,8 @@ def strained(spark, awkward, tmp_path_factory):
         patch.setattr(joins, "ROWS_PER_SALT", 4)
         patch.setattr(spatial_join, "MAX_ROWS_PER_CELL", 8)
         patch.setattr(graphs, "LINKS_PER_BLOCK", 10)
+        patch.setattr(intersections, "COPIES_PER_LOT", 2)
+        patch.setattr(intersections, "PAIRS_PER_TASK", 50)
         tables.run_ahead(JOBS)
         return {name: tables.run(name) for name in JOBS}
 

@@ -4,11 +4,14 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from arpent.operators.dissolve import dissolve
+from arpent.kernels import wkb
+from arpent.operators.dissolve import as_shapes, as_unions, dissolve, merge_at_seams
 from arpent.operators.overlay import region_pieces
-from arpent.plans.spatial import jobs
+from arpent.plans.spatial import intersections, jobs
 from tests.support import geometry as slow
 from tests.support.tables import assert_same_rows, cover_group, frame, grouped, session_settings
 
@@ -113,6 +116,22 @@ def test_a_pile_of_nearly_equal_outlines_is_dissolved(spark):
     assert (union.n_sources, union.area_m2) == (2_000, pytest.approx(100**2 + 1_999 * (100**2 - 99.99**2)))
 
 
+def test_a_merge_decodes_only_the_polygons_at_a_seam(monkeypatch):
+    apart = [[slow.square(20 * n, 0, 10)] for n in range(1_000)]
+    halves = [slow.to_wkb(apart[:500]), slow.to_wkb([[slow.square(9_985, 0, 10)], *apart[500:]])]
+    unions, decoded = as_unions(wkb.decode(pa.array(halves))[0].oriented()), []
+    monkeypatch.setattr(wkb, "decode", lambda column, decode=wkb.decode: decoded.extend(column) or decode(column))
+    (whole,) = as_shapes(merge_at_seams(unions, np.zeros(2, int), 1)).to_pylist()
+    assert (len(decoded), len(slow.from_wkb(whole["geom"])), whole["area"]) == (2, 1_000, pytest.approx(100_050))
+
+
+def test_the_pairs_of_a_pile_of_copies_are_shared_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(intersections, "PAIRS_PER_TASK", 500_000)
+    pile = spark.range(3_000).toDF("parcel_id").withColumn("geom", F.lit(slow.to_wkb([[slow.square(0, 0, 9)]])))
+    by_task = [n for _, n in intersections.parcel_overlaps(pile).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 3_000 * 2_999 // 2 and max(by_task) < sum(by_task) / 6
+
+
 def test_a_stray_point_does_not_flood_the_grid(spark):
     spike = slow.ring(650_000, 7_000_000, 0, 0, 650_100, 7_000_000)
     pieces = region_pieces(frame(spark, [(slow.to_wkb([[spike]]),)], "geom binary"))
