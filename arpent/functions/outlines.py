@@ -12,10 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from arpent.functions.columns import ColumnOrName
+from arpent.functions.columns import ColumnOrName, as_column
 from arpent.functions.positions import BOX
 from arpent.kernels import clipping, lambert, thinning, tracing, validity, wkb
-from arpent.kernels.arrays import nest, offsets
+from arpent.kernels.arrays import nest, offsets, owners
 from arpent.kernels.shapes import Shapes
 
 LAMBERT_93, WGS_84 = "EPSG:2154", "EPSG:4326"
@@ -61,6 +61,25 @@ def decoded(geom: ColumnOrName) -> Column:
     return _udf(unpack, "type string, polygons array<array<array<array<double>>>>", geom)
 
 
+def from_coordinates(polygons: ColumnOrName) -> Column:
+    """The WKB of arrays of rings of [x, y] points; null unless every ring has four or more complete points."""
+
+    def pack(lists):
+        members = lists.flatten()
+        rings = members.flatten()
+        sizes = (np.asarray(some.value_lengths().fill_null(0), np.int64) for some in (lists, members, rings))
+        n_members, n_rings, ring_size = sizes
+        x, y = (np.asarray(pc.list_element(rings.flatten(), axis)) for axis in (0, 1))
+        is_shell = np.diff(owners(n_rings), prepend=-1) > 0
+        shapes = Shapes(x + 1j * y, ring_size, owners(n_members).repeat(n_rings), is_shell, n_members > 1)
+        return wkb.encode(shapes, np.asarray(lists.is_null()))
+
+    def is_ring(ring: Column) -> Column:
+        return (F.size(ring) >= 4) & F.forall(ring, lambda point: F.isnotnull(F.get(point, 0) + F.get(point, 1)))
+
+    return _udf(pack, "binary", F.when(F.forall(F.flatten(polygons), is_ring), as_column(polygons)))
+
+
 def segments(geom: ColumnOrName) -> Column:
     """The pairs of different consecutive ring points, smaller point first, so direction has no say. Never null."""
 
@@ -165,6 +184,33 @@ def tidied(geom: ColumnOrName) -> Column:
     return _reshaped(lambda shapes: tracing.regions(shapes).without_repeats(), geom)
 
 
+def subdivided(geom: ColumnOrName, width: float) -> Column:
+    """A shape's region in parts of at most `width` across, each with its `geom` and bounds. Never null."""
+
+    def cut_up(column):
+        parts, source = clipping.subdivide(tracing.regions(wkb.decode(column)[0]), 0, (width, width))
+        fields = dict(zip(BOX, parts.bounds()), geom=wkb.encode(parts))
+        return nest(_struct(fields), np.bincount(source, minlength=len(column)))
+
+    return _udf(cut_up, f"array<struct<{_BOUNDS}, geom binary>>", geom)
+
+
+def uncovered(geom: ColumnOrName, box: Sequence[Column]) -> Column:
+    """The polygons that are left of a box (xmin, ymin, xmax, ymax) without a valid shape; all of it for null."""
+
+    def subtract(column, *sides):
+        (west, south, east, north), rows = map(np.asarray, sides), np.arange(len(column))
+        corners = (np.array((west, east, east, west, west)) + 1j * np.array((south, south, north, north, south))).T
+        boxes = Shapes(corners.ravel(), np.full(len(rows), 5), rows, rows >= 0, rows < 0)
+        # Rings that run the other way round take their surface away.
+        shapes = wkb.decode(column)[0]
+        taken = shapes._replace(is_shell=~shapes.is_shell).oriented()
+        left = tracing.merge(boxes.followed_by(taken), np.tile(rows, 2), len(rows))
+        return nest(wkb.encode(left.polygons()), left.total(left.is_shell))
+
+    return _udf(subtract, "array<binary>", geom, *box)
+
+
 def pieces(geom: ColumnOrName, max_points: int, widths: tuple[float, float]) -> Column:
     """A shape's region cut into simple pieces for spatial joins. Never null.
 

@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,3 +45,19 @@ def tile_box(x: Column, y: Column, zoom: Column) -> list[Column]:
 def nearby_first(x: Column, y: Column) -> list[Column]:
     """Sort keys that keep nearby points together: squares of 64 km, within them of 8 km, within them of 1 km."""
     return [F.floor(axis / side) for side in (64_000, 8_000, 1_000) for axis in (x, y)]
+
+
+def hilbert_place(x: Column, y: Column, n_bits: int = 25) -> Column:
+    """A point's place, to the metre, on a Hilbert curve around the origin. Any stretch of that curve is compact."""
+
+    def place(*axes: pa.Array) -> pa.Array:
+        half = 1 << n_bits - 1
+        x, y = (np.asarray(axis.fill_null(0)).clip(-half, half - 1).astype(np.int64) + half for axis in axes)
+        steps = np.zeros_like(x)
+        for bit in reversed(range(n_bits)):
+            is_east, is_north = x >> bit & 1, y >> bit & 1
+            steps = 4 * steps + (3 * is_east ^ is_north)
+            x, y = np.where(is_north, (x, y), np.where(is_east, (~y, ~x), (y, x)))
+        return pa.array(steps)
+
+    return F.arrow_udf(place, "long")(x, y)

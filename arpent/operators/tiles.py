@@ -44,14 +44,15 @@ def cut_into_tiles(layer: DataFrame, zooms: Sequence[int], geom: str = "geom") -
     zoom, outline = F.col("zoom"), F.col("_outline")
     first = {"tile_x": tile_x(outline.xmin, zoom), "tile_y": tile_y(outline.ymax, zoom)}
     last = {"_last_x": tile_x(outline.xmax, zoom), "_last_y": tile_y(outline.ymin, zoom)}
-    rounds = [_divide(levels.withColumns(first | last | {"_outline": outline.geom}))]
+    rounds = [_divide(levels.withColumns(first | last), outline.geom)]
     while not (blocks := rounds[-1].where(F.isnotnull("_outline"))).isEmpty():
-        rounds.append(_divide(blocks.repartition("zoom", "tile_x", "tile_y", "_outline")))
+        blocks = blocks.repartition("zoom", "tile_x", "tile_y", "_outline")
+        rounds.append(_divide(blocks, outlines.from_coordinates("_outline")))
     tiles = reduce(DataFrame.unionByName, rounds).where(F.isnull("_outline"))
     return tiles.drop("_grid", "_outline", *last)
 
 
-def _divide(blocks: DataFrame) -> DataFrame:
+def _divide(blocks: DataFrame, geom: Column) -> DataFrame:
     """Store the smaller blocks with surface: single tiles with their `geometry_json`, others with their `_outline`."""
     for first, last in (("tile_x", "_last_x"), ("tile_y", "_last_y")):
         blocks = blocks.withColumn("_step", F.floor((F.col(last) - F.col(first)) / DIVISION).cast("int") + 1)
@@ -61,11 +62,11 @@ def _divide(blocks: DataFrame) -> DataFrame:
     zoom = F.col("zoom")
     west, _, _, north = tile_box(F.col("tile_x"), F.col("tile_y"), zoom)
     _, south, east, _ = tile_box(F.col("_last_x"), F.col("_last_y"), zoom)
-    parts = blocks.withColumn("_outline", outlines.clipped("_outline", (west, south, east, north), F.col("_grid")))
-    parts = parts.withColumn("_shape", outlines.decoded("_outline")).where(F.size("_shape.polygons") > 0)
+    part = outlines.decoded(outlines.clipped(geom, (west, south, east, north), F.col("_grid")))
+    parts = blocks.withColumn("_shape", part).where(F.size("_shape.polygons") > 0)
     is_tile = (F.col("tile_x") == F.col("_last_x")) & (F.col("tile_y") == F.col("_last_y"))
     results = {
         "geometry_json": F.when(is_tile, geometry_text("_shape")),
-        "_outline": F.when(~is_tile, F.col("_outline")),
+        "_outline": F.when(~is_tile, F.col("_shape.polygons")),
     }
     return scratch_table(parts.withColumns(results).drop("_shape"))

@@ -1,6 +1,7 @@
 """Entry points for the exports."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,16 +9,25 @@ from arpent.functions.columns import largest_first
 from arpent.operators.pages import collect_features
 from arpent.operators.ranking import number_rows
 from arpent.plans.exports.by_zone import export_by_zone, refresh_by_zone
+from arpent.plans.exports.open_data import export_geoparquet
 from arpent.plans.exports.prepared import prepare_layer
 from arpent.plans.exports.site import build_site
 from arpent.plans.exports.whole_layer import export_layer, export_tiles
 from arpent.plans.ingest.corrections import apply_corrections
 from arpent.plans.published.listings import parcel_table
-from arpent.plans.vocabulary import CHAPTER_ALIASES, COVER_COLUMNS, HOME_COMMUNE, LAYER_COLUMNS, PARCEL_COLUMNS
+from arpent.plans.vocabulary import (
+    CHAPTER_ALIASES,
+    COVER_COLUMNS,
+    HOME_COMMUNE,
+    LAYER_COLUMNS,
+    PARCEL_COLUMNS,
+    stack_layers,
+)
 from arpent.scratch import new_folder, output_path
+from arpent.session import run_together
 from arpent.sources import folders
 from arpent.sources.map_files import read_zone
-from arpent.sources.tables import load, table_path
+from arpent.sources.tables import load, load_layers, table_path
 
 PAGE_SIZE = 1_000
 TILE_ZOOMS = (10, 11, 12, 13, 14)
@@ -101,6 +111,21 @@ def vector_tile_export(
     return export_tiles(load(spark, data_dir, "parcels", spread=True), PARCEL_COLUMNS, folder, zooms)
 
 
+def geoparquet_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, group_rows: int = 1_000
+) -> DataFrame:
+    """Write `geoparquet`, both layers in full detail, with neighbours together in row groups of `group_rows`.
+
+    A client on the web then fetches only the columns and the area that it needs.
+    """
+    folder, layers = output_path(spark, out_dir, "geoparquet"), load_layers(spark, data_dir, spread=True)
+    exports = (
+        partial(export_geoparquet, layer, LAYER_COLUMNS[name], f"{folder}/{name}", group_rows)
+        for name, layer in layers.items()
+    )
+    return stack_layers(dict(zip(layers, run_together(spark, *exports))))
+
+
 def zone_feature_collections(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """Pack each commune's parcels, unsimplified and in degrees, into FeatureCollections of `page_size`.
 

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.operators.selection import filter_equal
-from arpent.plans.published import archive, listings
+from arpent.plans.published import archive, listings, rotation
 from arpent.plans.vocabulary import CHAPTER_ALIASES, HOME_COMMUNE
 from arpent.scratch import output_path
 from arpent.sources.features import explode_features, ingest_features, parse_collections
@@ -58,6 +58,15 @@ def zone_map_features(
     return listings.coloured_features(features, load(spark, data_dir, "crop_dictionary"))
 
 
+def crop_rotation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lay each year's parcel maps over the next year's, and total the hectares that went from each crop to each other.
+
+    The files are first unpacked into the table `parcel_features`, whose quarantine takes those that cannot be read.
+    """
+    files = filter_equal(load(spark, data_dir, "feature_files", spread=True), "layer", "parcels")
+    return rotation.crop_rotation(ingest_features(files, output_path(spark, out_dir, "parcel_features")))
+
+
 def _features_of(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
     files = filter_equal(load(spark, data_dir, "feature_files", spread=True), "layer", layer)
     return explode_features(parse_collections(files).drop("geojson"))

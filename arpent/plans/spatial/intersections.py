@@ -1,4 +1,4 @@
-"""Where outlines lie on top of each other.
+"""Where outlines lie on top of each other, or near.
 
 Copies of one outline are folded into a single row before any join, so a pile of them is matched once.
 """
@@ -7,24 +7,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.positions import midpoint
-from arpent.operators.joins import broadcast_if_small, join_groups
-from arpent.operators.overlay import points_in_regions, region_pieces, shared_area
+from arpent.operators.overlay import MIN_OVERLAP_M2, fold_copies, points_in_regions, region_pieces, shared_area
+from arpent.operators.proximity import nearest_shapes
 from arpent.operators.selection import drop_missing, project_layer
 from arpent.operators.spatial_join import box_join
 from arpent.plans.vocabulary import cover_group
-from arpent.scratch import checkpoint, scratch_table
+from arpent.scratch import checkpoint
 from arpent.session import run_together
 
-# Smaller overlaps come from tracing the same border twice.
-MIN_OVERLAP_M2 = 1.0
-
 COPIES_PER_LOT = 300
 PAIRS_PER_TASK = 2_000_000
 
 
 def cover_at_parcel_centre(parcels: DataFrame, cover: DataFrame) -> DataFrame:
     """For each parcel, how many cover polygons hold the middle of its envelope, and the first of them."""
-    outlines, _ = _fold_copies(cover.select("polygon_id", "cs24", "us24", "geom"), "polygon_id")
+    outlines, _ = fold_copies(cover.select("polygon_id", "cs24", "us24", "geom"), "polygon_id")
     x, y = midpoint("bbox")
     centres = drop_missing(project_layer(parcels, {"x": x, "y": y}, keep=["parcel_id"]), "x", "y")
 
@@ -37,7 +34,7 @@ def cover_at_parcel_centre(parcels: DataFrame, cover: DataFrame) -> DataFrame:
 
 def parcel_cover_overlay(parcels: DataFrame, cover: DataFrame) -> DataFrame:
     """The m² that each parcel shares with the polygons of each cover group, repeated polygons counting each time."""
-    outlines, _ = _fold_copies(cover.select("polygon_id", cover_group(), "geom"), "polygon_id")
+    outlines, _ = fold_copies(cover.select("polygon_id", cover_group(), "geom"), "polygon_id")
     parcel_pieces, cover_pieces = run_together(
         parcels.sparkSession,
         lambda: region_pieces(parcels.select("parcel_id", "code_cultu", "geom")),
@@ -48,9 +45,16 @@ def parcel_cover_overlay(parcels: DataFrame, cover: DataFrame) -> DataFrame:
     return overlaps.where(F.col("overlap_m2") >= MIN_OVERLAP_M2)
 
 
+def nearest_cover(parcels: DataFrame, cover: DataFrame, group: str) -> DataFrame:
+    """For each parcel, the nearest polygon of a cover group and the metres to it; null if either has no shape."""
+    targets, _ = fold_copies(cover.where(cover_group() == group).select("polygon_id", "cs24", "geom"), "polygon_id")
+    nearest = nearest_shapes(parcels, "parcel_id", targets.drop("n"), "polygon_id")
+    return parcels.select("parcel_id", "code_cultu").join(nearest, "parcel_id", "left")
+
+
 def parcel_overlaps(parcels: DataFrame) -> DataFrame:
     """Pairs of parcels that share ground, with its m² and its part of the smaller parcel."""
-    outlines, copies = _fold_copies(parcels.select("parcel_id", "geom"), "parcel_id")
+    outlines, copies = fold_copies(parcels.select("parcel_id", "geom"), "parcel_id")
     pairs = checkpoint(_overlapping_outlines(region_pieces(outlines)))
 
     # Only now does each outline turn back into its parcels: a lot of one pile against a lot of the other at a time, in
@@ -72,20 +76,6 @@ def parcel_overlaps(parcels: DataFrame) -> DataFrame:
     )
 
 
-def _fold_copies(rows: DataFrame, id_column: str) -> tuple[DataFrame, DataFrame]:
-    """The first of the rows with an outline that differ in their id alone, with their number `n`; and the copies.
-
-    The copies are the ids of all rows that have an equal, with the `first` of them and `n`. They are found on digests,
-    so no outline is grouped.
-    """
-    rows, others = drop_missing(rows, "geom"), rows.drop(id_column, "geom").columns
-    digests = scratch_table(rows.select(id_column, F.struct(F.unhex(F.sha2("geom", 256)), *others).alias("digest")))
-    piles = digests.groupBy("digest").agg(F.min(id_column).alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = broadcast_if_small(join_groups(digests, checkpoint(piles), ["digest"], "n").drop("digest"))
-    firsts = rows.join(copies, id_column, "left").where(F.coalesce("first", id_column) == F.col(id_column))
-    return firsts.drop("first").fillna({"n": 1}), copies
-
-
 def _overlapping_outlines(pieces: DataFrame) -> DataFrame:
     """Pairs of outlines, `one` and `other`, each known by its first parcel. A repeated one also overlaps itself."""
     one, other = F.col("a.parcel_id"), F.col("b.parcel_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.functions.outlines import WEB_TOLERANCE
-from arpent.operators import borders
+from arpent.operators import borders, gaps
 from arpent.plans.spatial import intersections, landscape
 from arpent.sources.tables import load
 
@@ -36,6 +36,24 @@ def parcel_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return intersections.parcel_overlaps(load(spark, data_dir, "parcels", "parcel_id", "geom", spread=True))
 
 
+def nearest_cover(spark: SparkSession, data_dir: str, group: str = "CS3") -> DataFrame:
+    """Measure how far each parcel is from the nearest land of one cover group.
+
+    Rules on spraying and spreading go by such distances to water or to buildings.
+    """
+    parcels = load(spark, data_dir, "parcels", "parcel_id", "code_cultu", "geom", spread=True)
+    cover = load(spark, data_dir, "land_cover", "polygon_id", "cs24", "geom", spread=True)
+    return intersections.nearest_cover(parcels, cover, group)
+
+
+def cover_gaps(spark: SparkSession, data_dir: str, min_area: float = 1.0) -> DataFrame:
+    """Outline the ground between land-cover polygons that none of them covers, from `min_area` m² up.
+
+    The layer is meant to tile the land, so each gap is a place to map again. The open land around the layer is no gap.
+    """
+    return gaps.enclosed_gaps(load(spark, data_dir, "land_cover", "polygon_id", "geom", spread=True), min_area)
+
+
 def dissolve_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the borders between polygons of the same commune and cover group.
 

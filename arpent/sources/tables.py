@@ -64,7 +64,7 @@ def scan_layer(spark: SparkSession, path: str, schema: StructType | None = None)
     Without that check Spark would read a missing column as all nulls.
     """
     if web.is_url(path):
-        layer = web.read_parquet(spark, path, schema and schema.names)
+        layer = web.read_parquet(spark, [path], schema and schema.names)
         faults = _mismatches(schema or layer.schema, layer.schema)
     elif schema is None:
         return spark.read.parquet(path)

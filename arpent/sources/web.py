@@ -1,6 +1,6 @@
 """Parquet files that are published on the web, which Spark cannot read by itself.
 
-Each task fetches one row group with range requests, so the file is never downloaded in one place.
+Each task fetches one of several files, or one row group of a single file, and of that only the columns asked for.
 """
 
 import io
@@ -28,22 +28,32 @@ def describe(url: str) -> tuple[int, str | None]:
     return int(headers["Content-Length"]), headers.get("ETag") or headers.get("Last-Modified")
 
 
-def read_parquet(spark: SparkSession, url: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """The rows of the file, with those of `columns` that it has, or with all.
+def read_bytes(url: str) -> bytes:
+    """The content of a small file."""
+    return _RemoteFile(url, describe(url)[0]).read()
+
+
+def read_parquet(spark: SparkSession, urls: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
+    """The rows of files with one schema, with those of `columns` that they have, or with all.
 
     Later filters and selections do not lessen what is fetched, so store the result if several jobs need it.
     """
-    size, _ = describe(url)
-    footer = pq.ParquetFile(_RemoteFile(url, size))
-    schema = pa.schema(field for field in footer.schema_arrow if columns is None or field.name in columns)
+    first = _open(urls[0])
+    schema = pa.schema(field for field in first.schema_arrow if columns is None or field.name in columns)
+    tasks_per_file = max(first.num_row_groups, 1) if len(urls) == 1 else 1
 
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file = pq.ParquetFile(_RemoteFile(url, size))
-        for batch in batches:
-            yield from file.iter_batches(row_groups=batch["id"].to_pylist(), columns=schema.names, use_threads=False)
+        for task in (task for batch in batches for task in batch["id"].to_pylist()):
+            file = _open(urls[task // tasks_per_file])
+            row_groups = range(task % tasks_per_file, file.num_row_groups, tasks_per_file)
+            yield from file.iter_batches(row_groups=row_groups, columns=schema.names, use_threads=False)
+
+    n_tasks = len(urls) * tasks_per_file
+    return spark.range(n_tasks, numPartitions=n_tasks).mapInArrow(fetch, from_arrow_schema(schema))
+
 
-    row_groups = spark.range(footer.num_row_groups, numPartitions=max(footer.num_row_groups, 1))
-    return row_groups.mapInArrow(fetch, from_arrow_schema(schema))
+def _open(url: str) -> pq.ParquetFile:
+    return pq.ParquetFile(_RemoteFile(url, describe(url)[0]))
 
 
 class _RemoteFile(io.RawIOBase):

@@ -16,6 +16,7 @@ JOBS = [
     "duplicate_parcels",
     "export_refresh",
     "fill_missing_zone",
+    "nearest_cover",
     "parcel_cover_overlay",
     "parcel_overlaps",
     "simplify_shared_borders",

@@ -6,9 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from arpent.operators.tiles import cut_into_tiles, grid_size
+from arpent.operators.tiles import DIVISION, cut_into_tiles, grid_size
 from arpent.plans.exports import by_zone, jobs, site
 from arpent.plans.vocabulary import CHAPTER_ALIASES, HOME_COMMUNE
 from arpent.sources import documents
@@ -19,6 +21,7 @@ from tests.support import map_checks
 from tests.support.awkward import SHEETS, field
 from tests.support.executions import executed_plans
 from tests.support.tables import (
+    Tables,
     assert_same_rows,
     corrected,
     file_slug,
@@ -26,6 +29,7 @@ from tests.support.tables import (
     grouped,
     read_json,
     rounded_hectares,
+    session_settings,
     stored_rows,
     write_rows,
     write_tables,
@@ -226,7 +230,7 @@ def test_a_long_thin_shape_costs_about_as_many_cuts_as_it_has_tiles(spark):
     assert len({(tile.tile_x, tile.tile_y) for tile in tiles}) == len(tiles) > 700
     in_degrees = slow.moved(slow.from_wkb(sliver), slow.to_degrees)
     assert sum(map(slow.measured_area, parts)) == pytest.approx(slow.measured_area(in_degrees), rel=0.002)
-    assert len(tiles) < sum(plan.rows["ArrowEvalPython"] for plan in plans) < 4 * len(tiles)
+    assert len(tiles) < sum(plan.rows["ArrowEvalPython"] for plan in plans) < 2 * DIVISION * len(tiles)
 
 
 def test_zone_feature_collections(tables):
@@ -281,6 +285,48 @@ def test_vector_tile_export_holds_all_the_land_at_every_zoom(tables):
             assert abs(areas[zoom, source["parcel_id"]] - area) <= perimeter * 2 ** (15 - zoom)
 
 
+def assert_laid_out_for_remote_reading(result, tables, folder, group_rows):
+    for layer, id_column, code in (("parcels", "parcel_id", "code_cultu"), ("land_cover", "polygon_id", "cs24")):
+        published = [row for row in tables.rows(layer) if row["geom"] is None or row["shape"] is not None]
+        boxes = [slow.bounds(row["shape"]) if row["shape"] else [None] * 4 for row in published]
+        expected = [(r[id_column], r[code], r["nom_officiel"], r["area"], *box) for r, box in zip(published, boxes)]
+        rows = [row for row in result if row["layer"] == layer]
+        assert_same_rows([list(row.values())[1:-1] for row in rows], expected)
+        assert len(stored_rows(folder / "_quarantine" / layer)) == len(tables.rows(layer)) - len(rows)
+
+        stored, group_boxes = [], []
+        for file in map(pq.ParquetFile, (folder / layer).glob("*.parquet")):
+            geom = json.loads(file.metadata.metadata[b"geo"])["columns"]["geom"]
+            assert (geom["encoding"], geom["crs"]["id"]["code"]) == ("WKB", 2154)
+            for number in range(file.num_row_groups):
+                stored.append(file.read_row_group(number).drop_columns("bbox").to_pylist())
+                chunks = file.metadata.row_group(number).to_dict()["columns"]
+                ranges = {chunk["path_in_schema"]: chunk["statistics"] for chunk in chunks}
+                group_boxes.append([ranges[".".join(at)][side[1:]] for side, at in geom["covering"]["bbox"].items()])
+
+        sources, numbered = {row[id_column]: row for row in published}, grouped(rows, "group_no").values()
+        assert all(row.items() <= sources[row[id_column]].items() for group in stored for row in group)
+        assert {frozenset(row[id_column] for row in group) for group in stored} == {
+            frozenset(row["feature_id"] for row in group) for group in numbered
+        }
+        assert max(map(len, stored)) <= group_rows and len(stored) <= 2 * len(rows) / group_rows + 2
+        middles = np.unique([np.add(box[:2], box[2:]) / 2 for box in boxes if box[0] is not None], axis=0)[:, None]
+        low, high = np.hsplit(np.array(group_boxes, float), 2)
+        assert ((low <= middles) & (middles <= high)).all(axis=2).sum(axis=1).mean() <= 4
+
+
+def test_geoparquet_export(tables):
+    folder = tables.output("geoparquet_export") / "geoparquet"
+    assert_laid_out_for_remote_reading(tables.run("geoparquet_export"), tables, folder, 1_000)
+
+
+def test_row_groups_stay_compact_when_there_are_many(spark, sample_data, tmp_path):
+    tables = Tables(spark, sample_data / "sf0.01", tmp_path)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        result = jobs.geoparquet_export(spark, tables.folder, str(tmp_path), group_rows=50).toArrow().to_pylist()
+    assert_laid_out_for_remote_reading(result, tables, tmp_path / "geoparquet", 50)
+
+
 def test_site_build(tables):
     def count(query):
         return len(tables.result(query))

@@ -15,9 +15,11 @@ from pyspark.sql.types import StructType
 from arpent import cli, scratch
 from arpent.functions.outlines import measured
 from arpent.plans.crops.jobs import crop_counts, crop_surfaces
+from arpent.plans.exports.jobs import geoparquet_export
 from arpent.sources import folders, web
 from arpent.sources.documents import JSON_ARRAY, write_documents
 from arpent.sources.features import explode_features, parse_collections
+from arpent.sources.geoparquet import read_geoparquet
 from arpent.sources.json_arrays import read_json_array, write_json_array
 from arpent.sources.schemas import CROP_DICTIONARY
 from arpent.sources.tables import SchemaError, load, register_records, scan_layer
@@ -149,6 +151,20 @@ def test_a_layer_on_the_web_is_fetched_in_ranges_by_many_tasks(spark, awkward, t
         load(spark, SITE, "land_cover")
 
 
+def test_a_published_folder_is_read_from_the_web_as_from_a_path(spark, awkward, tmp_path, monkeypatch):
+    def answer(request, timeout):
+        content = (folder / request.full_url.removeprefix(f"{SITE}/")).read_bytes()
+        first, last = map(int, request.get_header("Range", "bytes=0-0").removeprefix("bytes=").split("-"))
+        headers = {"Content-Length": len(content)}
+        return nullcontext(SimpleNamespace(status=206, headers=headers, read=lambda: content[first : last + 1]))
+
+    geoparquet_export(spark, awkward.folder, str(tmp_path), group_rows=10)
+    folder = tmp_path / "geoparquet/parcels"
+    monkeypatch.setattr(web, "urlopen", answer)
+    remote, local = (read_geoparquet(spark, place, ["bbox", "parcel_id"]).collect() for place in (SITE, str(folder)))
+    assert len(remote) > 90 and set(remote) == set(local)
+
+
 def test_the_dictionary_may_be_records_in_memory(spark, awkward):
     records = awkward.rows("crop_dictionary")
     assert_same_rows(crop_counts(spark, awkward.folder, records).collect(), awkward.run("crop_counts"))

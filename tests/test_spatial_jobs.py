@@ -1,5 +1,6 @@
 """The jobs across outlines, against brute force."""
 
+import json
 import random
 from collections import Counter, defaultdict
 
@@ -8,12 +9,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from arpent.kernels import wkb
+from arpent.catalog import equivalent_sql
+from arpent.kernels import tracing, wkb
 from arpent.operators.dissolve import as_shapes, as_unions, dissolve, merge_at_seams
+from arpent.operators.gaps import enclosed_gaps
 from arpent.operators.overlay import region_pieces
 from arpent.plans.spatial import intersections, jobs
 from tests.support import geometry as slow
-from tests.support.tables import assert_same_rows, cover_group, frame, grouped, session_settings
+from tests.support.tables import Tables, assert_same_rows, cover_group, frame, grouped, session_settings, write_tables
 
 
 def finder(rows):
@@ -88,6 +91,125 @@ def test_parcel_overlaps(tables):
     assert_same_rows(tables.run("parcel_overlaps"), expected, tolerance=1e-4)
 
 
+def distance_between(a, b):
+    def straddles(edge, other):
+        return slow.cross(*edge, other[0]) * slow.cross(*edge, other[1]) < 0
+
+    def to_shape(point, shape):
+        return 0.0 if slow.contains(shape, point) else slow.distance_to_rings(shape, point)
+
+    if any(straddles(e, f) and straddles(f, e) for e in slow.edges_of(a) for f in slow.edges_of(b)):
+        return 0.0
+    return min(to_shape(point, other) for one, other in ((a, b), (b, a)) for point in slow.points_of(one))
+
+
+def assert_nearest(result, parcels, targets):
+    def found(shape):
+        reach = 1
+        while shape and any(target["shape"] for target in targets):
+            box = np.add(slow.bounds(shape), [-reach, -reach, reach, reach])
+            distances = {(row["polygon_id"], row["cs24"]): distance_between(shape, row["shape"]) for row in near(box)}
+            if (least := min(distances.values(), default=reach)) < reach:
+                return *min(key for key, distance in distances.items() if distance <= least + 1e-6), least
+            reach *= 2
+        return None, None, None
+
+    near = finder(targets)
+    assert_same_rows(result, [(row["parcel_id"], row["code_cultu"], *found(row["shape"])) for row in parcels], 1e-6)
+
+
+def test_nearest_cover(tables):
+    targets = [row for row in tables.rows("land_cover") if cover_group(row["cs24"]) == "CS3"]
+    assert_nearest(tables.run("nearest_cover"), tables.rows("parcels"), targets)
+
+
+def test_the_nearest_is_found_from_afar_from_inside_and_among_ties(spark, tmp_path):
+    draw = random.Random(2)
+
+    def scattered_squares(count, extent):
+        return [[[slow.square(draw.randint(-extent, extent), draw.randint(-extent, extent), 40)]] for _ in range(count)]
+
+    targets = [[[slow.square(50_000, 0, 900), slow.square(50_100, 100, 300)]], [[[(70_000, 0)] * 4]]]
+    targets += [[[slow.square(60_000 + side, 0, 10)]] for side in (20, -20)] + scattered_squares(150, 9_000)
+    places = (50_200, 200, 9), (50_500, 500, 9), (60_000, 0, 10), (69_990, -9, 50)
+    shapes = [[[slow.square(*place)]] for place in places]
+    shapes += scattered_squares(60, 9_000) + scattered_squares(5, 900_000)
+    rows = {
+        "parcels": [{"parcel_id": n, "geom": slow.to_wkb(shape)} for n, shape in enumerate(shapes)],
+        "land_cover": [{"polygon_id": n, "cs24": "CS3", "geom": slow.to_wkb(one)} for n, one in enumerate(targets * 2)],
+    }
+    test_nearest_cover(Tables(spark, write_tables(tmp_path, **rows), tmp_path))
+
+
+def gaps_in_one_step(shapes):
+    """The polygons that one union leaves of a frame around all shapes, but for that along the frame."""
+    regions = tracing.regions(wkb.decode(pa.array(map(slow.to_wkb, shapes), pa.binary()))[0])
+    union = slow.from_wkb(wkb.encode(tracing.merge(regions, np.zeros(len(shapes), int), 1))[0].as_py())
+    framed = wkb.decode(pa.array([slow.to_wkb([[slow.square(-1e7, -1e7, 2e7), *slow.rings_of(union)]])]))[0]
+    left = slow.from_wkb(wkb.encode(tracing.regions(framed))[0].as_py())
+    return [[polygon] for polygon in left if 1 <= slow.measured_area([polygon]) < 1e14]
+
+
+def assert_gaps(result, shapes):
+    expected = sorted(gaps_in_one_step(shapes), key=lambda gap: np.round(slow.bounds(gap), 3).tolist())
+    result = sorted(result, key=lambda row: np.round(list(row.values())[2:], 3).tolist())
+    for row, gap in zip(result, expected, strict=True):
+        assert list(row.values())[1:] == pytest.approx([slow.measured_area(gap), *slow.bounds(gap)], rel=0, abs=1e-3)
+        assert slow.is_valid(found := slow.from_wkb(row["geom"])) and slow.area_of_difference(found, gap) < 1e-3
+
+
+def test_cover_gaps(tables):
+    assert_gaps(tables.run("cover_gaps"), [row["shape"] for row in tables.readable("land_cover")])
+
+
+def test_gaps_across_many_and_empty_tiles_with_islands_and_corners_that_touch(spark, scattered):
+    draw = random.Random(3)
+    shapes = [[[slow.square(10 * x, 10 * y, 10)]] for x in range(-8, 8) for y in range(-8, 8) if draw.random() < 0.55]
+    shapes += [[[slow.square(200, 0, 300), slow.ring(210, 10, 490, 20, 480, 290, 220, 270)]]]
+    shapes += [[[slow.square(300, 90, 30)]]]
+    shapes += [[[slow.ring(0, 600, 200, 600, 200, 800, 190, 800, 190, 610, 10, 610, 10, 790, 180, 800, 0, 800)]]]
+    layer = frame(spark, [(slow.to_wkb(shape),) for shape in shapes * 2], "geom binary")
+    result = enclosed_gaps(layer, 1.0, tile_side=32.0).toArrow().to_pylist()
+    assert_gaps(result, shapes)
+    assert len(result) > 10 and max(row["area_m2"] for row in result) == pytest.approx(71_550 - 900)
+
+
+def test_crop_rotation(tables):
+    by_year, links = defaultdict(list), defaultdict(list)
+    readable = {row["file_id"] for row in tables.sql(equivalent_sql()["feature_file_bounds"]).to_pylist()}
+    for file in tables.rows("feature_files"):
+        for feature in json.loads(file["geojson"])["features"] if file["file_id"] in readable else ():
+            geometry = isinstance(feature, dict) and feature.get("geometry") or {}
+            if file["layer"] == "parcels" and geometry.get("type") in ("Polygon", "MultiPolygon"):
+                shape = slow.from_wkb(slow.to_wkb(slow.moved(slow.from_geojson(geometry), slow.to_metres)))
+                code = (feature.get("properties") or {}).get("k")
+                by_year[file["campaign"]].append({"shape": shape, "k": code if isinstance(code, str) else None})
+
+    for year, features in by_year.items():
+        near = finder(by_year.get(year + 1, []))
+        pairs = ((one, other) for one in features if one["shape"] for other in near(slow.bounds(one["shape"])))
+        for one, other in pairs:
+            if (area := slow.area_where(all, one["shape"], other["shape"])) >= 1:
+                links[year, one["k"], other["k"]].append(area / 1e4)
+    origins = {key[:2]: sum(sum(areas) for other, areas in links.items() if other[:2] == key[:2]) for key in links}
+    expected = [(*key, len(areas), sum(areas), sum(areas) / origins[key[:2]]) for key, areas in links.items()]
+    assert_same_rows(tables.run("crop_rotation"), expected, tolerance=1e-6)
+
+
+def test_rotations_count_repeated_maps_and_skip_broken_rings_and_other_years(spark, tmp_path):
+    def file(number, year, code, *rings):
+        features = [{"properties": {"k": code}, "geometry": {"type": "Polygon", "coordinates": [one]}} for one in rings]
+        text = json.dumps({"type": "FeatureCollection", "features": features})
+        return {"file_id": number, "layer": "parcels", "campaign": year, "geojson": text}
+
+    plot, beside = slow.square(3, 47, 0.002), slow.square(3.001, 47, 0.002)
+    files = [file(1, 2010, "A", plot, plot[:-1], plot[:2], []), file(2, 2010, "A", plot)]
+    files += [file(3, 2011, "B", plot, plot), file(4, 2011, None, beside), file(5, 2013, "C", plot)]
+    tables = Tables(spark, write_tables(tmp_path, feature_files=files), tmp_path)
+    test_crop_rotation(tables)
+    assert {(row["to_code"], row["n_links"]) for row in tables.run("crop_rotation")} == {("B", 4), (None, 2)}
+
+
 def assert_dissolved(result, tables):
     named = [row for row in tables.readable("land_cover") if row["nom_officiel"] is not None]
     groups = grouped(named, lambda row: (row["nom_officiel"], cover_group(row["cs24"])))
