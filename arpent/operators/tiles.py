@@ -44,11 +44,11 @@ def cut_into_tiles(layer: DataFrame, zooms: Sequence[int], geom: str = "geom") -
     zoom, outline = F.col("zoom"), F.col("_outline")
     first = {"tile_x": tile_x(outline.xmin, zoom), "tile_y": tile_y(outline.ymax, zoom)}
     last = {"_last_x": tile_x(outline.xmax, zoom), "_last_y": tile_y(outline.ymin, zoom)}
-    rounds = [_divide(levels.withColumns(first | last), outline.geom)]
-    while not (blocks := rounds[-1].where(F.isnotnull("_outline"))).isEmpty():
+    cuts = [_divide(levels.withColumns(first | last), outline.geom)]
+    while not (blocks := cuts[-1].where(F.isnotnull("_outline"))).isEmpty():
         blocks = blocks.repartition("zoom", "tile_x", "tile_y", "_outline")
-        rounds.append(_divide(blocks, outlines.from_coordinates("_outline")))
-    tiles = reduce(DataFrame.unionByName, rounds).where(F.isnull("_outline"))
+        cuts.append(_divide(blocks, outlines.from_coordinates("_outline")))
+    tiles = reduce(DataFrame.unionByName, cuts).where(F.isnull("_outline"))
     return tiles.drop("_grid", "_outline", *last)
 
 
