@@ -44,7 +44,7 @@ def source_targets(sources: DataFrame, total_share: float, max_copies: float) ->
     """Add to each `source_size` and `weight` its `target`.
 
     The sources divide `total_share` times their summed sizes by weight. A target stops at `max_copies` times its
-    source's size, and the excess goes to the others, until none is above. Each round fetches one row of totals.
+    source's size, and the excess goes to the others, until none is above. Each pass fetches one row of totals.
     """
     sources, weight = checkpoint(sources), F.greatest("weight", F.lit(0.0))
     cap = F.col("source_size") * float(max_copies)
