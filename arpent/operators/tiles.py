@@ -44,25 +44,26 @@ def cut_into_tiles(layer: DataFrame, zooms: Sequence[int], geom: str = "geom") -
     zoom, outline = F.col("zoom"), F.col("_outline")
     first = {"tile_x": tile_x(outline.xmin, zoom), "tile_y": tile_y(outline.ymax, zoom)}
     last = {"_last_x": tile_x(outline.xmax, zoom), "_last_y": tile_y(outline.ymin, zoom)}
-    cuts = [_divide(levels.withColumns(first | last), outline.geom)]
+    cuts = [_divide(levels.withColumns(first | last | {"_outline": outline.geom}))]
     while not (blocks := cuts[-1].where(F.isnotnull("_outline"))).isEmpty():
         blocks = blocks.repartition("zoom", "tile_x", "tile_y", "_outline")
-        cuts.append(_divide(blocks, outlines.from_coordinates("_outline")))
+        cuts.append(_divide(blocks.withColumn("_outline", outlines.from_coordinates("_outline"))))
     tiles = reduce(DataFrame.unionByName, cuts).where(F.isnull("_outline"))
     return tiles.drop("_grid", "_outline", *last)
 
 
-def _divide(blocks: DataFrame, geom: Column) -> DataFrame:
+def _divide(blocks: DataFrame) -> DataFrame:
     """Store the smaller blocks with surface: single tiles with their `geometry_json`, others with their `_outline`."""
     for first, last in (("tile_x", "_last_x"), ("tile_y", "_last_y")):
-        blocks = blocks.withColumn("_step", F.floor((F.col(last) - F.col(first)) / DIVISION).cast("int") + 1)
+        n_levels = F.floor(F.log(float(DIVISION), F.greatest(F.col(last) - F.col(first), F.lit(1))))
+        blocks = blocks.withColumn("_step", F.pow(DIVISION, n_levels).cast("int"))
         blocks = blocks.withColumn(first, F.explode(F.sequence(first, last, "_step")))
         blocks = blocks.withColumn(last, F.least(last, F.col(first) + F.col("_step") - 1)).drop("_step")
 
     zoom = F.col("zoom")
     west, _, _, north = tile_box(F.col("tile_x"), F.col("tile_y"), zoom)
     _, south, east, _ = tile_box(F.col("_last_x"), F.col("_last_y"), zoom)
-    part = outlines.decoded(outlines.clipped(geom, (west, south, east, north), F.col("_grid")))
+    part = outlines.decoded(outlines.clipped("_outline", (west, south, east, north), F.col("_grid")))
     parts = blocks.withColumn("_shape", part).where(F.size("_shape.polygons") > 0)
     is_tile = (F.col("tile_x") == F.col("_last_x")) & (F.col("tile_y") == F.col("_last_y"))
     results = {

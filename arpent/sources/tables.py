@@ -54,8 +54,9 @@ def load_layers(spark: SparkSession, data_dir: str, *columns: str, spread: bool
 
 
 def load_crops(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
-    """The parcels' crop codes with some more of their columns, and the dictionary of those codes."""
-    return load(spark, data_dir, "parcels", "code_cultu", *columns), load(spark, data_dir, "crop_dictionary")
+    """The parcels, with all columns or with some beside the crop code, and the dictionary of those codes."""
+    columns = columns and ("code_cultu", *columns)
+    return load(spark, data_dir, "parcels", *columns), load(spark, data_dir, "crop_dictionary")
 
 
 def scan_layer(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -49,7 +49,7 @@ def test_the_sample_is_cut_before_the_shuffle(plan):
 def test_map_files_are_parsed_once_unless_that_fails(plan):
     first, second = (line for line in plan("zone_cover_list").splitlines() if "from_json(StructField(parts" in line)
     assert first.count("from_json(") == second.count("from_json(") == 1
-    assert re.search(r"explode\(CASE WHEN isnull\(_parsed#\d+\.features\)", second)
+    assert re.search(r"explode\(CASE WHEN isnull\(\S*features\S*\) THEN", second)
 
 
 def test_every_job_copes_with_empty_tables(spark, tmp_path):
