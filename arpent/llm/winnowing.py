@@ -51,20 +51,23 @@ def likeness(fingerprint: ColumnOrName, other: ColumnOrName) -> Column:
 
 
 def matches(fingerprint: ColumnOrName, other: ColumnOrName) -> Column:
-    """For each hash that two fingerprints share, its first `position` in the one and its first `other_position`."""
+    """For each hash that two fingerprints share, its first `position` in the one and its first `other_position`.
 
-    def first_position(found: Column, shared_hash: Column) -> Column:
-        return F.element_at(found["positions"], F.array_position(found["hashes"], shared_hash).cast("int"))
+    The one's positions are made negative, so that sorting both together puts those two firsts side by side.
+    """
+    ours, theirs = as_column(fingerprint), as_column(other)
+    hashes = F.concat(ours["hashes"], theirs["hashes"]).alias("hash")
+    places = F.concat(F.transform(ours["positions"], F.bitwise_not), theirs["positions"]).alias("place")
+
+    def located(entries: Column) -> Column:
+        def match(entry: Column, index: Column) -> Column:
+            after = F.get(entries, index + 1)
+            positions = F.struct(F.bitwise_not(entry.place).alias("position"), after.place.alias("other_position"))
+            return F.when((entry["hash"] == after["hash"]) & (entry.place < 0) & (after.place >= 0), positions)
 
-    def located(ours: Column, theirs: Column) -> Column:
-        return F.transform(
-            F.array_intersect(ours["hashes"], theirs["hashes"]),
-            lambda shared: F.struct(
-                first_position(ours, shared).alias("position"), first_position(theirs, shared).alias("other_position")
-            ),
-        )
+        return F.array_compact(F.transform(entries, match))
 
-    return let(F.array(fingerprint, other), lambda both: located(both[0], both[1]))
+    return let(F.sort_array(F.arrays_zip(hashes, places)), located)
 
 
 def digest(fingerprint: ColumnOrName) -> Column:
