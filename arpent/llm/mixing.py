@@ -72,39 +72,46 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how many `copies` the mix takes of each document, given its `doc_id`, `text` and `source`.
 
-    Returns one row per different document: `doc_id`, `size` in words, `source_size`, the source's `target`, the words
-    `taken`, `copies`, `source`, its `key`, and `n_rows`, the number of equal input rows, which all get that many
-    copies. A source misses its target by less than one document with its repeats.
+    Returns for each row its `doc_id`, `size` in words, `source_size`, the source's `target`, the words `taken`,
+    `copies`, `source` and a `key`. A source misses its target by less than one document. Repeated rows are folded
+    before the rounding, and share their copies as evenly as can be.
 
     Null is a source and an id like any other. A null or empty text has size 0, and its copies are rounded down. Other
     columns are ignored, and an empty table gives an empty plan. Blocks hold `block_size` documents on average.
     """
     sized = docs.select(_key().alias("key"), count_words("text").alias("size"))
     units = scratch_table(sized.groupBy("key", "size").agg(F.count("*").alias("n_rows")))
-    room = F.col("size") * F.col("n_rows")
-    sources = units.groupBy("key.source").agg(F.sum(room).alias("source_size"), F.count("*").alias("n_units"))
+    source_size = F.sum(F.col("size") * F.col("n_rows")).alias("source_size")
+    sources = units.groupBy("key.source").agg(source_size, F.count("*").alias("n_units"))
     sources = source_targets(weighting(checkpoint(sources)), total_share, max_copies)
     sources = broadcast_if_small(sources.select("source", "source_size", "n_units", "target"))
 
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    due = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) * F.col("n_rows")
     units = units.join(sources, F.col("key.source").eqNullSafe(F.col("source"))).withColumns(
-        {"copies": F.floor(rate), "room": room.cast("double"), "mass": (rate - F.floor(rate)) * room}
+        {"copies": F.floor(due), "room": F.col("size").cast("double"), "mass": (due - F.floor(due)) * F.col("size")}
     )
     largest_source = sources.agg(F.max("n_units")).first()[0] or 0
     rounded = _round_pivotally(units, largest_source, max(block_size, 2), seed)
 
-    copies = F.col("copies") + (F.col("mass") > 0).cast("long")
+    in_all = F.col("copies") + (F.col("mass") > 0).cast("long")
+    copies = F.call_function("div", in_all + F.col("repeat"), F.col("n_rows"))
     taken = (copies * F.col("size")).alias("taken")
-    return rounded.select(
-        "key.document.doc_id", "size", "source_size", "target", taken, copies.alias("copies"), "source", "key", "n_rows"
+    return repeat_rows(rounded, "n_rows", "repeat").select(
+        "key.document.doc_id", "size", "source_size", "target", taken, copies.alias("copies"), "source", "key"
     )
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The documents with all their columns, each row as often as the plan takes it."""
-    name, copy = spare_name(docs, "_plan"), spare_name(docs, "_copy")
-    taken = plan.where("copies > 0").select(F.struct("key", "copies").alias(name))
-    return repeat_rows(docs.join(taken, _key() == F.col(name)["key"]), F.col(name)["copies"], copy).drop(name, copy)
+    """The documents with all their columns, each as often as the plan takes it.
+
+    Of rows that are equal in id, text and source, any one stands for all.
+    """
+    key, copies, copy = (spare_name(docs, name) for name in ("_key", "_copies", "_copy"))
+    totals = scratch_table(plan.groupBy("key").agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows")))
+    docs = docs.withColumn(key, _key())
+    docs = docs if totals.where("n_rows > 1").isEmpty() else docs.dropDuplicates([key])
+    taken = docs.join(totals.drop("n_rows").toDF(key, copies), key)
+    return repeat_rows(taken, copies, copy).drop(key, copies, copy)
 
 
 def _key() -> Column:

@@ -51,7 +51,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat rows until the sources, of which null is one, have their target weights.
 
-    Repeated rows are taken equally often.
+    Repeated rows each count, and a row without words weighs nothing.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return apply_mix(docs, plan_mix(docs, cycled_weights(SOURCE_WEIGHTS), MIX_SHARE, MAX_COPIES))

@@ -23,7 +23,7 @@ LANGUAGES = {
 }
 CLASHING = """
     score kept size key count copy piece shard cluster rank profile reference mass fingerprint SOURCE_SIZE target word
-    n_words hashes digest fold toxic whole a b _fields _reference _plan _copy _key _place with.dot
+    n_words hashes digest fold toxic whole a b _fields _reference _common _copies _copy _key _place with.dot
 """.split()
 
 

@@ -1,12 +1,14 @@
 """Targets for sources, and pivotal rounding to whole copies."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from arpent.llm import jobs
 from arpent.llm.mixing import apply_mix, cycled_weights, named_weights, plan_mix
-from tests.llm.corpus import assert_hands_back, assert_no_python, by_id, odd_rows, prose_rows, rows_of, words_of
+from tests.llm.corpus import assert_hands_back, assert_no_python, documents, odd_rows, prose_rows, rows_of, words_of
 from tests.support.tables import grouped, stored_rows
 
 
@@ -34,8 +36,8 @@ def assert_meets_targets(plan, docs):
         for one in rows:
             assert (one["source_size"], one["target"]) == (sizes[source], pytest.approx(targets[source]))
             assert abs(one["copies"] - rate) < 1 and one["taken"] == one["copies"] * one["size"]
-        taken = sum(one["taken"] * one.get("n_rows", 1) for one in rows)
-        assert abs(taken - targets[source]) < max(one["size"] * one.get("n_rows", 1) for one in rows)
+        taken = sum(one["taken"] for one in rows)
+        assert abs(taken - targets[source]) < max(one["size"] for one in rows)
 
 
 def test_the_job_meets_every_target_to_within_one_document(spark, sample_data, plans):
@@ -70,13 +72,23 @@ def test_odd_rows_are_planned_and_repeated_with_all_their_columns(odd):
     given, plan = prose_rows() + odd_rows(), plan_mix(odd, cycled_weights([5, 2, 1]), 1.5)
     planned = rows_of(plan)
     assert_meets_targets(planned, given)
-    assert by_id(planned)[1007]["n_rows"] == 2 and sum(one["n_rows"] for one in planned) == len(given)
+    assert Counter(one["doc_id"] for one in planned) == Counter(doc["doc_id"] for doc in given)
 
     digests = dict(odd.select("text", F.xxhash64("text")).collect())
-    copies = {(one["doc_id"], one["key"]["document"]["digest"]): one["copies"] for one in planned}
-    expected = [doc for doc in given for _ in range(copies[doc["doc_id"], digests[doc["text"]]])]
+    by_key = {(doc["doc_id"], digests[doc["text"]]): doc for doc in given}
+    expected = [by_key[tuple(one["key"]["document"].values())] for one in planned for _ in range(one["copies"])]
     assert_hands_back(rows_of(apply_mix(odd, plan)), expected)
 
 
+def test_a_row_that_is_repeated_for_a_third_of_the_table_does_not_upset_its_source(spark):
+    given = prose_rows() + prose_rows()[:1] * 60
+    docs = documents(spark, given)
+    plan = plan_mix(docs, cycled_weights([5, 2, 1]), 1.5)
+    planned = rows_of(plan)
+    assert_meets_targets(planned, given)
+    assert {one["copies"] for one in planned if one["doc_id"] == 0} == {1, 2}
+    assert apply_mix(docs, plan).count() == sum(one["copies"] for one in planned)
+
+
 def test_an_empty_table(nothing):
     assert rows_of(apply_mix(nothing, plan_mix(nothing, cycled_weights([1])))) == []
