@@ -24,11 +24,13 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not clearly in one of the languages that `docs` are labelled with.
 
-    Null texts and those without letters go, and all do if none has a label. A score right at the limit stays, as do
-    repeated rows. A missing `lang` is filled in with the prediction.
+    If none has a label, the languages are learnt from the folder's `documents`. Null texts and those without letters
+    go. A score right at the limit stays, as do repeated rows. A missing `lang` is filled in with the prediction.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    known = identify_language(docs, fit_language_model(docs)).where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    model = fit_language_model(docs)
+    model = model if model.languages else fit_language_model(load(spark, sf_dir, "documents"))
+    known = identify_language(docs, model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
 
 

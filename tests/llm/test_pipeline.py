@@ -42,6 +42,12 @@ def test_texts_without_a_language_go_and_missing_labels_are_filled(stages):
     assert by_id(stages[1])[1011]["lang"] == "ka"
 
 
+def test_unlabelled_documents_get_the_languages_of_the_folder(spark, tmp_path):
+    unlabelled = documents(spark, [row(1, write_prose(901, "st"), lang=None), row(2, None, lang=None)])
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, write_corpus(tmp_path, documents=prose_rows()))
+    assert kept.select("doc_id", "lang").collect() == [(1, "st")]
+
+
 def test_junk_and_fragments_go(stages):
     assert dropped(*stages[1:3]) == Counter([1004, 1005, *by_id(JUNK)])
 
