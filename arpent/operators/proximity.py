@@ -5,6 +5,8 @@ Every shape descends the pyramid in a join per level. The nearest of the cells'
 and cells whose box lies beyond that are left behind. Only the few targets that remain are measured, edge against edge.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,19 @@ LEVEL_BITS = 2
 TIE_METRES = 1e-6
 
 
+class _Edge(NamedTuple):
+    """An edge as four plain columns, on which Spark compiles far shorter code than on the fields of a struct."""
+
+    x0: Column
+    y0: Column
+    x1: Column
+    y1: Column
+
+    @classmethod
+    def names(cls, side: str) -> list[str]:
+        return [f"{side}_{field}" for field in cls._fields]
+
+
 def nearest_shapes(layer: DataFrame, id_column: str, targets: DataFrame, target_id: str) -> DataFrame:
     """For each row whose `geom` has a ring, its id, the other columns of the nearest target, and `distance_m`.
 
@@ -34,15 +49,18 @@ def nearest_shapes(layer: DataFrame, id_column: str, targets: DataFrame, target_
         lambda: _with_edges(targets.select(details, "geom"), "b"),
     )
     pairs = _candidates(shapes, id_column, targets)
-    pairs = pairs.join(targets, "target").join(shapes, id_column)
+    # A pair is few bytes but much work, so adaptive execution must not merge these partitions.
+    n_tasks = int(layer.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = pairs.join(targets, "target").repartition(n_tasks, id_column).join(shapes, id_column)
 
     a, b = F.col("a"), F.col("b")
     overlaps = F.when(_box_distance(a.box, b.box) == 0, _holds_a_ring(a, b) | _holds_a_ring(b, a)).otherwise(False)
     pairs = pairs.withColumn("overlaps", computed_once(overlaps))
     near = F.filter(b.edges, lambda edge: _box_distance(a.box, _box_of(edge)) <= F.col("reach"))
-    pairs = pairs.withColumn("edge_b", F.explode_outer(F.when(~F.col("overlaps"), near)))
-    pairs = pairs.withColumn("edge_a", F.explode_outer(F.when(F.isnotnull("edge_b"), a.edges)))
-    squared = F.when(F.col("overlaps"), 0.0).otherwise(_squared_distance(F.col("edge_a"), F.col("edge_b")))
+    pairs = pairs.select("*", F.inline_outer(F.when(~F.col("overlaps"), near)).alias(*_Edge.names("b")))
+    pairs = pairs.select("*", F.inline_outer(F.when(F.isnotnull("b_x0"), a.edges)).alias(*_Edge.names("a")))
+    edges = (_Edge(*map(F.col, _Edge.names(side))) for side in "ab")
+    squared = F.when(F.col("overlaps"), 0.0).otherwise(_squared_distance(*edges))
     measured = pairs.groupBy(id_column, "target").agg(F.sqrt(F.min(squared)).alias("distance"))
 
     measured = measured.withColumn("distance_m", F.min("distance").over(Window.partitionBy(id_column)))
@@ -97,8 +115,8 @@ def _candidates(shapes: DataFrame, id_column: str, targets: DataFrame) -> DataFr
     return front.select(id_column, "target", "reach")
 
 
-def _box_of(edge: Column) -> dict[str, Column]:
-    ends = {axis: (edge[f"{axis}0"], edge[f"{axis}1"]) for axis in "xy"}
+def _box_of(edge: Column | _Edge) -> dict[str, Column]:
+    ends = {"x": (edge.x0, edge.x1), "y": (edge.y0, edge.y1)}
     return {side: (F.least if "min" in side else F.greatest)(*ends[side[0]]) for side in BOX}
 
 
@@ -120,18 +138,18 @@ def _holds_a_ring(shape: Column, other: Column) -> Column:
     return F.exists(other.starts, is_inside)
 
 
-def _side(edge: Column, x: Column, y: Column) -> Column:
+def _side(edge: Column | _Edge, x: Column, y: Column) -> Column:
     """Positive if the point is to the left of the edge."""
     return (edge.x1 - edge.x0) * (y - edge.y0) - (edge.y1 - edge.y0) * (x - edge.x0)
 
 
-def _squared_distance(a: Column, b: Column) -> Column:
+def _squared_distance(a: _Edge, b: _Edge) -> Column:
     """0 if two edges cross, else from the start of one to the other. Their ends are the starts of the next edges."""
 
-    def straddles(edge: Column, other: Column) -> Column:
+    def straddles(edge: _Edge, other: _Edge) -> Column:
         return _side(edge, other.x0, other.y0) * _side(edge, other.x1, other.y1) < 0
 
-    def from_start(edge: Column, other: Column) -> Column:
+    def from_start(edge: _Edge, other: _Edge) -> Column:
         x, y, dx, dy = edge.x0 - other.x0, edge.y0 - other.y0, other.x1 - other.x0, other.y1 - other.y0
         along = F.least(F.greatest(F.try_divide(x * dx + y * dy, dx * dx + dy * dy), F.lit(0.0)), F.lit(1.0))
         return F.pow(x - along * dx, 2) + F.pow(y - along * dy, 2)
