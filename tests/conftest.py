@@ -34,7 +34,8 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", SETTINGS)
+    """As on a cluster, a task that fails is tried again."""
+    session = build_session("local[*,2]", SETTINGS)
     yield session
     session.stop()
 
