@@ -7,9 +7,9 @@ a bounded shard at a time, so no text is shuffled and no key can be hot.
 import hashlib
 import io
 import posixpath
-import uuid
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from arpent.kernels.arrays import offsets, owners, ranges
 from arpent.llm.batches import slices, valid_text
 from arpent.llm.vocabularies import Tokenizer, Vocabulary
+from arpent.scratch import scratch_table
 from arpent.sources import folders
 
 INDEX_COLUMNS = "doc_id long, piece int, n_pieces int, shard string, row int, start int, n_tokens int, ids_crc32 long"
@@ -104,22 +105,28 @@ def write_token_shards(
     which also pads the rows. A shard is closed once it has `shard_tokens`, or its input partition ends.
 
     A null or empty text is the end id alone. Rows with null or repeated ids are packed like any other, and other
-    columns are ignored. An empty table gives an empty index. A shard is named by its content, so a task that runs
-    twice cannot spoil what the index points to.
+    columns are ignored. An empty table gives an empty index.
+
+    Each attempt of a task writes to a place of its own, and only the shards of the attempt that Spark accepts are moved
+    into `shards`, in a folder per partition. So a reader that lists the files gets every document once, after any loss.
     """
     spark = docs.sparkSession
-    with folders.publishing(spark, path) as draft:
+    with folders.publishing(spark, path) as draft, folders.workbench(spark, path) as attempts:
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tokenizer = vocabulary.tokenizer()
+            tokenizer, task = vocabulary.tokenizer(), TaskContext.get()
             for number, encoded in enumerate(_encode_shards(batches, tokenizer, shard_tokens)):
                 shard, index = _pack(encoded, tokenizer, sequence_length)
-                prefix = f"{TaskContext.get().partitionId():06d}-{number:04d}"
-                name = _store(shard, posixpath.join(draft, "shards"), prefix)
-                yield index.add_column(3, "shard", pa.repeat(name, len(index)))
+                name = _store(shard, f"{attempts}/{task.partitionId():06d}/{task.taskAttemptId()}", number)
+                index = index.add_column(3, "shard", pa.repeat(f"{task.partitionId():06d}/{name}", len(index)))
+                yield index.append_column("attempt", pa.repeat(task.taskAttemptId(), len(index)))
 
         texts = docs.select(docs["doc_id"].cast("long"), valid_text("text").alias("text"))
-        texts.mapInArrow(write, INDEX_COLUMNS).write.parquet(posixpath.join(draft, "index"))
+        pieces = scratch_table(texts.mapInArrow(write, f"{INDEX_COLUMNS}, attempt long"))
+        accepted = pieces.select("shard", "attempt").distinct().repartition(spark.sparkContext.defaultParallelism)
+        moves = accepted.mapInArrow(partial(_accept, attempts, posixpath.join(draft, "shards")), accepted.schema)
+        moves.write.format("noop").mode("append").save()
+        pieces.drop("attempt").write.parquet(posixpath.join(draft, "index"))
     return spark.read.schema(INDEX_COLUMNS).parquet(posixpath.join(path, "index"))
 
 
@@ -178,16 +185,27 @@ def _pack(docs: pa.RecordBatch, tokenizer: Tokenizer, width: int) -> tuple[Shard
     return Shard(matrix, lengths, cu_seqlens, np.packbits(is_reset, axis=1)), index
 
 
-def _store(shard: Shard, folder: str, prefix: str) -> str:
-    """Write a shard's files, each under its name only once it is complete, and return the shard's name."""
+def _store(shard: Shard, folder: str, number: int) -> str:
+    """Write a shard's files, and return the name that they share: its number and a digest of its content."""
     digest = hashlib.sha256(shard.input_ids)
     digest.update(shard.cu_seqlens)
-    name = f"{prefix}-{digest.hexdigest()[:16]}"
+    name = f"{number:04d}-{digest.hexdigest()[:16]}"
     fs, folder = folders.arrow_location(folder)
     fs.create_dir(folder)
     for field, values in shard._asdict().items():
-        unfinished = posixpath.join(folder, f".{uuid.uuid4().hex}")
-        with fs.open_output_stream(unfinished) as file:
+        with fs.open_output_stream(f"{folder}/{name}.{field}.npy") as file:
             np.save(file, values)
-        fs.move(unfinished, posixpath.join(folder, f"{name}.{field}.npy"))
     return name
+
+
+def _accept(attempts: str, shards: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move the files of each `shard` from its `attempt` to their place, unless an earlier try has done so."""
+    (fs, attempts), (_, shards) = map(folders.arrow_location, (attempts, shards))
+    for batch in batches:
+        for shard, attempt in zip(batch["shard"].to_pylist(), batch["attempt"].to_pylist()):
+            partition, name = posixpath.split(shard)
+            fs.create_dir(f"{shards}/{partition}")
+            for file in (f"{name}.{field}.npy" for field in Shard._fields):
+                if not fs.get_file_info(target := f"{shards}/{partition}/{file}").is_file:
+                    fs.move(f"{attempts}/{partition}/{attempt}/{file}", target)
+        yield batch

@@ -93,7 +93,7 @@ def test_odd_rows_come_back_exactly(odd, tmp_path):
         assert shard.lengths.sum() == sum(piece["n_tokens"] for piece in pieces)
         assert (shard.input_ids[np.arange(1500) >= shard.lengths[:, None]] == END_ID).all()
     assert Counter(texts) == Counter((doc["doc_id"], doc["text"] or "") for doc in prose_rows() + odd_rows())
-    assert len(list((tmp_path / "tokens/shards").iterdir())) == 4 * len(grouped(index, "shard")) > 12
+    assert len(list((tmp_path / "tokens/shards").glob("*/*"))) == 4 * len(grouped(index, "shard")) > 12
 
 
 def test_an_empty_table(nothing, tmp_path):
