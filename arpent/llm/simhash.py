@@ -14,6 +14,7 @@ from arpent.llm.batches import map_texts
 from arpent.llm.bk_trees import SHARD_SIZE, hamming_links
 from arpent.llm.rows import document_key, spare_name
 from arpent.operators.graphs import connected_components
+from arpent.operators.joins import join_groups
 from arpent.scratch import scratch_table
 
 SHINGLE_WORDS, MAX_DISTANCE, SEED = 3, 3, 42
@@ -53,15 +54,16 @@ def drop_near_duplicates(
     copies = scratch_table(_group(docs, shingle_words, max_distance, SHARD_SIZE).where("group_size > 1"))
     key = spare_name(docs, "_key")
     later = copies.where("key != first").select(F.col("key").alias(key)).distinct()
-    kept = docs.withColumn(key, document_key()).join(scratch_table(later), key, "left_anti")
-    repeated_firsts = copies.where("key = first").groupBy("key").count().where("count > 1")
-    return (kept if repeated_firsts.isEmpty() else kept.dropDuplicates([key])).drop(key)
+    keyed = docs.withColumn(key, document_key())
+    # Repeated rows are folded where they are read, so that they make no hot key in the join.
+    keyed = keyed if copies.groupBy("key").count().where("count > 1").isEmpty() else keyed.dropDuplicates([key])
+    return keyed.join(scratch_table(later), key, "left_anti").drop(key)
 
 
 def _group(docs: DataFrame, shingle_words: int, max_distance: int, shard_size: int) -> DataFrame:
     """Each row's `key` and `fingerprint`, with the `first` key of its group and the `group_size`.
 
-    Copies are folded before the search. Each join is between stored tables, so that a hot key can be split.
+    Copies are folded before the search. Large groups are salted when their members are told who is first.
     """
     rows = scratch_table(docs.select(document_key().alias("key"), simhash("text", shingle_words).alias("fingerprint")))
     rank = F.struct(F.isnull("key.doc_id").alias("is_unnamed"), "key")
@@ -72,10 +74,11 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int, shard_size: i
     members = members.where("component IS NOT NULL OR n_rows > 1")
     members = scratch_table(members.withColumn("component", F.coalesce("component", "fingerprint")))
     groups = members.groupBy("component").agg(F.min("rank")["key"].alias("first"), F.sum("n_rows").alias("group_size"))
-    members = members.join(scratch_table(groups), "component").select("fingerprint", "first", "group_size")
+    members = join_groups(members, scratch_table(groups), ["component"], "group_size")
+    members = scratch_table(members.select("fingerprint", "n_rows", "first", "group_size"))
 
     alone = {"first": F.coalesce("first", "key"), "group_size": F.coalesce("group_size", F.lit(1))}
-    return rows.join(scratch_table(members), "fingerprint", "left").withColumns(alone)
+    return join_groups(rows, members, ["fingerprint"], "n_rows", "left").withColumns(alone).drop("n_rows")
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:

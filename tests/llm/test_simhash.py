@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from arpent.llm import bk_trees, jobs
 from arpent.llm.bk_trees import N_DISTANCES, bucket_masks, grow, hamming, hamming_links
@@ -108,5 +109,14 @@ def test_exactly_one_row_of_each_group_stays(odd):
     assert_hands_back(rows_of(drop_near_duplicates(odd)), list({id(doc): doc for doc in firsts}.values()))
 
 
+def test_a_large_group_of_copies_is_shared_among_tasks(spark, monkeypatch, scattered):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    docs = prose_rows() + [row(500 + n, write_prose(500 if n < 200 else 501)) for n in range(203)]
+    found = near_duplicate_groups(documents(spark, docs)).select("*", F.spark_partition_id()).collect()
+    assert Counter(one[:-1] for one in found) == expected_rows(docs)
+    assert max(Counter(one[-1] for one in found if one.group_size == 200).values()) < 100
+
+
 def test_an_empty_table(nothing):
     assert rows_of(drop_near_duplicates(nothing)) == []
