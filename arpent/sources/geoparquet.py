@@ -90,9 +90,9 @@ def write_geoparquet(rows: DataFrame, id_column: str, folder: str, group_rows: i
     is_wide = F.greatest(box.xmax - box.xmin, box.ymax - box.ymin) > WIDE_METRES
     placed = rows.withColumn("_place", F.struct(is_wide, hilbert_place(*midpoint(box)), id_column))
     ordered = placed.repartitionByRange(n_files, "_place").sortWithinPartitions("_place").drop("_place")
-    with folders.publishing(spark, folder) as draft:
-        written = ordered.mapInArrow(partial(_write_file, draft, group_rows), "file string").collect()
-        files = [file for (file,) in written] or [_store(draft, 0, to_arrow_schema(ordered.schema), [])]
+    with folders.publishing(spark, folder) as draft, folders.workbench(spark, folder) as bench:
+        written = ordered.mapInArrow(partial(_write_file, draft, bench, group_rows), "file string").collect()
+        files = [file for (file,) in written] or [_store(draft, bench, 0, to_arrow_schema(ordered.schema), [])]
         folders.write_text(spark, posixpath.join(draft, FILE_LIST), json.dumps(files))
 
 
@@ -110,10 +110,12 @@ def group_number(group_rows: int) -> Column:
     return F.shiftleft(file, 32) + F.call_function("div", F.col("_metadata.row_index"), F.lit(group_rows))
 
 
-def _write_file(folder: str, group_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_file(
+    folder: str, bench: str, group_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     groups = _in_groups(batches, group_rows)
     if (first := next(groups, None)) is not None:
-        name = _store(folder, TaskContext.get().partitionId(), first.schema, chain([first], groups))
+        name = _store(folder, bench, TaskContext.get().partitionId(), first.schema, chain([first], groups))
         yield pa.record_batch({"file": [name]})
 
 
@@ -128,11 +130,12 @@ def _in_groups(batches: Iterator[pa.RecordBatch], group_rows: int) -> Iterator[p
         yield pa.Table.from_batches(waiting)
 
 
-def _store(folder: str, number: int, schema: pa.Schema, groups: Iterable[pa.Table]) -> str:
-    """A file gets its name once it is complete, and every attempt of a task writes the same rows to it."""
-    fs, root = folders.arrow_location(folder)
+def _store(folder: str, bench: str, number: int, schema: pa.Schema, groups: Iterable[pa.Table]) -> str:
+    """A file leaves the bench once it is complete, and every attempt of a task writes the same rows to it."""
+    (fs, root), (_, bench_root) = folders.arrow_location(folder), folders.arrow_location(bench)
     fs.create_dir(root)
-    unfinished, name = f"{root}/.{uuid.uuid4().hex}", f"part-{number:06d}.parquet"
+    fs.create_dir(bench_root)
+    unfinished, name = f"{bench_root}/{uuid.uuid4().hex}", f"part-{number:06d}.parquet"
     schema = schema.with_metadata({"geo": json.dumps(GEO_METADATA)})
     with pq.ParquetWriter(unfinished, schema, fs, compression="zstd") as file:
         for group in groups:

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyarrow import fs as arrow_fs
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +17,7 @@ from arpent import cli, scratch
 from arpent.functions.outlines import measured
 from arpent.plans.crops.jobs import crop_counts, crop_surfaces
 from arpent.plans.exports.jobs import geoparquet_export
-from arpent.sources import folders, web
+from arpent.sources import folders, geoparquet, web
 from arpent.sources.documents import JSON_ARRAY, write_documents
 from arpent.sources.features import explode_features, parse_collections
 from arpent.sources.geoparquet import read_geoparquet
@@ -197,3 +198,26 @@ def test_crop_families_take_the_short_names_that_the_user_gives(spark, awkward,
     for job, column in (("chapter_composition", "short_label"), ("zone_parcel_list", "chapitre")):
         cli.main([job, awkward.folder, "--aliases", json.dumps(aliases), "--result", str(tmp_path / job)])
         assert {row[column] for row in stored_rows(tmp_path / job)} - {"Autres", "Non classé"} == {"Mine"}
+
+
+def test_a_geoparquet_task_that_breaks_off_leaves_no_file_behind(spark, monkeypatch, tmp_path):
+    in_groups = geoparquet._in_groups
+
+    # The failure is made up for the test.
+    def failing_once(batches, group_rows):
+        for group in in_groups(batches, group_rows):
+            yield group
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost")
+
+    def write_file(folder, bench, group_rows, batches, write=geoparquet._write_file):
+        groups = failing_once(batches, group_rows)
+        return write(folder, bench, group_rows, (batch for group in groups for batch in group.to_batches()))
+
+    monkeypatch.setattr(geoparquet, "_write_file", write_file)
+    bbox = F.struct(*((F.col("id") * 10.0).alias(side) for side in ("xmin", "ymin", "xmax", "ymax")))
+    rows, folder = spark.range(40).withColumns({"bbox": bbox, "geom": F.lit(None).cast("binary")}), tmp_path / "layer"
+    geoparquet.write_geoparquet(rows, "id", str(folder), group_rows=10)
+    assert {file.name for file in folder.iterdir()} == {geoparquet.FILE_LIST, *read_json(folder / geoparquet.FILE_LIST)}
+    assert sorted(read_geoparquet(spark, str(folder), ["id"]).collect()) == [(n,) for n in range(40)]
+    assert list(tmp_path.iterdir()) == [folder]
