@@ -20,6 +20,12 @@ def owners(sizes: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(sizes)), sizes)
 
 
+def lots(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Runs of consecutive items, each smaller than `limit` but for its last item."""
+    starts = np.flatnonzero(np.diff(offsets(sizes)[:-1] // limit, prepend=-1)).tolist()
+    return list(map(slice, starts, [*starts[1:], len(sizes)]))
+
+
 def nest(items: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     """The items as Arrow lists of the given sizes."""
     return pa.ListArray.from_arrays(offsets(sizes), items)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from arpent.kernels.arrays import distinct, offsets, owners, ranges
+from arpent.kernels.arrays import distinct, lots, offsets, owners, ranges
 
 # Relative error of a 2 x 2 determinant in doubles (Shewchuk 1997), rounded up.
 DETERMINANT_ERROR = 4e-16
@@ -16,6 +16,7 @@ FAR = 1e150
 # Shape, band and position share one 64-bit sort key, the last two with this many values each.
 KEY_STEPS = 1 << 19
 CANDIDATES_AT_ONCE = 1 << 20
+RAYS_AT_ONCE = 1 << 11
 
 
 class Edges(NamedTuple):
@@ -128,6 +129,24 @@ def enclosing_rings(probes: Edges, edges: Edges, ring: np.ndarray) -> tuple[np.n
     return probe[around], ring[edge[around]]
 
 
+def reach_ring(boxes: Edges, ring: Edges) -> np.ndarray:
+    """Whether each box, given by its rising diagonal, meets an edge of a ring or lies inside the ring."""
+    ring, west = ring.reversed_where(ring.head.imag < ring.tail.imag), ring.tail.real.min()
+    reaches = np.zeros(len(boxes.shape), bool)
+    for lot in lots(np.ones_like(boxes.shape), RAYS_AT_ONCE):
+        some = boxes.take(lot)
+        box, edge = starting_within(some._replace(tail=west + 1j * some.tail.imag), ring)
+        (low, high, _), (tail, head, _) = some.take(box), ring.take(edge)
+        passes_west = (tail.imag <= low.imag) & (low.imag < head.imag) & (turn(tail, head, low) < 0)
+        reaches[lot] = np.bincount(box[passes_west], minlength=len(some.shape)) % 2
+
+        near = np.flatnonzero(np.maximum(tail.real, head.real) >= low.real)
+        corners = (x.real[near] + 1j * y.imag[near] for x in (low, high) for y in (low, high))
+        is_cut = np.abs(sum(turn(tail[near], head[near], corner) for corner in corners)) < 4
+        reaches[lot.start + box[near[is_cut]]] = True
+    return reaches
+
+
 def _ray_crossings(probe: Edges, edge: Edges) -> np.ndarray:
     """1 where the edge passes west of the probe going down, -1 where going up, and 0 where it does not pass."""
     heading, level = probe.head - probe.tail, probe.tail.imag

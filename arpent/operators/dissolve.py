@@ -1,10 +1,10 @@
 """The union of the outlines of each group, computed like an aggregate: partial unions first, then merges.
 
-A partial union is a list of polygons, each as WKB with its bounds and area. A merge goes by the bounds, and decodes
-only the polygons that lie near one of another union. All others are handed on as bytes.
+A partial union is a list of rings, each shell followed by its holes, each ring as WKB with its bounds and area. A merge
+goes by the bounds, and traces only the rings that lie near a polygon of another union, a few seams at a time. All
+others are handed on as bytes, so a polygon as large as a town costs little more than its shell.
 """
 
-import struct
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import islice
@@ -17,16 +17,20 @@ from pyspark.sql import functions as F
 
 from arpent.functions.positions import BOX
 from arpent.kernels import tracing, wkb
-from arpent.kernels.arrays import distinct, nest, owners
-from arpent.kernels.predicates import Edges, close_pairs
+from arpent.kernels.arrays import components, distinct, lots, nest, offsets, owners
+from arpent.kernels.predicates import Edges, close_pairs, reach_ring
 from arpent.kernels.shapes import Shapes
 
 # Rows in one partial union, slices or partitions whose unions one merge takes, and piled shapes merged at once.
 ROWS_PER_UNION = 2_500
 FAN_IN = 32
 PILE_HEIGHT = 6
+# A shell whose box meets more foreign rings than this is decoded to tell which of them really come near it.
+CROWDED_BOX = 32
+# Tracing may bend an edge by a grid step, so rings this close count as touching.
+MARGIN = 10 / tracing.FINE_SCALE
 
-_UNION = "array<struct<wkb binary, xmin double, ymin double, xmax double, ymax double, area double>>"
+_UNION = "array<struct<wkb binary, xmin double, ymin double, xmax double, ymax double, area double, is_shell boolean>>"
 
 
 def dissolve(layer: DataFrame, keys: Sequence[str], nearby: Sequence[Column | str], geom: str = "geom") -> DataFrame:
@@ -43,66 +47,184 @@ def dissolve(layer: DataFrame, keys: Sequence[str], nearby: Sequence[Column | st
     n_blocks = int(layer.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     unions = unions.withColumn("block", F.spark_partition_id())
     while n_blocks > FAN_IN:
-        unions = _gather(unions, [*keys, F.floor(F.col("block") / FAN_IN).alias("block")])
+        unions = unions.select(*keys, F.floor(F.col("block") / FAN_IN).alias("block"), "n_sources", "union")
+        in_block = [*keys, "block"]
+        unions = _rings_by_group(unions, in_block).mapInArrow(partial(_merged_unions, keys=in_block), unions.schema)
         n_blocks /= FAN_IN
 
-    whole = F.arrow_udf(as_shapes, "geom binary, area double").asNondeterministic()("union")
-    whole = _gather(unions, keys).withColumn("whole", whole)
-    return whole.select(*keys, "n_sources", F.col("whole.geom").alias(geom), F.col("whole.area").alias("area_m2"))
+    whole = rows.select(*keys, F.lit(0).cast("long").alias("n_sources"), geom).schema.add("area_m2", "double")
+    return _rings_by_group(unions, keys).mapInArrow(partial(_whole_shapes, keys=keys, geom=geom), whole)
 
 
 def as_unions(shapes: Shapes) -> pa.ListArray:
-    """Results of `tracing.merge` as lists of polygons."""
-    polygons = shapes.polygons()
-    columns = [wkb.encode(polygons), *polygons.bounds(), polygons.areas()]
-    fields = pa.StructArray.from_arrays(columns, ["wkb", *BOX, "area"])
-    return nest(fields, shapes.total(shapes.is_shell))
+    """Results of `tracing.merge` as lists of rings. The area of a hole is negative."""
+    rings = shapes._replace(is_shell=np.ones_like(shapes.is_shell)).polygons()
+    columns = [wkb.encode(rings), *rings.bounds(), rings.areas() * np.where(shapes.is_shell, 1, -1), shapes.is_shell]
+    return nest(pa.StructArray.from_arrays(columns, ["wkb", *BOX, "area", "is_shell"]), shapes.total(1))
 
 
 def merge_at_seams(unions: pa.ListArray, group: np.ndarray, n_groups: int) -> pa.ListArray:
     """One union for each group of unions."""
-    polygons, source = unions.flatten(), owners(np.asarray(unions.value_lengths()))
-    shared = np.flatnonzero(np.bincount(group)[group[source]] > 1)
-    xmin, ymin, xmax, ymax = (np.asarray(polygons.field(side))[shared] for side in BOX)
-    pair = shared[np.array(close_pairs(Edges(xmin + 1j * ymin, xmax + 1j * ymax, group[source[shared]])))]
-    at_seam = np.zeros(len(source), bool)
-    at_seam[pair[:, source[pair[0]] != source[pair[1]]]] = True
+    rings, source = unions.flatten(), owners(np.asarray(unions.value_lengths()))
+    shell = _own_shells(np.asarray(rings.field("is_shell")))
+    seam, is_traced = _seams(rings, shell, source, group)
+    parts, owner, shells, n_rings = [rings], [group[source]], [shell], len(rings)
+    for lot in _seam_lots(seam, is_traced * np.asarray(pc.binary_length(rings.field("wkb")))):
+        number, first = distinct(group[source[lot]])
+        joined, around_spared = _close_seams(rings, lot, number, shell[lot], is_traced[lot])
+        shell[lot[~is_traced[lot]]] = n_rings + around_spared
+        parts.append(as_unions(joined).flatten().cast(rings.type))
+        owner.append(group[source[lot[first]]][joined.ring_shape])
+        shells.append(n_rings + _own_shells(joined.is_shell))
+        n_rings += len(joined.is_shell)
 
-    seams, _ = wkb.decode(polygons.field("wkb").filter(at_seam))
-    joined = as_unions(tracing.merge(seams, group[source[at_seam]], n_groups))
-    owner = np.append(owners(np.asarray(joined.value_lengths())), group[source[~at_seam]])
-    merged = pa.concat_arrays([joined.flatten().cast(polygons.type), polygons.filter(~at_seam)])
-    return nest(merged.take(np.argsort(owner, kind="stable")), np.bincount(owner, minlength=n_groups))
+    kept = np.delete(np.arange(n_rings), np.flatnonzero(is_traced))
+    owner, shell = np.concatenate(owner)[kept], np.concatenate(shells)[kept]
+    order = kept[np.lexsort((shell != kept, shell, shell < len(rings), owner))]
+    return nest(pa.concat_arrays(parts).take(order), np.bincount(owner, minlength=n_groups))
 
 
 def as_shapes(unions: pa.Array) -> pa.Array:
-    """Each union's `geom` and `area`. The WKB of several polygons is a header and then theirs, one after the other."""
-    polygons, sizes = unions.flatten(), np.asarray(unions.value_lengths())
-    kinds = np.where(sizes > 1, wkb.MULTIPOLYGON, wkb.POLYGON)
-    headers = (b"" if size == 1 else struct.pack("<BII", 1, kind, size) for kind, size in zip(kinds, sizes))
-    headers = pa.array(headers, pa.binary())
-    members = pc.binary_join(nest(polygons.field("wkb").cast(pa.binary()), sizes), b"")
-    area = np.bincount(owners(sizes), polygons.field("area"), len(sizes)).astype(float)
-    return pa.StructArray.from_arrays([pc.binary_join_element_wise(headers, members, b""), area], ["geom", "area"])
+    """Each union's `geom` and `area`."""
+    rings, sizes = unions.flatten(), np.asarray(unions.value_lengths())
+    geom = wkb.join_rings(rings.field("wkb"), np.asarray(rings.field("is_shell")), sizes)
+    area = np.bincount(owners(sizes), rings.field("area"), len(sizes)).astype(float)
+    return pa.StructArray.from_arrays([geom, area], ["geom", "area"])
 
 
-def _gather(unions: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    def merge(lists):
-        return merge_at_seams(lists.flatten().field("union"), owners(np.asarray(lists.value_lengths())), len(lists))
+def _own_shells(is_shell: np.ndarray) -> np.ndarray:
+    return np.maximum.accumulate(np.arange(len(is_shell)) * is_shell)
 
-    parts = F.sort_array(F.collect_list(F.struct("block", "union"))).alias("parts")
-    gathered = unions.groupBy(*keys).agg(F.sum("n_sources").alias("n_sources"), parts)
-    return gathered.withColumn("union", F.arrow_udf(merge, _UNION)("parts")).drop("parts")
+
+def _seams(rings: pa.Array, shell: np.ndarray, source: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The seam of each ring's polygon, or -1, and whether the ring must be traced to close that seam.
+
+    A seam is a chain of polygons of different unions, each two of which reach each other. A hole that reaches no
+    foreign shell stays as it is, and so do the islands in it.
+    """
+    ring, reached = _reached_shells(rings, shell, source, group)
+    pair = np.sort([ring, reached], axis=0)[:, shell[ring] == ring]
+    number, first = distinct(*pair)
+    links = pair[:, first[np.bincount(number) == 2]]
+    at_seam = np.isin(shell, links)
+    is_traced = at_seam & (np.bincount(ring, minlength=len(rings)) > 0)
+    return np.where(at_seam, components(*links, len(rings))[shell], -1), is_traced
+
+
+def _reached_shells(rings: pa.Array, shell: np.ndarray, source: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Pairs of a ring and a shell of another union of its group, whose inside the ring's box may meet."""
+    xmin, ymin, xmax, ymax = (np.asarray(rings.field(side)) for side in BOX)
+    boxes = Edges(xmin + 1j * ymin, xmax + 1j * ymax, group[source])
+    shared = np.flatnonzero(np.bincount(group)[boxes.shape] > 1)
+    pair = shared[np.array(close_pairs(boxes.take(shared)))]
+    pair = pair[:, source[pair[0]] != source[pair[1]]]
+    pair = np.append(pair, pair[::-1], axis=1)
+    pair = pair[:, shell[pair[1]] == pair[1]]
+    pair = pair[:, np.argsort(pair[1], kind="stable")]
+
+    boxes = boxes._replace(tail=boxes.tail - MARGIN * (1 + 1j), head=boxes.head + MARGIN * (1 + 1j))
+    limits, reaches = offsets(np.bincount(pair[1])), np.ones(pair.shape[1], bool)
+    for crowded in np.flatnonzero(np.diff(limits) > CROWDED_BOX):
+        tail, head, _ = wkb.decode(rings.field("wkb").take([crowded]))[0].edges()
+        near = slice(limits[crowded], limits[crowded + 1])
+        outline = Edges(tail, head, np.full(len(tail), boxes.shape[crowded]))
+        reaches[near] = reach_ring(boxes.take(pair[0, near]), outline)
+    return pair[:, reaches]
+
+
+def _seam_lots(seam: np.ndarray, n_bytes: np.ndarray) -> Iterator[np.ndarray]:
+    """The rings of as many whole seams as can be traced at once."""
+    members = np.flatnonzero(seam >= 0)
+    members = members[np.argsort(seam[members], kind="stable")]
+    number, first = distinct(seam[members])
+    limits = np.append(first, len(members))
+    for lot in lots(np.bincount(number, n_bytes[members]), tracing.BYTES_AT_ONCE):
+        yield np.sort(members[limits[lot.start] : limits[lot.stop]])
+
+
+def _close_seams(
+    rings: pa.Array, lot: np.ndarray, group: np.ndarray, shell: np.ndarray, is_traced: np.ndarray
+) -> tuple[Shapes, np.ndarray]:
+    """The union of the traced rings of each group, and for each spared hole the new shell that it belongs to."""
+    traced = rings.take(lot[is_traced])
+    is_shell = np.asarray(traced.field("is_shell"))
+    polygons = wkb.decode(traced.field("wkb"))[0]._replace(is_shell=is_shell).polygons()
+    joined = tracing.merge(polygons, group[is_traced][is_shell], group.max() + 1)
+
+    # A union never divides a polygon, so one of its holes shows where all of them go.
+    polygon, first = distinct(shell[~is_traced])
+    samples = np.flatnonzero(~is_traced)[first]
+    probes = tracing.first_edges(wkb.decode(rings.field("wkb").take(lot[samples]))[0])._replace(shape=group[samples])
+    probe, around = tracing.shells_around(probes, joined)
+    new_shell = np.searchsorted(joined.ring_shape, probes.shape)
+    new_shell[probe] = around
+    return joined, new_shell[polygon]
+
+
+def _rings_by_group(unions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A row for each ring, group after group. With a row for each group, a batch would hold thousands of shapes."""
+    numbered = unions.withColumn("_source", F.monotonically_increasing_id())
+    rings = numbered.select("*", F.posexplode_outer("union").alias("_place", "_ring")).drop("union")
+    return rings.repartition(*keys).sortWithinPartitions(*keys, "block", "_source", "_place").drop("_place")
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Rows that come group after group, each batch's last group held back until it is complete."""
+    held = []
+    for batch in filter(len, batches):
+        before = [rows.slice(0, 1) for rows in held[:1]]
+        _, first = _group_numbers(pa.concat_batches([rows.select(list(keys)) for rows in (*before, batch)]), keys)
+        if len(first) > 1:
+            held.append(batch.slice(0, first[-1] - len(before)))
+            batch = batch.slice(len(held[-1]))
+            yield _drained(held)
+        held.append(batch)
+    if held:
+        yield _drained(held)
+
+
+def _drained(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The batches as one. The list is emptied, so that the rows are not held twice."""
+    rows = pa.concat_batches(batches)
+    batches.clear()
+    return rows
+
+
+def _merged_unions(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """One union for each group of `_rings_by_group`."""
+
+    def merge(rows):
+        source, first = distinct(np.asarray(rows["_source"]))
+        sizes = np.bincount(source[np.asarray(rows["_ring"].is_valid())], minlength=len(first))
+        unions = rows.select([*keys, "n_sources"]).take(first)
+        return _merge_rows(unions.append_column("union", nest(rows["_ring"].drop_null(), sizes)), keys)
+
+    return map(merge, _whole_groups(batches, keys))
+
+
+def _whole_shapes(batches: Iterable[pa.RecordBatch], keys: Sequence[str], geom: str) -> Iterator[pa.RecordBatch]:
+    for rows in _merged_unions(batches, keys):
+        shape, area = as_shapes(rows["union"]).flatten()
+        yield rows.drop_columns("union").append_column(geom, shape).append_column("area_m2", area)
+
+
+def _merge_rows(rows: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
+    group, result = _groups(rows, keys, np.asarray(rows["n_sources"]))
+    return result.append_column("union", merge_at_seams(rows["union"], group, len(result)))
 
 
 def _partial_unions(batches: Iterable[pa.RecordBatch], keys: Sequence[str], geom: str) -> Iterator[pa.RecordBatch]:
     """Unite a task's rows slice by slice, and close the seams between its slices before anything is shuffled."""
-    slices = (batch.slice(start, ROWS_PER_UNION) for batch in batches for start in range(0, len(batch), ROWS_PER_UNION))
-    unions = (_unite(rows, keys, geom) for rows in slices)
+    unions = (_unite(rows, keys, geom) for batch in batches for rows in _slices(batch, geom))
     while run := list(islice(unions, FAN_IN)):
-        rows = pa.concat_batches(run)
-        group, result = _groups(rows, keys, np.asarray(rows["n_sources"]))
-        yield result.append_column("union", merge_at_seams(rows["union"], group, len(result)))
+        yield from (_merge_rows(rows, keys) for rows in _whole_groups(run, keys))
+
+
+def _slices(rows: pa.RecordBatch, geom: str) -> Iterator[pa.RecordBatch]:
+    """Few enough rows, with few enough points, to be traced at once."""
+    for start in range(0, len(rows), ROWS_PER_UNION):
+        some = rows.slice(start, ROWS_PER_UNION)
+        yield from (some[lot] for lot in lots(np.asarray(pc.binary_length(some[geom])), tracing.BYTES_AT_ONCE))
 
 
 def _unite(rows: pa.RecordBatch, keys: Sequence[str], geom: str) -> pa.RecordBatch:
@@ -113,9 +235,13 @@ def _unite(rows: pa.RecordBatch, keys: Sequence[str], geom: str) -> pa.RecordBat
     return result.append_column("union", unions).filter(pc.greater(result["n_sources"], 0))
 
 
+def _group_numbers(rows: pa.RecordBatch, keys: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    return distinct(*(np.asarray(rows[key].dictionary_encode("encode").indices) for key in keys))
+
+
 def _groups(rows: pa.RecordBatch, keys: Sequence[str], n_sources: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
     """The number of each row's group, and each group's keys and summed `n_sources`."""
-    group, first = distinct(*(np.asarray(rows[key].dictionary_encode("encode").indices) for key in keys))
+    group, first = _group_numbers(rows, keys)
     totals = pa.array(np.bincount(group, n_sources).astype(np.int64))
     return group, rows.select(list(keys)).take(first).append_column("n_sources", totals)
 

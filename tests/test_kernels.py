@@ -124,6 +124,22 @@ def test_merging_gives_the_union_in_one_step_or_two(tangles):
             assert slow.measured_area(union) == pytest.approx(slow.area_where(any, *sources), abs=1e-4)
 
 
+@pytest.mark.parametrize("crowded_box", [0, 1_000])
+def test_merging_perforated_land_at_its_seams_gives_the_rings_of_one_step(monkeypatch, crowded_box):
+    def polygons(batch):
+        return [{frozenset(map(frozenset, polygon)) for polygon in shape} for shape in shapes_of(batch)]
+
+    monkeypatch.setattr(dissolve, "CROWDED_BOX", crowded_box)
+    monkeypatch.setattr(tracing, "BYTES_AT_ONCE", 50_000)
+    draw = np.random.default_rng(0)
+    group, x, y = np.nonzero(draw.random((30, 40, 40)) < np.linspace(0.5, 0.9, 30)[:, None, None])
+    # Slanted stripes, with a few strays in the land of the others.
+    stripe = np.where(draw.random(len(x)) < 0.01, 0, (x + y) // 20)
+    cells = tracing.regions(batch_of([[[square(*corner, 1)]] for corner in zip(x.tolist(), y.tolist())]))
+    in_steps = merge_at_seams(tracing.merge(cells, 4 * group + stripe, 120), np.arange(120) // 4, 30)
+    assert polygons(in_steps) == polygons(tracing.merge(cells, group, 30))
+
+
 def test_merging_in_steps_leaves_no_crack_along_a_border_that_both_sides_bent():
     draw, shapes = random.Random(0), []
     for _ in range(50):

@@ -247,6 +247,50 @@ def test_a_merge_decodes_only_the_polygons_at_a_seam(monkeypatch):
     assert (len(decoded), len(slow.from_wkb(whole["geom"])), whole["area"]) == (2, 1_000, pytest.approx(100_050))
 
 
+def merged(shapes, group):
+    unions = as_unions(wkb.decode(pa.array(map(slow.to_wkb, shapes), pa.binary()))[0].oriented())
+    return as_shapes(merge_at_seams(unions, np.array(group), max(group) + 1)).to_pylist()
+
+
+@pytest.fixture
+def points_traced(monkeypatch):
+    """The number of points in each union that this process traces."""
+    counts, merge = [], tracing.merge
+    monkeypatch.setattr(tracing, "merge", lambda some, *rest: counts.append(len(some.points)) or merge(some, *rest))
+    return counts
+
+
+def test_a_merge_leaves_the_holes_away_from_a_seam_alone(points_traced):
+    # The two triangles have the same box, and the patch fills one of their holes.
+    places = [(20 * x, 20 * y) for x in range(1, 30) for y in range(1, x)]
+    lower = [slow.ring(0, 0, 600, 0, 600, 600), *(slow.square(x, y, 5) for x, y in places)]
+    upper = [slow.ring(0, 0, 600, 600, 0, 600), *(slow.square(y, x, 5) for x, y in places)]
+    island, patch = [slow.square(101, 21, 2)], [slow.square(39, 19, 7)]
+    (whole,) = merged([[lower, island], [upper], [patch]], [0, 0, 0])
+    assert sorted(map(len, slow.from_wkb(whole["geom"]))) == [1, 2 * len(places)]
+    assert whole["area"] == 600**2 - 25 * (2 * len(places) - 1) + 4
+    assert sum(points_traced) == 4 + 4 + 5 + 5
+
+
+def test_untouched_holes_go_to_the_right_one_of_nested_shells():
+    outer = [slow.square(0, 0, 100), slow.square(20, 20, 60), slow.square(5, 5, 2)]
+    inner = [slow.square(30, 30, 20), slow.square(32, 32, 2)]
+    sources = [[outer, inner], [[slow.square(45, 45, 10)]]]
+    union = slow.from_wkb(merged(sources, [0, 0])[0]["geom"])
+    assert slow.is_valid(union) and sorted(map(len, union)) == [2, 3]
+    assert slow.area_where(lambda inside: inside[0] != any(inside[1:]), union, *sources) == 0
+
+
+def test_more_seams_are_not_traced_in_larger_steps(points_traced):
+    def largest_step(count):
+        points_traced.clear()
+        (whole,) = merged([[[slow.square(30 * n, y, 10)] for n in range(count)] for y in (0, 5)], [0, 0])
+        assert whole["area"] == 150 * count
+        return max(points_traced)
+
+    assert largest_step(24_000) < 1.1 * largest_step(8_000)
+
+
 def test_the_pairs_of_a_pile_of_copies_are_shared_out_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(intersections, "PAIRS_PER_TASK", 500_000)
     pile = spark.range(3_000).toDF("parcel_id").withColumn("geom", F.lit(slow.to_wkb([[slow.square(0, 0, 9)]])))
