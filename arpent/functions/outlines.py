@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from arpent.functions.columns import ColumnOrName, as_column
 from arpent.functions.positions import BOX
 from arpent.kernels import clipping, lambert, thinning, tracing, validity, wkb
-from arpent.kernels.arrays import nest, offsets, owners
+from arpent.kernels.arrays import lots, nest, offsets, owners
 from arpent.kernels.shapes import Shapes
 
 LAMBERT_93, WGS_84 = "EPSG:2154", "EPSG:4326"
@@ -192,7 +192,7 @@ def subdivided(geom: ColumnOrName, width: float) -> Column:
         fields = dict(zip(BOX, parts.bounds()), geom=wkb.encode(parts))
         return nest(_struct(fields), np.bincount(source, minlength=len(column)))
 
-    return _udf(cut_up, f"array<struct<{_BOUNDS}, geom binary>>", geom)
+    return _udf(_in_lots(cut_up), f"array<struct<{_BOUNDS}, geom binary>>", geom)
 
 
 def uncovered(geom: ColumnOrName, box: Sequence[Column]) -> Column:
@@ -208,7 +208,7 @@ def uncovered(geom: ColumnOrName, box: Sequence[Column]) -> Column:
         left = tracing.merge(boxes.followed_by(taken), np.tile(rows, 2), len(rows))
         return nest(wkb.encode(left.polygons()), left.total(left.is_shell))
 
-    return _udf(subtract, "array<binary>", geom, *box)
+    return _udf(_in_lots(subtract), "array<binary>", geom, *box)
 
 
 def pieces(geom: ColumnOrName, max_points: int, widths: tuple[float, float]) -> Column:
@@ -262,6 +262,17 @@ def _reshaped(step: Callable[..., Shapes], geom: ColumnOrName, *numbers: Column)
     return _udf(reshape, "binary", geom, *numbers)
 
 
+def _in_lots(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """The same function, given only as many shapes at a time as can be traced at once, however large the batch."""
+
+    def in_turn(column, *others):
+        sizes = np.asarray(pc.binary_length(column).fill_null(0))
+        runs = lots(sizes, tracing.BYTES_AT_ONCE) or [slice(0)]
+        return pa.concat_arrays([function(*(values[run] for values in (column, *others))) for run in runs])
+
+    return in_turn
+
+
 def _udf(function: Callable[..., pa.Array], returns: str, *columns: ColumnOrName) -> Column:
     # The functions are pure. The marking only keeps the optimizer from running them again for a later filter.
     return F.arrow_udf(function, returns).asNondeterministic()(*columns)

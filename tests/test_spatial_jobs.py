@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arpent.catalog import equivalent_sql
+from arpent.functions import outlines
 from arpent.kernels import tracing, wkb
 from arpent.operators.dissolve import as_shapes, as_unions, dissolve, merge_at_seams
 from arpent.operators.gaps import enclosed_gaps
@@ -291,6 +292,30 @@ def test_more_seams_are_not_traced_in_larger_steps(points_traced):
     assert largest_step(24_000) < 1.1 * largest_step(8_000)
 
 
+def test_more_tiles_are_not_searched_for_gaps_in_larger_steps(monkeypatch, points_traced):
+    monkeypatch.setattr(outlines, "_udf", lambda function, returns, *columns: function(*columns))
+    holes = [slow.square(10 * x + 2, 10 * y + 2, 5) for x in range(10) for y in range(10)]
+    union = slow.to_wkb([[slow.square(0, 0, 100), *holes]])
+
+    def largest_step(count):
+        points_traced.clear()
+        widths = [1 + n % 7 for n in range(count)]
+        boxes = [(0.0, 0.0, 10.0 * width, 100.0) for width in (*widths, 1)]
+        left = outlines.uncovered(pa.array([union] * count + [None]), list(map(pa.array, zip(*boxes))))
+        assert left.value_lengths().to_pylist() == [10 * width for width in widths] + [1]
+        return max(points_traced)
+
+    assert largest_step(450) < 1.1 * largest_step(150)
+
+
+def test_outlines_are_subdivided_alike_in_any_number_of_steps(monkeypatch):
+    monkeypatch.setattr(outlines, "_udf", lambda function, returns, *columns: function(*columns))
+    column = pa.array([None, b"", *(slow.to_wkb([[slow.square(0, 0, side)]]) for side in range(1, 40)), None])
+    at_once = outlines.subdivided(column, 10)
+    monkeypatch.setattr(tracing, "BYTES_AT_ONCE", 50)
+    assert outlines.subdivided(column, 10) == at_once
+
+
 def test_the_pairs_of_a_pile_of_copies_are_shared_out_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(intersections, "PAIRS_PER_TASK", 500_000)
     pile = spark.range(3_000).toDF("parcel_id").withColumn("geom", F.lit(slow.to_wkb([[slow.square(0, 0, 9)]])))
