@@ -24,9 +24,13 @@ WELL_FORMED_CODE = r"\ACS[0-9]+(\.[0-9]+)*\z"
 OTHER_NODE, ROOT_NODE = "other", "all"
 
 
-def cover_stats(cover: DataFrame) -> DataFrame:
-    """Polygon count, hectares and share of the area for every cover code, the missing code included."""
-    codes = area_by(cover, [F.col("cs24").alias("code")]).select(
+def cover_stats(cover: DataFrame, totalled: bool = False) -> DataFrame:
+    """Polygon count, hectares and share of the area for every cover code, the missing code included.
+
+    With `totalled`, the cover comes as totals by `cs24` and any other keys.
+    """
+    total_by = roll_up if totalled else area_by
+    codes = total_by(cover, [F.col("cs24").alias("code")]).select(
         "code", cover_group("code"), n_polygones(), surface_ha(), share_of_total("area").alias("part_surface")
     )
     return rank_classes(codes, largest_first("surface_ha", "code")).orderBy("pos")

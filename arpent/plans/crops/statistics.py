@@ -37,9 +37,12 @@ def label_parcels(parcels: DataFrame, dictionary: DataFrame) -> DataFrame:
     return with_every_entry(parcels, dictionary).select(*columns, surface_ha())
 
 
-def totals_by_label(parcels: DataFrame, dictionary: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Totals for each combination of some dictionary labels."""
-    return roll_up(with_every_entry(area_by(parcels, ["code_cultu"]), dictionary), labels)
+def totals_by_label(
+    parcels: DataFrame, dictionary: DataFrame, labels: Sequence[str], totalled: bool = False
+) -> DataFrame:
+    """Totals for each combination of some dictionary labels. With `totalled`, the parcels come as finer totals."""
+    total_by = roll_up if totalled else area_by
+    return roll_up(with_every_entry(total_by(parcels, ["code_cultu"]), dictionary), labels)
 
 
 def crop_name_totals(parcels: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -52,9 +55,12 @@ def chapter_totals(parcels: DataFrame, dictionary: DataFrame) -> DataFrame:
     return area_or_zero(totals_by_label(parcels, dictionary, ["nom_chapitre"]))
 
 
-def crop_stats(parcels: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Parcel count, hectares and share of the area for every labelled code, the missing code included."""
-    crops = totals_by_label(parcels, dictionary, CODE_AND_LABELS).select(
+def crop_stats(parcels: DataFrame, dictionary: DataFrame, totalled: bool = False) -> DataFrame:
+    """Parcel count, hectares and share of the area for every labelled code, the missing code included.
+
+    With `totalled`, the parcels come as totals by `code_cultu` and any other keys.
+    """
+    crops = totals_by_label(parcels, dictionary, CODE_AND_LABELS, totalled).select(
         *CODE_AND_LABELS, F.col("n").alias("n_parcelles"), surface_ha(), share_of_total("area").alias("part_surface")
     )
     return rank_classes(crops, largest_first("surface_ha", *CODE_AND_LABELS)).orderBy("pos")

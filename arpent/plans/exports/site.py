@@ -21,8 +21,8 @@ from arpent.plans.exports.by_zone import export_by_zone
 from arpent.plans.exports.prepared import prepare_layer
 from arpent.plans.exports.whole_layer import export_layer
 from arpent.plans.vocabulary import COVER_COLUMNS, PARCEL_COLUMNS
-from arpent.plans.zones.profiles import zone_cover_profile, zone_crop_profile
-from arpent.scratch import scratch_table
+from arpent.plans.zones.profiles import zone_cover_profile, zone_cover_totals, zone_crop_profile, zone_crop_totals
+from arpent.scratch import checkpoint, scratch_table
 from arpent.session import run_together
 from arpent.sources import folders, schemas
 from arpent.sources.documents import FEATURE_COLLECTION, JSON_ARRAY, read_items
@@ -64,17 +64,29 @@ def _outputs(spark: SparkSession, parcels_path: str, cover_path: str, dictionary
     else:
         dictionary = scan_layer(spark, dictionary_path, schemas.CROP_DICTIONARY)
 
-    def array(name: str, inputs: Sequence[str], rows: DataFrame) -> Output:
-        return Output(f"{name}.json", inputs, partial(write_json_array, rows))
+    def array(name: str, inputs: Sequence[str], rows: Callable[[], DataFrame]) -> Output:
+        return Output(f"{name}.json", inputs, lambda to: write_json_array(rows(), to))
+
+    # Both statistics of a layer come from the same totals, which have a row per commune and code.
+    crop_totals = _once(checkpoint, zone_crop_totals(parcels))
+    cover_totals = _once(checkpoint, zone_cover_totals(cover))
+
+    # A sort reads its rows twice, so the profiles are stored before it.
+    def crop_profiles() -> DataFrame:
+        profiles = zone_crop_profile(crop_totals(), dictionary, totalled=True)
+        return sort_rows(checkpoint(profiles), "commune", "departement")
+
+    def cover_profiles() -> DataFrame:
+        return sort_rows(checkpoint(zone_cover_profile(cover_totals(), totalled=True)), "commune")
 
     map_parcels, map_cover = _once(prepare_layer, parcels, PARCEL_COLUMNS), _once(prepare_layer, cover, COVER_COLUMNS)
     crop_paths = [parcels_path, dictionary_path]
     return [
-        array("dico-culture", [dictionary_path], ordered_dictionary(dictionary)),
-        array("stats-culture", crop_paths, crop_stats(parcels, dictionary)),
-        array("stats-cs", [cover_path], cover_stats(cover)),
-        array("stats-commune", crop_paths, sort_rows(zone_crop_profile(parcels, dictionary), "commune", "departement")),
-        array("stats-commune-ocs", [cover_path], sort_rows(zone_cover_profile(cover), "commune")),
+        array("dico-culture", [dictionary_path], lambda: ordered_dictionary(dictionary)),
+        array("stats-culture", crop_paths, lambda: crop_stats(crop_totals(), dictionary, totalled=True)),
+        array("stats-cs", [cover_path], lambda: cover_stats(cover_totals(), totalled=True)),
+        array("stats-commune", crop_paths, crop_profiles),
+        array("stats-commune-ocs", [cover_path], cover_profiles),
         Output("parcelles-full.geojson", [parcels_path], lambda to: export_layer(map_parcels(), PARCEL_COLUMNS, to)),
         Output("communes", [parcels_path], lambda to: export_by_zone(map_parcels(), PARCEL_COLUMNS, to)),
         Output("communes-ocs", [cover_path], lambda to: export_by_zone(map_cover(), COVER_COLUMNS, to)),

@@ -26,13 +26,24 @@ from arpent.sources.schemas import HISTORY_COLUMNS
 PREVIEW_SIZE = 20
 
 
-def zone_crop_profile(parcels: DataFrame, dictionary: DataFrame) -> DataFrame:
+def zone_crop_totals(parcels: DataFrame) -> DataFrame:
+    """Totals and envelope sums per commune, department and crop code, nulls included."""
+    keys = [commune(), F.col("code_insee_du_departement").alias("departement"), "code_cultu"]
+    return area_by(parcels, keys, *envelope_sums())
+
+
+def zone_cover_totals(cover: DataFrame) -> DataFrame:
+    """Totals and envelope sums per commune and cover code, nulls included."""
+    return area_by(cover, [commune(), "cs24"], *envelope_sums())
+
+
+def zone_crop_profile(parcels: DataFrame, dictionary: DataFrame, totalled: bool = False) -> DataFrame:
     """Totals, crop diversity and position per commune and department.
 
-    The dominant crop family is chosen by name alone, so namesakes in two departments share it.
+    The dominant crop family is chosen by name alone, so namesakes in two departments share it. With `totalled`, the
+    parcels come as their `zone_crop_totals`.
     """
-    keys = [commune(), F.col("code_insee_du_departement").alias("departement"), "code_cultu"]
-    codes = with_every_entry(area_by(drop_missing(parcels, "nom_officiel"), keys, *envelope_sums()), dictionary)
+    codes = with_every_entry(drop_missing(parcels if totalled else zone_crop_totals(parcels), "commune"), dictionary)
     zones = attach_dominant(codes, ["commune"], "nom_chapitre").groupBy("commune", "departement", "dominant")
     profile = zones.agg(
         F.sum("n").alias("n_parcelles"),
@@ -46,9 +57,12 @@ def zone_crop_profile(parcels: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def zone_cover_profile(cover: DataFrame) -> DataFrame:
-    """Totals, code diversity, dominant cover group and position per commune."""
-    codes = area_by(drop_missing(cover, "nom_officiel"), [commune(), "cs24"], *envelope_sums())
+def zone_cover_profile(cover: DataFrame, totalled: bool = False) -> DataFrame:
+    """Totals, code diversity, dominant cover group and position per commune.
+
+    With `totalled`, the cover comes as its `zone_cover_totals`.
+    """
+    codes = drop_missing(cover if totalled else zone_cover_totals(cover), "commune")
     groups = group_totals(codes, ["commune"], *coarser_envelope_sums())
     profile = locate_points(cover_profile(groups, ["commune"], *zone_centre())).withColumn("slug", name_slug("commune"))
     return profile.select("commune", "slug", "n_polygones", "surface_ha", "n_codes", "cs_top_dominant", "lon", "lat")

@@ -75,6 +75,13 @@ def fail(*_):
     raise InterruptedError
 
 
+@pytest.fixture(scope="module")
+def repeated(spark, awkward, tmp_path_factory):
+    """The awkward tables, with every third row a second time."""
+    rows = {name: awkward.rows(name) + awkward.rows(name)[::3] for name in ("parcels", "land_cover", "crop_dictionary")}
+    return Tables(spark, write_tables(tmp_path_factory.mktemp("repeated"), **rows), tmp_path_factory.mktemp("out"))
+
+
 def test_export_parcels(tables):
     pairs = tables.paired("export_parcels", tables.readable("parcels"))
     geometries = [json.loads(row["geometry_json"]) for _, row in pairs]
@@ -347,6 +354,34 @@ def test_site_build(tables):
     assert keys == sorted(keys)
 
 
+def test_site_build_reads_a_layer_once_for_its_maps_and_once_for_its_statistics(spark, awkward, tmp_path):
+    def scans():
+        with executed_plans(spark) as plans:
+            jobs.site_build(spark, awkward.folder, str(tmp_path)).collect()
+        reads_layer = r"Location: .*(parcels|land_cover)\.parquet"
+        return Counter(layer for plan in plans for layer in set(re.findall(reads_layer, plan.text)))
+
+    assert scans() == {"parcels": 2, "land_cover": 2}
+    assert not scans()
+
+
+@pytest.mark.parametrize(
+    ("job", "file"),
+    [
+        ("crop_stats", "stats-culture.json"),
+        ("cover_stats", "stats-cs.json"),
+        ("zone_crop_profile", "stats-commune.json"),
+        ("zone_cover_profile", "stats-commune-ocs.json"),
+    ],
+)
+def test_the_sites_statistics_are_those_of_the_single_jobs_despite_nulls_and_repeats(repeated, job, file):
+    def lines(name):
+        return [(number, *row, *row.values()) for number, row in enumerate(read_json(repeated.output(name) / file))]
+
+    assert lines(job)
+    assert_same_rows(lines("site_build"), lines(job))
+
+
 def test_site_build_redoes_only_what_is_unfinished_or_out_of_date(spark, tmp_path, monkeypatch):
     def build():
         return jobs.site_build(spark, str(data), str(out))
