@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from arpent.llm.repetition import fails_basic_rule, text_counts
 from arpent.llm.rows import let, spare_name, total, with_fields, words
-from arpent.operators.joins import broadcast_if_small
-from arpent.scratch import scratch_table
+from arpent.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
+from arpent.scratch import checkpoint, scratch_table
 
 # A character is in the first class that it fits, or else in a last one of symbols and control characters.
 CHARACTER_CLASSES = {
@@ -28,6 +28,10 @@ CHARACTER_CLASSES = {
 }
 COMMON_WORD = r"^[\p{L}\p{M}]{1,30}\z"
 N_COMMON_WORDS = 20
+# Few function words are longer than "which" or "della". Longer words are first counted by hash bucket, with several
+# times as many buckets as an article has different words. Neither number has a say in the result.
+SHORT_WORD_LENGTH = 5
+N_WORD_BUCKETS = 4096
 # Shares are summed as whole millionths, whose total does not depend on the order of the rows.
 PARTS = 1_000_000
 
@@ -92,13 +96,19 @@ def apply_quality_rules(docs: DataFrame, limits: Limits = Limits(), without: Seq
 def common_words(docs: DataFrame, n_words: int = N_COMMON_WORDS) -> DataFrame:
     """For each `lang`, the `words` of letters alone that the most documents have. Ties go by code point.
 
-    Spark keeps each task's leading words before it ranks, so no task sorts a language's vocabulary.
+    Common words tend to be short, while most of a vocabulary is long and rare. So only short words are counted one by
+    one, and long ones by hash bucket. A bucket with fewer uses than each of the `n_words` leading short words cannot
+    hold a common word. The words of all other buckets are counted in a second pass, which makes the result exact.
     """
-    uses = docs.where("lang IS NOT NULL").select("lang", F.explode(F.array_distinct(words("text"))).alias("word"))
-    # The pattern comes in with the count, so that it is tried once per word, not once per use.
-    counts = uses.groupBy("lang", "word").agg(F.when(F.col("word").rlike(COMMON_WORD), F.count("*")).alias("n"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    leading = counts.where("n > 0").withColumn("place", place).where(F.col("place") <= n_words)
+    docs = docs.where("lang IS NOT NULL").select("lang", "text")
+    short_word = F.when(F.isnull("bucket"), F.col("word")).alias("word")
+    counts = checkpoint(_word_uses(docs).groupBy("lang", "bucket", short_word).agg(F.count("*").alias("n")))
+    short = checkpoint(_leading_words(counts.where("bucket IS NULL"), n_words))
+
+    to_beat = short.where(F.col("place") == n_words).select("lang", F.col("n").alias("to_beat"))
+    buckets = counts.where("bucket IS NOT NULL").join(to_beat, "lang", "left").where("to_beat IS NULL OR n >= to_beat")
+    long = _uses_in_buckets(docs, buckets.select("lang", "bucket")).select("lang", "word", F.lit(1).alias("n"))
+    leading = _leading_words(long.unionByName(short.drop("place")), n_words)
     return leading.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("words"))
 
 
@@ -149,6 +159,36 @@ def judge(measured: DataFrame, references: DataFrame, limits: Limits = Limits())
     return with_fields(_attach(measured, references, name, "word"), let(F.struct(*distances), fields)).drop(name)
 
 
+def _word_uses(docs: DataFrame) -> DataFrame:
+    """The `lang` of each document with each of its different words, and the `bucket` of a `word` that is long."""
+    uses = docs.select("lang", F.explode(F.array_distinct(words("text"))).alias("word"))
+    bucket = F.when(F.length("word") > SHORT_WORD_LENGTH, F.pmod(F.hash("word"), N_WORD_BUCKETS))
+    return uses.withColumn("bucket", bucket)
+
+
+def _uses_in_buckets(docs: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The uses of the long words in some buckets, or of all long words if the buckets are too many to broadcast.
+
+    The texts of a language that has none of the buckets are not split again.
+    """
+    buckets = checkpoint(buckets)
+    if buckets.count() > MAX_BROADCAST_ROWS:
+        return _word_uses(docs).where("bucket IS NOT NULL")
+    wanted = F.broadcast(buckets)
+    return _word_uses(docs.join(wanted, "lang", "left_semi")).join(wanted, ["lang", "bucket"], "left_semi")
+
+
+def _leading_words(uses: DataFrame, n_words: int) -> DataFrame:
+    """Per language, the words of letters alone with the largest sums of `n`, and their `place`.
+
+    Spark keeps each task's leading words before it ranks, so no task sorts a language's vocabulary.
+    """
+    # The pattern comes in with the count, so that it is tried once per word, not once per use.
+    counts = uses.groupBy("lang", "word").agg(F.when(F.col("word").rlike(COMMON_WORD), F.sum("n")).alias("n"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    return counts.where("n > 0").withColumn("place", place).where(F.col("place") <= n_words)
+
+
 def _attach(rows: DataFrame, by_language: DataFrame, name: str, largest: str) -> DataFrame:
     """Add the row of each row's language as a struct. Its `largest` array counts towards the size of a broadcast."""
     packed = broadcast_if_small(by_language.select(F.struct("*").alias(name)), F.size(F.col(name)[largest]) + 1)

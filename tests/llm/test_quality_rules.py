@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,8 @@ from arpent.llm import divergence, jobs
 from arpent.llm.divergence import Limit, Limits, apply_quality_rules, jensen_shannon
 from tests.llm.corpus import LANGUAGES, assert_hands_back, assert_no_python, by_id, documents, odd_rows, prose_rows
 from tests.llm.corpus import row, rows_of, spoil, words_of, write_prose
-from tests.support.tables import stored_rows
+from tests.support.executions import executed_plans
+from tests.support.tables import grouped, stored_rows
 
 
 def slow_counts(text):
@@ -34,6 +36,16 @@ def slow_distance(counts, others):
     return math.sqrt(sum(x * math.log2(2 * x / (x + y)) for a, b in ((p, q), (q, p)) for x, y in zip(a, b) if x) / 2)
 
 
+def slow_common_words(rows, n_words):
+    found = {}
+    for lang, docs in grouped(rows, "lang").items():
+        uses = Counter(word for doc in docs for word in set(words_of(doc["text"])))
+        ranked = sorted((-n, word) for word, n in uses.items() if word.isalpha() and len(word) <= 30)
+        if lang is not None and ranked:
+            found[lang] = sorted(word for _, word in ranked[:n_words])
+    return found
+
+
 @pytest.fixture(scope="module")
 def learnt(odd):
     common = divergence.common_words(odd, n_words=4).cache()
@@ -62,6 +74,34 @@ def test_the_distance_matches_its_definition(spark):
     assert [distance for (distance,) in found.collect()] == pytest.approx([0, 1, slow_distance(*pairs[2])], abs=1e-7)
 
 
+@pytest.mark.parametrize("settings", [{}, {"N_WORD_BUCKETS": 2}, {"MAX_BROADCAST_ROWS": 0}])
+def test_common_words_match_a_plain_loop(spark, monkeypatch, settings):
+    # Languages made up for the test, named after what is special about their commonest words.
+    texts = {
+        "long ones lead": ["ponderous lengthy a b c", "ponderous lengthy a b", "ponderous lengthy seldom"],
+        "a long one wins a tie": ["x y z abcdefgh", "x y z abcdefgh zzzzzzzz", "x y"],
+        "too few short ones": ["a b rarely", "a b"],
+        "no short ones": [f"éééééé ponderous {'x' * 31}"],
+        "short ones are not words": ["1 2 3 a. lengthy", "1 2 3 a. b"],
+        "none": ["12 345678", "", None],
+        None: ["ponderous a"],
+    }
+    rows = prose_rows() + odd_rows() + [row(0, text, lang) for lang, some in texts.items() for text in some]
+    for name, value in settings.items():
+        monkeypatch.setattr(divergence, name, value)
+    assert dict(divergence.common_words(documents(spark, rows), 3).collect()) == slow_common_words(rows, 3)
+
+
+def test_rare_long_words_are_not_shuffled(spark):
+    # Random letters, made up for the test: 100,000 words that are used once.
+    draw = random.Random(0)
+    rare = (" ".join("".join(draw.choices(string.ascii_lowercase, k=9)) for _ in range(200)) for _ in range(500))
+    docs = documents(spark, [row(number, f"ka ti mikamuto {text}") for number, text in enumerate(rare)])
+    with executed_plans(spark) as plans:
+        assert dict(divergence.common_words(docs, 2).collect()) == {"ka": ["ka", "mikamuto"]}
+    assert 0 < sum(plan.rows["Exchange"] for plan in plans) < 25_000
+
+
 def test_both_histograms_are_held_against_the_language(learnt, judged):
     assert dict(learnt[0].collect()) == {lang: sorted(words) for lang, (words, _) in LANGUAGES.items()}
     reference, (found,) = by_id(rows_of(learnt[1]), "lang")["ka"], judged([row(1, "ka ka 42, RÏro\u00a0é+ ti\n" * 10)])

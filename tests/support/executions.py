@@ -5,6 +5,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
+ROW_METRICS = {
+    "Scan parquet": "number of output rows",
+    "ArrowEvalPython": "number of output rows",
+    "Exchange": "shuffle records written",
+}
+
 
 class Execution:
     def __init__(self, store, record):
@@ -16,8 +22,8 @@ class Execution:
         values = self.store.executionMetrics(self.number).mkString("\t")
         values, rows = dict(entry.split(" -> ", 1) for entry in values.split("\t") if entry), Counter()
         for node in _items(self.store.planGraph(self.number).allNodes()):
-            if (name := node.name().strip()) in ("Scan parquet", "ArrowEvalPython"):
-                metric = next(metric for metric in _items(node.metrics()) if metric.name() == "number of output rows")
+            if (name := node.name().strip()) in ROW_METRICS:
+                metric = next(metric for metric in _items(node.metrics()) if metric.name() == ROW_METRICS[name])
                 rows[name] += int(values.get(str(metric.accumulatorId()), "0").replace(",", ""))
         return rows
 
