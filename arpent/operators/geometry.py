Shuffle most outlines only once in zone_feature_collections

Symptom: zone_feature_collections shuffled about six times the size of the parcel table.
Evidence: on 150,000 parcels every outline crossed four shuffles: the sort (26 MB), the join that numbers rows (27), the repartition by page (26), and the grouping as text (50), because the Python step before it loses the partitioning.
Fix: sort and number only communes that exceed a page, broadcasting their names and offsets only if a count shows them to be few, and decode outlines before the one shuffle by page, whose partitions follow the row count.
Effect: at 1 GB of input CPU 262 -> 315 s, shuffle 1.30 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.39 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 71 -> 34 MB; at 6 GB of input CPU 703 -> 754 s, shuffle 7.77 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.34 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 185 -> 377 MB; with hot keys, at 1 GB of input CPU 288 -> 315 s, shuffle 1.30 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.39 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 71 -> 34 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions import outlines
+from arpent.functions.columns import as_column
 from arpent.functions.geojson import geometry_text
 from arpent.functions.outlines import LAMBERT_93, WEB_GRID, WEB_TOLERANCE, WGS_84
 from arpent.functions.positions import lon_lat
@@ -56,10 +57,14 @@ def locate_points(df: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     return df.withColumns(dict(zip(("lon", "lat"), lon_lat(x, y))))
 
 
-def geometry_json(df: DataFrame, geom: Column | str = "geom") -> DataFrame:
-    """Add an outline's `geometry_type` and its GeoJSON text, `geometry_json`."""
+def geometry_json(df: DataFrame, geom: Column | str = "geom", is_decoded: bool = False) -> DataFrame:
+    """Add an outline's `geometry_type` and its GeoJSON text, `geometry_json`.
+
+    The outline is WKB or, with `is_decoded`, a result of `outlines.decoded`.
+    """
+    shape = as_column(geom) if is_decoded else outlines.decoded(geom)
     columns = {"geometry_type": F.col("_shape.type"), "geometry_json": geometry_text("_shape")}
-    return df.withColumn("_shape", outlines.decoded(geom)).withColumns(columns).drop("_shape")
+    return df.withColumn("_shape", shape).withColumns(columns).drop("_shape")
 
 
 def reproject_layer(df: DataFrame, geom: str = "geom", source: str = LAMBERT_93, target: str = WGS_84) -> DataFrame:

@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from arpent.functions.columns import ColumnOrName
 from arpent.functions.geojson import collection_json, feature_json
-from arpent.functions.outlines import reprojected
+from arpent.functions.measures import sum_or_zero
+from arpent.functions.outlines import decoded, reprojected
+from arpent.operators.aggregates import count_by
 from arpent.operators.geometry import geometry_json, readable_rows
+from arpent.operators.joins import broadcast_if_small
 from arpent.operators.ranking import number_rows
 from arpent.operators.selection import drop_missing, project_layer
+from arpent.scratch import checkpoint
+
+# A task holds the texts of all its pages at once.
+FEATURES_PER_TASK = 8_000
 
 
 def collect_features(
@@ -21,14 +28,19 @@ def collect_features(
     A page has its `page_no`, `n_features`, `first_id`, `last_id` and `collection_json`.
     """
     rows = project_layer(drop_missing(layer, zone, "geom"), properties, keep=[zone, id_column, "geom"])
-    numbered = number_rows(readable_rows(rows.orderBy(zone, id_column)), [zone])
-    # Outlines are shuffled as WKB, which is far smaller than their text.
-    paged = numbered.withColumn("page_no", F.ceil(F.col("pos") / page_size).cast("int")).repartition(zone, "page_no")
+    # Counting the rows without an outline as well spares reading the outlines.
+    sizes = checkpoint(count_by(drop_missing(layer, zone), [zone]))
+    n_tasks = sizes.agg(sum_or_zero("n")).first()[0] // FEATURES_PER_TASK + 1
+    paged = _with_page_no(rows, sizes, zone, id_column, page_size)
+
+    # Spark forgets how rows are partitioned when they visit Python, so outlines are decoded before they are shuffled.
+    # Their text is larger, and is made afterwards.
+    shapes = paged.withColumn("geom", decoded(reprojected("geom"))).repartition(n_tasks, zone, "page_no")
 
     feature = feature_json(list(properties), "geometry_json")
     in_order = F.sort_array(F.collect_list(F.struct(id_column, feature.alias("text")))).text
     return (
-        geometry_json(paged, reprojected("geom"))
+        geometry_json(shapes, is_decoded=True)
         .groupBy(zone, "page_no")
         .agg(
             F.count("*").cast("int").alias("n_features"),
@@ -37,3 +49,14 @@ def collect_features(
             collection_json(in_order).alias("collection_json"),
         )
     )
+
+
+def _with_page_no(rows: DataFrame, sizes: DataFrame, zone: str, id_column: str, page_size: int) -> DataFrame:
+    """The readable rows with their `page_no`. Only zones whose `sizes` exceed a page are sorted and numbered."""
+    large = broadcast_if_small(sizes.where(F.col("n") > page_size).select(zone))
+    one_page = readable_rows(rows.join(large, zone, "left_anti")).withColumn("page_no", F.lit(1))
+    # A sort reads its rows twice, so they are picked out of the layer and stored before it.
+    ordered = checkpoint(rows.join(large, zone, "left_semi")).orderBy(zone, id_column)
+    numbered = number_rows(readable_rows(ordered), [zone])
+    page_no = F.ceil(F.col("pos") / page_size).cast("int")
+    return one_page.unionByName(numbered.withColumn("page_no", page_no).drop("pos"))

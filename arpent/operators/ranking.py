@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from arpent.functions.columns import ascending, largest_first
 from arpent.functions.measures import sum_or_zero
-from arpent.operators.joins import join_with_nulls
+from arpent.operators.joins import broadcast_if_small, join_with_nulls
 from arpent.operators.selection import MAJOR_SHARE, flag_major
 from arpent.scratch import checkpoint
 
@@ -34,7 +34,7 @@ def number_rows(ordered: DataFrame, within: Sequence[str] = (), name: str = "pos
     counts = rows.groupBy(*within, "_part").agg(F.count("*").alias("_n"), F.max("_row").alias("_last"))
     up_to_here = F.sum("_n").over(Window.partitionBy(*within).orderBy("_part"))
     shifts = counts.select(*within, "_part", (up_to_here - F.col("_last")).alias("_shift"))
-    numbered = join_with_nulls(rows, shifts, [*within, "_part"])
+    numbered = join_with_nulls(rows, broadcast_if_small(shifts), [*within, "_part"])
     return numbered.select(*ordered.columns, (F.col("_row") + F.col("_shift")).alias(name))
 
 

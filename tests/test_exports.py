@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from arpent.operators import joins
 from arpent.operators.tiles import DIVISION, cut_into_tiles, grid_size
 from arpent.plans.exports import by_zone, jobs, site
 from arpent.plans.vocabulary import CHAPTER_ALIASES, HOME_COMMUNE
@@ -248,6 +249,39 @@ def test_pages_run_on_across_partitions(spark, awkward, scattered):
     assert_paged(jobs.zone_feature_collections(spark, awkward.folder, page_size=4).toArrow().to_pylist(), awkward, 4)
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [joins.MAX_BROADCAST_ROWS, 0])
+def test_pages_of_null_repeated_and_unreadable_parcels(spark, tmp_path, scattered, monkeypatch, max_broadcast_rows):
+    ids = {"full": [2, 1], "repeats": [5, 4, 4, 3, 5], "no ids": [6, None, None, None], "damaged": [7], None: [8]}
+    rows = [parcels_of(name)[0] | {"parcel_id": number} for name, numbers in ids.items() for number in numbers]
+    # The broken outline is made up for the test.
+    rows += [row | {"geom": geom} for row in parcels_of("damaged", "lost") for geom in (None, b"broken")]
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    pages = jobs.zone_feature_collections(spark, str(write_tables(tmp_path, parcels=rows)), page_size=2).collect()
+    expected = [
+        ("full", 1, 2, 1, 2),
+        ("repeats", 1, 2, 3, 4),
+        ("repeats", 2, 2, 4, 5),
+        ("repeats", 3, 1, 5, 5),
+        ("no ids", 1, 2, None, None),
+        ("no ids", 2, 2, 6, 6),
+        ("damaged", 1, 1, 7, 7),
+    ]
+    assert_same_rows([page[:5] for page in pages], expected)
+    assert all(len(json.loads(page.collection_json)["features"]) == page.n_features for page in pages)
+
+
+def test_outlines_are_shuffled_once_and_only_those_of_large_communes_twice(spark, tmp_path, monkeypatch):
+    small, large = [f"Hameau {number % 5}" for number in range(500)], ["Arras"] * 300
+    data = str(write_tables(tmp_path, parcels=parcels_of(*small, *large)))
+    monkeypatch.setattr("arpent.operators.pages.FEATURES_PER_TASK", 300)
+    with executed_plans(spark) as plans:
+        pages = jobs.zone_feature_collections(spark, data, page_size=100)
+        assert [page.n_features for page in pages.collect()] == [100] * 8
+    # Beside the outlines, a few counts are shuffled.
+    assert 0 <= sum(plan.rows["Exchange"] for plan in plans) - len(small) - 2 * len(large) < 50
+    assert pages.rdd.getNumPartitions() == 3
+
+
 def assert_paged(result, tables, size):
     zones = grouped(sorted(tables.readable("parcels"), key=lambda row: row["parcel_id"]), "nom_officiel")
     zones.pop(None, None)
